@@ -48,11 +48,11 @@ def fingerprint(names: Sequence[str]) -> Column:
     return F.expr(f"coalesce(unhex(sha2(concat_ws(':', {framed}), 256)), X'')")
 
 
-def seeded_draw(seed: str, number: Column, label: Column) -> Column:
+def seeded_draw(seed: str, number_col: str, label: str) -> Column:
     """A uniform 60-bit integer fixed by the seed, a row's number and a label.
 
     Unlike ``rand``, it depends neither on partitioning nor on task retries, and it cannot be
     predicted without the seed.
     """
-    hashed = F.sha2(F.concat_ws(":", F.lit(seed), number.cast("string"), label), 256)
+    hashed = F.sha2(F.concat(F.lit(f"{seed}:"), F.expr(f"string({quoted(number_col)})"), F.lit(f":{label}")), 256)
     return F.conv(F.substring(hashed, 1, 15), 16, 10).cast("long")

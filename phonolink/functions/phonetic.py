@@ -6,6 +6,7 @@ signature in place of six 64-character digests and find the same links.
 """
 
 from collections.abc import Iterable, Sequence
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -18,17 +19,16 @@ CODE_LENGTH = 4
 GAP = "-" * CODE_LENGTH
 
 
-def _code_sql(name: str, if_missing: str) -> str:
-    """SQL for the code of a whole cell.
+def _code_sql(name: str) -> str:
+    """SQL for the code of a whole cell, kept short so that six of them still fit a JIT-compiled method.
 
     Spark's ``soundex`` passes text through unless it starts with an ASCII letter. Such text is coded
     with a vowel in first place, which gives no digit either, and gets its first character back.
     """
     text = quoted(name)
-    return f"""CASE
-        WHEN ({text} >= 'A' AND {text} < '[') OR ({text} >= 'a' AND {text} < '{{') THEN soundex({text})
-        WHEN {text} <> '' THEN concat(substr({text}, 1, 1), substr(soundex(concat('A', substr({text}, 2))), 2))
-        ELSE {if_missing} END"""
+    first = f"substr({text}, 1, 1)"
+    recoded = f"overlay(soundex(overlay({text}, 'A', 1)), {first}, 1)"
+    return f"IF(contains('{ascii_uppercase}{ascii_lowercase}', {first}), soundex({text}), {recoded})"
 
 
 def _code_at_sql(signature_col: str, position: int) -> str:
@@ -37,12 +37,12 @@ def _code_at_sql(signature_col: str, position: int) -> str:
 
 def phonetic_code(name: str) -> Column:
     """The Soundex code of the named cell: ``Ashcraft`` is A261, ``42`` is 4000. Null and empty stay."""
-    return F.expr(_code_sql(name, if_missing=quoted(name)))
+    return F.expr(_code_sql(name))
 
 
 def signature(attributes: Sequence[str]) -> Column:
     """The codes of ``attributes`` side by side, with ``GAP`` for a missing value. Never null."""
-    codes = ", ".join(_code_sql(name, if_missing=f"'{GAP}'") for name in attributes)
+    codes = ", ".join(f"IF({quoted(name)} <> '', {_code_sql(name)}, '{GAP}')" for name in attributes)
     return F.expr(f"concat_ws('', {codes})")
 
 

@@ -13,7 +13,7 @@ from phonolink.functions.cells import has_real_id, is_present
 from phonolink.functions.phonetic import signature
 from phonolink.model import ATTRIBUTES, ID
 from phonolink.operators.encoding import sign_usable, signature_digests
-from phonolink.operators.linking import pair_on
+from phonolink.operators.linking import pair_on, pair_with_new
 from phonolink.operators.ordering import ordered_slices
 from phonolink.operators.records import latest_per_key
 from phonolink.operators.skew import look_up
@@ -66,35 +66,33 @@ def arrival_batches(changes: DataFrame, n_batches: int) -> list[DataFrame]:
     ]
 
 
-def id_links(left: DataFrame, right: DataFrame, attributes: Sequence[str] = ATTRIBUTES) -> DataFrame:
-    """The distinct ``left_id, right_id`` of usable records that agree on all attributes."""
-    keyed = [sign_usable(records, attributes).select(ID, "signature").distinct() for records in (left, right)]
-    return pair_on(*keyed, ["signature"]).selectExpr(f"a_{ID} AS left_id", f"b_{ID} AS right_id").distinct()
-
-
 def record_versions(records: DataFrame, changes: DataFrame, attributes: Sequence[str] = ATTRIBUTES) -> DataFrame:
-    """Each distinct owner, ID and signature, and whether it holds ``before`` the changes and ``after`` them."""
+    """Each distinct owner, ID and signature, and whether it stands ``before`` the changes, ``after`` them or both.
+
+    An ID with changes has no row that stands at both times: its old rows end, and a new one may begin.
+    """
     latest = materialize(latest_changes(changes, attributes).select(*RECORD_KEY, "signature"))
     changed = latest.select(*RECORD_KEY, F.lit(True).alias("changed"))
     old = look_up(sign_usable(records, attributes), changed, RECORD_KEY, "left").selectExpr(
         *RECORD_KEY, "signature", "true AS before", "changed IS NULL AS after"
     )
-    new = latest.where(F.col("signature").isNotNull()).selectExpr("*", "false", "true")
-    return old.union(new).groupBy(*RECORD_KEY, "signature").agg(F.max("before").alias("before"), F.max("after").alias("after"))
+    return old.distinct().union(latest.where(F.col("signature").isNotNull()).selectExpr("*", "false", "true"))
+
+
+def links_before(versions: DataFrame) -> DataFrame:
+    """The distinct ``left_id, right_id`` of owners ``a`` and ``b`` before the changes, from ``record_versions``."""
+    sides = [versions.where(F.col("before") & (F.col("owner_code") == owner)) for owner in "ab"]
+    return pair_on(*sides, ["signature"]).selectExpr(f"a_{ID} AS left_id", f"b_{ID} AS right_id").distinct()
 
 
 def link_delta(versions: DataFrame) -> DataFrame:
     """The ID links that are ``added`` or ``removed``, from the ``record_versions`` of owners ``a`` and ``b``.
 
-    Only a link with an ID whose encoding changed can differ, so no other pair is formed: changed left
-    IDs meet all right IDs in one lane of the join, and unchanged ones meet the changed in the other.
+    Only a link with a changed ID can differ, so no other pair is formed.
     """
-    moved = versions.where("before <> after").select(*RECORD_KEY, F.lit(True).alias("moved")).distinct()
-    flagged = materialize(look_up(versions, moved, RECORD_KEY, "left"))
-    left = flagged.where("owner_code = 'a'").selectExpr("*", "IF(moved, 0, 1) AS lane")
-    right = flagged.where("owner_code = 'b'").selectExpr("*", "explode(IF(moved, array(0, 1), array(0))) AS lane")
+    sides = [versions.where(F.col("owner_code") == owner) for owner in "ab"]
     return (
-        pair_on(left, right, ["signature", "lane"])
+        pair_with_new(*sides, ["signature"], is_new=F.expr("before <> after"))
         .groupBy(F.col(f"a_{ID}").alias("left_id"), F.col(f"b_{ID}").alias("right_id"))
         .agg(F.expr("bool_or(a_before AND b_before) AS before"), F.expr("bool_or(a_after AND b_after) AS after"))
         .where("before <> after")

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from phonolink.functions.cells import cell, has_real_id, is_present
-from phonolink.functions.phonetic import agreement_mask, gap_mask
+from phonolink.functions.phonetic import agreement_mask
 from phonolink.model import ATTRIBUTES, ID, ROW_NO
 from phonolink.operators.encoding import sign_identified
 from phonolink.operators.graphs import ROWS_PER_TASK, connected_components, search_depths
@@ -127,10 +127,11 @@ def assign_persons(
     """
     width = len(attributes)
     rows = sign_identified(records, attributes).select(ROW_NO, "signature")
+    n_present = sum(is_present(name).cast("int") for name in attributes)
     groups = (
-        rows.groupBy("signature")
+        sign_identified(records.where(n_present >= width - 1), attributes)
+        .groupBy("signature")
         .agg(F.count("*").alias("n_a"), F.min(ROW_NO).alias("first_row_no"))
-        .where(F.bit_count(gap_mask("signature", width)) <= 1)
     )
     # The table is linked to itself, so it counts as both owners.
     nodes, _ = _signature_graph(groups.withColumn("n_b", F.col("n_a")), width, rows_per_task)

@@ -3,16 +3,14 @@
 import secrets
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from phonolink.functions.cells import cell, is_decoy, is_usable
 from phonolink.functions.digests import digest, seeded_draw
 from phonolink.functions.phonetic import phonetic_code
 from phonolink.model import DECOY_ID
-from phonolink.operators.ordering import with_running_total
-from phonolink.operators.records import as_strings, attribute_cells, attributes_of
-from phonolink.operators.skew import look_up
+from phonolink.operators.records import as_strings, attributes_of
 from phonolink.runtime import materialize
 
 # A decoy code is one of these letters and three of these digits: 5,400 codes in all.
@@ -61,7 +59,7 @@ def _decoy_numbers(spark: SparkSession, start: int, n: int) -> DataFrame:
 
 
 def _random_code(seed: str, column: str) -> Column:
-    draw = seeded_draw(seed, F.col("decoy_no"), F.lit(column))
+    draw = seeded_draw(seed, "decoy_no", column)
     letter = F.substr(F.lit(DECOY_LETTERS), draw % len(DECOY_LETTERS) + 1, F.lit(1))
     # 25 and 216 share no factor, so the two remainders of one draw are independent.
     digits = F.conv((draw % len(DECOY_DIGITS) ** 3).cast("string"), 10, len(DECOY_DIGITS))
@@ -120,27 +118,26 @@ def make_lifelike_decoys(records: DataFrame, id_col: str, noise: int, seed: str
     bucket_width = n_records // FREQUENCY_BUCKETS + 1
     stretches = materialize(_code_stretches(records, attributes, bucket_width))
 
-    decoys = _decoy_numbers(records.sparkSession, 0, n_records * noise // 100).withColumn(id_col, F.lit(DECOY_ID))
-    for name in attributes:
-        drawn = decoys.withColumn("_draw", seeded_draw(seed, F.col("decoy_no"), F.lit(name)) % max(n_records, 1))
-        owners = stretches.where(F.col("attribute") == name).drop("attribute")
-        decoys = (
-            look_up(drawn.withColumn("_bucket", F.expr(f"_draw div {bucket_width}")), owners, ["_bucket"])
-            .where(F.col("_draw").between(F.col("_first"), F.col("_last")))
-            .select(*map(cell, decoys.columns), F.col("_digest").alias(name))
-        )
-    return decoys
+    draws = [seeded_draw(seed, "decoy_no", name) % max(n_records, 1) for name in attributes]
+    decoys = _decoy_numbers(records.sparkSession, 0, n_records * noise // 100).withColumns(
+        {f"draw_{place}": draw for place, draw in enumerate(draws)}
+    )
+    for place in range(len(attributes)):
+        code, draw = f"code_{place}", f"draw_{place}"
+        owns_draw = f"""{code}.place = {place} AND {code}.bucket = {draw} div {bucket_width}
+            AND {draw} >= {code}.low AND {draw} <= {code}.high"""
+        decoys = decoys.join(stretches.alias(code), F.expr(owns_draw), "left")
+    digests = [F.col(f"code_{place}.digest").alias(name) for place, name in enumerate(attributes)]
+    return decoys.select("decoy_no", F.lit(DECOY_ID).alias(id_col), *digests)
 
 
 def _code_stretches(records: DataFrame, attributes: Sequence[str], bucket_width: int) -> DataFrame:
-    counts = attribute_cells(records, attributes).groupBy("attribute", phonetic_code("value").alias("code")).count()
+    """Each code's stretch, once per bucket. The window holds one row per code, however many records there are."""
+    codes = records.select(F.posexplode(F.array(*map(phonetic_code, attributes))).alias("place", "code"))
+    total = F.sum("count").over(Window.partitionBy("place").orderBy("code"))
     return (
-        with_running_total(counts, ["attribute"], ["code"], F.col("count"), "total")
-        .select(
-            "attribute",
-            digest(F.col("code")).alias("_digest"),
-            (F.col("total") - F.col("count")).alias("_first"),
-            (F.col("total") - 1).alias("_last"),
-        )
-        .withColumn("_bucket", F.explode(F.expr(f"sequence(_first div {bucket_width}, _last div {bucket_width})")))
+        codes.groupBy("place", "code")
+        .count()
+        .withColumns({"digest": digest(F.col("code")), "low": total - F.col("count"), "high": total - 1})
+        .withColumn("bucket", F.expr(f"explode(sequence(low div {bucket_width}, high div {bucket_width}))"))
     )

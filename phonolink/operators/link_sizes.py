@@ -13,7 +13,7 @@ from phonolink.operators.encoding import sign_usable, with_signature
 from phonolink.operators.linking import signature_groups, signed_rows
 from phonolink.operators.records import stack_owners
 from phonolink.operators.skew import look_up
-from phonolink.runtime import local_table, materialize
+from phonolink.runtime import local_table, materialize, shuffle_partitions
 
 _CODE_BITS = 31
 
@@ -56,6 +56,7 @@ def key_overlaps(groups: DataFrame, width: int, masks: Sequence[int]) -> DataFra
 
     keys = (
         groups.selectExpr("n_a", "n_b", *[f"{packed(positions)} AS {word}" for word, positions in words.items()])
+        .repartition(shuffle_partitions(groups.sparkSession), *words)
         .selectExpr("*", f"inline(array({', '.join(map(choice, masks))}))")
         .groupBy("mask", *[F.expr(f"{word} & keep_{word}") for word in words])
         .agg(F.sum("n_a").alias("n_a"), F.sum("n_b").alias("n_b"))

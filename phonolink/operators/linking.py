@@ -1,18 +1,18 @@
 """Exact linkage: records pair up when they agree on every chosen attribute."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from phonolink.functions.cells import cell, has_real_id, is_present, is_usable
 from phonolink.functions.digests import fingerprint
-from phonolink.functions.phonetic import GAP, codes_at, signature
+from phonolink.functions.phonetic import codes_at, signature
 from phonolink.functions.text import standardized
 from phonolink.model import ATTRIBUTES, ID, NAME_ATTRIBUTES, ROW_NO
 from phonolink.operators.encoding import sign_usable, signature_digests, with_signature
-from phonolink.operators.records import attributes_of, drop_decoys, require_columns, stack_owners, union_all
-from phonolink.operators.skew import join_pairs, look_up
+from phonolink.operators.records import as_strings, attributes_of, require_columns, stack_owners, union_all
+from phonolink.operators.skew import join_pairs, look_up, probe_sample
 from phonolink.runtime import materialize
 
 
@@ -21,9 +21,25 @@ def prefixed(df: DataFrame, prefix: str, keys: Sequence[str] = ()) -> DataFrame:
     return df.toDF(*[name if name in keys else f"{prefix}_{name}" for name in df.columns])
 
 
-def pair_on(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The pairs of rows with equal ``keys``; other columns are named ``a_...`` and ``b_...``."""
-    return join_pairs(prefixed(left, "a", keys), prefixed(right, "b", keys), keys)
+def pair_on(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], keyed: Callable[[DataFrame], DataFrame] = lambda df: df
+) -> DataFrame:
+    """The pairs of rows with equal ``keys``; other columns are named ``a_...`` and ``b_...``.
+
+    ``keyed`` derives a side's keys row by row. The probe for hot keys then needs it only for its sample.
+    """
+    probes = [keyed(probe_sample(side)) for side in (left, right)]
+    return join_pairs(prefixed(keyed(left), "a", keys), prefixed(keyed(right), "b", keys), keys, probes)
+
+
+def pair_with_new(left: DataFrame, right: DataFrame, keys: Sequence[str], is_new: Column) -> DataFrame:
+    """Like ``pair_on``, but forms only the pairs in which at least one row ``is_new``.
+
+    New left rows meet all right rows in one lane of the join, and old ones meet the new in the other.
+    """
+    left = left.withColumn("lane", F.when(is_new, 0).otherwise(1))
+    right = right.withColumn("lane", F.explode(F.sequence(F.lit(0), is_new.cast("int"))))
+    return pair_on(left, right, [*keys, "lane"]).drop("lane")
 
 
 def with_fingerprint(encoded: DataFrame, attributes: Sequence[str] = ATTRIBUTES) -> DataFrame:
@@ -52,14 +68,14 @@ def link(
         on = [name for name in attributes_of(left, id_col) if name in right.columns]
     _check_link_attributes(left, right, id_col, on)
 
-    def keyed(published: DataFrame, id_name: str) -> DataFrame:
-        rows = published if keep_decoys else drop_decoys(published, id_col)
-        keys = rows.where(is_present(*on)).select(
-            cell(id_col).cast("string").alias(id_name), fingerprint(on).alias("fingerprint")
-        )
-        return keys.where(is_present(id_name))
+    # Exploded, not filtered: a filter would be pushed below freshly made digests and compute them again.
+    key_if_complete = F.explode(F.when(is_present(*on), F.array(fingerprint(on)))).alias("key")
+
+    def keyed(published: DataFrame) -> DataFrame:
+        rows = as_strings(published).where(is_present(id_col) if keep_decoys else has_real_id(id_col))
+        return rows.select(cell(id_col).alias("id"), key_if_complete)
 
-    return join_pairs(keyed(left, "left_id"), keyed(right, "right_id"), ["fingerprint"]).drop("fingerprint")
+    return pair_on(left, right, ["key"], keyed).selectExpr("a_id AS left_id", "b_id AS right_id")
 
 
 def link_records(left: DataFrame, right: DataFrame, on: Sequence[str] = ATTRIBUTES) -> DataFrame:
@@ -84,10 +100,9 @@ def link_standardized(left: DataFrame, right: DataFrame, on: Sequence[str] = ATT
         cleaned = records.where(has_real_id()).select(
             ROW_NO, signature(on).alias("as_typed"), *[standardized(cell(name)).alias(name) for name in on]
         )
-        # Stored, because the probe for hot keys would otherwise clean every cell a second time.
-        return materialize(with_signature(cleaned, on)).where(~F.col("signature").contains(GAP))
+        return with_signature(cleaned.where(is_present(*on)), on)
 
-    pairs = pair_on(keyed(left), keyed(right), ["signature"])
+    pairs = pair_on(left, right, ["signature"], keyed)
     return pairs.selectExpr("a_row_no", "b_row_no", "a_as_typed <> b_as_typed AS is_new")
 
 
@@ -107,7 +122,7 @@ def link_swapped(
     def keyed(records: DataFrame) -> DataFrame:
         return sign_usable(records, attributes).select(ROW_NO, "signature", F.concat_ws("", loose, *fixed).alias("key"))
 
-    pairs = pair_on(keyed(left), keyed(right), ["key"])
+    pairs = pair_on(left, right, ["key"], keyed)
     return pairs.selectExpr("a_row_no", "b_row_no", "a_signature <> b_signature AS is_swapped")
 
 

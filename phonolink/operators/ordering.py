@@ -6,7 +6,10 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from phonolink.runtime import local_table, pin_partitions
+from phonolink.operators.skew import PROBE_FRACTION, key_hash, look_up, probe_sample
+from phonolink.runtime import local_table, materialize, pin_partitions
+
+MAX_GROUP_ROWS = 20_000
 
 
 def sort_evenly(df: DataFrame, order: Sequence[Column | str]) -> DataFrame:
@@ -38,29 +41,29 @@ def with_position(df: DataFrame, name: str) -> DataFrame:
     )
 
 
-def with_running_total(
-    df: DataFrame, group: Sequence[str], order: Sequence[Column | str], weight: Column, name: str
+def with_rank(
+    df: DataFrame, group: Sequence[str], order: Sequence[Column | str], name: str, max_group_rows: int = MAX_GROUP_ROWS
 ) -> DataFrame:
-    """Add the running sum of a non-negative ``weight`` within groups whose keys are not null.
+    """Number the rows of each group from 1, however large the group is. Group keys must not be null.
 
-    Each slice sums on its own. Only its last group can go on in the next slice, so one subtotal per
-    slice is all that is carried over.
+    Groups of up to about ``max_group_rows`` rows take a plain window. A probe finds the larger ones,
+    which are numbered slice by slice.
     """
-    in_slice = Window.partitionBy("_slice", *group).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    summed = ordered_slices(df, [*group, *order]).withColumn(name, F.sum(weight).over(in_slice))
-    last_groups = summed.groupBy("_slice").agg(F.max(F.struct(*group, name)).alias("last"))
-    carried = last_groups.select("_slice", "last.*").select(
-        *group,
-        F.sum(name).over(Window.partitionBy(*group).orderBy("_slice")).alias("_carried"),
-        F.lead("_slice").over(Window.orderBy("_slice")).alias("_next_slice"),
-    )
-    return (
-        summed.join(F.broadcast(carried.withColumnRenamed("_next_slice", "_slice")), ["_slice", *group], "left")
-        .withColumn(name, F.col(name) + F.coalesce("_carried", F.lit(0)))
-        .select(*df.columns, name)
-    )
+    hits = probe_sample(df).groupBy(key_hash(group).alias("_group_hash")).count()
+    large = hits.where(F.col("count") > max_group_rows * PROBE_FRACTION).drop("count")
+    rank = F.row_number().over(Window.partitionBy(key_hash(group), *group).orderBy(*order)).cast("long")
+    if large.isEmpty():
+        return df.withColumn(name, rank)
+
+    hashed, large = df.withColumn("_group_hash", key_hash(group)), materialize(large)
+    in_small, in_large = (look_up(hashed, large, ["_group_hash"], how).drop("_group_hash") for how in ("anti", "semi"))
+    return in_small.withColumn(name, rank).union(_rank_in_slices(in_large, group, order, name))
 
 
-def with_rank(df: DataFrame, group: Sequence[str], order: Sequence[Column | str], name: str) -> DataFrame:
-    """Number the rows of each group from 1, however large the group is."""
-    return with_running_total(df, group, order, F.lit(1), name)
+def _rank_in_slices(df: DataFrame, group: Sequence[str], order: Sequence[Column | str], name: str) -> DataFrame:
+    """A row's place in its slice, plus the rows that its group has in earlier slices."""
+    sliced, stretch = ordered_slices(df, [*group, *order]), ["_slice", *group]
+    so_far = F.sum("_size").over(Window.partitionBy(*group).orderBy("_slice"))
+    offsets = sliced.groupBy(stretch).agg(F.count("*").alias("_size")).withColumn("_offset", so_far - F.col("_size"))
+    placed = sliced.withColumn("_place", F.row_number().over(Window.partitionBy(*stretch).orderBy(*order)))
+    return placed.join(offsets, stretch).select(*df.columns, (F.col("_offset") + F.col("_place")).alias(name))

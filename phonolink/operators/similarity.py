@@ -44,7 +44,7 @@ def similar_texts(texts: DataFrame, threshold: float) -> DataFrame:
             "text_id long, size int, low long, high long, buckets array<long>",
         )
     )
-    filed = sketches.withColumn("bucket", F.explode("buckets")).drop("buckets")
+    filed = sketches.withColumn("bucket", F.explode("buckets")).drop("buckets").hint("merge")
     # Each trigram flips one bit of a text's bitmap, so bitmaps differ in no more bits than sets in members.
     differing = F.expr("greatest(bit_count(a_low ^ b_low) + bit_count(a_high ^ b_high), abs(a_size - b_size))")
     allowed = (F.col("a_size") + F.col("b_size")) * ((1 - threshold) / (1 + threshold)) + 1e-6

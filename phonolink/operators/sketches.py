@@ -47,8 +47,8 @@ def estimate_distinct_keys(records: DataFrame, attributes: Sequence[str] = ATTRI
 
 def key_summary(encoded: DataFrame, attributes: Sequence[str] = ATTRIBUTES) -> DataFrame:
     """One row of bounded size, free of IDs, that stands for the usable keys of an encoded table."""
-    key = F.xxhash64(*map(cell, attributes))
-    return encoded.where(is_usable(attributes)).agg(F.theta_sketch_agg(key, OWNER_SKETCH_BITS).alias("sketch"))
+    key = F.when(is_usable(attributes), F.xxhash64(*map(cell, attributes)))
+    return encoded.select(key.alias("key")).agg(F.theta_sketch_agg("key", OWNER_SKETCH_BITS).alias("sketch"))
 
 
 def estimate_overlaps(summaries: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:

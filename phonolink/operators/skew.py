@@ -9,27 +9,40 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from phonolink.functions.cells import cell
+from phonolink.functions.cells import cell, quoted
 from phonolink.runtime import local_table, shuffle_partitions
 
 PROBE_FRACTION = 0.01
-MIN_PROBE_HITS = 5
+MIN_PROBE_HITS = 8
 PAIRS_PER_TILE = 10_000
 TILES_PER_TASK = 4
 
+# A side can have about this many rows of a key although the probe saw none.
+_ROWS_IF_UNSEEN = 0.5 / PROBE_FRACTION
+
 # Bounds the broadcast list of grids to about a megabyte. Lighter keys are joined unsalted, where
 # adaptive execution still splits any partition that turns out too large.
 MAX_SALTED_KEYS = 20_000
 
 
+def probe_sample(df: DataFrame) -> DataFrame:
+    """The share of rows from which key frequencies are estimated. It steers work and never enters a result."""
+    return df.sample(PROBE_FRACTION, seed=0)
+
+
+def key_hash(keys: Sequence[str]) -> Column:
+    """A 64-bit hash of the key columns."""
+    return F.expr(f"xxhash64({', '.join(map(quoted, keys))})")
+
+
 def _with_key_hash(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return df.withColumn("_key_hash", F.xxhash64(*map(cell, keys)))
+    return df.withColumn("_key_hash", key_hash(keys))
 
 
 def _columns_of(joined: DataFrame, left: DataFrame, right: DataFrame) -> DataFrame:
     """Drop a join's helper columns and restore the order: left columns, then the right's own."""
     kept = set(joined.columns)
-    return joined.select(*[cell(name) for name in dict.fromkeys(left.columns + right.columns) if name in kept])
+    return joined.selectExpr(*[quoted(name) for name in dict.fromkeys(left.columns + right.columns) if name in kept])
 
 
 def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -43,54 +56,52 @@ def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "
     return _columns_of(joined, rows, table)
 
 
-def join_pairs(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+def join_pairs(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], probes: Sequence[DataFrame] | None = None
+) -> DataFrame:
     """Inner join in which a key may be frequent on both sides.
 
     Such a key can be small going in and huge coming out, which adaptive execution cannot see. A probe
     finds these keys and cuts each one's pairs into a grid of tiles: a left row goes to one row of the
-    grid and a right row to one column, so every pair meets in exactly one tile. The probe decides
-    only how work is spread, never what the result is.
+    grid and a right row to one column, so every pair meets in exactly one tile.
+
+    Where keys are costly to derive, pass as ``probes`` the keys of each side's ``probe_sample``.
     """
+    grids = plan_grids(*(probes or map(probe_sample, (left, right))), keys)
     hashed_left, hashed_right = _with_key_hash(left, keys), _with_key_hash(right, keys)
     on = ["_key_hash", *keys]
-    grids = plan_grids(hashed_left, hashed_right)
     if grids:
         table = F.broadcast(local_table(left.sparkSession, grids, "_key_hash long, _rows int, _columns int"))
-        hashed_left = _in_tiles(hashed_left, table, picks="_rows", spans="_columns")
+        # A broadcast join would leave all tiles with the tasks that read the other side.
+        hashed_left = _in_tiles(hashed_left, table, picks="_rows", spans="_columns").hint("merge")
         hashed_right = _in_tiles(hashed_right, table, picks="_columns", spans="_rows")
         on += ["_rows", "_columns"]
     return _columns_of(hashed_left.join(hashed_right, on), left, right)
 
 
-def plan_grids(left: DataFrame, right: DataFrame) -> list[tuple[int, int, int]]:
+def plan_grids(left_probe: DataFrame, right_probe: DataFrame, keys: Sequence[str]) -> list[tuple[int, int, int]]:
     """``(key hash, grid rows, grid columns)`` for the keys with more pairs than one tile should make."""
-
-    def probe(side: DataFrame, is_left: bool) -> DataFrame:
-        return side.select("_key_hash", F.lit(is_left).alias("is_left")).sample(PROBE_FRACTION, int(is_left))
-
-    def estimate(on_side: Column) -> Column:
-        return F.greatest(F.count_if(on_side) / PROBE_FRACTION, F.lit(1.0))
-
-    pairs = F.col("n_left") * F.col("n_right")
+    hashed = key_hash(keys).alias("key_hash")
     heavy = (
-        probe(left, True)
-        .union(probe(right, False))
-        .groupBy("_key_hash")
+        left_probe.select(hashed, F.expr("true AS is_left"))
+        .union(right_probe.select(hashed, F.lit(False)))
+        .groupBy("key_hash")
         .agg(
-            F.count("*").alias("hits"),
-            estimate(F.col("is_left")).alias("n_left"),
-            estimate(~F.col("is_left")).alias("n_right"),
+            F.expr("count(*) AS hits"),
+            F.expr(f"greatest(count_if(is_left) / {PROBE_FRACTION}D, 1) AS n_left"),
+            F.expr(f"greatest(count_if(NOT is_left) / {PROBE_FRACTION}D, 1) AS n_right"),
         )
-        .where((F.col("hits") >= MIN_PROBE_HITS) & (pairs > PAIRS_PER_TILE))
-        .orderBy(pairs.desc())
+        .where(f"hits >= {MIN_PROBE_HITS} AND n_left * n_right > {PAIRS_PER_TILE}")
+        .orderBy(F.expr("n_left * n_right").desc())
         .limit(MAX_SALTED_KEYS)
     )
-    max_tiles = TILES_PER_TASK * shuffle_partitions(left.sparkSession)
-    return [(key["_key_hash"], *_grid(key.n_left, key.n_right, max_tiles)) for key in heavy.collect()]
+    max_tiles = TILES_PER_TASK * shuffle_partitions(heavy.sparkSession)
+    return [(key.key_hash, *_grid(key.n_left, key.n_right, max_tiles)) for key in heavy.collect()]
 
 
 def _grid(n_left: float, n_right: float, max_tiles: int) -> tuple[int, int]:
     """The grid that copies the fewest rows: its sides are in the proportion of the two counts."""
+    n_left, n_right = max(n_left, _ROWS_IF_UNSEEN), max(n_right, _ROWS_IF_UNSEEN)
     tiles = min(math.ceil(n_left * n_right / PAIRS_PER_TILE), max_tiles)
     rows = min(math.ceil(math.sqrt(tiles * n_left / n_right)), tiles)
     return rows, math.ceil(tiles / rows)

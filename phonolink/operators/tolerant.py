@@ -56,9 +56,10 @@ def agreeing_pairs(
 
     def in_blocks(signed: DataFrame) -> DataFrame:
         exploded = signed.select("*", F.posexplode(blocks).alias("key_no", "block"))
-        return exploded.where(~F.col("block").contains(GAP)).withColumn("block", F.xxhash64("block"))
+        # The optimizer sizes exploded rows like their source, and might broadcast them without the hint.
+        return exploded.where(~F.col("block").contains(GAP)).withColumn("block", F.xxhash64("block")).hint("merge")
 
-    pairs = with_comparison(pair_on(in_blocks(left), in_blocks(right), ["block", "key_no"]), len(attributes))
+    pairs = with_comparison(pair_on(left, right, ["block", "key_no"], in_blocks), len(attributes))
     return pairs.where(f"key_no = array({', '.join(map(str, first_key))})[agreement]").drop("block", "key_no")
 
 

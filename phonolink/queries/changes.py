@@ -7,7 +7,7 @@ from phonolink.operators.records import stack_owners
 from phonolink.plans import projects
 from phonolink.plans.maintenance import EncodedTable, LinkTable
 from phonolink.queries import sql_parts as sql
-from phonolink.queries.inputs import both, owners
+from phonolink.queries.inputs import owners
 from phonolink.queries.sql_parts import SIX, each
 from phonolink.runtime import materialize, scratch_folder
 from phonolink.sources.tables import read_table
@@ -32,10 +32,11 @@ MERGE_CHANGES_SQL = f"""
 
 def link_delta(spark: SparkSession, data_dir: str) -> DataFrame:
     """The links gained and lost through both owners' changes, by which the stored link table is updated."""
-    table = LinkTable(spark, scratch_folder(spark, "links"))
-    table.add(change_operators.id_links(*both(spark, data_dir)))
     records, changes = stack_owners(owners(spark, data_dir)), read_table(spark, data_dir, "person_changes")
-    delta = materialize(change_operators.link_delta(change_operators.record_versions(records, changes)))
+    versions = materialize(change_operators.record_versions(records, changes))
+    table = LinkTable(spark, scratch_folder(spark, "links"))
+    table.add(change_operators.links_before(versions))
+    delta = materialize(change_operators.link_delta(versions))
     table.apply(delta)
     return delta
 

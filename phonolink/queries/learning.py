@@ -89,14 +89,14 @@ def link_by_learned_model(spark: SparkSession, data_dir: str) -> DataFrame:
     workspace = scratch_folder(spark, "linker")
     model = learned_linkage.train_link_model(_compared(spark, data_dir))
     saved = write_table(model.score_table(spark), f"{workspace}/model")
-    scored = materialize(learned_linkage.score_candidates(learned_linkage.candidate_pairs(*both(spark, data_dir)), saved))
+    scored = materialize(learned_linkage.score_candidates(learned_linkage.candidate_pairs(*both(spark, data_dir, spread=True)), saved))
     write_links(scored.where("is_link").selectExpr(f"a_{ID} AS left_id", f"b_{ID} AS right_id"), workspace, PROJECT)
     return scored.select(*verdicts.PAIR, "n_agree", "match_score", "is_link")
 
 
 def sample_links_for_review(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fifty unreviewed links per kind of disagreement, which either owner can draw again identically."""
-    return review_queue.sample_links(*both(spark, data_dir), _reviews(spark, data_dir), per_stratum=50)
+    return review_queue.sample_links(*both(spark, data_dir, spread=True), _reviews(spark, data_dir), per_stratum=50)
 
 
 SAMPLE_LINKS_FOR_REVIEW_SQL = f"""
@@ -111,7 +111,7 @@ SAMPLE_LINKS_FOR_REVIEW_SQL = f"""
 def pick_pairs_to_review(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five batches of forty unreviewed pairs whose verdicts would improve the match model most."""
     model = MatchModel.fit(Tally.of(_compared(spark, data_dir), WIDTH))
-    candidates = learned_linkage.candidate_pairs(*both(spark, data_dir))
+    candidates = learned_linkage.candidate_pairs(*both(spark, data_dir, spread=True))
     return review_queue.pick_pairs(candidates, _reviews(spark, data_dir), model, n_batches=5, batch_size=40)
 
 

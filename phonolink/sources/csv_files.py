@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSessio
 from pyspark.sql.types import StringType, StructField, StructType
 
 from phonolink.functions.cells import cell
+from phonolink.functions.names import CSV_GLOB, is_csv_name
 from phonolink.model import ROW_INDEX
 from phonolink.operators.ordering import sort_evenly
 from phonolink.sources.files import Files, literal_path
@@ -24,33 +25,44 @@ def text_schema(columns: Sequence[str]) -> StructType:
     return StructType([StructField(name, StringType()) for name in columns])
 
 
-def csv_reader(spark: SparkSession, multiline: bool, columns: Sequence[str] | None = None) -> DataFrameReader:
-    """A reader that guesses no types. Known ``columns`` save the job that would look at the header."""
-    reader = spark.read.format("csv").options(**_DIALECT, multiLine=multiline)
-    return reader if columns is None else reader.schema(text_schema(columns))
+def _reader(spark: SparkSession, **options: object) -> DataFrameReader:
+    return spark.read.format("csv").options(**_DIALECT, **options)
+
+
+def written_names(columns: Sequence[str]) -> list[str]:
+    """Column names as they stand in a header, where a leading row index has none."""
+    return ["" if (place, name) == (0, ROW_INDEX) else name for place, name in enumerate(columns)]
 
 
 def _csv_writer(df: DataFrame) -> DataFrameWriter:
-    """A row index is written unnamed again. A lone column is quoted, or an empty cell would be a blank line."""
-    return (
-        df.withColumnRenamed(ROW_INDEX, "")
-        .write.format("csv")
-        .options(**_DIALECT, emptyValue="", quoteAll=len(df.columns) == 1, maxRecordsPerFile=ROWS_PER_PART)
-    )
+    """A lone column is quoted, or an empty cell would be a blank line."""
+    names = written_names(df.columns)
+    options = {"emptyValue": "", "quoteAll": len(names) == 1, "maxRecordsPerFile": ROWS_PER_PART}
+    return df.toDF(*names).write.format("csv").options(**_DIALECT, **options)
 
 
 def read_records(spark: SparkSession, path: str, multiline: bool = False) -> DataFrame:
     """Read a CSV file, or a folder of parts with one header each. An unnamed first column is ``_c0``.
 
-    ``multiline`` allows line breaks in quoted cells, at the price that a file is not split among tasks.
+    ``multiline`` allows line breaks in the records' cells, at the price that a file is not split among tasks.
     """
     Files(spark).require(path, "CSV file or folder")
-    return csv_reader(spark, multiline).load(literal_path(path))
+    records = _reader(spark).load(literal_path(path))
+    return read_written(spark, path, records.columns) if multiline else records
+
+
+def read_deliveries(spark: SparkSession, path: str, multiline: bool = False) -> DataFrame:
+    """Read the ``.csv`` files at ``path``, and fail rather than mix up the columns of files with other headers."""
+    if not any(is_csv_name(entry.name) and entry.size for entry in Files(spark).entries(path)):
+        raise FileNotFoundError(f"there is no .csv file with content at {path}")
+    columns = _reader(spark, pathGlobFilter=CSV_GLOB).load(literal_path(path)).columns
+    checking = _reader(spark, pathGlobFilter=CSV_GLOB, multiLine=multiline, enforceSchema=False)
+    return checking.schema(text_schema(written_names(columns))).load(literal_path(path)).toDF(*columns)
 
 
 def read_written(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
     """Read a folder that ``write_csv`` wrote, naming its columns by position."""
-    return csv_reader(spark, multiline=True, columns=columns).load(literal_path(path))
+    return _reader(spark, multiLine=True).schema(text_schema(columns)).load(literal_path(path))
 
 
 def write_csv(df: DataFrame, path: str) -> None:
@@ -83,7 +95,7 @@ def compact_csv(df: DataFrame, path: str, order_by: Sequence[str] | None = None)
     if order_by:
         df = sort_evenly(df, [cell(name) for name in order_by])
     header = io.StringIO()
-    csv.writer(header, lineterminator="\n").writerow("" if name == ROW_INDEX else name for name in df.columns)
+    csv.writer(header, lineterminator="\n").writerow(written_names(df.columns))
     files = Files(df.sparkSession)
     with files.staging_beside(path) as staging:
         _csv_writer(df).options(header=False, maxRecordsPerFile=0).mode("append").save(staging)

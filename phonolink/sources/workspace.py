@@ -13,10 +13,9 @@ import re
 
 from pyspark.sql import DataFrame, SparkSession
 
-from phonolink.functions.names import CSV_GLOB, check_project, folder_name, is_csv_name
-from phonolink.model import ROW_INDEX
-from phonolink.sources.csv_files import csv_reader, read_records, write_csv
-from phonolink.sources.files import Files, literal_path
+from phonolink.functions.names import check_project, folder_name
+from phonolink.sources.csv_files import read_deliveries, read_records, write_csv
+from phonolink.sources.files import Files
 
 # The receipt without which a project's matches are not served.
 COMPLETE = "complete"
@@ -64,13 +63,7 @@ def ingest(spark: SparkSession, source: str, workspace: str, name: str, multilin
 
     The files must share one header; the job fails rather than put values under the wrong names.
     """
-    if not any(is_csv_name(entry.name) and entry.size for entry in Files(spark).entries(source)):
-        raise FileNotFoundError(f"there is no .csv file with content at {source}")
-    path = literal_path(source)
-    columns = csv_reader(spark, multiline).load(path, pathGlobFilter=CSV_GLOB).columns
-    header = ["" if column == ROW_INDEX else column for column in columns]
-    records = csv_reader(spark, multiline, header).load(path, pathGlobFilter=CSV_GLOB, enforceSchema=False)
-    write_input(records, workspace, name)
+    write_input(read_deliveries(spark, source, multiline), workspace, name)
 
 
 def write_input(df: DataFrame, workspace: str, name: str) -> None:

@@ -17,7 +17,7 @@ from phonolink.functions.names import folder_of
 from phonolink.model import ATTRIBUTES, ID, ROW_NO
 from phonolink.operators.changes import carries_record
 from phonolink.operators.encoding import sign_usable, with_signature
-from phonolink.operators.linking import pair_on
+from phonolink.operators.linking import pair_on, pair_with_new
 from phonolink.operators.recovery import project_ids
 from phonolink.operators.skew import join_pairs
 from phonolink.runtime import local_table
@@ -91,11 +91,8 @@ class FeedLinks:
             first, last = new.agg(F.min(moment) - reach, F.max(moment) + reach).first()
             bounds = [F.timestamp_micros(F.lit(micros).cast("long")) for micros in (first, last)]
             in_reach = arrived.read().where(F.col("changed_at").between(*bounds))
-            sides = [
-                in_reach.where(F.col("owner_code") == code).withColumn("is_new", F.col("batch_id") == batch_id)
-                for code in (left_code, right_code)
-            ]
-            self._links.write(_new_links(*sides, reach), batch_id)
+            sides = [in_reach.where(F.col("owner_code") == code) for code in (left_code, right_code)]
+            self._links.write(_new_links(*sides, reach, batch_id), batch_id)
 
         writer = _arrivals(changes, [left_code, right_code], self.attributes).writeStream.foreachBatch(append)
         return start(writer, f"{self.folder}/checkpoint", every)
@@ -105,19 +102,16 @@ class FeedLinks:
         return self._links.read()
 
 
-def _new_links(left: DataFrame, right: DataFrame, reach: int) -> DataFrame:
-    """The pairs at most ``reach`` microseconds apart in which at least one change ``is_new``.
+def _new_links(left: DataFrame, right: DataFrame, reach: int, batch_id: int) -> DataFrame:
+    """The pairs at most ``reach`` microseconds apart in which at least one change is from this batch.
 
-    Time is cut into periods of that length, so a change is compared only within three of them. New left
-    changes meet all right ones in one lane of the join, and old ones meet the new in the other.
+    Time is cut into periods of that length, so a change is compared only within three of them.
     """
     period = f"unix_micros(changed_at) div {reach + 1}"
-    left = left.selectExpr("*", f"{period} AS period", "IF(is_new, 0, 1) AS lane")
-    right = right.selectExpr("*", f"explode(sequence({period} - 1, {period} + 1)) AS period").selectExpr(
-        "*", "explode(IF(is_new, array(0, 1), array(0))) AS lane"
-    )
+    left = left.selectExpr("*", f"{period} AS period")
+    right = right.selectExpr("*", f"explode(sequence({period} - 1, {period} + 1)) AS period")
     return (
-        pair_on(left, right, ["signature", "period", "lane"])
+        pair_with_new(left, right, ["signature", "period"], is_new=F.col("batch_id") == batch_id)
         .where(f"abs(unix_micros(a_changed_at) - unix_micros(b_changed_at)) <= {reach}")
         .selectExpr(
             "a_change_id",
