@@ -11,14 +11,12 @@ from phonolink.functions.digests import digest, seeded_draw
 from phonolink.functions.phonetic import phonetic_code
 from phonolink.model import DECOY_ID
 from phonolink.operators.records import as_strings, attributes_of
-from phonolink.runtime import materialize
+from phonolink.runtime import materialize, tasks_for
 
 # A decoy code is one of these letters and three of these digits: 5,400 codes in all.
 DECOY_LETTERS = "ABCDEFGHIJKLMNOPQRSTUVWXY"
 DECOY_DIGITS = "012345"
 
-DECOYS_PER_TASK = 1_000_000
-MIN_DECOYS_PER_TASK = 5_000
 FREQUENCY_BUCKETS = 4096
 
 
@@ -53,9 +51,7 @@ def noise_budget(df: DataFrame, id_col: str, levels: Sequence[int]) -> DataFrame
 
 
 def _decoy_numbers(spark: SparkSession, start: int, n: int) -> DataFrame:
-    busy_cores = min(spark.sparkContext.defaultParallelism, n // MIN_DECOYS_PER_TASK)
-    tasks = max(1, busy_cores, n // DECOYS_PER_TASK)
-    return spark.range(start, start + n, numPartitions=tasks).toDF("decoy_no")
+    return spark.range(start, start + n, numPartitions=tasks_for(spark, n)).toDF("decoy_no")
 
 
 def _random_code(seed: str, column: str) -> Column:
@@ -72,10 +68,15 @@ def decoy_codes(spark: SparkSession, n: int, columns: Sequence[str], seed: str,
     return _decoy_numbers(spark, start, n).select("decoy_no", *codes)
 
 
-def make_decoys(records: DataFrame, id_col: str, noise: int, seed: str | None = None) -> DataFrame:
-    """The decoys for a table of usable records: ``decoy_no``, the reserved ID and codes in clear."""
+def make_decoys(
+    records: DataFrame, id_col: str, noise: int, seed: str | None = None, n_records: int | None = None
+) -> DataFrame:
+    """The decoys for a table of usable records: ``decoy_no``, the reserved ID and codes in clear.
+
+    The records are counted unless ``n_records`` is given.
+    """
     check_noise(noise)
-    n = records.count() * noise // 100 if noise else 0
+    n = (records.count() if n_records is None else n_records) * noise // 100
     attributes = attributes_of(records, id_col)
     codes = decoy_codes(records.sparkSession, n, attributes, seed_or_random(seed))
     return codes.select("decoy_no", F.lit(DECOY_ID).alias(id_col), *map(cell, attributes))

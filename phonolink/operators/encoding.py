@@ -13,6 +13,7 @@ from phonolink.model import ATTRIBUTES
 from phonolink.operators.decoys import add_decoys, check_noise, make_decoys, seed_or_random
 from phonolink.operators.ordering import sort_evenly
 from phonolink.operators.records import attributes_of, require_columns, usable_records
+from phonolink.runtime import tasks_for
 
 
 def _replace(df: DataFrame, columns: Sequence[str], value_of: Callable[[str], Column]) -> DataFrame:
@@ -86,10 +87,12 @@ def encode_dataset(
     records = usable_records(df, id_col, columns)
     attributes = attributes_of(records, id_col)
     lead = choose_sort_attribute(attributes, seed)
+    n_records = records.count()
 
-    mixed = add_decoys(phonetic_codes(records, attributes), make_decoys(records, id_col, noise, seed))
+    mixed = add_decoys(phonetic_codes(records, attributes), make_decoys(records, id_col, noise, seed, n_records))
     shuffled = mixed.withColumn("_lot", F.xxhash64(F.lit(seed), *map(cell, mixed.columns)))
-    ordered = sort_evenly(digest_columns(shuffled, [lead], secret), [cell(lead), "_lot"]).drop("_lot")
+    tasks = tasks_for(df.sparkSession, n_records * (100 + noise) // 100)
+    ordered = sort_evenly(digest_columns(shuffled, [lead], secret), [cell(lead), "_lot"], tasks).drop("_lot")
     return digest_columns(ordered, [name for name in attributes if name != lead], secret)
 
 

@@ -12,9 +12,15 @@ from phonolink.runtime import local_table, materialize, pin_partitions
 MAX_GROUP_ROWS = 20_000
 
 
-def sort_evenly(df: DataFrame, order: Sequence[Column | str]) -> DataFrame:
-    """Sort the whole table. Rows that tie may straddle tasks, so a mass of copies is shared out too."""
-    return df.withColumn("_source", F.spark_partition_id()).orderBy(*order, "_source").drop("_source")
+def sort_evenly(df: DataFrame, order: Sequence[Column | str], tasks: int | None = None) -> DataFrame:
+    """Sort the whole table into ``tasks`` equal ranges. Rows that tie may straddle them, so copies are shared out.
+
+    The number is fixed because copies compress so well that adaptive execution would merge their ranges again.
+    """
+    ranges = df.withColumn("_source", F.spark_partition_id()).repartitionByRange(
+        tasks or shuffle_partitions(df.sparkSession), *order, "_source"
+    )
+    return ranges.drop("_source").sortWithinPartitions(*order)
 
 
 def ordered_slices(df: DataFrame, order: Sequence[Column | str]) -> DataFrame:

@@ -78,6 +78,6 @@ def recover_clear_records(records: DataFrame, links: DataFrame, owner_code: str)
 
 
 def project_ids(link_results: DataFrame) -> DataFrame:
-    """The distinct real IDs that each project with an accepted name links. Works on streams too."""
+    """``project`` and ID of each link that has an accepted project name and a real ID."""
     named = link_results.where(has_real_id()).select(project_of(F.col("project_name")).alias("project"), ID)
-    return named.where(F.col("project").isNotNull()).dropDuplicates()
+    return named.where(F.col("project").isNotNull())

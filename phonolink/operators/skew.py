@@ -14,11 +14,11 @@ from phonolink.runtime import local_table, shuffle_partitions
 
 PROBE_FRACTION = 0.01
 MIN_PROBE_HITS = 8
-PAIRS_PER_TILE = 10_000
+MIN_PAIRS_PER_TASK = 50_000
 TILES_PER_TASK = 4
 
-# A side can have about this many rows of a key although the probe saw none.
-_ROWS_IF_UNSEEN = 0.5 / PROBE_FRACTION
+# A side may well have some dozen rows of a key although the probe saw none.
+_HITS_IF_UNSEEN = 0.5
 
 # Bounds the broadcast list of grids to about a megabyte. Lighter keys are joined unsalted, where
 # adaptive execution still splits any partition that turns out too large.
@@ -80,31 +80,35 @@ def join_pairs(
 
 
 def plan_grids(left_probe: DataFrame, right_probe: DataFrame, keys: Sequence[str]) -> list[tuple[int, int, int]]:
-    """``(key hash, grid rows, grid columns)`` for the keys with more pairs than one tile should make."""
+    """``(key hash, grid rows, grid columns)`` for the keys that make more pairs than an average task reads rows."""
     hashed = key_hash(keys).alias("key_hash")
-    heavy = (
+    estimates = (
         left_probe.select(hashed, F.expr("true AS is_left"))
         .union(right_probe.select(hashed, F.lit(False)))
-        .groupBy("key_hash")
+        .rollup("key_hash")
         .agg(
             F.expr("count(*) AS hits"),
-            F.expr(f"greatest(count_if(is_left) / {PROBE_FRACTION}D, 1) AS n_left"),
-            F.expr(f"greatest(count_if(NOT is_left) / {PROBE_FRACTION}D, 1) AS n_right"),
+            F.expr(f"greatest(count_if(is_left), {_HITS_IF_UNSEEN}D) / {PROBE_FRACTION}D AS n_left"),
+            F.expr(f"greatest(count_if(NOT is_left), {_HITS_IF_UNSEEN}D) / {PROBE_FRACTION}D AS n_right"),
         )
-        .where(f"hits >= {MIN_PROBE_HITS} AND n_left * n_right > {PAIRS_PER_TILE}")
-        .orderBy(F.expr("n_left * n_right").desc())
-        .limit(MAX_SALTED_KEYS)
+        .where(f"hits >= {MIN_PROBE_HITS}")
+        .orderBy(F.expr("key_hash IS NOT NULL"), F.expr("n_left * n_right").desc())
+        .limit(1 + MAX_SALTED_KEYS)
+        .collect()
     )
-    max_tiles = TILES_PER_TASK * shuffle_partitions(heavy.sparkSession)
-    return [(key.key_hash, *_grid(key.n_left, key.n_right, max_tiles)) for key in heavy.collect()]
-
-
-def _grid(n_left: float, n_right: float, max_tiles: int) -> tuple[int, int]:
-    """The grid that copies the fewest rows: its sides are in the proportion of the two counts."""
-    n_left, n_right = max(n_left, _ROWS_IF_UNSEEN), max(n_right, _ROWS_IF_UNSEEN)
-    tiles = min(math.ceil(n_left * n_right / PAIRS_PER_TILE), max_tiles)
-    rows = min(math.ceil(math.sqrt(tiles * n_left / n_right)), tiles)
-    return rows, math.ceil(tiles / rows)
+    if not estimates:
+        return []
+    all_keys, *heaviest = estimates
+    tasks = shuffle_partitions(left_probe.sparkSession)
+    per_task = max((all_keys.n_left + all_keys.n_right) / tasks, MIN_PAIRS_PER_TASK)
+
+    def grid(n_left: float, n_right: float) -> tuple[int, int]:
+        """The grid that copies the fewest rows: its sides are in the proportion of the two counts."""
+        tiles = math.ceil(TILES_PER_TASK * min(n_left * n_right / per_task, tasks))
+        rows = min(math.ceil(math.sqrt(tiles * n_left / n_right)), tiles)
+        return rows, math.ceil(tiles / rows)
+
+    return [(key.key_hash, *grid(key.n_left, key.n_right)) for key in heaviest if key.n_left * key.n_right > per_task]
 
 
 def _in_tiles(side: DataFrame, grids: DataFrame, picks: str, spans: str) -> DataFrame:

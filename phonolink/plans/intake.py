@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from phonolink.functions.cells import is_decoy, quoted
+from phonolink.functions.cells import is_decoy
 from phonolink.functions.digests import fingerprint
 from phonolink.functions.names import stored_name
 from phonolink.operators.decoys import seed_or_random
@@ -20,7 +20,7 @@ from phonolink.runtime import local_table, run_concurrently
 from phonolink.sources.catalog import describe_headers
 from phonolink.sources.csv_files import read_written, write_csv
 from phonolink.sources.files import Files
-from phonolink.sources.uploads import Upload, UploadFolder
+from phonolink.sources.uploads import Upload, UploadFolder, read_uploads
 from phonolink.sources.workspace import input_path
 
 _RECORD_SIZES = "upload_id bigint, n_null_cells int, n_chars int"
@@ -33,13 +33,7 @@ def catalog_uploads(folder: UploadFolder) -> DataFrame:
 
 def read_upload_records(folder: UploadFolder, columns: Sequence[str]) -> DataFrame:
     """``file_name`` and ``columns`` of the records of all current files that have them, in any order."""
-    schema = ", ".join(f"{quoted(name)} string" for name in ("file_name", *columns))
-    tables = [
-        upload.read(columns).select(F.lit(upload.file_name).alias("file_name"), "*")
-        for upload in folder.open(current_files(folder.notices()))
-        if upload.has_columns(columns)
-    ]
-    return union_all([local_table(folder.spark, [], schema), *tables])
+    return read_uploads(folder.spark, folder.open(current_files(folder.notices())), columns)
 
 
 def ingest_uploads(folder: UploadFolder, workspace: str) -> DataFrame:
@@ -67,7 +61,7 @@ def _land(upload: Upload, workspace: str) -> DataFrame:
     if not upload.header:
         local_table(spark, [], "line string").write.csv(path, mode="overwrite")
         return local_table(spark, [], _RECORD_SIZES)
-    records = upload.read_positions(range(len(upload.header)))
+    records = upload.read(range(len(upload.header)))
     write_csv(records.toDF(*upload.header), path)
     return read_written(spark, path, records.columns).select(
         F.lit(upload.upload_id).alias("upload_id"),
@@ -116,7 +110,7 @@ def _encode(request: Row, upload: Upload, output: str, seed: str) -> DataFrame:
     """
     spark, path = upload.spark, request_path(output, request.request_id)
     names = [request.id_col, *request.attributes]
-    records = upload.read_positions([upload.header.index(name) for name in names])
+    records = upload.read([upload.header.index(name) for name in names])
     id_col, *attributes = records.columns
 
     files, receipt = Files(spark), f"upload-{upload.upload_id}"

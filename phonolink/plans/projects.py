@@ -8,7 +8,7 @@ from phonolink.functions.names import folder_name, folder_of, project_label, pro
 from phonolink.model import ID
 from phonolink.operators.changes import deleted_records
 from phonolink.operators.recovery import project_ids
-from phonolink.operators.skew import join_pairs, look_up
+from phonolink.operators.skew import look_up
 from phonolink.runtime import materialize
 from phonolink.sources.csv_files import read_written, replace_partitions
 from phonolink.sources.files import Files
@@ -78,8 +78,8 @@ def serve_requests(requests: DataFrame, usable: DataFrame, link_results: DataFra
     pending = [project for project, tag in receipts.items() if not files.has_receipt(project_path(root, project), tag)]
 
     if pending or not files.exists(root):
-        matches = join_pairs(usable, project_ids(link_results).where(F.col("project").isin(pending)), [ID])
-        filed = matches.withColumn("project", folder_of(F.col("project")))
+        linked = project_ids(link_results).distinct().where(F.col("project").isin(pending))
+        filed = look_up(usable, linked, [ID]).withColumn("project", folder_of(F.col("project")))
         replace_partitions(filed, root, "project", [folder_name(project) for project in pending])
     for project in pending:
         files.leave_receipt(project_path(root, project), COMPLETE)

@@ -31,6 +31,8 @@ SESSION_SETTINGS = {
 }
 
 CONCURRENT_JOBS = 8
+MIN_ROWS_PER_TASK = 10_000
+MAX_ROWS_PER_TASK = 4_000_000
 
 
 def build_session(app_name: str = "phonolink", settings: dict[str, str] | None = None) -> SparkSession:
@@ -43,6 +45,11 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def tasks_for(spark: SparkSession, n_rows: int) -> int:
+    """How many tasks should share a known number of rows: all cores if that pays, and more if tasks get large."""
+    return max(1, min(spark.sparkContext.defaultParallelism, n_rows // MIN_ROWS_PER_TASK), n_rows // MAX_ROWS_PER_TASK)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``, which every executor can reach.
 

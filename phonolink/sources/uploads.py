@@ -15,7 +15,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from phonolink.functions.cells import quoted
 from phonolink.functions.csv_text import is_blank, split_fields
+from phonolink.operators.records import union_all
 from phonolink.runtime import local_table
 from phonolink.sources.catalog import with_headers
 from phonolink.sources.files import Entry, Files, literal_path
@@ -33,25 +35,44 @@ class Upload:
     header: Sequence[str]
     chunks: Sequence[Entry]
 
+    def has_columns(self, columns: Sequence[str]) -> bool:
+        """True if the header has each of these exact names."""
+        return set(columns) <= set(self.header)
+
     def _lines(self, chunks: Sequence[Entry]) -> DataFrame:
         return self.spark.read.text([literal_path(chunk.path) for chunk in chunks]).where(~is_blank(F.col("value")))
 
-    def read_positions(self, positions: Sequence[int]) -> DataFrame:
+    def record_lines(self) -> DataFrame:
+        """The lines after the header, as ``value``."""
+        # When a single file is scanned, the row numbered 0 is its first.
+        lines = self._lines(self.chunks[:1]).where("monotonically_increasing_id() <> 0")
+        return lines.union(self._lines(self.chunks[1:])) if self.chunks[1:] else lines
+
+    def read(self, positions: Sequence[int]) -> DataFrame:
         """The records' fields at ``positions``, from 0. An empty or absent field is null."""
-        # When a single file is scanned, the row numbered 0 is its first: here the header.
-        lines = self._lines(self.chunks[:1]).where(F.monotonically_increasing_id() != 0)
-        if len(self.chunks) > 1:
-            lines = lines.union(self._lines(self.chunks[1:]))
-        fields = lines.select(split_fields(F.col("value")).alias("fields"))
-        return fields.selectExpr(*[f"nullif(get(fields, {place}), '') AS field_{place}" for place in positions])
+        cells = [f"nullif(get(fields, {place}), '') AS field_{place}" for place in positions]
+        return _with_fields(self.record_lines()).selectExpr(*cells)
 
-    def read(self, columns: Sequence[str]) -> DataFrame:
-        """The records' cells under these header names. A repeated name means its first column."""
-        return self.read_positions([self.header.index(name) for name in columns]).toDF(*columns)
 
-    def has_columns(self, columns: Sequence[str]) -> bool:
-        """True if the header has each of these exact names."""
-        return set(columns) <= set(self.header)
+def _with_fields(lines: DataFrame) -> DataFrame:
+    """Split each line once: filters on the cells cannot be pushed through an explode, to split it again."""
+    return lines.withColumn("fields", F.explode(F.array(split_fields(F.col("value")))))
+
+
+def read_uploads(spark: SparkSession, uploads: Sequence[Upload], columns: Sequence[str]) -> DataFrame:
+    """``file_name`` and ``columns`` of those files that have them all. A repeated name means its first column."""
+    lines = [
+        upload.record_lines().select(
+            "value",
+            F.lit(upload.file_name).alias("file_name"),
+            F.expr(f"array({', '.join(str(upload.header.index(name)) for name in columns)}) AS places"),
+        )
+        for upload in uploads
+        if upload.has_columns(columns)
+    ]
+    no_lines = local_table(spark, [], "value string, file_name string, places array<int>")
+    cells = [f"nullif(get(fields, places[{number}]), '') AS {quoted(name)}" for number, name in enumerate(columns)]
+    return _with_fields(union_all([no_lines, *lines])).selectExpr("file_name", *cells)
 
 
 @dataclass(frozen=True)

@@ -19,7 +19,7 @@ from phonolink.operators.changes import carries_record
 from phonolink.operators.encoding import sign_usable, with_signature
 from phonolink.operators.linking import pair_on, pair_with_new
 from phonolink.operators.recovery import project_ids
-from phonolink.operators.skew import join_pairs
+from phonolink.operators.skew import look_up
 from phonolink.runtime import local_table
 from phonolink.sources.csv_files import text_schema
 from phonolink.sources.files import Files, literal_path
@@ -123,6 +123,17 @@ def _new_links(left: DataFrame, right: DataFrame, reach: int, batch_id: int) ->
     )
 
 
+def _first_sightings(stream: DataFrame) -> DataFrame:
+    """Each distinct row in the batch that first brings it, for the update output mode.
+
+    Unlike ``dropDuplicates``, an aggregate merges a hot row's copies before the shuffle. In a stream,
+    ``current_timestamp`` is the time of the batch, and stays the same if the batch is run again.
+    """
+    stamped = stream.withColumn("batch_time", F.current_timestamp())
+    seen = stamped.groupBy(stream.columns).agg((F.min("batch_time") == F.max("batch_time")).alias("is_first"))
+    return seen.where("is_first").drop("is_first")
+
+
 @dataclass(frozen=True)
 class MatchReleases:
     """An owner's published rows, released to each project as its links arrive and never twice."""
@@ -138,14 +149,15 @@ class MatchReleases:
 
         def append(batch: DataFrame, batch_id: int) -> None:
             (
-                join_pairs(usable, linked.write(batch, batch_id), [ID])
+                look_up(usable, linked.write(batch, batch_id), [ID])
                 .withColumns({"folder": folder_of(F.col("project")), "batch": F.lit(batch_id)})
                 .write.partitionBy("folder", "batch")
                 .option("partitionOverwriteMode", "dynamic")
                 .parquet(f"{self.folder}/matches", mode="overwrite")
             )
 
-        return start(project_ids(link_results).writeStream.foreachBatch(append), f"{self.folder}/checkpoint", every)
+        writer = _first_sightings(project_ids(link_results)).writeStream.outputMode("update")
+        return start(writer.foreachBatch(append), f"{self.folder}/checkpoint", every)
 
     def read(self) -> DataFrame:
         """All rows released so far, with their ``project``."""

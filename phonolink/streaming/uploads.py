@@ -7,14 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from phonolink.functions.names import folder_name, has_csv_extension
-from phonolink.operators.encoding import encode_records
-from phonolink.operators.records import union_all
+from phonolink.functions.cells import is_usable
+from phonolink.functions.names import folder_name, folder_of, has_csv_extension
+from phonolink.operators.encoding import digest_columns, phonetic_codes
 from phonolink.operators.upload_checks import current_files
 from phonolink.runtime import local_table
 from phonolink.sources.csv_files import read_written, replace_partitions, text_schema
 from phonolink.sources.files import Files
-from phonolink.sources.uploads import NOTICE_SCHEMA, Upload, UploadFolder
+from phonolink.sources.uploads import NOTICE_SCHEMA, UploadFolder, read_uploads
 from phonolink.streaming.sinks import BatchTable, start
 
 
@@ -31,21 +31,17 @@ class EncodedUploads:
     def _journal(self) -> BatchTable:
         return BatchTable(self.spark, f"{self.folder}/journal", f"{NOTICE_SCHEMA}, outcome string")
 
-    @property
-    def _stored_columns(self) -> list[str]:
-        return ["file_name", self.id_col, *self.columns, "table"]
-
-    def _no_rows(self) -> DataFrame:
-        return local_table(self.spark, [], text_schema(self._stored_columns).toDDL())
-
     def start(self, uploads: UploadFolder, every: str | None = None) -> StreamingQuery:
         """Watch the upload folder. A file that cannot be encoded is noted in the journal and passed over."""
+        needed = [self.id_col, *self.columns]
 
         def encode(batch: DataFrame, batch_id: int) -> None:
             known = self._journal.read().drop("outcome").union(batch)
             newest = uploads.open(current_files(known).join(batch, "upload_id", "left_semi"))
-            fitting = [upload for upload in newest if upload.has_columns([self.id_col, *self.columns])]
-            tables = union_all([self._no_rows(), *map(self._encoded, fitting)])
+            fitting = [upload for upload in newest if upload.has_columns(needed)]
+            records = read_uploads(self.spark, fitting, needed).where(is_usable(self.columns, self.id_col))
+            encoded = digest_columns(phonetic_codes(records, self.columns), self.columns)
+            tables = encoded.withColumn("table", folder_of(F.col("file_name")))
             replace_partitions(tables, f"{self.folder}/tables", "table", [folder_name(file.file_name) for file in newest])
 
             outcome = (
@@ -58,17 +54,12 @@ class EncodedUploads:
 
         return start(uploads.arrivals().writeStream.foreachBatch(encode), f"{self.folder}/checkpoint", every)
 
-    def _encoded(self, upload: Upload) -> DataFrame:
-        encoded = encode_records(upload.read([self.id_col, *self.columns]), self.id_col)
-        return encoded.select(
-            F.lit(upload.file_name).alias("file_name"), "*", F.lit(folder_name(upload.file_name)).alias("table")
-        )
-
     def read(self) -> DataFrame:
         """The rows of all tables, with their ``file_name``."""
-        path = f"{self.folder}/tables"
-        stored = read_written(self.spark, path, self._stored_columns) if Files(self.spark).exists(path) else self._no_rows()
-        return stored.drop("table")
+        path, columns = f"{self.folder}/tables", ["file_name", self.id_col, *self.columns]
+        if not Files(self.spark).exists(path):
+            return local_table(self.spark, [], text_schema(columns).toDDL())
+        return read_written(self.spark, path, [*columns, "table"]).drop("table")
 
     def journal(self) -> DataFrame:
         """What became of each upload on arrival: ``encoded``, ``missing_columns``, ``superseded`` or ``not_csv``."""
