@@ -26,6 +26,12 @@ def _exchange(spark: SparkSession, left: Sequence[str], right: Sequence[str], mu
     run_exchange(spark, Owner(*left, multiline=multiline), Owner(*right, multiline=multiline), **settings)
 
 
+def _show_queries() -> None:
+    """List the ready-made queries with what each is for."""
+    for name, query in sorted(ready_made_queries().items()):
+        print(f"{name}: {query.__doc__}")
+
+
 def _query(spark: SparkSession, name: str, data_dir: str, output: str | None) -> None:
     """Run a ready-made query on a folder of Parquet tables."""
     result = ready_made_queries()[name](spark, data_dir)
@@ -95,8 +101,9 @@ def build_parser() -> argparse.ArgumentParser:
     _add_encoding_options(exchange)
     exchange.add_argument("--run-id", help="give the same ID again to go on from the last finished stage")
 
+    command("queries", _show_queries)
     query = command("query", _query)
-    query.add_argument("name", choices=sorted(ready_made_queries()), metavar="name", help="one of: %(choices)s")
+    query.add_argument("name", choices=sorted(ready_made_queries()), metavar="name", help="see the queries command")
     query.add_argument("data_dir")
     query.add_argument("--output", help="a new folder for the result as Parquet (default: show the first rows)")
     return parser
@@ -106,6 +113,9 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     """Run one command and return the exit status: 2 if the request was refused. Other failures raise."""
     arguments = vars(build_parser().parse_args(argv))
     job = arguments.pop("job")
+    if job is _show_queries:
+        _show_queries()
+        return 0
     try:
         job(spark or build_session(), **arguments)
     except (ValueError, FileNotFoundError) as refusal:

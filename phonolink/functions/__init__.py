@@ -1 +1,4 @@
-"""Column expressions. All are built from Spark's own functions and run inside the JVM."""
+"""Column expressions. All are built from Spark's own functions and run inside the JVM.
+
+Long expressions are put together as SQL text, which costs one call into the JVM in place of hundreds.
+"""

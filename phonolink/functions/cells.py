@@ -4,6 +4,7 @@ A cell is *missing* if it is null or empty; white space, ``NA`` and ``null`` are
 None of the tests here ever gives null, and all of them reach a Parquet scan as pushed filters.
 """
 
+import re
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column
@@ -17,29 +18,38 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def literal(text: str) -> str:
+    """``text`` as an SQL string. Anything but plain words goes as bytes, which no parser setting can misread."""
+    return f"'{text}'" if re.fullmatch(r"[\w -]*", text) else f"string(X'{text.encode().hex()}')"
+
+
 def cell(name: str) -> Column:
     """The column with exactly this name."""
-    return F.col(quoted(name))
+    return F.expr(quoted(name))
+
+
+def _present_sql(names: Sequence[str]) -> str:
+    return " AND ".join(f"{name} IS NOT NULL AND {name} <> ''" for name in map(quoted, names))
 
 
 def is_present(*names: str) -> Column:
     """True if none of the named text cells is missing."""
-    return F.expr(" AND ".join(f"{name} IS NOT NULL AND {name} <> ''" for name in map(quoted, names)))
+    return F.expr(_present_sql(names))
 
 
 def is_decoy(id_col: str = ID) -> Column:
     """True if the row carries the reserved decoy ID."""
-    return cell(id_col).cast("string").eqNullSafe(DECOY_ID)
+    return F.expr(f"string({quoted(id_col)}) <=> {literal(DECOY_ID)}")
 
 
 def has_real_id(id_col: str = ID) -> Column:
     """True if the ID is neither missing nor reserved."""
-    return is_present(id_col) & (cell(id_col) != DECOY_ID)
+    return is_usable((), id_col)
 
 
 def is_usable(attributes: Sequence[str] = ATTRIBUTES, id_col: str = ID) -> Column:
     """True if the row has a real ID and all the attributes."""
-    return is_present(id_col, *attributes) & (cell(id_col) != DECOY_ID)
+    return F.expr(f"{_present_sql([id_col, *attributes])} AND {quoted(id_col)} <> {literal(DECOY_ID)}")
 
 
 def names_where(conditions: Mapping[str, Column]) -> Column:

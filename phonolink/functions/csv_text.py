@@ -7,30 +7,37 @@ both as they were written.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from phonolink.functions.cells import quoted
+
 # One field and the comma after it. Possessive quantifiers keep long fields off the regex stack.
-_FIELD = r'("[^"]*+(?:""[^"]*+)*+"|[^,]*+),'
+_FIELD = '("[^"]*+(?:""[^"]*+)*+"|[^,]*+),'
+
+_BYTE_ORDER_MARK = "\ufeff"
 
 
-def is_blank(line: Column) -> Column:
-    """True for a line that is empty or only spaces. Such a line is neither header nor record."""
-    return F.ltrim(line) == ""
+def has_content(name: str) -> Column:
+    """False if the named line is empty or only spaces. Such a line is neither header nor record."""
+    return F.expr(f"ltrim({quoted(name)}) <> ''")
 
 
-def _written_fields(line: Column) -> Column:
-    return F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD), 1)
+def _fields_sql(line: str) -> str:
+    as_written = f"regexp_extract_all(concat({line}, ','), '{_FIELD}', 1)"
+    unquoted = """IF(field LIKE '"%"', replace(substr(field, 2, length(field) - 2), '""', '"'), field)"""
+    return f"""IF(contains({line}, '"'), transform({as_written}, field -> {unquoted}), split({line}, ','))"""
 
 
-def _unquoted(field: Column) -> Column:
-    inside = F.substr(field, F.lit(2), F.length(field) - 2)
-    return F.when(field.like('"%"'), F.replace(inside, F.lit('""'), F.lit('"'))).otherwise(field)
+def split_fields(name: str) -> Column:
+    """The fields of the named line without their quoting. An empty field is the empty string."""
+    return F.expr(_fields_sql(quoted(name)))
 
 
-def split_fields(line: Column) -> Column:
-    """The fields of a line without their quoting. An empty field is the empty string."""
-    return F.when(line.contains('"'), F.transform(_written_fields(line), _unquoted)).otherwise(F.split(line, ","))
+def header_names(name: str) -> Column:
+    """The names in the named header line, less a byte-order mark. No line gives no names."""
+    unmarked = f"regexp_replace({quoted(name)}, '^{_BYTE_ORDER_MARK}', '')"
+    return F.expr(f"coalesce({_fields_sql(unmarked)}, array())")
 
 
-def header_names(line: Column) -> Column:
-    """The names in a header line, less a byte-order mark. No line gives no names."""
-    names = split_fields(F.regexp_replace(line, "\\A\ufeff", ""))
-    return F.coalesce(names, F.array().cast("array<string>"))
+def as_field(text: Column) -> Column:
+    """A cell without line breaks as it stands in a CSV line: quoted if it holds a comma or a quote."""
+    in_quotes = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
+    return F.when(text.contains(",") | text.contains('"'), in_quotes).otherwise(text)

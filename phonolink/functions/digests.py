@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from phonolink.functions.cells import quoted
+from phonolink.functions.cells import literal, quoted
 
 # A digest is the whole cell: 64 lower-case hex characters.
 DIGEST_PATTERN = r"\A[0-9a-f]{64}\z"
@@ -48,11 +48,11 @@ def fingerprint(names: Sequence[str]) -> Column:
     return F.expr(f"coalesce(unhex(sha2(concat_ws(':', {framed}), 256)), X'')")
 
 
-def seeded_draw(seed: str, number_col: str, label: str) -> Column:
-    """A uniform 60-bit integer fixed by the seed, a row's number and a label.
+def draw_sql(seed: str, *labels: str) -> str:
+    """SQL for a uniform 60-bit integer that is fixed by the seed and the SQL expressions ``labels``.
 
     Unlike ``rand``, it depends neither on partitioning nor on task retries, and it cannot be
     predicted without the seed.
     """
-    hashed = F.sha2(F.concat(F.lit(f"{seed}:"), F.expr(f"string({quoted(number_col)})"), F.lit(f":{label}")), 256)
-    return F.conv(F.substring(hashed, 1, 15), 16, 10).cast("long")
+    text = f"concat_ws(':', {literal(seed)}, {', '.join(f'string({label})' for label in labels)})"
+    return f"bigint(conv(left(sha2({text}, 256), 15), 16, 10))"

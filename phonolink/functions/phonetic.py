@@ -19,7 +19,7 @@ CODE_LENGTH = 4
 GAP = "-" * CODE_LENGTH
 
 
-def _code_sql(name: str) -> str:
+def code_sql(name: str) -> str:
     """SQL for the code of a whole cell, kept short so that six of them still fit a JIT-compiled method.
 
     Spark's ``soundex`` passes text through unless it starts with an ASCII letter. Such text is coded
@@ -37,12 +37,12 @@ def _code_at_sql(signature_col: str, position: int) -> str:
 
 def phonetic_code(name: str) -> Column:
     """The Soundex code of the named cell: ``Ashcraft`` is A261, ``42`` is 4000. Null and empty stay."""
-    return F.expr(_code_sql(name))
+    return F.expr(code_sql(name))
 
 
 def signature(attributes: Sequence[str]) -> Column:
     """The codes of ``attributes`` side by side, with ``GAP`` for a missing value. Never null."""
-    codes = ", ".join(f"IF({quoted(name)} <> '', {_code_sql(name)}, '{GAP}')" for name in attributes)
+    codes = ", ".join(f"IF({quoted(name)} <> '', {code_sql(name)}, '{GAP}')" for name in attributes)
     return F.expr(f"concat_ws('', {codes})")
 
 
@@ -59,21 +59,38 @@ def code_columns(attributes: Sequence[str], signature_col: str = "signature") ->
     ]
 
 
+def code_numbers(width: int) -> list[Column]:
+    """A signature without gaps as ``code_0``, ``code_1`` and so on: integers that are equal if the codes are."""
+    codes = [_code_at_sql("signature", position) for position in range(width)]
+    return [F.expr(f"ascii({code}) * 1000 + int(substr({code}, 2)) AS code_{n}") for n, code in enumerate(codes)]
+
+
+def code_hashes(width: int) -> list[Column]:
+    """A signature as ``hash_0``, ``hash_1`` and so on, null for a gap. The XOR of some is a hash of their key."""
+    codes = [_code_at_sql("signature", position) for position in range(width)]
+    return [F.expr(f"IF({code} = '{GAP}', NULL, xxhash64({n}, {code})) AS hash_{n}") for n, code in enumerate(codes)]
+
+
 def mask_of(positions: Iterable[int]) -> int:
     """The number in which exactly the bits at ``positions`` are set."""
     return sum(1 << position for position in positions)
 
 
-def _mask(conditions: Iterable[str]) -> Column:
-    return F.expr(" + ".join(f"IF({condition}, {1 << bit}, 0)" for bit, condition in enumerate(conditions)))
+def _mask_sql(conditions: Iterable[str]) -> str:
+    return " + ".join(f"IF({condition}, {1 << bit}, 0)" for bit, condition in enumerate(conditions))
 
 
 def gap_mask(signature_col: str, width: int) -> Column:
     """Bit ``i`` is set if attribute ``i`` of ``width`` is missing."""
-    return _mask(f"{_code_at_sql(signature_col, position)} = '{GAP}'" for position in range(width))
+    return F.expr(_mask_sql(f"{_code_at_sql(signature_col, position)} = '{GAP}'" for position in range(width)))
 
 
 def agreement_mask(left_col: str, right_col: str, width: int) -> Column:
-    """Bit ``i`` is set if two signatures agree on attribute ``i``. A gap agrees with nothing."""
+    """Bit ``i`` is set if two signatures agree on attribute ``i``. A gap agrees with nothing.
+
+    Most compared pairs agree on everything, and are settled without cutting their signatures apart.
+    """
     pairs = ((_code_at_sql(left_col, position), _code_at_sql(right_col, position)) for position in range(width))
-    return _mask(f"{left} = {right} AND {left} <> '{GAP}'" for left, right in pairs)
+    by_code = _mask_sql(f"{left} = {right} AND {left} <> '{GAP}'" for left, right in pairs)
+    all_agree = f"{quoted(left_col)} = {quoted(right_col)} AND NOT contains({quoted(left_col)}, '{GAP}')"
+    return F.expr(f"IF({all_agree}, {(1 << width) - 1}, {by_code})")

@@ -8,10 +8,11 @@ from operator import or_
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from phonolink.functions.cells import has_real_id
 from phonolink.functions.phonetic import mask_of
 from phonolink.learning.match_model import MatchModel, Tally, with_scores
-from phonolink.model import ATTRIBUTES
-from phonolink.operators.encoding import sign_identified
+from phonolink.model import ATTRIBUTES, ID, ROW_NO
+from phonolink.operators.skew import look_up
 from phonolink.operators.tolerant import agreeing_pairs
 
 # Candidates agree on four attributes. City and age are too weak to make up half of them.
@@ -25,7 +26,7 @@ def candidate_pairs(
     attributes: Sequence[str] = ATTRIBUTES,
 ) -> DataFrame:
     """The compared pairs of records with real IDs that agree on at least one of ``keys``."""
-    return agreeing_pairs(sign_identified(left, attributes), sign_identified(right, attributes), keys, attributes)
+    return agreeing_pairs(left.where(has_real_id()), right.where(has_real_id()), keys, attributes)
 
 
 def train_link_model(
@@ -43,3 +44,11 @@ def score_candidates(candidates: DataFrame, score_table: DataFrame) -> DataFrame
     return with_scores(candidates, score_table).withColumns(
         {"n_agree": F.bit_count("agreement"), "is_link": F.col("match_score") >= 0.5}
     )
+
+
+def accepted_links(scored: DataFrame, left: DataFrame, right: DataFrame) -> DataFrame:
+    """The linkage result, ``left_id, right_id``, of the scored candidates that are links."""
+    links = scored.where("is_link")
+    for records, row_no, id_name in ((left, "a_row_no", "left_id"), (right, "b_row_no", "right_id")):
+        links = look_up(links, records.select(ROW_NO, ID).toDF(row_no, id_name), [row_no])
+    return links.select("left_id", "right_id")

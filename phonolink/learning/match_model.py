@@ -166,4 +166,5 @@ def cross_validate(compared: DataFrame, width: int) -> tuple[DataFrame, DataFram
         area_under_roc(unseen, matches, others),
         area_under_roc(n_agree, matches, others),
     )
-    return scored, local_table(spark, [quality], "n_decided long, n_contradicted long, model_auc double, count_auc double")
+    schema = "n_decided long, n_contradicted long, model_auc double, count_auc double"
+    return scored, local_table(spark, [quality], schema)

@@ -10,7 +10,7 @@ from phonolink.functions.cells import is_usable
 from phonolink.learning.verdicts import compared_reviews, decided
 from phonolink.model import ATTRIBUTES
 from phonolink.operators.decoys import check_noise
-from phonolink.operators.link_sizes import all_masks, key_overlaps, names_in
+from phonolink.operators.key_counts import key_overlaps, names_in
 from phonolink.operators.linking import signature_groups, signed_rows
 from phonolink.runtime import local_table, run_concurrently
 
@@ -40,19 +40,30 @@ def recommend_settings(
     """
     for noise in noise_levels:
         check_noise(noise)
-    measured = _measure_choices(left.where(is_usable(attributes)), right.where(is_usable(attributes)), reviews, attributes)
+    usable = [records.where(is_usable(attributes)) for records in (left, right)]
+    measured = _measure_choices(*usable, reviews, attributes)
+    f1 = F.expr("coalesce(try_divide(2 * link_precision * link_recall, link_precision + link_recall), 0)")
+    cost = risk_weight * F.col("disclosure_risk") + volume_weight * F.col("noise") / 100
     settings = (
         measured.withColumn("noise", F.explode(F.lit(list(noise_levels))))
         .withColumn("n_decoy_pairs", F.expr("n_chance_pairs * noise / 100"))
         .withColumn("link_precision", F.expr("coalesce(try_divide(n_found, n_pairs + n_decoy_pairs), 0)"))
-        .withColumn("f1", F.expr("coalesce(try_divide(2 * link_precision * link_recall, link_precision + link_recall), 0)"))
+        .withColumn("f1", f1)
         .withColumn("disclosure_risk", F.expr("keys_per_record / (1 + noise / 100)"))
-        .withColumn("utility", F.col("f1") - risk_weight * F.col("disclosure_risk") - volume_weight * F.col("noise") / 100)
+        .withColumn("utility", F.col("f1") - cost)
     )
     rank = F.row_number().over(Window.orderBy(F.desc("utility"), "noise", "link_on"))
     return settings.select(
         rank.alias("setting_rank"),
-        *["link_on", "noise", "n_pairs", "n_decoy_pairs", "link_precision", "link_recall", "f1", "disclosure_risk", "utility"],
+        "link_on",
+        "noise",
+        "n_pairs",
+        "n_decoy_pairs",
+        "link_precision",
+        "link_recall",
+        "f1",
+        "disclosure_risk",
+        "utility",
     )
 
 
@@ -61,7 +72,7 @@ def _measure_choices(left: DataFrame, right: DataFrame, reviews: DataFrame, attr
     spark, width = left.sparkSession, len(attributes)
     full_key = (1 << width) - 1
     summaries = [
-        key_overlaps(signature_groups(signed_rows(left, right, attributes)), width, all_masks(width)),
+        key_overlaps(signature_groups(signed_rows(left, right, attributes)), width),
         compared_reviews(decided(reviews), left, right, attributes).groupBy("agreement", "is_match").count(),
         left.groupBy().count(),
         right.groupBy().count(),

@@ -6,10 +6,10 @@ import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from phonolink.functions.cells import is_usable
 from phonolink.learning.match_model import PATTERN, MatchModel, patterns
 from phonolink.learning.verdicts import PAIR, decided
 from phonolink.model import ATTRIBUTES
-from phonolink.operators.encoding import sign_usable
 from phonolink.operators.tolerant import agreeing_pairs, all_but_one, odd_attribute
 from phonolink.runtime import local_table, materialize
 
@@ -32,7 +32,8 @@ def sample_links(
 
     ``sample_weight`` is the number of links that each sampled one stands for.
     """
-    links = agreeing_pairs(sign_usable(left, attributes), sign_usable(right, attributes), all_but_one(attributes), attributes)
+    usable = [records.where(is_usable(attributes)) for records in (left, right)]
+    links = agreeing_pairs(*usable, all_but_one(attributes), attributes)
     stratified = links.select(*PAIR, F.coalesce(odd_attribute(attributes), F.lit("none")).alias("stratum"))
     open_links = materialize(stratified.join(decided(reviews).select(PAIR).distinct(), PAIR, "left_anti"))
     weights = open_links.groupBy("stratum").agg(
@@ -61,7 +62,9 @@ def plan_picks(model: MatchModel, available: np.ndarray, n_picks: int) -> list[t
     return picks
 
 
-def pick_pairs(candidates: DataFrame, reviews: DataFrame, model: MatchModel, n_batches: int, batch_size: int) -> DataFrame:
+def pick_pairs(
+    candidates: DataFrame, reviews: DataFrame, model: MatchModel, n_batches: int, batch_size: int
+) -> DataFrame:
     """The unreviewed candidates whose verdicts would teach the model most, in batches for the clerks.
 
     ``gain_bits`` is what a verdict is expected to tell about the model's weights, given those before it.
@@ -74,7 +77,8 @@ def pick_pairs(candidates: DataFrame, reviews: DataFrame, model: MatchModel, n_b
     chances, taken, rows = model.chances, np.zeros(len(all_patterns), dtype=int), []
     for number, (pattern, gain) in enumerate(picks):
         taken[pattern] += 1
-        rows.append((*all_patterns[pattern], taken[pattern], number // batch_size + 1, number + 1, chances[pattern], gain))
+        batch_no = number // batch_size + 1
+        rows.append((*all_patterns[pattern], taken[pattern], batch_no, number + 1, chances[pattern], gain))
     plan = local_table(
         pool.sparkSession,
         rows,

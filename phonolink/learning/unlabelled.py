@@ -6,7 +6,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 
 from phonolink.model import ATTRIBUTES
-from phonolink.operators.link_sizes import all_masks, key_overlaps
+from phonolink.operators.key_counts import key_overlaps
 from phonolink.operators.linking import signature_groups, signed_rows
 from phonolink.runtime import local_table
 
@@ -26,14 +26,14 @@ def agreement_counts(
     attribute at a time, leaves those that agree on exactly it.
     """
     width = len(attributes)
-    masks = [mask for mask in all_masks(width) if mask >> attributes.index(blocked_on) & 1]
-    overlaps = key_overlaps(signature_groups(signed_rows(left, right, attributes)), width, masks)
-    counts = {mask: int(n_pairs) for mask, n_pairs in overlaps.select("mask", "n_pairs").collect()}
+    groups = signature_groups(signed_rows(left, right, attributes))
+    overlaps = key_overlaps(groups, width, required=1 << attributes.index(blocked_on))
+    counts = {mask: int(n_pairs) for mask, n_pairs in sorted(overlaps.select("mask", "n_pairs").collect())}
     for bit in (1 << position for position in range(width)):
-        for mask in masks:
+        for mask in counts:
             if not mask & bit:
                 counts[mask] -= counts[mask | bit]
-    return {mask: counts[mask] for mask in masks}
+    return counts
 
 
 def estimate_weights(

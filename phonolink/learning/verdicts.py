@@ -90,7 +90,8 @@ def agreement_weights(compared: DataFrame, attributes: Sequence[str] = ATTRIBUTE
         _verdict_counts(compared)
         .agg(per_attribute.alias("rates"))
         .select(F.inline("rates"))
-        .selectExpr("*", "log2(m_prob / u_prob) AS agree_weight", "log2((1 - m_prob) / (1 - u_prob)) AS disagree_weight")
+        .withColumn("agree_weight", F.expr("log2(m_prob / u_prob)"))
+        .withColumn("disagree_weight", F.expr("log2((1 - m_prob) / (1 - u_prob))"))
     )
 
 
@@ -108,5 +109,6 @@ def choose_link_keys(matches: DataFrame, key_size: int, attributes: Sequence[str
         best = max(sorted(keys), key=lambda link_on: sum(map(uncovered.get, covered_by(link_on))))
         n_new = sum(map(uncovered.pop, covered_by(best)))
         if n_new == 0:
-            return local_table(matches.sparkSession, steps, "step_no int, link_on string, n_new long, covered_share double")
+            schema = "step_no int, link_on string, n_new long, covered_share double"
+            return local_table(matches.sparkSession, steps, schema)
         steps.append((len(steps) + 1, best, n_new, (n_matches - sum(uncovered.values())) / n_matches))

@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from phonolink.model import ATTRIBUTES, ROW_NO
 from phonolink.operators import kernels
-from phonolink.operators.graphs import ROWS_PER_TASK, connected_components, solve_small_components
+from phonolink.operators.graphs import connected_components
 from phonolink.operators.linking import signed_rows
 from phonolink.operators.ordering import with_rank
 from phonolink.operators.records import union_all
-from phonolink.operators.skew import look_up
+from phonolink.operators.skew import ROWS_PER_TASK, apply_to_small_groups, look_up
 from phonolink.operators.tolerant import with_blocks
 from phonolink.runtime import materialize
 
@@ -29,7 +29,7 @@ def assign_one_to_one(
     the n-th of one owner with the n-th of the other; only the surplus competes for near matches.
     """
     width = len(attributes)
-    ranked = with_rank(signed_rows(left, right, attributes), ["signature", "owner_code"], [ROW_NO], "rank")
+    ranked = with_rank(materialize(signed_rows(left, right, attributes)), ["signature", "owner_code"], [ROW_NO], "rank")
     slots = materialize(ranked.groupBy("signature", "rank").agg(*_per_owner(ROW_NO)))
     is_pair = F.col("a_row_no").isNotNull() & F.col("b_row_no").isNotNull()
     free = slots.where(~is_pair).selectExpr(
@@ -56,7 +56,7 @@ def _near_matches(members: DataFrame, rows_per_task: int) -> Iterator[DataFrame]
             yield members.select("block", *_RECORD).groupBy().applyInPandas(kernels.match_greedily, _PAIR)
             return
         tangles = materialize(_with_component(materialize(_without_hopeless_copies(members))))
-        settled, oversized = solve_small_components(tangles, kernels.match_greedily, _PAIR, rows_per_task)
+        settled, oversized = apply_to_small_groups(tangles, "component", kernels.match_greedily, _PAIR, rows_per_task)
         yield settled
         if oversized is None:
             return

@@ -33,10 +33,10 @@ def carries_record(attributes: Sequence[str] = ATTRIBUTES) -> Column:
     return has_real_id() & ~is_delete() & is_present(*attributes)
 
 
-def signed_changes(changes: DataFrame, attributes: Sequence[str] = ATTRIBUTES) -> DataFrame:
+def signed_changes(changes: DataFrame, attributes: Sequence[str] = ATTRIBUTES, keep: Sequence[str] = ()) -> DataFrame:
     """The changes to real IDs with the ``signature`` that each leaves: null if it leaves nothing to encode."""
     state = F.when(carries_record(attributes), signature(attributes))
-    return changes.where(has_real_id()).select(*RECORD_KEY, state.alias("signature"), *CHANGE_ORDER)
+    return changes.where(has_real_id()).select(*RECORD_KEY, state.alias("signature"), *CHANGE_ORDER, *keep)
 
 
 def latest_changes(changes: DataFrame, attributes: Sequence[str] = ATTRIBUTES) -> DataFrame:
@@ -117,9 +117,8 @@ def encoded_history(changes: DataFrame, attributes: Sequence[str] = ATTRIBUTES)
     mended = (
         periods.join(F.broadcast(_seams(periods)), ["_slice", *RECORD_KEY], "left")
         .where("signature <> '' AND coalesce(previous, state_before) IS DISTINCT FROM signature")
-        .selectExpr(
-            "change_id", *RECORD_KEY, "signature", "changed_at AS valid_from", "coalesce(valid_to, next_start) AS valid_to"
-        )
+        .withColumn("valid_to", F.coalesce("valid_to", "next_start"))
+        .selectExpr("change_id", *RECORD_KEY, "signature", "changed_at AS valid_from", "valid_to")
     )
     return signature_digests(mended, attributes)
 

@@ -13,10 +13,10 @@ from phonolink.functions.cells import cell, has_real_id, is_present
 from phonolink.functions.phonetic import agreement_mask
 from phonolink.model import ATTRIBUTES, ID, ROW_NO
 from phonolink.operators.encoding import sign_identified
-from phonolink.operators.graphs import ROWS_PER_TASK, connected_components, search_depths
+from phonolink.operators.graphs import connected_components, search_depths
 from phonolink.operators.linking import signature_groups, signed_rows
 from phonolink.operators.records import attribute_cells
-from phonolink.operators.skew import look_up
+from phonolink.operators.skew import ROWS_PER_TASK, look_up
 from phonolink.operators.tolerant import block_members
 from phonolink.runtime import materialize
 

@@ -6,8 +6,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from phonolink.functions.cells import cell, is_decoy, is_usable
-from phonolink.functions.digests import digest, seeded_draw
+from phonolink.functions.cells import cell, is_decoy, is_usable, literal, quoted
+from phonolink.functions.digests import digest, draw_sql
 from phonolink.functions.phonetic import phonetic_code
 from phonolink.model import DECOY_ID
 from phonolink.operators.records import as_strings, attributes_of
@@ -54,18 +54,21 @@ def _decoy_numbers(spark: SparkSession, start: int, n: int) -> DataFrame:
     return spark.range(start, start + n, numPartitions=tasks_for(spark, n)).toDF("decoy_no")
 
 
-def _random_code(seed: str, column: str) -> Column:
-    draw = seeded_draw(seed, "decoy_no", column)
-    letter = F.substr(F.lit(DECOY_LETTERS), draw % len(DECOY_LETTERS) + 1, F.lit(1))
-    # 25 and 216 share no factor, so the two remainders of one draw are independent.
-    digits = F.conv((draw % len(DECOY_DIGITS) ** 3).cast("string"), 10, len(DECOY_DIGITS))
-    return F.concat(letter, F.lpad(digits, 3, "0"))
+def decoy_code_sql(draw: str) -> str:
+    """SQL for the code that a random integer stands for. 25 and 216 share no factor, so its parts are independent."""
+    letter = f"substr('{DECOY_LETTERS}', int({draw} % {len(DECOY_LETTERS)}) + 1, 1)"
+    digits = f"conv(string({draw} % {len(DECOY_DIGITS) ** 3}), 10, {len(DECOY_DIGITS)})"
+    return f"concat({letter}, lpad({digits}, 3, '0'))"
+
+
+def _cell_draw_sql(seed: str, column: str) -> str:
+    return draw_sql(seed, "decoy_no", literal(column))
 
 
 def decoy_codes(spark: SparkSession, n: int, columns: Sequence[str], seed: str, start: int = 0) -> DataFrame:
     """``n`` rows, numbered in ``decoy_no``, with an independent random code in each of ``columns``."""
-    codes = [_random_code(seed, name).alias(name) for name in columns]
-    return _decoy_numbers(spark, start, n).select("decoy_no", *codes)
+    codes = [f"{decoy_code_sql(_cell_draw_sql(seed, name))} AS {quoted(name)}" for name in columns]
+    return _decoy_numbers(spark, start, n).selectExpr("decoy_no", *codes)
 
 
 def make_decoys(
@@ -119,10 +122,8 @@ def make_lifelike_decoys(records: DataFrame, id_col: str, noise: int, seed: str
     bucket_width = n_records // FREQUENCY_BUCKETS + 1
     stretches = materialize(_code_stretches(records, attributes, bucket_width))
 
-    draws = [seeded_draw(seed, "decoy_no", name) % max(n_records, 1) for name in attributes]
-    decoys = _decoy_numbers(records.sparkSession, 0, n_records * noise // 100).withColumns(
-        {f"draw_{place}": draw for place, draw in enumerate(draws)}
-    )
+    draws = [f"{_cell_draw_sql(seed, name)} % {max(n_records, 1)} AS draw_{n}" for n, name in enumerate(attributes)]
+    decoys = _decoy_numbers(records.sparkSession, 0, n_records * noise // 100).selectExpr("decoy_no", *draws)
     for place in range(len(attributes)):
         code, draw = f"code_{place}", f"draw_{place}"
         owns_draw = f"""{code}.place = {place} AND {code}.bucket = {draw} div {bucket_width}

@@ -13,7 +13,7 @@ from phonolink.model import ATTRIBUTES
 from phonolink.operators.decoys import add_decoys, check_noise, make_decoys, seed_or_random
 from phonolink.operators.ordering import sort_evenly
 from phonolink.operators.records import attributes_of, require_columns, usable_records
-from phonolink.runtime import tasks_for
+from phonolink.runtime import materialize, tasks_for
 
 
 def _replace(df: DataFrame, columns: Sequence[str], value_of: Callable[[str], Column]) -> DataFrame:
@@ -79,17 +79,20 @@ def encode_dataset(
     """Turn raw records into the table an owner publishes.
 
     Keeps the usable records, adds ``noise`` decoys per hundred of them, replaces every attribute by
-    the digest of its code and sorts by one random attribute, ties in random order. Only that
-    attribute is hashed before the sort; the others cross the shuffle as four-character codes.
+    the digest of its code and sorts by one random attribute, ties in random order.
+
+    The source is read once; counting and sorting work on a stored table of its codes. Only the sort
+    attribute is hashed before the sort, and the others cross the shuffle as four characters each.
     """
     check_noise(noise)
     seed = seed_or_random(seed)
     records = usable_records(df, id_col, columns)
     attributes = attributes_of(records, id_col)
     lead = choose_sort_attribute(attributes, seed)
-    n_records = records.count()
+    codes = materialize(phonetic_codes(records, attributes))
+    n_records = codes.count()
 
-    mixed = add_decoys(phonetic_codes(records, attributes), make_decoys(records, id_col, noise, seed, n_records))
+    mixed = add_decoys(codes, make_decoys(codes, id_col, noise, seed, n_records))
     shuffled = mixed.withColumn("_lot", F.xxhash64(F.lit(seed), *map(cell, mixed.columns)))
     tasks = tasks_for(df.sparkSession, n_records * (100 + noise) // 100)
     ordered = sort_evenly(digest_columns(shuffled, [lead], secret), [cell(lead), "_lot"], tasks).drop("_lot")

@@ -1,18 +1,13 @@
 """Connected components and search depths of link graphs with chains of any length."""
 
-import math
-from collections.abc import Callable
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from phonolink.operators import kernels
-from phonolink.operators.skew import look_up
+from phonolink.operators.skew import ROWS_PER_TASK, apply_to_small_groups, look_up
 from phonolink.runtime import materialize
 
-# The most graph rows that are handed to a task's Python worker as one piece: some tens of megabytes.
-ROWS_PER_TASK = 500_000
+_DEPTH = "component long, hops int"
 
 
 def connected_components(edges: DataFrame, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
@@ -54,26 +49,8 @@ def _leaders(edges: DataFrame, salt: int) -> DataFrame:
 def _contracted(edges: DataFrame, leaders: DataFrame) -> DataFrame:
     for end in ("src", "dst"):
         edges = look_up(edges, leaders.toDF(end, f"{end}_leader"), [end])
-    crossing = edges.where("src_leader <> dst_leader")
-    return crossing.selectExpr("least(src_leader, dst_leader) AS src", "greatest(src_leader, dst_leader) AS dst").distinct()
-
-
-def solve_small_components(
-    rows: DataFrame, kernel: Callable[[pd.DataFrame], pd.DataFrame], schema: str, rows_per_task: int
-) -> tuple[DataFrame, DataFrame | None]:
-    """Apply ``kernel`` to bundles of whole components that fit a task.
-
-    Returns its results, and the rows of the components that are too large for it, if there are any.
-    """
-    sizes = rows.groupBy("component").count()
-    total, largest = sizes.agg(F.sum("count"), F.max("count")).first()
-    oversized = None
-    if (largest or 0) > rows_per_task:
-        large = materialize(sizes.where(F.col("count") > rows_per_task))
-        oversized = look_up(rows, large, ["component"], "left_semi")
-        rows = look_up(rows, large, ["component"], "left_anti")
-    bundles = max(math.ceil((total or 0) / rows_per_task), rows.sparkSession.sparkContext.defaultParallelism)
-    return rows.groupBy(F.pmod(F.xxhash64("component"), bundles)).applyInPandas(kernel, schema), oversized
+    ends = ["least(src_leader, dst_leader) AS src", "greatest(src_leader, dst_leader) AS dst"]
+    return edges.where("src_leader <> dst_leader").selectExpr(*ends).distinct()
 
 
 def search_depths(edges: DataFrame, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
@@ -82,7 +59,7 @@ def search_depths(edges: DataFrame, rows_per_task: int = ROWS_PER_TASK) -> DataF
     A component too large for a task is searched level by level with joins.
     """
     edges = materialize(edges.select("component", "root", "src", "dst"))
-    depths, oversized = solve_small_components(edges, kernels.count_hops, "component long, hops int", rows_per_task)
+    depths, oversized = apply_to_small_groups(edges, "component", kernels.count_hops, _DEPTH, rows_per_task)
     if oversized is None:
         return depths
 
@@ -95,4 +72,4 @@ def search_depths(edges: DataFrame, rows_per_task: int = ROWS_PER_TASK) -> DataF
         if frontier.isEmpty():
             return depths.union(deepest)
         one_more = frontier.select("component", F.lit(1)).distinct()
-        deepest = materialize(deepest.union(one_more).groupBy("component").agg(F.sum("hops").cast("int").alias("hops")))
+        deepest = materialize(deepest.union(one_more).groupBy("component").agg(F.expr("int(sum(hops)) AS hops")))

@@ -5,10 +5,10 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from phonolink.functions.cells import is_decoy, is_present, is_usable
+from phonolink.functions.cells import has_real_id, is_decoy, is_present, is_usable
 from phonolink.functions.names import project_label
 from phonolink.model import ATTRIBUTES, ID
-from phonolink.operators.encoding import encode_records
+from phonolink.operators.encoding import sign_usable, signature_digests
 from phonolink.operators.linking import with_fingerprint
 from phonolink.operators.records import stack_owners, usable_records
 from phonolink.operators.skew import join_pairs, look_up
@@ -29,17 +29,19 @@ def verify_link_results(
     """Count each project's links as ``incomplete``, ``decoy``, ``unknown_id``, ``confirmed`` or ``disagrees``.
 
     ``partners`` are the other owners' clear tables by their code. A link is confirmed if its two IDs
-    have usable rows with the same digests.
+    have usable rows with the same digests. Only the partners' rows that some link names are hashed.
     """
-    encoded = {code: encode_records(records, ID, attributes) for code, records in partners.items()}
-    everyone = stack_owners({_PUBLISHER: usable_records(published, ID, attributes), **encoded})
-    held = materialize(with_fingerprint(everyone, attributes).distinct())
+    is_incomplete = ~is_present(*_LINK) | ~F.col("partner_code").isin(*partners)
+    flaw = F.when(is_incomplete, "incomplete").when(is_decoy() | is_decoy("partner_ncid"), "decoy")
+    sound = link_results.where(flaw.isNull()).select(_LINK)
+
+    named = sound.selectExpr("partner_code AS owner_code", f"partner_ncid AS {ID}").distinct()
+    signed = sign_usable(stack_owners(partners), attributes).select("owner_code", ID, "signature")
+    encoded = signature_digests(look_up(signed, named, ["owner_code", ID], "left_semi"), attributes)
+    everyone = encoded.unionByName(stack_owners({_PUBLISHER: usable_records(published, ID, attributes)}))
+    checked = _compare_ends(sound.distinct(), materialize(with_fingerprint(everyone, attributes).distinct()))
 
-    flaw = F.when(
-        ~is_present(*_LINK) | ~F.col("partner_code").isin(*partners), "incomplete"
-    ).when(is_decoy() | is_decoy("partner_ncid"), "decoy")
     links = link_results.groupBy(project_label(F.col("project_name")).alias("project"), *_LINK).count()
-    checked = _compare_ends(link_results.where(flaw.isNull()).select(_LINK).distinct(), held)
     finding = F.coalesce(flaw, F.expr("CASE WHEN agrees THEN 'confirmed' WHEN NOT agrees THEN 'disagrees' END"))
     return (
         look_up(links, checked, _LINK, "left")
@@ -59,17 +61,12 @@ def _compare_ends(links: DataFrame, held: DataFrame) -> DataFrame:
     theirs = sizes.where(F.col("owner_code") != _PUBLISHER).toDF("partner_code", "partner_ncid", "n_partner")
     known = look_up(look_up(links, own, [ID]), theirs, ["partner_code", "partner_ncid"])
 
-    ends = F.sort_array(
-        F.array(
-            F.struct(F.col("n_own").alias("n"), F.lit(_PUBLISHER).alias("owner"), F.col(ID).alias("id")),
-            F.expr("struct(n_partner AS n, partner_code AS owner, partner_ncid AS id)"),
-        )
-    )
+    own_end = f"struct(n_own AS n, '{_PUBLISHER}' AS owner, {ID} AS id)"
+    partner_end = "struct(n_partner AS n, partner_code AS owner, partner_ncid AS id)"
+    ends = f"({own_end}, {partner_end})"
+    parts = [f"{end}.{part} AS {end}_{part}" for end in ("light", "heavy") for part in ("owner", "id")]
     oriented = materialize(
-        known.select(
-            *_LINK,
-            *[ends[at][part].alias(f"{end}_{part}") for at, end in enumerate(("light", "heavy")) for part in ("owner", "id")],
-        )
+        known.selectExpr(*_LINK, f"least{ends} AS light", f"greatest{ends} AS heavy").selectExpr(*_LINK, *parts)
     )
     listed = join_pairs(oriented, held.toDF("light_owner", "light_id", "fingerprint"), ["light_owner", "light_id"])
     heavy_end = ["heavy_owner", "heavy_id", "fingerprint"]
@@ -77,6 +74,25 @@ def _compare_ends(links: DataFrame, held: DataFrame) -> DataFrame:
     return found.groupBy(_LINK).agg((F.count("found") > 0).alias("agrees"))
 
 
+def estimate_false_links(link_results: DataFrame, published: DataFrame) -> DataFrame:
+    """Per project, about how many links to real records are false, judged by the links that hit decoys.
+
+    Every link to a decoy is false, and a linker that cannot tell decoys apart errs on real rows in the
+    proportion of the two. Decoys with uniform codes attract fewer errors, which makes this a lower bound.
+    """
+    n_real, n_decoys = published.agg(F.count_if(has_real_id()), F.count_if(is_decoy())).first()
+    real_per_decoy = F.lit(n_real / n_decoys if n_decoys else None).cast("double")
+    return (
+        link_results.where(is_present(ID) & has_real_id("partner_ncid"))
+        .select(project_label(F.col("project_name")).alias("project"), *_LINK)
+        .distinct()
+        .groupBy("project")
+        .agg(F.count_if(~is_decoy()).alias("n_links"), F.count_if(is_decoy()).alias("n_decoy_links"))
+        .withColumn("n_false_estimate", F.col("n_decoy_links") * real_per_decoy)
+        .withColumn("false_share", F.expr("IF(n_false_estimate > n_links, 1D, try_divide(n_false_estimate, n_links))"))
+    )
+
+
 def project_overlap(link_results: DataFrame, published: DataFrame, attributes: Sequence[str] = ATTRIBUTES) -> DataFrame:
     """For each two projects that were released a common ID: how many they share, and the Jaccard index.
 

@@ -2,82 +2,25 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from phonolink.functions.cells import cell, is_usable, names_where
-from phonolink.functions.phonetic import CODE_LENGTH, GAP, codes_at, signature
+from phonolink.functions.cells import cell, is_usable
+from phonolink.functions.phonetic import GAP, codes_at, signature
 from phonolink.functions.text import ascii_upper
 from phonolink.model import ATTRIBUTES
 from phonolink.operators.encoding import sign_usable, with_signature
+from phonolink.operators.key_counts import key_overlaps, mask_label
 from phonolink.operators.linking import signature_groups, signed_rows
 from phonolink.operators.records import stack_owners
 from phonolink.operators.skew import look_up
-from phonolink.runtime import local_table, materialize, shuffle_partitions
-
-_CODE_BITS = 31
-
-
-def all_masks(width: int) -> range:
-    """Every non-empty choice of ``width`` attributes, as a bit mask."""
-    return range(1, 1 << width)
-
-
-def names_in(mask: int, attributes: Sequence[str]) -> list[str]:
-    """The attributes that a bit mask chooses, in table order."""
-    return [name for position, name in enumerate(attributes) if mask >> position & 1]
-
-
-def mask_label(mask: Column, attributes: Sequence[str]) -> Column:
-    """The attributes that a bit mask chooses, joined by commas."""
-    return names_where({name: F.bit_get(mask, F.lit(position)) == 1 for position, name in enumerate(attributes)})
-
-
-def key_overlaps(groups: DataFrame, width: int, masks: Sequence[int]) -> DataFrame:
-    """For each choice of attributes, what a link on it would give, from ``signature_groups``.
-
-    ``n_keys`` counts the keys that both owners hold and ``n_a_keys`` all keys of the left owner.
-    ``n_pairs`` is a decimal, since weak keys over large tables make more pairs than a long holds.
-    Codes are packed two to a long, so a choice's key is a few bitwise ANDs.
-    """
-    words = {f"word_{start}": range(start, min(start + 2, width)) for start in range(0, width, 2)}
-
-    def packed(positions: range) -> str:
-        starts = [position * CODE_LENGTH + 1 for position in positions]
-        numbers = [f"ascii(substr(signature, {at}, 1)) * 1000L + int(substr(signature, {at + 1}, 3))" for at in starts]
-        return " + ".join(f"shiftleft({number}, {slot * _CODE_BITS})" for slot, number in enumerate(numbers))
-
-    def choice(mask: int) -> str:
-        kept = [
-            sum((2**_CODE_BITS - 1) << slot * _CODE_BITS for slot, position in enumerate(positions) if mask >> position & 1)
-            for positions in words.values()
-        ]
-        return f"struct({mask} AS mask, {', '.join(f'{bits}L AS keep_{word}' for word, bits in zip(words, kept))})"
-
-    keys = (
-        groups.selectExpr("n_a", "n_b", *[f"{packed(positions)} AS {word}" for word, positions in words.items()])
-        .repartition(shuffle_partitions(groups.sparkSession), *words)
-        .selectExpr("*", f"inline(array({', '.join(map(choice, masks))}))")
-        .groupBy("mask", *[F.expr(f"{word} & keep_{word}") for word in words])
-        .agg(F.sum("n_a").alias("n_a"), F.sum("n_b").alias("n_b"))
-        .select("mask", "n_a", "n_b")
-    )
-    every_choice = local_table(groups.sparkSession, [(mask, 0, 0) for mask in masks], "mask int, n_a long, n_b long")
-    return keys.union(every_choice).groupBy("mask").agg(
-        F.expr("count_if(n_a > 0 AND n_b > 0) AS n_keys"),
-        F.expr("coalesce(sum(CAST(n_a AS DECIMAL(18)) * n_b) FILTER (WHERE n_a > 0 AND n_b > 0), 0) AS n_pairs"),
-        F.expr("sum(IF(n_b > 0, n_a, 0)) AS n_a_linked"),
-        F.expr("sum(IF(n_a > 0, n_b, 0)) AS n_b_linked"),
-        F.expr("count_if(n_a > 0) AS n_a_keys"),
-    )
+from phonolink.runtime import materialize
 
 
 def link_size_forecast(left: DataFrame, right: DataFrame, attributes: Sequence[str] = ATTRIBUTES) -> DataFrame:
     """The exact number of keys, pairs and linked rows that each choice of link attributes would give."""
-    width = len(attributes)
-    overlaps = key_overlaps(signature_groups(signed_rows(left, right, attributes)), width, all_masks(width))
-    return overlaps.select(
-        mask_label(F.col("mask"), attributes).alias("link_on"),
+    return key_overlaps(signature_groups(signed_rows(left, right, attributes)), len(attributes)).select(
+        mask_label("mask", attributes).alias("link_on"),
         "n_keys",
         F.col("n_pairs").cast("long"),
         "n_a_linked",
@@ -90,7 +33,7 @@ def heaviest_link_keys(
 ) -> DataFrame:
     """The ``top`` keys that make the most pairs in a link on ``on``, with their share of all pairs."""
     rows = with_signature(stack_owners({"a": left, "b": right}).where(is_usable(attributes)), on)
-    keys = signature_groups(rows).where("n_a > 0 AND n_b > 0").selectExpr("signature", "n_a", "n_b", "n_a * n_b AS n_pairs")
+    keys = signature_groups(rows).selectExpr("signature", "n_a", "n_b", "n_a * n_b AS n_pairs").where("n_pairs > 0")
     order = [F.desc("n_pairs"), "signature"]
     total = keys.agg(F.sum("n_pairs").alias("all_pairs"))
     # The window sees only the listed keys and the one row with the total.
@@ -172,7 +115,7 @@ def phonetic_gain(left: DataFrame, right: DataFrame, attributes: Sequence[str] =
         .groupBy("equal")
         .agg(F.sum(F.col("n_a") * F.col("n_b")).alias("n_pairs"), F.sum("n_a").alias("n_a_rows"))
     )
-    differing = F.nullif(mask_label(F.bitwise_not("equal"), attributes), F.lit(""))
+    differing = F.nullif(mask_label("~equal", attributes), F.lit(""))
     return patterns.select(
         F.coalesce(differing, F.lit("none")).alias("differing"),
         "n_pairs",

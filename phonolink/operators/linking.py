@@ -10,7 +10,7 @@ from phonolink.functions.digests import fingerprint
 from phonolink.functions.phonetic import codes_at, signature
 from phonolink.functions.text import standardized
 from phonolink.model import ATTRIBUTES, ID, NAME_ATTRIBUTES, ROW_NO
-from phonolink.operators.encoding import sign_usable, signature_digests, with_signature
+from phonolink.operators.encoding import sign_usable, signature_digests
 from phonolink.operators.records import as_strings, attributes_of, require_columns, stack_owners, union_all
 from phonolink.operators.skew import join_pairs, look_up, probe_sample
 from phonolink.runtime import materialize
@@ -22,14 +22,19 @@ def prefixed(df: DataFrame, prefix: str, keys: Sequence[str] = ()) -> DataFrame:
 
 
 def pair_on(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], keyed: Callable[[DataFrame], DataFrame] = lambda df: df
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    keyed: Callable[[DataFrame], DataFrame] = lambda df: df,
+    narrow: bool = False,
 ) -> DataFrame:
     """The pairs of rows with equal ``keys``; other columns are named ``a_...`` and ``b_...``.
 
     ``keyed`` derives a side's keys row by row. The probe for hot keys then needs it only for its sample.
+    For ``narrow``, see ``join_pairs``.
     """
     probes = [keyed(probe_sample(side)) for side in (left, right)]
-    return join_pairs(prefixed(keyed(left), "a", keys), prefixed(keyed(right), "b", keys), keys, probes)
+    return join_pairs(prefixed(keyed(left), "a", keys), prefixed(keyed(right), "b", keys), keys, probes, narrow)
 
 
 def pair_with_new(left: DataFrame, right: DataFrame, keys: Sequence[str], is_new: Column) -> DataFrame:
@@ -47,6 +52,11 @@ def with_fingerprint(encoded: DataFrame, attributes: Sequence[str] = ATTRIBUTES)
     return encoded.withColumn("fingerprint", fingerprint(attributes)).drop(*attributes)
 
 
+def _if_complete(key: Column, on: Sequence[str]) -> Column:
+    """The key, dropping rows with a gap. A filter would be pushed below freshly made cells and make them again."""
+    return F.explode(F.when(is_present(*on), F.array(key)))
+
+
 def _check_link_attributes(left: DataFrame, right: DataFrame, id_col: str, on: Sequence[str]) -> None:
     if not on:
         raise ValueError("link on at least one attribute")
@@ -68,12 +78,9 @@ def link(
         on = [name for name in attributes_of(left, id_col) if name in right.columns]
     _check_link_attributes(left, right, id_col, on)
 
-    # Exploded, not filtered: a filter would be pushed below freshly made digests and compute them again.
-    key_if_complete = F.explode(F.when(is_present(*on), F.array(fingerprint(on)))).alias("key")
-
     def keyed(published: DataFrame) -> DataFrame:
         rows = as_strings(published).where(is_present(id_col) if keep_decoys else has_real_id(id_col))
-        return rows.select(cell(id_col).alias("id"), key_if_complete)
+        return rows.select(cell(id_col).alias("id"), _if_complete(fingerprint(on), on).alias("key"))
 
     return pair_on(left, right, ["key"], keyed).selectExpr("a_id AS left_id", "b_id AS right_id")
 
@@ -81,26 +88,32 @@ def link(
 def link_records(left: DataFrame, right: DataFrame, on: Sequence[str] = ATTRIBUTES) -> DataFrame:
     """Pairs of clear records whose codes agree on all of ``on``; gaps in other attributes do no harm."""
     _check_link_attributes(left, right, ID, on)
-    pairs = pair_on(sign_usable(left, on), sign_usable(right, on), ["signature"])
+    pairs = pair_on(left, right, ["signature"], lambda records: sign_usable(records, on))
     return pairs.selectExpr("a_row_no", "b_row_no", f"a_{ID} AS left_id", f"b_{ID} AS right_id")
 
 
 def link_received(records: DataFrame, received: DataFrame, on: Sequence[str] = ATTRIBUTES) -> DataFrame:
     """Pairs of an owner's clear record and a row that another owner published, compared as it stands."""
     _check_link_attributes(records, received, ID, on)
-    own = with_fingerprint(signature_digests(sign_usable(records, on), on), on)
-    pairs = pair_on(own, with_fingerprint(received.where(is_usable(on)), on), ["fingerprint"])
+
+    def own(rows: DataFrame) -> DataFrame:
+        return prefixed(with_fingerprint(signature_digests(sign_usable(rows, on), on), on), "a", ["fingerprint"])
+
+    def theirs(rows: DataFrame) -> DataFrame:
+        return prefixed(with_fingerprint(rows.where(is_usable(on)), on), "b", ["fingerprint"])
+
+    probes = [own(probe_sample(records)), theirs(probe_sample(received))]
+    pairs = join_pairs(own(records), theirs(received), ["fingerprint"], probes)
     return pairs.selectExpr("a_row_no", "b_row_no", f"a_{ID} AS left_id", f"b_{ID} AS right_id")
 
 
 def link_standardized(left: DataFrame, right: DataFrame, on: Sequence[str] = ATTRIBUTES) -> DataFrame:
     """Pairs that agree once accents, spaces and punctuation are gone; ``is_new`` if they do not otherwise."""
+    values = [standardized(cell(name)).alias(name) for name in on]
 
     def keyed(records: DataFrame) -> DataFrame:
-        cleaned = records.where(has_real_id()).select(
-            ROW_NO, signature(on).alias("as_typed"), *[standardized(cell(name)).alias(name) for name in on]
-        )
-        return with_signature(cleaned.where(is_present(*on)), on)
+        cleaned = records.where(has_real_id()).select(ROW_NO, signature(on).alias("as_typed"), *values)
+        return cleaned.select(ROW_NO, "as_typed", _if_complete(signature(on), on).alias("signature"))
 
     pairs = pair_on(left, right, ["signature"], keyed)
     return pairs.selectExpr("a_row_no", "b_row_no", "a_as_typed <> b_as_typed AS is_new")

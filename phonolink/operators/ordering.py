@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from phonolink.operators.skew import PROBE_FRACTION, key_hash, look_up, probe_sample
-from phonolink.runtime import local_table, materialize, pin_partitions
+from phonolink.runtime import local_table, materialize, pin_partitions, shuffle_partitions
 
 MAX_GROUP_ROWS = 20_000
 
@@ -29,7 +29,8 @@ def ordered_slices(df: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     A window over a slice is bounded however large a group is. There are no more slices than shuffle
     partitions, so a table with a row or two per slice is safe to broadcast.
     """
-    return pin_partitions(df.repartitionByRange(*order).withColumn("_slice", F.spark_partition_id()))
+    ranges = df.repartitionByRange(shuffle_partitions(df.sparkSession), *order)
+    return pin_partitions(ranges.withColumn("_slice", F.spark_partition_id()))
 
 
 def with_position(df: DataFrame, name: str) -> DataFrame:

@@ -10,7 +10,7 @@ from string import ascii_uppercase, digits
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from phonolink.functions.cells import cell, is_decoy, is_present
+from phonolink.functions.cells import cell, has_real_id, is_decoy, is_present
 from phonolink.functions.digests import digest, fingerprint
 from phonolink.functions.phonetic import CODE_LENGTH, phonetic_code
 from phonolink.model import ATTRIBUTES, ID, ROW_NO
@@ -43,6 +43,12 @@ def with_tokens(encoded: DataFrame, secret: str) -> DataFrame:
     return encoded.withColumns({"is_decoy": is_decoy(), "token": token})
 
 
+def unmask_links(links: DataFrame, private_map: DataFrame, token_col: str) -> DataFrame:
+    """Replace the owner's tokens in a linkage result by row number and ID. Links to decoys go."""
+    real = private_map.where(has_real_id()).select(F.col("token").alias(token_col), ROW_NO, ID)
+    return look_up(links, real, [token_col]).drop(token_col)
+
+
 def with_id_counts(records: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Row number, ID and signature of the usable records, with ``n_ids``: the distinct IDs that share it."""
     signed = sign_usable(records, columns).select(ROW_NO, ID, "signature")
@@ -59,7 +65,9 @@ def anonymity_set_sizes(records: DataFrame, attributes: Sequence[str] = ATTRIBUT
         .groupBy("n_attributes", F.left("signature", F.col("n_attributes") * CODE_LENGTH))
         .agg(F.sum("count").alias("set_size"))
     )
-    sizes = sets.groupBy("n_attributes", "set_size").agg(F.count("*").alias("n_sets"), F.sum("set_size").alias("n_records"))
+    sizes = sets.groupBy("n_attributes", "set_size").agg(
+        F.count("*").alias("n_sets"), F.sum("set_size").alias("n_records")
+    )
     # n rows form fewer than sqrt(2n) different set sizes, which bounds this window.
     up_to = Window.partitionBy("n_attributes").orderBy("set_size")
     whole = up_to.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
@@ -98,7 +106,9 @@ def decoy_exposure_audit(published: DataFrame, attributes: Sequence[str] = ATTRI
     return counts.withColumn("decoy_share", F.try_divide("n_decoys", F.sum("n_decoys").over(Window.partitionBy())))
 
 
-def frequency_exposure_audit(published: DataFrame, known: DataFrame, attributes: Sequence[str] = ATTRIBUTES) -> DataFrame:
+def frequency_exposure_audit(
+    published: DataFrame, known: DataFrame, attributes: Sequence[str] = ATTRIBUTES
+) -> DataFrame:
     """Line up published values and a partner's own codes by frequency, and tell which guesses are right.
 
     A secret does not prevent this attack, since it leaves frequencies as they are.
@@ -128,8 +138,9 @@ def decoy_link_cost(records: DataFrame, published: DataFrame, attributes: Sequen
         published.where(is_present(ID, *attributes)).select(*map(cell, attributes), F.lit(0), 1 - decoy, decoy)
     )
     counts = ["n_own", "n_real", "n_decoys"]
+    leading_keys = F.array(*[fingerprint(attributes[:n]) for n in lengths])
     keys = (
-        rows.select(*counts, F.posexplode(F.array(*[fingerprint(attributes[:n]) for n in lengths])).alias("place", "key"))
+        rows.select(*counts, F.posexplode(leading_keys).alias("place", "key"))
         .groupBy((F.col("place") + 1).alias("n_attributes"), "key")
         .agg(*[F.sum(name).alias(name) for name in counts])
         .drop("key")

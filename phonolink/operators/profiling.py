@@ -64,9 +64,7 @@ def audit_record_ids(owners: Mapping[str, DataFrame], attributes: Sequence[str]
         .agg(F.sum("count").alias("n_rows"), F.count("*").alias("n_spellings"))
         .groupBy(*key)
         .agg(F.sum("n_rows").alias("n_rows"), F.sum("n_spellings").alias("n_spellings"), F.count("*").alias("n_keys"))
-        .withColumn(
-            "finding", F.expr("CASE WHEN n_spellings = 1 THEN 'copies' WHEN n_keys = 1 THEN 'variants' ELSE 'conflict' END")
-        )
+        .withColumn("finding", F.expr("IF(n_spellings = 1, 'copies', IF(n_keys = 1, 'variants', 'conflict'))"))
     )
 
 
@@ -82,7 +80,11 @@ def code_collisions(records: DataFrame, attributes: Sequence[str] = ATTRIBUTES)
     )
     return (
         spellings.groupBy("attribute", phonetic_code("spelling").alias("code"))
-        .agg(F.sum("n").alias("n_cells"), F.count("*").alias("n_spellings"), F.expr("min(struct(-n, spelling, n)) AS top"))
+        .agg(
+            F.sum("n").alias("n_cells"),
+            F.count("*").alias("n_spellings"),
+            F.expr("min(struct(-n, spelling, n)) AS top"),
+        )
         .where(F.col("n_spellings") > 1)
         .selectExpr("attribute", "code", "n_cells", "n_spellings", "top.spelling AS top_spelling", "top.n AS n_top")
     )

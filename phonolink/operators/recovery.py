@@ -60,7 +60,13 @@ def recover_matches(
     """
     if how not in ("semi", "left"):
         raise ValueError(f"how must be 'semi' or 'left', not {how!r}")
-    id_col = id_col or detect_id_column(encoded)
+    try:
+        id_col = id_col or detect_id_column(encoded)
+    except ValueError:
+        # A table without rows has no matches, whichever column its ID is.
+        if keep_id and encoded.isEmpty():
+            return encoded.drop(ROW_INDEX)
+        raise
     require_columns(encoded, [id_col], "the encoded table")
     rows = drop_decoys(drop_incomplete(encoded.drop(ROW_INDEX)), id_col)
     if how == "semi":

@@ -35,6 +35,10 @@ def _trigrams(text: str) -> Column:
     return F.array_distinct(F.regexp_extract_all(text, F.lit("(?s)(?=(...))."), 1))
 
 
+def _in_buckets(sketches: DataFrame) -> DataFrame:
+    return sketches.withColumn("bucket", F.explode_outer("buckets")).drop("buckets")
+
+
 def similar_texts(texts: DataFrame, threshold: float) -> DataFrame:
     """``a_text_id < b_text_id`` and ``similarity`` for nearly all pairs of distinct texts at the threshold or above."""
     n_bands, band_length = band_shape(texts.count(), threshold)
@@ -44,12 +48,11 @@ def similar_texts(texts: DataFrame, threshold: float) -> DataFrame:
             "text_id long, size int, low long, high long, buckets array<long>",
         )
     )
-    filed = sketches.withColumn("bucket", F.explode("buckets")).drop("buckets").hint("merge")
     # Each trigram flips one bit of a text's bitmap, so bitmaps differ in no more bits than sets in members.
     differing = F.expr("greatest(bit_count(a_low ^ b_low) + bit_count(a_high ^ b_high), abs(a_size - b_size))")
     allowed = (F.col("a_size") + F.col("b_size")) * ((1 - threshold) / (1 + threshold)) + 1e-6
     candidates = (
-        pair_on(filed, filed, ["bucket"])
+        pair_on(sketches, sketches, ["bucket"], _in_buckets, narrow=True)
         .where((F.col("a_text_id") < F.col("b_text_id")) & (differing <= allowed))
         .selectExpr("a_text_id", "b_text_id", "a_size + b_size AS sizes")
         .distinct()
@@ -73,7 +76,9 @@ def similar_records(records: DataFrame, threshold: float, attributes: Sequence[s
     if len(attributes) < 2:
         raise ValueError("compare at least two attributes, so that every text has a trigram")
     rows = records.where(is_usable(attributes)).select(
-        ROW_NO, ascii_upper(F.concat_ws(" ", *map(cell, attributes))).alias("text"), signature(attributes).alias("signature")
+        ROW_NO,
+        ascii_upper(F.concat_ws(" ", *map(cell, attributes))).alias("text"),
+        signature(attributes).alias("signature"),
     )
     texts = materialize(rows.groupBy("text").agg(F.min(ROW_NO).alias("text_id"), F.count("*").alias("n_rows")))
     members = materialize(look_up(rows, texts.select("text", "text_id"), ["text"]).drop("text"))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from phonolink.functions.cells import cell, is_present, is_usable, quoted
 from phonolink.model import ATTRIBUTES
 from phonolink.operators.encoding import phonetic_codes
-from phonolink.operators.link_sizes import all_masks, mask_label, names_in
+from phonolink.operators.key_counts import all_masks, mask_label, names_in
 from phonolink.operators.records import attribute_cells, stack_owners
 from phonolink.operators.skew import look_up
 
@@ -27,18 +27,17 @@ BITS_PER_KEY = 6
 
 def estimate_distinct_keys(records: DataFrame, attributes: Sequence[str] = ATTRIBUTES) -> DataFrame:
     """About how many different keys each choice of attributes gives, in one pass that shuffles only sketches."""
-    hashes = ", ".join(
-        f"xxhash64({', '.join(map(quoted, names_in(mask, attributes)))})" for mask in all_masks(len(attributes))
-    )
     codes = phonetic_codes(records.where(is_usable(attributes)), attributes)
-    keys = codes.selectExpr(f"posexplode(array({hashes})) AS (place, key)")
-    no_keys = records.sparkSession.range(len(all_masks(len(attributes))), numPartitions=1).selectExpr("int(id)", "NULL")
+    parts = {f"part_{place}": f"xxhash64({place}, {quoted(name)})" for place, name in enumerate(attributes)}
+    keys = {f"key_{mask}": " ^ ".join(names_in(mask, list(parts))) for mask in all_masks(len(attributes))}
+    sketches = ", ".join(f"theta_sketch_agg({key}, {KEY_SKETCH_BITS})" for key in keys)
     return (
-        keys.union(no_keys)
-        .groupBy("place")
-        .agg(F.count("key").alias("n_records"), F.theta_sketch_agg("key", KEY_SKETCH_BITS).alias("sketch"))
+        codes.selectExpr(*[f"{part} AS {name}" for name, part in parts.items()])
+        .selectExpr(*[f"{key} AS {name}" for name, key in keys.items()])
+        .selectExpr("count(*) AS n_records", f"array({sketches}) AS sketches")
+        .selectExpr("n_records", "posexplode(sketches) AS (place, sketch)")
         .select(
-            mask_label(F.col("place") + 1, attributes).alias("link_on"),
+            mask_label("place + 1", attributes).alias("link_on"),
             "n_records",
             F.theta_sketch_estimate("sketch").alias("n_keys"),
         )
@@ -76,7 +75,10 @@ def frequent_values(published: DataFrame, min_share: float, attributes: Sequence
         attribute_cells(published, attributes)
         .where(is_present("value"))
         .groupBy("attribute")
-        .agg(F.expr(f"approx_top_k(value, {int(2 / min_share)}, {TRACKED_VALUES}) AS top"), F.count("*").alias("n_cells"))
+        .agg(
+            F.expr(f"approx_top_k(value, {int(2 / min_share)}, {TRACKED_VALUES}) AS top"),
+            F.count("*").alias("n_cells"),
+        )
         .select("attribute", F.inline("top").alias("digest", "n_estimate"), "n_cells")
         .where(F.col("n_estimate") >= F.col("n_cells") * min_share)
     )

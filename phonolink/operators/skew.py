@@ -1,16 +1,18 @@
-"""Joins that stay balanced when one key holds a large share of the rows.
+"""Joins and per-group work that stay balanced when one key holds a large share of the rows.
 
-Placeholder people, test records and repeated IDs make such keys common. Neither join drops a row.
+Placeholder people, test records and repeated IDs make such keys common. Nothing here drops a row.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from phonolink.functions.cells import cell, quoted
-from phonolink.runtime import local_table, shuffle_partitions
+from phonolink.functions.cells import quoted
+from phonolink.runtime import local_table, materialize, shuffle_partitions
 
 PROBE_FRACTION = 0.01
 MIN_PROBE_HITS = 8
@@ -20,10 +22,25 @@ TILES_PER_TASK = 4
 # A side may well have some dozen rows of a key although the probe saw none.
 _HITS_IF_UNSEEN = 0.5
 
-# Bounds the broadcast list of grids to about a megabyte. Lighter keys are joined unsalted, where
-# adaptive execution still splits any partition that turns out too large.
+# Bounds the broadcast list of grids to about a megabyte. Lighter keys are joined unsalted.
 MAX_SALTED_KEYS = 20_000
 
+# A hash join is twice as fast as a sort-merge join but cannot spill. It is used while each task's hash
+# table can be kept to this many narrow rows, about 25 MB, without an excessive number of tasks.
+MAX_HASHED_ROWS = 250_000
+MAX_HASH_JOIN_TASKS = 20_000
+
+# The most rows of one group that are handed to a task's Python worker: some tens of megabytes.
+ROWS_PER_TASK = 500_000
+
+
+class JoinForecast(NamedTuple):
+    """Each side's estimated rows, and ``(key hash, grid rows, grid columns)`` for each hot key."""
+
+    n_left: float
+    n_right: float
+    grids: list[tuple[int, int, int]]
+
 
 def probe_sample(df: DataFrame) -> DataFrame:
     """The share of rows from which key frequencies are estimated. It steers work and never enters a result."""
@@ -57,7 +74,11 @@ def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "
 
 
 def join_pairs(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], probes: Sequence[DataFrame] | None = None
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    probes: Sequence[DataFrame] | None = None,
+    narrow: bool = False,
 ) -> DataFrame:
     """Inner join in which a key may be frequent on both sides.
 
@@ -65,22 +86,29 @@ def join_pairs(
     finds these keys and cuts each one's pairs into a grid of tiles: a left row goes to one row of the
     grid and a right row to one column, so every pair meets in exactly one tile.
 
-    Where keys are costly to derive, pass as ``probes`` the keys of each side's ``probe_sample``.
+    Where keys are costly to derive, pass as ``probes`` the keys of each side's ``probe_sample``. Set
+    ``narrow`` if rows have no more than a hundred bytes, so that their number bounds a hash table.
     """
-    grids = plan_grids(*(probes or map(probe_sample, (left, right))), keys)
-    hashed_left, hashed_right = _with_key_hash(left, keys), _with_key_hash(right, keys)
-    on = ["_key_hash", *keys]
-    if grids:
-        table = F.broadcast(local_table(left.sparkSession, grids, "_key_hash long, _rows int, _columns int"))
+    forecast = forecast_join(*(probes or map(probe_sample, (left, right))), keys)
+    sides, on = [_with_key_hash(side, keys) for side in (left, right)], ["_key_hash", *keys]
+    if forecast.grids:
+        grids = F.broadcast(local_table(left.sparkSession, forecast.grids, "_key_hash long, _rows int, _columns int"))
+        sides = [_in_tiles(sides[0], grids, "_rows", "_columns"), _in_tiles(sides[1], grids, "_columns", "_rows")]
+
+    tasks = shuffle_partitions(left.sparkSession)
+    smaller = int(forecast.n_right <= forecast.n_left)
+    waves = int(min(forecast.n_left, forecast.n_right) // (tasks * MAX_HASHED_ROWS)) + 1
+    if narrow and tasks * waves <= MAX_HASH_JOIN_TASKS:
+        sides = [side.repartition(tasks * waves, *on) for side in sides]
+        sides[smaller] = sides[smaller].hint("shuffle_hash")
+    elif narrow or forecast.grids:
         # A broadcast join would leave all tiles with the tasks that read the other side.
-        hashed_left = _in_tiles(hashed_left, table, picks="_rows", spans="_columns").hint("merge")
-        hashed_right = _in_tiles(hashed_right, table, picks="_columns", spans="_rows")
-        on += ["_rows", "_columns"]
-    return _columns_of(hashed_left.join(hashed_right, on), left, right)
+        sides[smaller] = sides[smaller].hint("merge")
+    return _columns_of(sides[0].join(sides[1], on), left, right)
 
 
-def plan_grids(left_probe: DataFrame, right_probe: DataFrame, keys: Sequence[str]) -> list[tuple[int, int, int]]:
-    """``(key hash, grid rows, grid columns)`` for the keys that make more pairs than an average task reads rows."""
+def forecast_join(left_probe: DataFrame, right_probe: DataFrame, keys: Sequence[str]) -> JoinForecast:
+    """Size a join from its probes. A key is hot if it makes more pairs than an average task reads rows."""
     hashed = key_hash(keys).alias("key_hash")
     estimates = (
         left_probe.select(hashed, F.expr("true AS is_left"))
@@ -92,12 +120,12 @@ def plan_grids(left_probe: DataFrame, right_probe: DataFrame, keys: Sequence[str
             F.expr(f"greatest(count_if(NOT is_left), {_HITS_IF_UNSEEN}D) / {PROBE_FRACTION}D AS n_right"),
         )
         .where(f"hits >= {MIN_PROBE_HITS}")
-        .orderBy(F.expr("key_hash IS NOT NULL"), F.expr("n_left * n_right").desc())
+        .orderBy(F.expr("key_hash IS NOT NULL"), F.expr("-n_left * n_right"))
         .limit(1 + MAX_SALTED_KEYS)
         .collect()
     )
     if not estimates:
-        return []
+        return JoinForecast(0, 0, [])
     all_keys, *heaviest = estimates
     tasks = shuffle_partitions(left_probe.sparkSession)
     per_task = max((all_keys.n_left + all_keys.n_right) / tasks, MIN_PAIRS_PER_TASK)
@@ -108,18 +136,44 @@ def plan_grids(left_probe: DataFrame, right_probe: DataFrame, keys: Sequence[str
         rows = min(math.ceil(math.sqrt(tiles * n_left / n_right)), tiles)
         return rows, math.ceil(tiles / rows)
 
-    return [(key.key_hash, *grid(key.n_left, key.n_right)) for key in heaviest if key.n_left * key.n_right > per_task]
+    grids = [(key.key_hash, *grid(key.n_left, key.n_right)) for key in heaviest if key.n_left * key.n_right > per_task]
+    return JoinForecast(all_keys.n_left, all_keys.n_right, grids)
 
 
 def _in_tiles(side: DataFrame, grids: DataFrame, picks: str, spans: str) -> DataFrame:
     """Give each row one place along the ``picks`` side of its grid and every place along ``spans``.
 
-    The salt comes from the row and its partition, not from row order, so a retried task repeats it.
+    The tile becomes part of the key's hash. The salt comes from the row and its partition, not from row
+    order, so a retried task repeats it.
     """
-    columns = [cell(name) for name in side.columns]
-    salted = side.withColumn("_salt", F.xxhash64(F.spark_partition_id(), *columns))
-    return salted.join(grids, "_key_hash", "left").select(
-        *columns,
-        F.pmod("_salt", F.coalesce(picks, F.lit(1))).cast("int").alias(picks),
-        F.explode(F.sequence(F.lit(0), F.coalesce(spans, F.lit(1)) - 1)).alias(spans),
+    columns = [quoted(name) for name in side.columns if name != "_key_hash"]
+    return (
+        side.selectExpr("*", f"xxhash64(spark_partition_id(), {', '.join(columns)}) AS _salt")
+        .join(grids, "_key_hash", "left")
+        .selectExpr(
+            *columns,
+            "_key_hash",
+            f"int(pmod(_salt, coalesce({picks}, 1))) AS {picks}",
+            f"explode(sequence(0, coalesce({spans}, 1) - 1)) AS {spans}",
+        )
+        .selectExpr(*columns, "xxhash64(_key_hash, _rows, _columns) AS _key_hash")
     )
+
+
+def apply_to_small_groups(
+    rows: DataFrame, key: str, kernel: Callable[[pd.DataFrame], pd.DataFrame], schema: str, rows_per_task: int
+) -> tuple[DataFrame, DataFrame | None]:
+    """Apply ``kernel`` to bundles of whole groups that fit a task.
+
+    Returns its results, and the rows of the groups that are too large for it, if there are any.
+    """
+    sizes = rows.groupBy(key).count()
+    is_large = f"count > {rows_per_task}"
+    n_small_rows, n_large = sizes.selectExpr(f"sum(IF({is_large}, 0, count))", f"count_if({is_large})").first()
+    oversized = None
+    if n_large:
+        large = materialize(sizes.where(is_large))
+        rows, oversized = look_up(rows, large, [key], "left_anti"), look_up(rows, large, [key], "left_semi")
+    tasks = max((n_small_rows or 0) // (rows_per_task + 1) + 1, rows.sparkSession.sparkContext.defaultParallelism)
+    bundled = rows.selectExpr("*", f"int(pmod(xxhash64({quoted(key)}), {tasks})) AS _bundle")
+    return bundled.repartitionById(tasks, "_bundle").groupBy("_bundle").applyInPandas(kernel, schema), oversized

@@ -11,10 +11,10 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from phonolink.functions.cells import is_usable
-from phonolink.functions.phonetic import CODE_LENGTH, GAP, agreement_mask, codes_at, gap_mask, mask_of
+from phonolink.functions.cells import has_real_id, is_usable
+from phonolink.functions.phonetic import CODE_LENGTH, GAP, agreement_mask, code_hashes, gap_mask, mask_of
 from phonolink.model import ATTRIBUTES, ID, ROW_NO
-from phonolink.operators.encoding import sign_identified, sign_usable
+from phonolink.operators.encoding import sign_usable, with_signature
 from phonolink.operators.linking import pair_on, signature_groups, signed_rows
 from phonolink.operators.records import stack_owners
 from phonolink.operators.skew import look_up
@@ -41,7 +41,7 @@ def with_comparison(pairs: DataFrame, width: int) -> DataFrame:
 def agreeing_pairs(
     left: DataFrame, right: DataFrame, keys: Sequence[Sequence[str]], attributes: Sequence[str] = ATTRIBUTES
 ) -> DataFrame:
-    """The pairs of signed rows that agree on all attributes of at least one key, with their comparison.
+    """The row numbers and comparison of all record pairs that agree on every attribute of some key.
 
     A pair is kept only in the block of the first key that it agrees on. That makes it unique without a
     shuffle of the pairs, and discards any that met through a mere collision of block hashes.
@@ -52,14 +52,14 @@ def agreeing_pairs(
         next((number for number, key in enumerate(key_masks) if agreement & key == key), -1)
         for agreement in range(1 << len(attributes))
     ]
-    blocks = F.array(*[codes_at(key) for key in positions])
+    blocks = ", ".join(" ^ ".join(f"hash_{position}" for position in key) for key in positions)
 
-    def in_blocks(signed: DataFrame) -> DataFrame:
-        exploded = signed.select("*", F.posexplode(blocks).alias("key_no", "block"))
-        # The optimizer sizes exploded rows like their source, and might broadcast them without the hint.
-        return exploded.where(~F.col("block").contains(GAP)).withColumn("block", F.xxhash64("block")).hint("merge")
+    def in_blocks(records: DataFrame) -> DataFrame:
+        hashed = with_signature(records, attributes).select(ROW_NO, "signature", *code_hashes(len(attributes)))
+        exploded = hashed.selectExpr(ROW_NO, "signature", f"posexplode(array({blocks})) AS (key_no, block)")
+        return exploded.where("block IS NOT NULL")
 
-    pairs = with_comparison(pair_on(left, right, ["block", "key_no"], in_blocks), len(attributes))
+    pairs = with_comparison(pair_on(left, right, ["block", "key_no"], in_blocks, narrow=True), len(attributes))
     return pairs.where(f"key_no = array({', '.join(map(str, first_key))})[agreement]").drop("block", "key_no")
 
 
@@ -72,8 +72,8 @@ def odd_attribute(attributes: Sequence[str]) -> Column:
 
 def link_all_but_one(left: DataFrame, right: DataFrame, attributes: Sequence[str] = ATTRIBUTES) -> DataFrame:
     """The pairs of records that disagree, or have a gap, in at most one attribute."""
-    signed = [sign_identified(records, attributes) for records in (left, right)]
-    return agreeing_pairs(*signed, all_but_one(attributes), attributes).select(
+    identified = [records.where(has_real_id()) for records in (left, right)]
+    return agreeing_pairs(*identified, all_but_one(attributes), attributes).select(
         "a_row_no",
         "b_row_no",
         F.bit_count("agreement").alias("n_agree"),

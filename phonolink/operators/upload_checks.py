@@ -1,15 +1,13 @@
-"""Which uploads count, what is wrong with their lines, and which requests for them can be served."""
+"""Which uploads count, what is wrong with their lines and what their first records hold."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from phonolink.functions.csv_text import header_names, is_blank, split_fields
+from phonolink.functions.csv_text import has_content, header_names, split_fields
 from phonolink.functions.digests import is_digest
 from phonolink.functions.names import has_csv_extension
 from phonolink.operators.skew import look_up
-
-# ASCII digits that are worth 0 to 100; the group is the number without its leading zeros.
-_NOISE = r"\A0*(100|[0-9]{1,2})\z"
+from phonolink.runtime import materialize
 
 
 def current_files(uploads: DataFrame) -> DataFrame:
@@ -24,24 +22,27 @@ def _leading_lines(lines: DataFrame, n: int) -> DataFrame:
     Spark applies the limit of a ranking window before the shuffle, so no file is gathered in one task.
     """
     place = F.row_number().over(Window.partitionBy("upload_id").orderBy("line_no"))
-    return lines.where(~is_blank(F.col("line_text"))).withColumn("place", place).where(F.col("place") <= n)
+    return lines.where(has_content("line_text")).withColumn("place", place).where(F.col("place") <= n)
 
 
 def _current_headers(uploads: DataFrame, leading: DataFrame) -> DataFrame:
     headers = leading.where(F.col("place") == 1).select(
-        "upload_id", F.col("line_no").alias("header_line_no"), header_names(F.col("line_text")).alias("header")
+        "upload_id", F.col("line_no").alias("header_line_no"), header_names("line_text").alias("header")
     )
     return headers.join(current_files(uploads), "upload_id")
 
 
 def ragged_lines(uploads: DataFrame, lines: DataFrame) -> DataFrame:
-    """The record lines of current files that have fewer or more fields than their header."""
+    """The record lines of current files that have fewer or more fields than their header.
+
+    The headers are stored first. Their measured size lets Spark broadcast them, so no line is shuffled.
+    """
     widths = _current_headers(uploads, _leading_lines(lines, 1)).select(
         "upload_id", "file_name", "header_line_no", F.size("header").alias("n_expected")
     )
-    counted = lines.where(~is_blank(F.col("line_text"))).withColumn("n_found", F.size(split_fields(F.col("line_text"))))
+    counted = lines.where(has_content("line_text")).withColumn("n_found", F.size(split_fields("line_text")))
     return (
-        look_up(counted, widths, ["upload_id"])
+        look_up(counted, materialize(widths), ["upload_id"])
         .where("line_no > header_line_no AND n_found <> n_expected")
         .select("file_name", "line_no", "line_text", "n_expected", "n_found")
         .withColumn("problem", F.expr("IF(n_found < n_expected, 'short', 'long')"))
@@ -51,7 +52,7 @@ def ragged_lines(uploads: DataFrame, lines: DataFrame) -> DataFrame:
 def first_record_cells(uploads: DataFrame, lines: DataFrame) -> DataFrame:
     """The named cells of each current file's first record, and whether they look like digests."""
     leading = _leading_lines(lines, 2)
-    records = leading.where(F.col("place") == 2).select("upload_id", split_fields(F.col("line_text")).alias("fields"))
+    records = leading.where(F.col("place") == 2).select("upload_id", split_fields("line_text").alias("fields"))
     return (
         _current_headers(uploads, leading)
         .join(records, "upload_id")
@@ -62,33 +63,3 @@ def first_record_cells(uploads: DataFrame, lines: DataFrame) -> DataFrame:
         )
         .withColumn("is_digest", is_digest(F.col("cell_text")))
     )
-
-
-def check_encode_requests(requests: DataFrame, headers: DataFrame) -> DataFrame:
-    """Give each request its ``refusal``, or null if it can run, with its parameters made plain.
-
-    ``headers`` has ``file_name`` and ``header`` for each current file.
-    """
-    asked = requests.select("request_id", "noise", "matching_field", "source_file.*").join(
-        headers.select("file_name", "header"), "file_name", "left"
-    )
-    unknown = F.array_except(F.array_append("column_names", F.col("matching_field")), F.array_remove("header", ""))
-    attributes = F.array_except("column_names", F.array("matching_field"))
-    refusal = (
-        F.when(
-            F.expr("noise IS NULL OR matching_field IS NULL OR file_name IS NULL OR column_names IS NULL"),
-            "missing_field",
-        )
-        .when(~F.col("noise").rlike(_NOISE), "bad_noise")
-        .when(F.col("header").isNull(), "no_file")
-        .when(F.size(unknown) > 0, "unknown_column")
-        .when(F.size(attributes) == 0, "no_attributes")
-    )
-    return asked.select(
-        "request_id",
-        refusal.alias("refusal"),
-        "file_name",
-        F.col("matching_field").alias("id_col"),
-        attributes.alias("attributes"),
-        F.regexp_extract("noise", _NOISE, 1).try_cast("int").alias("noise"),
-    )

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from phonolink.functions.cells import cell, is_present, quoted
+from phonolink.functions.cells import cell, is_present, literal, quoted
 from phonolink.functions.digests import is_digest
 from phonolink.model import ATTRIBUTES, ID, ROW_INDEX
 from phonolink.operators.encoding import flag_digests
@@ -20,27 +20,31 @@ def validate_digests(encoded: DataFrame, attributes: Sequence[str] = ATTRIBUTES,
 
 
 def profile_digests(encoded: DataFrame) -> DataFrame:
-    """Per column: how many cells are filled, how many are digests, and whether it is the ID column."""
-    table = as_strings(encoded.drop(ROW_INDEX))
-    profiles = [
-        F.struct(
-            F.lit(name).alias("column_name"),
-            F.lit(number).alias("column_no"),
-            F.count(cell(name)).alias("n_values"),
-            F.count_if(is_digest(cell(name))).alias("n_digests"),
-        )
-        for number, name in enumerate(table.columns, start=1)
-    ]
-    first_clear = F.get(F.filter("profiles", lambda profile: profile.n_digests < profile.n_values), 0)
+    """Per column: how many cells are filled, how many are digests, and whether it is the ID column.
+
+    The query fails with a clear message if the table has values but all of them are digests.
+    """
+    columns = encoded.drop(ROW_INDEX).columns
+    profiles = ", ".join(
+        f"""struct({literal(name)} AS column_name, {number} AS column_no,
+            count({quoted(name)}) AS n_values, count_if({quoted(name)}) AS n_digests)"""
+        for number, name in enumerate(columns, start=1)
+    )
+    first_clear = "get(filter(profiles, p -> p.n_digests < p.n_values), 0).column_no"
+    otherwise = f"IF(exists(profiles, p -> p.n_values > 0), raise_error({literal(_no_id_message(columns))}), 0)"
     return (
-        table.agg(F.array(*profiles).alias("profiles"))
-        .select(F.inline("profiles"), first_clear.column_no.alias("id_column_no"))
-        .withColumn("all_digests", F.col("n_values") == F.col("n_digests"))
-        .withColumn("is_id", F.col("column_no").eqNullSafe(F.col("id_column_no")))
+        flag_digests(as_strings(encoded), columns)
+        .selectExpr(f"array({profiles}) AS profiles")
+        .selectExpr("inline(profiles)", f"coalesce({first_clear}, {otherwise}) AS id_column_no")
+        .selectExpr("*", "n_values = n_digests AS all_digests", "column_no = id_column_no AS is_id")
         .drop("id_column_no")
     )
 
 
+def _no_id_message(columns: Sequence[str]) -> str:
+    return f"cannot detect the ID column: {columns} hold nothing but digests and nulls"
+
+
 def _first_clear_column(table: DataFrame, columns: Sequence[str]) -> str | None:
     if not columns:
         return None
@@ -60,5 +64,5 @@ def detect_id_column(encoded: DataFrame, sample_rows: int = 100) -> str:
     unsettled = columns if seen is None else columns[: columns.index(seen)]
     id_col = _first_clear_column(table, unsettled) or seen
     if id_col is None:
-        raise ValueError(f"cannot detect the ID column: {columns} hold nothing but digests and nulls")
+        raise ValueError(_no_id_message(columns))
     return id_col

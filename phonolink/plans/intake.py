@@ -1,30 +1,28 @@
-"""Jobs on uploaded files.
-
-Files differ in their columns, so each gets a scan of its own. Every scan is parallel, and the jobs of
-several files run at the same time.
-"""
+"""Jobs on uploaded files: listing them, landing them as tables and encoding them on request."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from phonolink.functions.cells import is_decoy
-from phonolink.functions.digests import fingerprint
 from phonolink.functions.names import stored_name
 from phonolink.operators.decoys import seed_or_random
-from phonolink.operators.encoding import encode_dataset
 from phonolink.operators.records import union_all
-from phonolink.operators.upload_checks import check_encode_requests, current_files
-from phonolink.runtime import local_table, run_concurrently
+from phonolink.operators.requests import check_requests, encoded_line, requested_codes, requested_decoys, with_sizes
+from phonolink.operators.upload_checks import current_files
+from phonolink.runtime import local_table, materialize, run_concurrently
 from phonolink.sources.catalog import describe_headers
-from phonolink.sources.csv_files import read_written, write_csv
-from phonolink.sources.files import Files
-from phonolink.sources.uploads import Upload, UploadFolder, read_uploads
+from phonolink.sources.csv_files import read_written, replace_tables, write_csv
+from phonolink.sources.tables import read_if_written
+from phonolink.sources.uploads import Upload, UploadFolder, header_table, read_fields, read_uploads
 from phonolink.sources.workspace import input_path
 
 _RECORD_SIZES = "upload_id bigint, n_null_cells int, n_chars int"
 
+_SERVED = ["request_id", "upload_id"]
+_COUNTS = ["n_records", "n_decoys", "n_keys"]
+_JOURNAL = ", ".join(f"{name} bigint" for name in _SERVED + _COUNTS)
+
 
 def catalog_uploads(folder: UploadFolder) -> DataFrame:
     """Each current file with its ``column_names`` and whether it ``has_row_index``."""
@@ -37,22 +35,24 @@ def read_upload_records(folder: UploadFolder, columns: Sequence[str]) -> DataFra
 
 
 def ingest_uploads(folder: UploadFolder, workspace: str) -> DataFrame:
-    """Land the last CSV upload under each safe name as an input table, and describe the landed tables."""
+    """Land the last CSV upload under each safe name as an input table, and describe the landed tables.
+
+    Each table has its own columns and so its own job, which needs no shuffle. Several run at a time.
+    """
     spark = folder.spark
     uploads = folder.open(current_files(folder.notices().withColumn("file_name", stored_name(F.col("file_name")))))
     sizes = run_concurrently(spark, lambda upload: _land(upload, workspace), uploads)
-
-    tables = local_table(
-        spark,
-        [(upload.file_name, upload.upload_id, len(upload.header)) for upload in uploads],
-        "stored_name string, upload_id bigint, n_columns int",
-    )
     totals = (
         union_all([local_table(spark, [], _RECORD_SIZES), *sizes])
         .groupBy("upload_id")
         .agg(F.count("*").alias("n_records"), *[F.sum(name).alias(name) for name in ("n_null_cells", "n_chars")])
     )
-    return tables.join(totals, "upload_id", "left").select(*tables.columns, *totals.columns[1:]).fillna(0)
+    return (
+        header_table(spark, uploads)
+        .join(totals, "upload_id", "left")
+        .selectExpr("file_name AS stored_name", "upload_id", "size(header) AS n_columns", *totals.columns[1:])
+        .fillna(0)
+    )
 
 
 def _land(upload: Upload, workspace: str) -> DataFrame:
@@ -61,64 +61,43 @@ def _land(upload: Upload, workspace: str) -> DataFrame:
     if not upload.header:
         local_table(spark, [], "line string").write.csv(path, mode="overwrite")
         return local_table(spark, [], _RECORD_SIZES)
-    records = upload.read(range(len(upload.header)))
+    records = upload.read()
     write_csv(records.toDF(*upload.header), path)
-    return read_written(spark, path, records.columns).select(
-        F.lit(upload.upload_id).alias("upload_id"),
-        (len(upload.header) - F.size(F.array_compact(F.array(*records.columns)))).alias("n_null_cells"),
-        F.length(F.concat_ws("", *records.columns)).alias("n_chars"),
+    cells = ", ".join(records.columns)
+    return read_written(spark, path, records.columns).selectExpr(
+        f"{upload.upload_id}L AS upload_id",
+        f"{len(upload.header)} - size(array_compact(array({cells}))) AS n_null_cells",
+        f"length(concat_ws('', {cells})) AS n_chars",
     )
 
 
 def request_path(output: str, request_id: int) -> str:
     """The folder that holds the encoded table of one request."""
-    return f"{output}/request-{request_id}"
+    return f"{output}/encoded/request_id={request_id}"
 
 
 def run_encode_requests(requests: DataFrame, folder: UploadFolder, output: str, seed: str | None = None) -> DataFrame:
     """Check all requests, encode the file of each valid one, and report what its folder holds.
 
-    A rerun skips the requests that are already complete for the file's current upload.
+    Finished requests go into a journal. A rerun skips them unless their file has been uploaded anew.
     """
-    spark, seed = folder.spark, seed_or_random(seed)
-    uploads = {upload.file_name: upload for upload in folder.open(current_files(folder.notices()))}
-    headers = [(name, upload.header) for name, upload in uploads.items()]
-    checked = check_encode_requests(requests, local_table(spark, headers, "file_name string, header array<string>"))
-
-    accepted = checked.where(F.col("refusal").isNull()).collect()
-    written = run_concurrently(spark, lambda request: _encode(request, uploads[request.file_name], output, seed), accepted)
-    counts = (
-        union_all([local_table(spark, [], "request_id bigint, record_key binary"), *written])
-        .groupBy("request_id")
-        .agg(
-            F.count("record_key").alias("n_records"),
-            F.count_if(F.col("record_key").isNull()).alias("n_decoys"),
-            F.count_distinct("record_key").alias("n_keys"),
-        )
-    )
-    return checked.join(counts, "request_id", "left").selectExpr(
-        "request_id",
-        "coalesce(refusal, 'done') AS status",
-        *[f"IF(refusal IS NULL, coalesce({count}, 0), NULL) AS {count}" for count in counts.columns[1:]],
-    )
-
-
-def _encode(request: Row, upload: Upload, output: str, seed: str) -> DataFrame:
-    """Write one request's table, and return the key of each row as it reads back: null for a decoy.
-
-    Columns go by position until they are written, since header names may differ in case alone.
-    """
-    spark, path = upload.spark, request_path(output, request.request_id)
-    names = [request.id_col, *request.attributes]
-    records = upload.read([upload.header.index(name) for name in names])
-    id_col, *attributes = records.columns
-
-    files, receipt = Files(spark), f"upload-{upload.upload_id}"
-    if not files.has_receipt(path, receipt):
-        encoded = encode_dataset(records, id_col, request.noise, seed=f"{seed}:{request.request_id}")
-        write_csv(encoded.toDF(*names), path)
-        files.leave_receipt(path, receipt)
-    return read_written(spark, path, records.columns).select(
-        F.lit(request.request_id).alias("request_id"),
-        F.when(~is_decoy(id_col), fingerprint(attributes)).alias("record_key"),
-    )
+    spark, journal = folder.spark, f"{output}/journal"
+    named = current_files(folder.notices()).join(requests.select("source_file.file_name"), "file_name", "left_semi")
+    uploads = folder.open(named)
+    checked = materialize(check_requests(requests, header_table(spark, uploads)))
+    pending = checked.where("refusal IS NULL").join(read_if_written(spark, journal, _JOURNAL), _SERVED, "left_anti")
+    if not pending.isEmpty():
+        served = _encode(pending, read_fields(spark, uploads), f"{output}/encoded", seed_or_random(seed))
+        served.select(_SERVED + _COUNTS).write.parquet(journal, mode="append")
+    answers = checked.join(read_if_written(spark, journal, _JOURNAL), _SERVED, "left")
+    return answers.selectExpr("request_id", "coalesce(refusal, 'done') AS status", *_COUNTS)
+
+
+def _encode(accepted: DataFrame, records: DataFrame, root: str, seed: str) -> DataFrame:
+    """Write the tables of all these requests, records and decoys in random order, and return their sizes."""
+    codes = materialize(requested_codes(accepted, records))
+    sized = materialize(with_sizes(accepted, codes))
+    tables = sized.selectExpr("request_id", "header", "n_records + n_decoys AS n_rows")
+    rows = codes.union(requested_decoys(sized, seed))
+    replace_tables(rows, tables, root, "request_id", encoded_line(), order=F.xxhash64(F.lit(seed), "id", "codes"))
+    return sized

@@ -44,23 +44,24 @@ def read_link_results(spark: SparkSession, workspace: str) -> DataFrame:
 def erase_deleted_persons(changes: DataFrame, workspace: str) -> DataFrame:
     """Remove the links to deleted records from the stored results, and count them per project.
 
-    Only the folders that hold such a link are written again.
+    Only the folders that hold such a link are read a second time and replaced. No erased link is copied.
     """
     partner = ["partner_code", "partner_ncid"]
-    deleted = deleted_records(changes).toDF(*partner).withColumn("erased", F.lit(True))
+    deleted = materialize(deleted_records(changes).toDF(*partner)).withColumn("erased", F.lit(True))
     stored = read_link_results(changes.sparkSession, workspace)
-    # Copied before the folders that it is read from are replaced.
-    links = materialize(look_up(stored, deleted, partner, "left").fillna({"erased": False}))
-
-    folders = [folder for (folder,) in links.where("erased").select("project").distinct().collect()]
+    links = look_up(stored, deleted, partner, "left").fillna({"erased": False})
+    report = materialize(
+        links.groupBy(F.col("project").alias("folder"), project_label(F.col("project_name")).alias("project")).agg(
+            F.count_if(~F.col("erased")).alias("n_kept"),
+            F.count_if("erased").alias("n_erased"),
+            F.count_distinct(F.when(F.col("erased"), F.struct(*partner))).alias("n_persons"),
+        )
+    )
+    folders = [folder for (folder,) in report.where("n_erased > 0").select("folder").distinct().collect()]
     if folders:
         kept = links.where(F.col("project").isin(folders) & ~F.col("erased")).drop("erased")
         replace_partitions(kept, links_root(workspace), "project", folders)
-    return links.groupBy(project_label(F.col("project_name")).alias("project")).agg(
-        F.count_if(~F.col("erased")).alias("n_kept"),
-        F.count_if("erased").alias("n_erased"),
-        F.count_distinct(F.when(F.col("erased"), F.struct(*partner))).alias("n_persons"),
-    )
+    return report.drop("folder")
 
 
 def serve_requests(requests: DataFrame, usable: DataFrame, link_results: DataFrame, workspace: str) -> DataFrame:

@@ -13,9 +13,10 @@ from phonolink.operators.ordering import with_position
 from phonolink.operators.privacy import with_id_counts, with_tokens
 from phonolink.operators.records import unusable_records
 from phonolink.operators.validation import detect_id_column, validate_digests
-from phonolink.sources.csv_files import compact_csv, read_records
+from phonolink.runtime import materialize
+from phonolink.sources.csv_files import compact_csv, read_records, write_csv_and_compact
 from phonolink.sources.tables import write_table, write_tables
-from phonolink.sources.workspace import exchange_path, read_encoded, write_encoded
+from phonolink.sources.workspace import encoded_path, exchange_path, read_encoded, write_encoded
 
 
 def encode_file(
@@ -37,9 +38,10 @@ def encode_file(
     """
     check_noise(noise)
     encoded = encode_dataset(read_records(spark, source, multiline), id_col, noise, columns, seed, secret)
-    write_encoded(encoded, workspace)
     if exchange_file:
-        compact_csv(encoded, exchange_path(workspace))
+        write_csv_and_compact(encoded, encoded_path(workspace), exchange_path(workspace))
+    else:
+        write_encoded(encoded, workspace)
 
 
 def publish_exchange_file(
@@ -97,7 +99,7 @@ def publish_common_keys(records: DataFrame, columns: Sequence[str], k: int, fold
 
     Records with rarer keys go to the private table ``withheld``.
     """
-    counted = signature_digests(with_id_counts(records, columns), columns)
+    counted = signature_digests(materialize(with_id_counts(records, columns)), columns)
     stored = write_tables(
         folder, extract=counted.where(F.col("n_ids") >= k).drop(ROW_NO), withheld=counted.where(F.col("n_ids") < k)
     )

@@ -131,7 +131,8 @@ DROP_INCOMPLETE_SQL = "SELECT * FROM persons_a WHERE ncid <> '' AND " + each("@
 
 def quarantine_incomplete_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of owner a that encoding drops and why, so that it can repair them."""
-    quarantine = publish.quarantine_incomplete(read_table(spark, data_dir, "persons_a"), scratch_folder(spark, "cleaned"))
+    persons = read_table(spark, data_dir, "persons_a")
+    quarantine = publish.quarantine_incomplete(persons, scratch_folder(spark, "cleaned"))
     return quarantine.select(ROW_NO, ID, "missing_columns", "reserved_id")
 
 

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from phonolink.learning import decoy_detector, learned_linkage, release_advice, review_queue, unlabelled, verdicts
 from phonolink.learning.match_model import MatchModel, Tally, cross_validate
-from phonolink.model import ATTRIBUTES, ID
+from phonolink.learning.rarity import weigh_links
+from phonolink.model import ATTRIBUTES
 from phonolink.queries import sql_parts as sql
 from phonolink.queries.inputs import PROJECT, both
 from phonolink.queries.sql_parts import each
@@ -77,6 +78,22 @@ def estimate_weights_unlabelled(spark: SparkSession, data_dir: str) -> DataFrame
     return unlabelled.estimate_weights(*both(spark, data_dir), blocked_on="first_name", iterations=20)
 
 
+def weigh_links_by_rarity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The tolerant links, each weighed by how rare its shared codes are, so that namesakes rank low."""
+    return weigh_links(*both(spark, data_dir, spread=True))
+
+
+WEIGH_LINKS_BY_RARITY_SQL = f"""
+    WITH {sql.PERSONS},
+    known AS MATERIALIZED (
+        SELECT *, {each("log2(nullif(count(@) OVER (), 0) / count(*) OVER (PARTITION BY @)) AS @_bits")}
+        FROM coded WHERE {sql.real_id()}),
+    known_a AS (FROM known WHERE owner_code = 'a'),
+    known_b AS (FROM known WHERE owner_code = 'b')
+    SELECT a_row_no, b_row_no, n_agree, {each("IF(odd_attribute = '@', 0, @_bits)", " + ")} AS evidence_bits
+    FROM {sql.near_pairs("known_a", "known_b")} JOIN known_a ON row_no = a_row_no"""
+
+
 def score_reviewed_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every reviewed pair's chance of being a match, to settle undecided ones and expose doubtful verdicts."""
     scored, quality = cross_validate(materialize(_compared(spark, data_dir)), WIDTH)
@@ -89,8 +106,9 @@ def link_by_learned_model(spark: SparkSession, data_dir: str) -> DataFrame:
     workspace = scratch_folder(spark, "linker")
     model = learned_linkage.train_link_model(_compared(spark, data_dir))
     saved = write_table(model.score_table(spark), f"{workspace}/model")
-    scored = materialize(learned_linkage.score_candidates(learned_linkage.candidate_pairs(*both(spark, data_dir, spread=True)), saved))
-    write_links(scored.where("is_link").selectExpr(f"a_{ID} AS left_id", f"b_{ID} AS right_id"), workspace, PROJECT)
+    candidates = learned_linkage.candidate_pairs(*both(spark, data_dir, spread=True))
+    scored = materialize(learned_linkage.score_candidates(candidates, saved))
+    write_links(learned_linkage.accepted_links(scored, *both(spark, data_dir)), workspace, PROJECT)
     return scored.select(*verdicts.PAIR, "n_agree", "match_score", "is_link")
 
 

@@ -4,16 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from phonolink.model import ATTRIBUTES, ID, ROW_NO
 from phonolink.operators import assignment, linking, tolerant
-from phonolink.operators.encoding import encode_records
+from phonolink.operators.encoding import encode_dataset, encode_records
 from phonolink.operators.records import stack_owners
 from phonolink.plans import exchange
-from phonolink.plans.publish import encode_file
 from phonolink.queries import sql_parts as sql
-from phonolink.queries.inputs import NOISE, PROJECT, both, exported_owner
+from phonolink.queries.inputs import NOISE, PROJECT, SEED, both, exported_owner
 from phonolink.queries.sql_parts import SIX, each
 from phonolink.runtime import run_concurrently, scratch_folder
 from phonolink.sources.tables import read_table
-from phonolink.sources.workspace import read_links, read_matches
+from phonolink.sources.workspace import read_links, read_matches, write_encoded
 
 NAMES_AND_STREET = ("last_name", "first_name", "street_name")
 PASSES = (
@@ -27,7 +26,8 @@ def encode_link_recover(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole exchange from CSV to CSV: the encoded records of each owner that the other also holds."""
     left, right = run_concurrently(spark, lambda code: exported_owner(spark, data_dir, code), "ab")
     exchange.run_exchange(spark, left, right, scratch_folder(spark, "linker"), PROJECT, ID, NOISE)
-    return stack_owners({"a": read_matches(spark, left.workspace, PROJECT), "b": read_matches(spark, right.workspace, PROJECT)})
+    workspaces = {"a": left.workspace, "b": right.workspace}
+    return stack_owners({code: read_matches(spark, workspace, PROJECT) for code, workspace in workspaces.items()})
 
 
 ENCODE_LINK_RECOVER_SQL = f"""
@@ -42,9 +42,9 @@ def link_owners(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ID pairs that a linker finds from the published folders of owners a and b alone."""
 
     def publish(code: str) -> str:
-        owner = exported_owner(spark, data_dir, code)
-        encode_file(spark, owner.source, owner.workspace, ID, NOISE, seed=owner.seed, multiline=owner.multiline)
-        return owner.workspace
+        workspace, records = scratch_folder(spark, f"owner-{code}"), read_table(spark, data_dir, f"persons_{code}")
+        write_encoded(encode_dataset(records, ID, NOISE, ATTRIBUTES, seed=f"{SEED}-{code}"), workspace)
+        return workspace
 
     linker = scratch_folder(spark, "linker")
     exchange.link_project(spark, *run_concurrently(spark, publish, "ab"), linker, PROJECT, ID)

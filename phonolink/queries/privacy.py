@@ -2,14 +2,18 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from phonolink.model import ATTRIBUTES
+from phonolink.model import ATTRIBUTES, ID
 from phonolink.operators import privacy
+from phonolink.operators.encoding import encode_records
+from phonolink.operators.linking import link
+from phonolink.operators.records import align_id
 from phonolink.plans import publish
 from phonolink.queries import sql_parts as sql
 from phonolink.queries.inputs import SECRET
 from phonolink.queries.sql_parts import SIX, each
 from phonolink.runtime import scratch_folder
 from phonolink.sources.tables import read_table
+from phonolink.sources.workspace import read_encoded
 
 COARSE_COLUMNS = ("last_name", "res_city_desc")
 
@@ -27,7 +31,8 @@ _CODE_BOOK = """
 def mask_record_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """The private map behind a release of owner c's file in which opaque tokens replace the IDs."""
     folder = scratch_folder(spark, "masked")
-    return publish.mask_record_ids(read_table(spark, data_dir, "encoded_c"), f"{folder}/public", f"{folder}/private", SECRET)
+    published = read_table(spark, data_dir, "encoded_c")
+    return publish.mask_record_ids(published, f"{folder}/public", f"{folder}/private", SECRET)
 
 
 MASK_RECORD_IDS_SQL = f"""
@@ -36,6 +41,22 @@ MASK_RECORD_IDS_SQL = f"""
     FROM encoded_c"""
 
 
+def link_masked_file(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Owner b linked to owner c's masked file, whose decoys the linker cannot see, and the result unmasked by c."""
+    folder = scratch_folder(spark, "masked")
+    published = read_table(spark, data_dir, "encoded_c")
+    private_map = publish.mask_record_ids(published, f"{folder}/public", f"{folder}/private", SECRET)
+    own = encode_records(read_table(spark, data_dir, "persons_b"), ID, ATTRIBUTES)
+    links = link(own, align_id(read_encoded(spark, f"{folder}/public"), "token", ID), ID)
+    return privacy.unmask_links(links, private_map, "right_id").toDF("left_id", "c_row_no", "right_id")
+
+
+LINK_MASKED_FILE_SQL = f"""
+    WITH {sql.PERSONS}, {sql.PUBLISHED}
+    SELECT b.ncid AS left_id, c.row_no AS c_row_no, c.ncid AS right_id
+    FROM b JOIN c ON {each("sha256(b.@) = c.@", " AND ")}"""
+
+
 def suppress_rare_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Owner a's surname and city digests, where at least five IDs share them."""
     records = read_table(spark, data_dir, "persons_a")
@@ -53,7 +74,9 @@ def anonymity_set_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     return privacy.anonymity_set_sizes(read_table(spark, data_dir, "persons_a"))
 
 
-_SETS = " UNION ALL ".join(f"SELECT {n} AS n_attributes, count(*) AS set_size FROM a GROUP BY {on}" for n, on in _LEADING)
+_SETS = " UNION ALL ".join(
+    f"SELECT {n} AS n_attributes, count(*) AS set_size FROM a GROUP BY {on}" for n, on in _LEADING
+)
 
 ANONYMITY_SET_SIZES_SQL = f"""
     WITH {sql.PERSONS}
@@ -95,7 +118,8 @@ DECOY_EXPOSURE_AUDIT_SQL = f"""
 
 def frequency_exposure_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of owner c's file owner b could guess from frequencies alone."""
-    return privacy.frequency_exposure_audit(read_table(spark, data_dir, "encoded_c"), read_table(spark, data_dir, "persons_b"))
+    published, known = (read_table(spark, data_dir, name) for name in ("encoded_c", "persons_b"))
+    return privacy.frequency_exposure_audit(published, known)
 
 
 def _ranked(table: str) -> str:

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from phonolink.model import ATTRIBUTES
 from phonolink.operators import link_sizes, profiling
+from phonolink.operators.key_counts import all_masks, names_in
 from phonolink.queries import sql_parts as sql
 from phonolink.queries.inputs import both, owners
 from phonolink.queries.sql_parts import SIX, each
@@ -89,7 +90,7 @@ LINK_SIZE_FORECAST_SQL = f"WITH {sql.PERSONS} " + each(
         coalesce(sum(n_a), 0)::BIGINT AS n_a_linked, coalesce(sum(n_b), 0)::BIGINT AS n_b_linked
     FROM {_key_counts("@")} WHERE n_a * n_b > 0""",
     " UNION ALL ",
-    [",".join(link_sizes.names_in(mask, ATTRIBUTES)) for mask in link_sizes.all_masks(len(ATTRIBUTES))],
+    [",".join(names_in(mask, ATTRIBUTES)) for mask in all_masks(len(ATTRIBUTES))],
 )
 
 

@@ -134,10 +134,13 @@ def release_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 RELEASE_COLUMNS_SQL = f"SELECT {SIX} FROM encoded_c"
 
 
+def _links_and_published(spark: SparkSession, data_dir: str) -> list[DataFrame]:
+    return [read_table(spark, data_dir, name) for name in ("link_results", "encoded_c")]
+
+
 def verify_link_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each project's links counted by what the owners' data says about them."""
-    links, published = (read_table(spark, data_dir, name) for name in ("link_results", "encoded_c"))
-    return link_audits.verify_link_results(links, published, owners(spark, data_dir))
+    return link_audits.verify_link_results(*_links_and_published(spark, data_dir), owners(spark, data_dir))
 
 
 VERIFY_LINK_RESULTS_SQL = f"""
@@ -162,9 +165,27 @@ VERIFY_LINK_RESULTS_SQL = f"""
     FROM judged GROUP BY ALL"""
 
 
+def estimate_false_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each project's false links, estimated without any verdict from how often the linker hit owner c's decoys."""
+    return link_audits.estimate_false_links(*_links_and_published(spark, data_dir))
+
+
+ESTIMATE_FALSE_LINKS_SQL = f"""
+    WITH links AS (
+        SELECT DISTINCT coalesce(lower(project_name), '') AS project, ncid, partner_code, partner_ncid
+        FROM link_results WHERE ncid <> '' AND {sql.real_id("partner_ncid")}),
+    ratio AS (
+        SELECT count(*) FILTER ({sql.real_id()}) / nullif(count(*) FILTER (ncid = 'Fake Index'), 0) FROM encoded_c),
+    counts AS (
+        SELECT project, count(*) FILTER (ncid <> 'Fake Index') AS n_links, count(*) - n_links AS n_decoy_links
+        FROM links GROUP BY project)
+    SELECT *, IF(n_false_estimate > n_links, 1, n_false_estimate / nullif(n_links, 0)) AS false_share
+    FROM (SELECT *, n_decoy_links * (FROM ratio) AS n_false_estimate FROM counts)"""
+
+
 def project_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far the records that owner c released to different projects overlap."""
-    return link_audits.project_overlap(read_table(spark, data_dir, "link_results"), read_table(spark, data_dir, "encoded_c"))
+    return link_audits.project_overlap(*_links_and_published(spark, data_dir))
 
 
 PROJECT_OVERLAP_SQL = f"""

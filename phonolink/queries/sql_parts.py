@@ -23,7 +23,8 @@ def upper(text: str) -> str:
 
 def code(text: str) -> str:
     """The Soundex code of ``text``, by string rewriting; null if it is missing."""
-    letters = f"upper(regexp_replace({text}[1] || regexp_replace({text}[2:], '[HWhw]', '', 'g'), '[^A-Za-z]', 'A', 'g'))"
+    sounded = f"{text}[1] || regexp_replace({text}[2:], '[HWhw]', '', 'g')"
+    letters = f"upper(regexp_replace({sounded}, '[^A-Za-z]', 'A', 'g'))"
     digits = f"translate({letters}, '{ascii_uppercase}', '{_DIGITS}')"
     runs = rf"regexp_replace({digits}, '(1)+|(2)+|(3)+|(4)+|(5)+|(6)+', '\1\2\3\4\5\6', 'g')"
     return f"CASE WHEN {text} <> '' THEN {upper(f'{text}[1]')} || rpad(replace({runs}[2:], '0', ''), 3, '0') END"

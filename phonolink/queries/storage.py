@@ -96,7 +96,8 @@ def write_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """One project's matches, released without the ID column, as stored in its folder."""
     root = scratch_folder(spark, "owner-c")
     published = read_table(spark, data_dir, "encoded_c").drop(ROW_NO)
-    workspace.write_matches(recover_matches(published, project_links(spark, data_dir), ID, keep_id=False), root, PROJECT)
+    matches = recover_matches(published, project_links(spark, data_dir), ID, keep_id=False)
+    workspace.write_matches(matches, root, PROJECT)
     return workspace.read_matches(spark, root, PROJECT)
 
 

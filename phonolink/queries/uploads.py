@@ -49,7 +49,8 @@ READ_UPLOAD_RECORDS_SQL = f"""
 
 def quarantine_ragged_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The uploaded lines that a lenient read would silently pad or cut."""
-    return write_table(upload_checks.ragged_lines(*_upload_tables(spark, data_dir)), scratch_folder(spark, "quarantine"))
+    ragged = upload_checks.ragged_lines(*_upload_tables(spark, data_dir))
+    return write_table(ragged, scratch_folder(spark, "quarantine"))
 
 
 QUARANTINE_RAGGED_LINES_SQL = f"""

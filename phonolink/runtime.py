@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from phonolink.sources.files import Files, literal_path
+
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
@@ -27,6 +29,9 @@ SESSION_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Keeps the 64-byte HMAC key blocks out of printed and logged plans.
     "spark.sql.redaction.string.regex": "0x[0-9A-F]{128}",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Noting the Python call site of every column expression takes longer than building it.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
 
@@ -74,11 +79,13 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into a shared Parquet table, so that it outlives any executor.
 
-    The table has no lineage and a measured size, which keeps the plans of iterative jobs small.
+    The table has no lineage and a measured size, which keeps the plans of iterative jobs small. It
+    is removed when the application ends.
     """
     path = scratch_folder(df.sparkSession, "table")
     df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    Files(df.sparkSession).remove_at_exit(path)
+    return df.sparkSession.read.schema(df.schema).parquet(literal_path(path))
 
 
 def pin_partitions(df: DataFrame) -> DataFrame:

@@ -5,28 +5,36 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from phonolink.functions.csv_text import header_names, is_blank
+from phonolink.functions.csv_text import has_content, header_names
 from phonolink.functions.names import is_csv_name
+from phonolink.operators.records import union_all
 from phonolink.runtime import local_table
 from phonolink.sources.files import Entry, Files, literal_path
 
+# Files up to this size share one scan. A larger one gets its own, which stops at the header.
+SHARED_SCAN_BYTES = 16 << 20
+
+
+def _placed_lines(spark: SparkSession, files: Sequence[Entry]) -> DataFrame:
+    lines = spark.read.text([literal_path(file.path) for file in files]).where(has_content("value"))
+    place = "struct(_metadata.file_block_start AS start, monotonically_increasing_id() AS serial) AS place"
+    return lines.selectExpr("_metadata.file_path", "value", place)
+
 
 def with_headers(listing: DataFrame, files: Sequence[Entry]) -> DataFrame:
     """Add ``header``, the names in the first line with content, to a table that names ``files`` by ``uri_path``.
 
     A row without a file, or whose file has no such line, gets no names.
     """
+    spark = listing.sparkSession
     if not files:
-        return listing.withColumn("header", header_names(F.lit(None).cast("string"))).drop("uri_path")
-    lines = listing.sparkSession.read.text([literal_path(file.path) for file in files])
-    placed = lines.where(~is_blank(F.col("value"))).select(
-        "value",
-        F.col("_metadata.file_path"),
-        F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("place"),
-    )
-    first_lines = placed.groupBy("file_path").agg(F.min_by("value", "place").alias("header"))
-    found = listing.join(first_lines.selectExpr("parse_url(file_path, 'PATH') AS uri_path", "header"), "uri_path", "left")
-    return found.withColumn("header", header_names(F.col("header"))).drop("uri_path")
+        return listing.withColumn("header", F.expr("CAST(array() AS ARRAY<STRING>)")).drop("uri_path")
+    scans = [_placed_lines(spark, [file]).coalesce(1).limit(1) for file in files if file.size > SHARED_SCAN_BYTES]
+    if small := [file for file in files if file.size <= SHARED_SCAN_BYTES]:
+        scans.append(_placed_lines(spark, small))
+    first_lines = union_all(scans).groupBy("file_path").agg(F.expr("min_by(value, place) AS header"))
+    by_path = first_lines.selectExpr("parse_url(file_path, 'PATH') AS uri_path", "header")
+    return listing.join(by_path, "uri_path", "left").withColumn("header", header_names("header")).drop("uri_path")
 
 
 def describe_headers(headers: DataFrame) -> DataFrame:
@@ -49,6 +57,7 @@ def catalog(spark: SparkSession, folder: str) -> DataFrame:
         parts = [part for part in candidates if is_csv_name(part.name) and not part.is_folder]
         if parts:
             leading[entry.name] = min(parts, key=lambda part: (part.size == 0, part.size))
-    listing = local_table(spark, [(name, part.uri_path) for name, part in leading.items()], "name string, uri_path string")
+    rows = [(name, part.uri_path) for name, part in leading.items()]
+    listing = local_table(spark, rows, "name string, uri_path string")
     described = describe_headers(with_headers(listing, list(leading.values())))
     return described.select("name", F.col("column_names").alias("columns"))

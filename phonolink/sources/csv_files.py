@@ -4,18 +4,25 @@ import csv
 import io
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from phonolink.functions.cells import cell
+from phonolink.functions.csv_text import as_field
 from phonolink.functions.names import CSV_GLOB, is_csv_name
 from phonolink.model import ROW_INDEX
 from phonolink.operators.ordering import sort_evenly
+from phonolink.operators.skew import look_up
+from phonolink.runtime import MIN_ROWS_PER_TASK, local_table, run_concurrently, shuffle_partitions
 from phonolink.sources.files import Files, literal_path
 
 # Quotes are doubled, a backslash is plain text, and outer white space belongs to the cell.
 _DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
+# Finished lines pass through the CSV writer as they are if its special characters are one that no line holds.
+_VERBATIM = _DIALECT | {"header": False} | dict.fromkeys(["sep", "quote", "escape", "comment"], "\r")
+
 # A part whose cells may hold line breaks is read by one task, so parts are kept small.
 ROWS_PER_PART = 1_000_000
 
@@ -81,9 +88,36 @@ def replace_partitions(df: DataFrame, root: str, column: str, expected: Sequence
     for folder in folders:
         files.leave_receipt(folder, "outdated")
     _csv_writer(df).mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(column).save(root)
-    for folder in folders:
-        if files.has_receipt(folder, "outdated"):
-            write_csv(df.drop(column).limit(0), folder)
+    unwritten = [folder for folder in folders if files.has_receipt(folder, "outdated")]
+    no_rows = local_table(df.sparkSession, [], df.drop(column).schema.toDDL())
+    run_concurrently(df.sparkSession, lambda folder: write_csv(no_rows, folder), unwritten)
+
+
+def replace_tables(rows: DataFrame, tables: DataFrame, root: str, column: str, line: Column, order: Column) -> None:
+    """In one job, replace the folder ``<column>=<value>`` of each of several tables with headers of their own.
+
+    ``tables`` has ``column``, ``header`` and ``n_rows``. ``line`` formats one of the ``rows``; neither it
+    nor a header may hold a line break. A table gets parts in proportion to its size, each written by
+    another task and sorted by ``order`` below the header.
+    """
+    tasks = shuffle_partitions(rows.sparkSession)
+    tables = tables.withColumn("_parts", F.expr(f"least(n_rows div {MIN_ROWS_PER_TASK} + 1, {tasks})"))
+    headers = tables.select(
+        column,
+        F.expr("explode(sequence(0, _parts - 1)) AS _part"),
+        F.concat_ws(",", F.transform("header", as_field)).alias("_header"),
+    )
+    salted = rows.withColumn("_salt", F.xxhash64(F.spark_partition_id(), order))
+    records = look_up(salted, tables.select(column, "_parts"), [column])
+    lines = (
+        records.select(*rows.columns, F.expr("pmod(_salt, _parts) AS _part"))
+        .unionByName(headers, allowMissingColumns=True)
+        .repartitionById(tasks, F.expr(f"int(pmod(hash({column}) + _part, {tasks}))"))
+        .sortWithinPartitions(column, F.isnull("_header"), order)
+        .select(column, F.coalesce("_header", line).alias("line"))
+    )
+    writer = lines.write.format("csv").options(**_VERBATIM, partitionOverwriteMode="dynamic")
+    writer.mode("overwrite").partitionBy(column).save(root)
 
 
 def compact_csv(df: DataFrame, path: str, order_by: Sequence[str] | None = None) -> None:
@@ -99,7 +133,23 @@ def compact_csv(df: DataFrame, path: str, order_by: Sequence[str] | None = None)
     files = Files(df.sparkSession)
     with files.staging_beside(path) as staging:
         _csv_writer(df).options(header=False, maxRecordsPerFile=0).mode("append").save(staging)
-        parts = [part.path for part in files.entries(staging) if part.size]
         files.write_text(f"{staging}/header", header.getvalue())
-        files.concatenate([f"{staging}/header", *parts], f"{staging}/whole")
+        header_and_parts = [entry for entry in files.entries(staging) if entry.size]
+        if files.can_relink(staging):
+            files.relink(header_and_parts, f"{staging}/whole")
+        else:
+            files.copy_together(header_and_parts, f"{staging}/whole")
+        files.publish(f"{staging}/whole", path)
+
+
+def write_csv_and_compact(df: DataFrame, folder: str, path: str) -> None:
+    """Write the rows of a sorted ``df`` both as a folder of parts and, in the same order, as one file."""
+    write_csv(df, folder)
+    files = Files(df.sparkSession)
+    if files.can_relink(path):
+        compact_csv(df, path)
+        return
+    parts = files.entries(folder)
+    with files.staging_beside(path) as staging:
+        files.copy_together(parts, f"{staging}/whole", repeated_bytes=files.first_line_size(parts[0]))
         files.publish(f"{staging}/whole", path)

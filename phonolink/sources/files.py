@@ -1,18 +1,24 @@
 """The few file operations that DataFrame readers and writers do not offer, on Hadoop's file system API."""
 
 import re
+import shutil
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from contextlib import closing, contextmanager
 from dataclasses import dataclass
+from itertools import accumulate
+from urllib.parse import unquote
 
-from py4j.java_gateway import JavaObject
+from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import SparkSession
 
 from phonolink.functions.names import folder_name
 
 _COPY_BUFFER_BYTES = 1 << 20
 
+# Copying less than this takes less time than starting tasks for it.
+COPY_IN_TASKS_ABOVE_BYTES = 128 << 20
+
 
 @dataclass(frozen=True)
 class Entry:
@@ -38,17 +44,19 @@ class Files:
     """File operations with the Hadoop settings of a session."""
 
     def __init__(self, spark: SparkSession):
-        self._hadoop = spark._jvm.org.apache.hadoop
-        self._path_class = self._hadoop.fs.Path
+        self._context = spark.sparkContext
+        self._path_class = self._hadoop("fs.Path")
         self._settings = spark._jsparkSession.sessionState().newHadoopConf()
-        self._gateway = spark.sparkContext._gateway
+
+    def _hadoop(self, class_name: str) -> JavaClass:
+        return getattr(self._context._jvm, f"org.apache.hadoop.{class_name}")
 
     def _locate(self, path: str) -> tuple[JavaObject, JavaObject]:
         location = self._path_class(path)
         return location.getFileSystem(self._settings), location
 
-    def _java_array(self, item_class: JavaObject, items: Sequence[JavaObject]) -> JavaObject:
-        array = self._gateway.new_array(item_class, len(items))
+    def _java_array(self, item_class: JavaClass, items: Sequence[JavaObject]) -> JavaObject:
+        array = self._context._gateway.new_array(item_class, len(items))
         array[:] = items
         return array
 
@@ -75,7 +83,8 @@ class Files:
             path = status.getPath()
             name = path.getName()
             if not name.startswith(("_", ".")):
-                found.append(Entry(name, path.toString(), path.toUri().getRawPath(), status.isDirectory(), status.getLen()))
+                uri_path = path.toUri().getRawPath()
+                found.append(Entry(name, path.toString(), uri_path, status.isDirectory(), status.getLen()))
         return sorted(found, key=_natural_order)
 
     def write_text(self, path: str, text: str = "") -> None:
@@ -92,27 +101,68 @@ class Files:
         """True if the folder has not been replaced since ``leave_receipt`` was called with this tag."""
         return self.exists(f"{folder}/_receipt.{folder_name(tag)}")
 
-    def concatenate(self, parts: Sequence[str], target: str) -> None:
-        """Join non-empty files into a new one in the same folder.
+    def first_line_size(self, file: Entry) -> int:
+        """The bytes of a file's first line, its line end included."""
+        system, location = self._locate(file.path)
+        with closing(self._hadoop("util.LineReader")(system.open(location))) as reader:
+            return reader.readLine(self._hadoop("io.Text")())
+
+    def can_relink(self, path: str) -> bool:
+        """True if the file system can join files without moving their bytes, as HDFS does."""
+        system, location = self._locate(path)
+        return system.hasPathCapability(location, "fs.capability.paths.concat")
+
+    def relink(self, parts: Sequence[Entry], target: str) -> None:
+        """Turn non-empty files into one new file in the same folder. Needs ``can_relink``."""
+        system, location = self._locate(target)
+        self.write_text(target)
+        system.concat(location, self._java_array(self._path_class, [self._path_class(part.path) for part in parts]))
+
+    def copy_together(self, parts: Sequence[Entry], target: str, repeated_bytes: int = 0) -> None:
+        """Copy files one after another into a new one. All but the first lose their leading ``repeated_bytes``.
 
-        HDFS does this by relinking blocks. Elsewhere the bytes are copied through a small buffer.
+        On a mounted file system, tasks copy the parts to their places at the same time. An object store
+        takes a file only from front to back, so there the bytes pass through one small buffer.
         """
         system, location = self._locate(target)
-        sources = [self._path_class(part) for part in parts]
-        if system.hasPathCapability(location, "fs.capability.paths.concat"):
-            self.write_text(target)
-            system.concat(location, self._java_array(self._path_class, sources))
+        starts = [0] + [repeated_bytes] * (len(parts) - 1)
+        if system.getUri().getScheme() == "file":
+            self._copy_in_place(parts, starts, location.toUri().getPath())
             return
         with closing(system.create(location, False)) as output:
-            for source in sources:
-                with closing(system.open(source)) as stream:
-                    self._hadoop.io.IOUtils.copyBytes(stream, output, _COPY_BUFFER_BYTES)
+            for part, start in zip(parts, starts):
+                with closing(system.open(self._path_class(part.path))) as stream:
+                    stream.seek(start)
+                    self._hadoop("io.IOUtils").copyBytes(stream, output, _COPY_BUFFER_BYTES)
+
+    def _copy_in_place(self, parts: Sequence[Entry], starts: Sequence[int], target: str) -> None:
+        *places, total = accumulate((part.size - start for part, start in zip(parts, starts)), initial=0)
+        copies = list(zip([unquote(part.uri_path) for part in parts], starts, places))
+
+        def copy(batch: Iterable[tuple[str, int, int]]) -> None:
+            for path, start, place in batch:
+                with open(path, "rb") as source, open(target, "r+b") as output:
+                    source.seek(start)
+                    output.seek(place)
+                    shutil.copyfileobj(source, output, _COPY_BUFFER_BYTES)
+
+        with open(target, "xb") as whole:
+            whole.truncate(total)
+        if total > COPY_IN_TASKS_ABOVE_BYTES:
+            self._context.parallelize(copies, len(copies)).foreachPartition(copy)
+        else:
+            copy(copies)
+
+    def remove_at_exit(self, own_folder: str) -> None:
+        """Remove a working folder that this run has made, once the application ends."""
+        system, location = self._locate(own_folder)
+        system.deleteOnExit(location)
 
     def publish(self, finished: str, target: str) -> None:
         """Give a finished file its final name in one step: readers see the old content or the new."""
         system, location = self._locate(target)
-        context = self._hadoop.fs.FileContext.getFileContext(system.getUri(), self._settings)
-        option = getattr(self._hadoop.fs, "Options$Rename")
+        context = self._hadoop("fs.FileContext").getFileContext(system.getUri(), self._settings)
+        option = self._hadoop("fs.Options$Rename")
         context.rename(self._path_class(finished), location, self._java_array(option, [option.OVERWRITE]))
 
     @contextmanager

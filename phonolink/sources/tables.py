@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from phonolink.model import ATTRIBUTES, ID, ROW_NO
-from phonolink.runtime import run_concurrently
+from phonolink.runtime import local_table, run_concurrently
 from phonolink.sources.files import Files, literal_path
 
 _RECORD = ", ".join(f"{name} string" for name in (ID, *ATTRIBUTES))
@@ -59,6 +59,13 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", MAX_BYTES_PER_TRIGGER).parquet(pattern)
 
 
+def read_if_written(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The Parquet table at ``path``, or no rows if there is none yet."""
+    if not Files(spark).exists(path):
+        return local_table(spark, [], schema)
+    return spark.read.schema(schema).parquet(literal_path(path))
+
+
 def write_table(df: DataFrame, path: str) -> DataFrame:
     """Replace the Parquet table at ``path`` and return its stored rows."""
     df.write.parquet(path, mode="overwrite")

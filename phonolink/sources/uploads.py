@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from phonolink.functions.cells import quoted
-from phonolink.functions.csv_text import is_blank, split_fields
+from phonolink.functions.csv_text import has_content, split_fields
 from phonolink.operators.records import union_all
 from phonolink.runtime import local_table
 from phonolink.sources.catalog import with_headers
@@ -40,39 +40,46 @@ class Upload:
         return set(columns) <= set(self.header)
 
     def _lines(self, chunks: Sequence[Entry]) -> DataFrame:
-        return self.spark.read.text([literal_path(chunk.path) for chunk in chunks]).where(~is_blank(F.col("value")))
+        return self.spark.read.text([literal_path(chunk.path) for chunk in chunks]).where(has_content("value"))
 
     def record_lines(self) -> DataFrame:
-        """The lines after the header, as ``value``."""
+        """``upload_id`` and the lines after the header, as ``value``."""
         # When a single file is scanned, the row numbered 0 is its first.
         lines = self._lines(self.chunks[:1]).where("monotonically_increasing_id() <> 0")
-        return lines.union(self._lines(self.chunks[1:])) if self.chunks[1:] else lines
+        if self.chunks[1:]:
+            lines = lines.union(self._lines(self.chunks[1:]))
+        return lines.selectExpr(f"{self.upload_id}L AS upload_id", "value")
 
-    def read(self, positions: Sequence[int]) -> DataFrame:
-        """The records' fields at ``positions``, from 0. An empty or absent field is null."""
-        cells = [f"nullif(get(fields, {place}), '') AS field_{place}" for place in positions]
+    def read(self) -> DataFrame:
+        """The records as ``field_0`` and so on, since header names may repeat. An empty or absent field is null."""
+        cells = [f"nullif(get(fields, {place}), '') AS field_{place}" for place in range(len(self.header))]
         return _with_fields(self.record_lines()).selectExpr(*cells)
 
 
 def _with_fields(lines: DataFrame) -> DataFrame:
     """Split each line once: filters on the cells cannot be pushed through an explode, to split it again."""
-    return lines.withColumn("fields", F.explode(F.array(split_fields(F.col("value")))))
+    return lines.select("upload_id", F.explode(F.array(split_fields("value"))).alias("fields"))
+
+
+def header_table(spark: SparkSession, uploads: Sequence[Upload]) -> DataFrame:
+    """``upload_id``, ``file_name`` and ``header`` of these files."""
+    rows = [(upload.upload_id, upload.file_name, upload.header) for upload in uploads]
+    return local_table(spark, rows, f"{NOTICE_SCHEMA}, header array<string>")
+
+
+def read_fields(spark: SparkSession, uploads: Sequence[Upload]) -> DataFrame:
+    """``upload_id`` and the array of ``fields`` of every record in these files."""
+    lines = [upload.record_lines() for upload in uploads if upload.header]
+    return _with_fields(union_all([local_table(spark, [], "upload_id bigint, value string"), *lines]))
 
 
 def read_uploads(spark: SparkSession, uploads: Sequence[Upload], columns: Sequence[str]) -> DataFrame:
     """``file_name`` and ``columns`` of those files that have them all. A repeated name means its first column."""
-    lines = [
-        upload.record_lines().select(
-            "value",
-            F.lit(upload.file_name).alias("file_name"),
-            F.expr(f"array({', '.join(str(upload.header.index(name)) for name in columns)}) AS places"),
-        )
-        for upload in uploads
-        if upload.has_columns(columns)
-    ]
-    no_lines = local_table(spark, [], "value string, file_name string, places array<int>")
+    fitting = [upload for upload in uploads if upload.has_columns(columns)]
+    rows = [(upload.upload_id, upload.file_name, list(map(upload.header.index, columns))) for upload in fitting]
+    layouts = local_table(spark, rows, f"{NOTICE_SCHEMA}, places array<int>")
     cells = [f"nullif(get(fields, places[{number}]), '') AS {quoted(name)}" for number, name in enumerate(columns)]
-    return _with_fields(union_all([no_lines, *lines])).selectExpr("file_name", *cells)
+    return read_fields(spark, fitting).join(layouts, "upload_id").selectExpr("file_name", *cells)
 
 
 @dataclass(frozen=True)
@@ -85,7 +92,7 @@ class UploadFolder:
     def receive(self, uploads: DataFrame, lines: DataFrame) -> None:
         """Store files that are given as numbered lines, then announce them. Blank lines are not kept."""
         (
-            lines.where(~is_blank(F.col("line_text")))
+            lines.where(has_content("line_text"))
             .orderBy("upload_id", "line_no")
             .select("upload_id", "line_text")
             .write.partitionBy("upload_id")
@@ -108,7 +115,7 @@ class UploadFolder:
         files = Files(self.spark)
         names = dict(notices.select("upload_id", "file_name").collect())
         chunks = {number: files.entries(f"{self.root}/files/upload_id={number}") for number in names}
-        rows = [(number, name, chunks[number][0].uri_path if chunks[number] else None) for number, name in names.items()]
+        rows = [(number, names[number], parts[0].uri_path if parts else None) for number, parts in chunks.items()]
         listing = local_table(self.spark, rows, f"{NOTICE_SCHEMA}, uri_path string")
         return with_headers(listing, [parts[0] for parts in chunks.values() if parts]), chunks
 

@@ -14,12 +14,17 @@ from phonolink.operators.decoys import check_noise, decoys_for
 from phonolink.operators.encoding import signature_digests, with_signature
 from phonolink.sources.csv_files import text_schema
 from phonolink.sources.upserts import UpsertTable
-from phonolink.streaming.sinks import BatchTable, start
+from phonolink.streaming.sinks import BatchTable, start, upserting
 
 LATE_AFTER_HOURS = 24
 _MICROS_PER_HOUR = 3_600_000_000
 
 
+def first_deliveries(changes: DataFrame) -> DataFrame:
+    """Each change once. A redelivery repeats ``received_at``; as part of the key, it lets a watermark expire keys."""
+    return changes.dropDuplicates(["change_id", "received_at"]).drop("received_at")
+
+
 @dataclass(frozen=True)
 class EncodedFeed:
     """The change feed with digests for clear values, each change once, for the linker."""
@@ -39,14 +44,14 @@ class EncodedFeed:
         def append(batch: DataFrame, batch_id: int) -> None:
             batch.persist()
             try:
-                signed = with_signature(batch.where(accepted).drop("received_at"), self.attributes)
+                signed = with_signature(batch.where(accepted), self.attributes)
                 blanked = signed.withColumn("signature", F.when(~is_delete(), F.col("signature")))
                 self._table("encoded").write(signature_digests(blanked, self.attributes), batch_id)
                 self._table("quarantine").write(batch.where(~accepted), batch_id)
             finally:
                 batch.unpersist()
 
-        writer = changes.dropDuplicates(["change_id"]).writeStream.foreachBatch(append)
+        writer = first_deliveries(changes).writeStream.foreachBatch(append)
         return start(writer, f"{self.folder}/checkpoint", every)
 
     def read(self) -> DataFrame:
@@ -74,14 +79,13 @@ class CurrentRecords:
     def start(self, changes: DataFrame, every: str | None = None) -> StreamingQuery:
         """After each batch, store the latest state of the records that it touched."""
         records = (
-            signed_changes(changes, self.attributes)
-            .dropDuplicates(["change_id"])
+            first_deliveries(signed_changes(changes, self.attributes, keep=["received_at"]))
             .groupBy(*RECORD_KEY)
             .agg(F.max(F.struct(*CHANGE_ORDER, "signature")).alias("latest"), F.count("*").alias("n_changes"))
             .select(*RECORD_KEY, "latest.signature", "latest.change_id", "n_changes")
         )
-        writer = signature_digests(records, self.attributes).writeStream.outputMode("update")
-        return start(writer.foreachBatch(lambda batch, _: self._table.upsert(batch)), f"{self.folder}/checkpoint", every)
+        writer = upserting(signature_digests(records, self.attributes), self._table)
+        return start(writer, f"{self.folder}/checkpoint", every)
 
     def read(self) -> DataFrame:
         """The records whose latest change is complete and no delete, with their number of changes."""
@@ -106,15 +110,17 @@ class DailyDecoys:
         """After each batch, store the corrected counts of the days that it touched."""
         check_noise(self.noise)
         changed, day = F.unix_micros("changed_at"), F.lit(24 * _MICROS_PER_HOUR)
+        utc_day = F.call_function("div", changed - F.pmod(changed, day), day).cast("int")
         facts = changes.select(
             "change_id",
+            "received_at",
             "owner_code",
-            F.date_from_unix_date(F.call_function("div", changed - F.pmod(changed, day), day).cast("int")).alias("change_day"),
+            F.date_from_unix_date(utc_day).alias("change_day"),
             (F.unix_micros("received_at") - changed > LATE_AFTER_HOURS * _MICROS_PER_HOUR).alias("is_late"),
             carries_record(self.attributes).alias("is_record"),
         )
         days = (
-            facts.dropDuplicates(["change_id"])
+            first_deliveries(facts)
             .groupBy("owner_code", "change_day")
             .agg(
                 F.count("*").alias("n_changes"),
@@ -123,8 +129,7 @@ class DailyDecoys:
             )
             .withColumn("n_decoys", decoys_for(F.col("n_records"), F.lit(self.noise)))
         )
-        writer = days.writeStream.outputMode("update")
-        return start(writer.foreachBatch(lambda batch, _: self._table.upsert(batch)), f"{self.folder}/checkpoint", every)
+        return start(upserting(days, self._table), f"{self.folder}/checkpoint", every)
 
     def read(self) -> DataFrame:
         """The counts of every day that has a change."""

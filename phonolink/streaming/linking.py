@@ -20,9 +20,10 @@ from phonolink.operators.encoding import sign_usable, with_signature
 from phonolink.operators.linking import pair_on, pair_with_new
 from phonolink.operators.recovery import project_ids
 from phonolink.operators.skew import look_up
-from phonolink.runtime import local_table
+from phonolink.runtime import materialize
 from phonolink.sources.csv_files import text_schema
-from phonolink.sources.files import Files, literal_path
+from phonolink.sources.tables import read_if_written
+from phonolink.streaming.changes import first_deliveries
 from phonolink.streaming.sinks import BatchTable, start
 
 _ARRIVAL = f"change_id bigint, owner_code string, {ID} string, signature string, changed_at timestamp"
@@ -31,8 +32,8 @@ _ARRIVAL = f"change_id bigint, owner_code string, {ID} string, signature string,
 def _arrivals(changes: DataFrame, owners: Sequence[str], attributes: Sequence[str]) -> DataFrame:
     """The owners' new and changed records, signed, each change once."""
     records = changes.where(F.col("owner_code").isin(*owners) & carries_record(attributes))
-    signed = with_signature(records, attributes).select("change_id", "owner_code", ID, "signature", "changed_at")
-    return signed.dropDuplicates(["change_id"])
+    signed = with_signature(records, attributes)
+    return first_deliveries(signed.select("change_id", "owner_code", ID, "signature", "changed_at", "received_at"))
 
 
 @dataclass(frozen=True)
@@ -48,15 +49,17 @@ class ArrivalLinks:
         schema = "change_id bigint, left_id string, b_row_no bigint, right_id string"
         return BatchTable(self.spark, f"{self.folder}/links", schema)
 
-    def start(self, changes: DataFrame, owner_code: str, standing: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Append the exact links of each batch of ``owner_code``'s changes."""
+    def start(
+        self, changes: DataFrame, owner_code: str, standing: DataFrame, every: str | None = None
+    ) -> StreamingQuery:
+        """Append the exact links of each batch of ``owner_code``'s changes. ``standing`` is coded once, now."""
         arrived = BatchTable(self.spark, f"{self.folder}/arrivals", _ARRIVAL)
-        partners = sign_usable(standing, self.attributes)
+        partners = materialize(sign_usable(standing, self.attributes))
 
         def append(batch: DataFrame, batch_id: int) -> None:
             pairs = pair_on(arrived.write(batch, batch_id), partners, ["signature"])
-            links = pairs.selectExpr("a_change_id AS change_id", f"a_{ID} AS left_id", "b_row_no", f"b_{ID} AS right_id")
-            self._links.write(links, batch_id)
+            columns = ["a_change_id AS change_id", f"a_{ID} AS left_id", "b_row_no", f"b_{ID} AS right_id"]
+            self._links.write(pairs.selectExpr(*columns), batch_id)
 
         writer = _arrivals(changes, [owner_code], self.attributes).writeStream.foreachBatch(append)
         return start(writer, f"{self.folder}/checkpoint", every)
@@ -162,8 +165,5 @@ class MatchReleases:
     def read(self) -> DataFrame:
         """All rows released so far, with their ``project``."""
         schema = f"project string, {ROW_NO} bigint, {text_schema([ID, *self.attributes]).toDDL()}"
-        path = f"{self.folder}/matches"
-        if not Files(self.spark).exists(path):
-            return local_table(self.spark, [], schema)
-        stored = self.spark.read.schema(f"{schema}, folder string, batch bigint").parquet(literal_path(path))
+        stored = read_if_written(self.spark, f"{self.folder}/matches", f"{schema}, folder string, batch bigint")
         return stored.drop("folder", "batch")

@@ -7,6 +7,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from phonolink.runtime import local_table
 from phonolink.sources.files import Files, literal_path
+from phonolink.sources.upserts import UpsertTable
 
 _COMPLETE = "complete"
 
@@ -17,6 +18,11 @@ def start(writer: DataStreamWriter, checkpoint: str, every: str | None) -> Strea
     return triggered.option("checkpointLocation", checkpoint).start()
 
 
+def upserting(updates: DataFrame, table: UpsertTable) -> DataStreamWriter:
+    """A writer that commits the changed rows of a streaming aggregate to ``table`` after each batch."""
+    return updates.writeStream.outputMode("update").foreachBatch(lambda batch, _: table.upsert(batch))
+
+
 @dataclass(frozen=True)
 class BatchTable:
     """One Parquet folder per micro-batch. A batch that is run again replaces its own folder."""

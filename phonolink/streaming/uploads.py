@@ -42,7 +42,8 @@ class EncodedUploads:
             records = read_uploads(self.spark, fitting, needed).where(is_usable(self.columns, self.id_col))
             encoded = digest_columns(phonetic_codes(records, self.columns), self.columns)
             tables = encoded.withColumn("table", folder_of(F.col("file_name")))
-            replace_partitions(tables, f"{self.folder}/tables", "table", [folder_name(file.file_name) for file in newest])
+            replaced = [folder_name(upload.file_name) for upload in newest]
+            replace_partitions(tables, f"{self.folder}/tables", "table", replaced)
 
             outcome = (
                 F.when(F.col("upload_id").isin([upload.upload_id for upload in fitting]), "encoded")

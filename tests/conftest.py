@@ -15,6 +15,7 @@ def spark():
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.codegen.cache.maxEntries", "2000")
         .config("spark.driver.memory", "4g")
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()
@@ -45,6 +46,12 @@ def odd_dir(tmp_path_factory):
     return odd_tables.write(odd_tables.build(seed=1), tmp_path_factory.mktemp("odd"))
 
 
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory):
+    """Tables without a row."""
+    return odd_tables.write(dict.fromkeys(odd_tables.FIELDS, []), tmp_path_factory.mktemp("empty"))
+
+
 @pytest.fixture(params=["small_dir", "odd_dir"])
 def data_dir(request):
     return request.getfixturevalue(request.param)

@@ -30,6 +30,7 @@ PROJECTS = [
     *["Demo", "demo", "DEMO", "Demo", "007", "7", "Été", "a b ", " ", "_x", "50%=[*]:{?}", "x" * 300, "null"],
     *["~refused", "two\nlines", None, "", ".hidden", "../x", "a\\b"],
 ]
+PARTNER_CODES = ["a", "a", "b", "b", "c", "", None]
 PERSON_HEADER = ["NCID", *ATTRIBUTES]
 
 _RECORD = [(name, pa.string()) for name in ("ncid", *ATTRIBUTES)]
@@ -152,14 +153,16 @@ def build(seed):
     shared = [_record(rng) for _ in range(45)]
     a, b, c = _persons(rng, shared, 160), _persons(rng, shared, 130), _published(rng, shared)
     links = [
-        (rng.choice(PROJECTS), rng.choice(c)[1], rng.choice(["a", "a", "b", "b", "c", "", None]), rng.choice(a)[1], START)
+        (rng.choice(PROJECTS), rng.choice(c)[1], rng.choice(PARTNER_CODES), rng.choice(a)[1], START)
         for _ in range(350)
     ]
     links += [("Demo", ncid, rng.choice("ab"), ncid, None) for ncid, *_ in shared]
     pairs = [(rng.choice(a)[0], rng.choice(b)[0]) for _ in range(100)] + [(-999, b[0][0])]
     pairs += [(x[0], y[0]) for x in a for y in b if x[2:5] == y[2:5]][::4]
     files = _files(rng)
-    lines = [(number, 3 * place - 5, text) for number, (_, texts) in enumerate(files) for place, text in enumerate(texts)]
+    lines = [
+        (number, 3 * place - 5, text) for number, (_, texts) in enumerate(files) for place, text in enumerate(texts)
+    ]
     return {
         "persons_a": a,
         "persons_b": b,

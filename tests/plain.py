@@ -1,5 +1,6 @@
 """The library's terms in plain Python, for brute-force checks, and small helpers for tests."""
 
+import csv
 import hashlib
 import io
 from collections import Counter
@@ -59,6 +60,10 @@ def rows_of(data_dir, table):
     return pq.read_table(f"{data_dir}/{table}.parquet").to_pylist()
 
 
+def persons(data_dir):
+    return [rows_of(data_dir, table) for table in ("persons_a", "persons_b")]
+
+
 def usable_codes(data_dir, table):
     """The codes of a table's usable rows, by row number."""
     return {row["row_no"]: codes(row) for row in rows_of(data_dir, table) if is_usable(row)}
@@ -102,6 +107,13 @@ def plan_of(df, mode="simple"):
     return text.getvalue()
 
 
+def csv_parts(folder):
+    """The records of each CSV part of a folder, as Python's own CSV module reads them."""
+    for part in sorted(Path(folder).glob("part-*.csv")):
+        with open(part, newline="") as file:
+            yield list(csv.reader(file))
+
+
 def part_lines(folder):
     """The lines of each CSV part of a folder, parts in order."""
     return [part.read_text().splitlines() for part in sorted(Path(folder).glob("part-*"))]

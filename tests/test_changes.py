@@ -35,7 +35,8 @@ def test_the_delta_turns_the_stored_links_into_those_of_the_new_state(spark, odd
         return [(row["ncid"], plain.codes(row)) for row in rows if plain.is_usable(row)]
 
     left, right = new_state("a"), new_state("b")
-    versions = changes.record_versions(stack_owners(owners(spark, odd_dir)), read_table(spark, odd_dir, "person_changes"))
+    records = stack_owners(owners(spark, odd_dir))
+    versions = changes.record_versions(records, read_table(spark, odd_dir, "person_changes"))
     table, delta = LinkTable(spark, str(tmp_path)), changes.link_delta(versions)
     table.add(changes.links_before(versions))
     for _ in range(2):

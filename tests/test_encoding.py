@@ -3,12 +3,14 @@ import re
 from collections import Counter
 
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 import phonolink
 from phonolink.model import ATTRIBUTES, DECOY_ID
 from phonolink.operators.decoys import make_lifelike_decoys, top_up_decoys
 from phonolink.operators.records import usable_records
+from phonolink.operators.validation import profile_digests
 from phonolink.runtime import local_table
 from phonolink.sources.tables import read_table
 from tests import plain
@@ -25,7 +27,8 @@ def hundred(spark):
 def test_decoys_are_counted_exactly_and_leave_real_rows_alone(hundred, noise):
     encoded = phonolink.encode_dataset(hundred, "id", noise)
     assert encoded.count() == 100 + noise
-    assert bag(phonolink.drop_decoys(encoded, "id")) == bag(phonolink.encode_attributes(phonolink.as_strings(hundred), "id"))
+    real = phonolink.encode_attributes(phonolink.as_strings(hundred), "id")
+    assert bag(phonolink.drop_decoys(encoded, "id")) == bag(real)
 
 
 def test_one_seed_gives_the_same_rows_in_the_same_order_however_the_input_is_split(hundred):
@@ -77,7 +80,8 @@ def test_bad_arguments_are_refused(hundred, arguments, complaint):
 
 def test_only_chosen_columns_are_published_and_only_their_gaps_count(spark):
     rows = [("0", "1", "Lee", "Ann", None), ("1", "2", "", "Bo", "x"), ("2", DECOY_ID, "Lee", "Cy", "x")]
-    table = local_table(spark, rows, "_c0 string, `the id` string, `last.name` string, `first``name` string, note string")
+    schema = "_c0 string, `the id` string, `last.name` string, `first``name` string, note string"
+    table = local_table(spark, rows, schema)
     chosen = phonolink.encode_dataset(table, "the id", 0, ["first`name", "last.name"])
     assert chosen.columns == ["the id", "last.name", "first`name"]
     assert bag(chosen) == {("1", plain.sha("L000"), plain.sha("A500")): 1}
@@ -122,3 +126,9 @@ def test_id_column_is_detected_from_the_whole_table(spark):
     for without_id in ([], [("0", digest, None, digest)]):
         with pytest.raises(ValueError, match="cannot detect"):
             phonolink.detect_id_column(local_table(spark, without_id, schema))
+
+
+def test_the_profile_fails_clearly_if_every_value_is_a_digest(spark):
+    table = local_table(spark, [(plain.sha("A000"), None)], "x string, y string")
+    with pytest.raises(PySparkException, match="cannot detect the ID column"):
+        profile_digests(table).collect()

@@ -44,7 +44,8 @@ def owners(tmp_path):
 @pytest.fixture
 def encoded(spark, owners):
     """Both files encoded with one seed, so that their first two decoys are equal."""
-    return [phonolink.encode_dataset(phonolink.read_records(spark, owner.source), "NCID", 50, seed="s") for owner in owners]
+    tables = [phonolink.read_records(spark, owner.source) for owner in owners]
+    return [phonolink.encode_dataset(records, "NCID", 50, seed="s") for records in tables]
 
 
 def ids(df):
@@ -181,3 +182,9 @@ def test_whole_exchange_and_ready_made_query_on_the_command_line(spark, owners,
     assert bag(phonolink.read_links(spark, f"{tmp_path}/linker", "Demo")) == LINKS
     assert cli.main(["query", "noise_budget", small_dir, "--output", f"{tmp_path}/budget"], spark) == 0
     assert spark.read.parquet(f"{tmp_path}/budget").count() == 10
+
+
+def test_the_command_line_says_what_each_query_is_for(capsys):
+    assert cli.main(["queries"]) == 0
+    described = dict(line.split(": ", 1) for line in capsys.readouterr().out.splitlines())
+    assert described.keys() == cli.ready_made_queries().keys() and "None" not in described.values()

@@ -48,7 +48,8 @@ def test_codes_of_any_text(spark, values):
 
 
 def test_a_gap_agrees_with_nothing(spark):
-    rows = local_table(spark, [("Smith", None, "", "----", "Smyth")], "p string, q string, r string, s string, t string")
+    schema = "p string, q string, r string, s string, t string"
+    rows = local_table(spark, [("Smith", None, "", "----", "Smyth")], schema)
     signed = rows.select(phonetic.signature("pqrs").alias("x"), phonetic.signature("tqrs").alias("y"))
     result = signed.select("x", phonetic.agreement_mask("x", "y", 4), phonetic.gap_mask("x", 4)).first()
     assert tuple(result) == ("S530---------000", 0b1001, 0b0110)
@@ -91,11 +92,11 @@ def test_fingerprints_keep_cell_boundaries(spark):
 def test_fields_come_back_as_written(spark, records, quoting):
     written = io.StringIO()
     csv.writer(written, quoting=quoting).writerows(records)
-    assert apply(spark, csv_text.split_fields(F.col("v")), written.getvalue().splitlines()) == records
+    assert apply(spark, csv_text.split_fields("v"), written.getvalue().splitlines()) == records
 
 
 def test_very_long_quoted_field(spark):
-    assert apply(spark, csv_text.split_fields(F.col("v")), ['"' + 'a,""' * 50_000 + '",z']) == [['a,"' * 50_000, "z"]]
+    assert apply(spark, csv_text.split_fields("v"), ['"' + 'a,""' * 50_000 + '",z']) == [['a,"' * 50_000, "z"]]
 
 
 def test_standardized_text(spark):

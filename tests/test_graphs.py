@@ -5,13 +5,14 @@ from itertools import pairwise
 import pytest
 
 from phonolink.operators import clustering, graphs
+from phonolink.operators.skew import ROWS_PER_TASK
 from phonolink.queries.inputs import both
 from phonolink.runtime import local_table
 from tests.plain import bag, people
 from tests.statements import assert_matches_statement
 
 
-@pytest.mark.parametrize("kind, rows_per_task", [("long", 0), ("string", 40), ("long", graphs.ROWS_PER_TASK)])
+@pytest.mark.parametrize("kind, rows_per_task", [("long", 0), ("string", 40), ("long", ROWS_PER_TASK)])
 def test_components_of_long_chains_stars_and_loops(spark, kind, rows_per_task):
     numbers = random.Random(7).sample(range(-(2**61), 2**61), 600)
     nodes = numbers if kind == "long" else [f"x\0{number}" for number in numbers]
@@ -26,7 +27,7 @@ def test_components_of_long_chains_stars_and_loops(spark, kind, rows_per_task):
     assert all(component in members for component, members in found.items())
 
 
-@pytest.mark.parametrize("rows_per_task", [3, graphs.ROWS_PER_TASK])
+@pytest.mark.parametrize("rows_per_task", [3, ROWS_PER_TASK])
 def test_search_takes_the_shortest_way_in_tasks_and_by_joins(spark, rows_per_task):
     shapes = {
         10: [(10, 11), (11, 12), (12, 13), (13, 14), (11, 13), (14, 10)],

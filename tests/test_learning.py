@@ -1,6 +1,6 @@
 import math
 from collections import Counter, defaultdict
-from itertools import combinations
+from itertools import combinations, compress
 
 import numpy as np
 import pytest
@@ -16,7 +16,7 @@ from tests import plain
 
 def compared_reviews(data_dir):
     """The reviews whose records exist, in order, each with its ``agreement`` per attribute."""
-    left, right = ({row["row_no"]: plain.codes(row) for row in plain.rows_of(data_dir, f"persons_{owner}")} for owner in "ab")
+    left, right = ({row["row_no"]: plain.codes(row) for row in rows} for rows in plain.persons(data_dir))
     return [
         review | {"agreement": plain.agreement(left[review["a_row_no"]], right[review["b_row_no"]])}
         for review in sorted(plain.rows_of(data_dir, "pair_reviews"), key=lambda review: review["review_id"])
@@ -34,8 +34,8 @@ def pair_of(row):
 
 def candidates(data_dir):
     left, right = (
-        [(row["row_no"], plain.codes(row)) for row in plain.rows_of(data_dir, f"persons_{owner}") if plain.has_real_id(row)]
-        for owner in "ab"
+        [(row["row_no"], plain.codes(row)) for row in rows if plain.has_real_id(row)]
+        for rows in plain.persons(data_dir)
     )
     compared = (((a, b), plain.agreement(x, y)) for a, x in left for b, y in right)
     return {pair: sum(agrees) for pair, agrees in compared if sum(agrees) >= 4 and sum(agrees[:4]) >= 3}
@@ -43,10 +43,11 @@ def candidates(data_dir):
 
 def test_chosen_keys_by_brute_force(spark, data_dir):
     last = {pair_of(review): review for review in decided(compared_reviews(data_dir))}
-    matches = [{name for name, agrees in zip(ATTRIBUTES, r["agreement"]) if agrees} for r in last.values() if r["is_match"]]
+    matches = [set(compress(ATTRIBUTES, review["agreement"])) for review in last.values() if review["is_match"]]
     uncovered, expected = matches, []
     while True:
-        fewer, link_on = min((-sum(set(key) <= m for m in uncovered), ",".join(key)) for key in combinations(ATTRIBUTES, 3))
+        keys = combinations(ATTRIBUTES, 3)
+        fewer, link_on = min((-sum(set(key) <= match for match in uncovered), ",".join(key)) for key in keys)
         if not fewer:
             break
         uncovered = [match for match in uncovered if not set(link_on.split(",")) <= match]
@@ -62,12 +63,14 @@ def test_unlabelled_weights_equal_a_fit_over_the_listed_pairs(spark, data_dir):
         return math.prod(rate if agrees else 1 - rate for agrees, rate in zip(pattern, rates))
 
     def rates_in(weights):
-        rates = [sum(w for pattern, w in weights.items() if pattern[place]) / sum(weights.values()) for place in range(5)]
+        total = sum(weights.values())
+        rates = [sum(w for pattern, w in weights.items() if pattern[place]) / total for place in range(5)]
         return [min(max(rate, 0.000001), 0.999999) for rate in rates]
 
     share, m, u = 0.01, [0.9] * 5, [0.1] * 5
     for _ in range(20):
-        matches = {p: n / (1 + (1 - share) * likelihood(p, u) / (share * likelihood(p, m))) for p, n in patterns.items()}
+        against = {p: (1 - share) * likelihood(p, u) / (share * likelihood(p, m)) for p in patterns}
+        matches = {p: n / (1 + against[p]) for p, n in patterns.items()}
         share = sum(matches.values()) / patterns.total()
         m, u = rates_in(matches), rates_in({p: n - matches[p] for p, n in patterns.items()})
 
@@ -113,7 +116,8 @@ def test_learned_linkage_scores_exactly_the_candidates(spark, odd_dir):
 
 def test_learned_linkage_is_as_good_as_the_fixed_rules(spark, medium_dir):
     scored = {pair_of(row): row for row in queries.link_by_learned_model(spark, medium_dir).collect()}
-    judged = [(scored[pair_of(r)], r["is_match"]) for r in decided(compared_reviews(medium_dir)) if pair_of(r) in scored]
+    reviews = decided(compared_reviews(medium_dir))
+    judged = [(scored[pair_of(review)], review["is_match"]) for review in reviews if pair_of(review) in scored]
 
     def f1(rule):
         return 2 * sum(rule(row) and match for row, match in judged) / sum(rule(row) + match for row, match in judged)
@@ -160,7 +164,8 @@ def test_picked_verdicts_teach_more_than_random_ones():
 def test_decoy_detector_beats_plain_rarity(spark, medium_dir):
     rows = plain.rows_of(medium_dir, "encoded_c")
     counts = {name: Counter(row[name] for row in rows) for name in NAME_ATTRIBUTES}
-    rarity = [(-math.prod(counts[name][row[name]] for name in counts), row["ncid"] == DECOY_ID) for row in rows if row["ncid"]]
+    with_id = [row for row in rows if row["ncid"]]
+    rarity = [(-math.prod(counts[name][row[name]] for name in counts), row["ncid"] == DECOY_ID) for row in with_id]
     scored = [(row.decoy_score, row.is_decoy) for row in queries.learn_decoy_detector(spark, medium_dir).collect()]
     assert plain.area_under_roc(scored) >= plain.area_under_roc(rarity)
 
@@ -170,7 +175,9 @@ def test_a_row_is_scored_without_its_own_label(spark, odd_dir):
     with_id = [row for row in plain.rows_of(odd_dir, "encoded_c") if row["ncid"]]
     chosen = next(row["row_no"] for row in with_id if row["ncid"] != DECOY_ID)
     relabelled = published.withColumn("ncid", F.expr(f"IF(row_no = {chosen}, '{DECOY_ID}', ncid)"))
-    before, after = (dict(decoy_detector.score_decoys(rows).drop("is_decoy").collect()) for rows in (published, relabelled))
+    before, after = (
+        dict(decoy_detector.score_decoys(rows).drop("is_decoy").collect()) for rows in (published, relabelled)
+    )
     assert before.keys() == {row["row_no"] for row in with_id} and all(0 <= score <= 1 for score in before.values())
     assert before[chosen] == after[chosen] and before != after
 

@@ -5,8 +5,10 @@ from collections import Counter
 import pytest
 
 from phonolink.model import ATTRIBUTES
-from phonolink.operators import assignment, link_sizes, linking
+from phonolink.operators import assignment, key_counts, link_sizes, linking
+from phonolink.operators.skew import ROWS_PER_TASK
 from phonolink.queries import linking as queries
+from phonolink.runtime import local_table
 from tests import plain
 from tests.plain import bag, people
 
@@ -39,7 +41,9 @@ def assert_greedy(spark, left, right, rows_per_task):
 
 def test_tangles_too_large_for_a_task_get_the_same_assignment(spark):
     rng = random.Random(3)
-    left, right = ([" ".join(rng.choices("PQRS", k=2)) + f" {rng.choice('XXXXXY')} A A A" for _ in range(60)] for _ in "ab")
+    left, right = (
+        [" ".join(rng.choices("PQRS", k=2)) + f" {rng.choice('XXXXXY')} A A A" for _ in range(60)] for _ in "ab"
+    )
     assert_greedy(spark, left, right, rows_per_task=40)
 
 
@@ -51,7 +55,8 @@ def test_masses_of_copies_that_nearly_match_are_paired_in_order(spark):
 
 def test_phonetic_gain_counts_crowded_keys_without_pairing_their_spellings(spark):
     rng = random.Random(5)
-    left, right = ([" ".join(rng.choices(["Lee", "LEA", "Lo"], k=6)) for _ in range(150)] + ["B B B B B B"] for _ in "ab")
+    spellings = ["Lee", "LEA", "Lo"]
+    left, right = ([" ".join(rng.choices(spellings, k=6)) for _ in range(150)] + ["B B B B B B"] for _ in "ab")
     pairs = [
         (number, ",".join(name for name, p, q in zip(ATTRIBUTES, x.split(), y.split()) if p != q) or "none")
         for number, x in enumerate(left)
@@ -64,6 +69,27 @@ def test_phonetic_gain_counts_crowded_keys_without_pairing_their_spellings(spark
     assert bag(gain.drop("pair_share")) == Counter((pattern, n, n_rows[pattern]) for pattern, n in n_pairs.items())
 
 
+@pytest.mark.parametrize("required, rows_per_task", [(0, 0), (0, 12), (0b10, 12), (0, ROWS_PER_TASK)])
+def test_key_counts_are_exact_however_far_groups_are_split(spark, required, rows_per_task):
+    rng = random.Random(9)
+    signatures = {tuple(rng.choices(["A000", "A000", "A100", "😀666", "\x00000"], k=4)) for _ in range(90)}
+    groups = [(codes, rng.choice([0, 1, 3, 10**11]), rng.choice([0, 2, 10**11 + 1])) for codes in sorted(signatures)]
+
+    def counts_of(mask):
+        left, right = Counter(), Counter()
+        for codes, n_a, n_b in groups:
+            key = tuple(key_counts.names_in(mask, codes))
+            left, right = left + Counter({key: n_a}), right + Counter({key: n_b})
+        shared = left.keys() & right.keys()
+        n_pairs = sum(left[key] * right[key] for key in shared)
+        return mask, len(shared), n_pairs, sum(map(left.get, shared)), sum(map(right.get, shared)), len(left)
+
+    rows = [("".join(codes), n_a, n_b) for codes, n_a, n_b in groups]
+    table = local_table(spark, rows, "signature string, n_a long, n_b long")
+    expected = Counter(counts_of(mask) for mask in range(1, 16) if mask & required == required)
+    assert bag(key_counts.key_overlaps(table, 4, required, rows_per_task)) == expected
+
+
 @pytest.mark.parametrize("passes", [[], [[]], [["nope"]]])
 def test_bad_passes_are_refused(spark, passes):
     records = people(spark, ["A A A A A A"])

@@ -32,14 +32,18 @@ def test_an_import_replaces_only_its_own_projects(spark, tmp_path):
 
 def test_erasure_leaves_no_trace_and_nothing_for_a_second_run(spark, tmp_path):
     root = str(tmp_path)
-    stored = [("Demo", "1", "gone"), ("Demo", "2", "back"), ("only", "1", "gone"), (None, "1", "gone"), ("calm", "3", "x")]
+    stored = [(project, "1", "gone") for project in ("Demo", "only", None)]
+    stored += [("Demo", "2", "back"), ("calm", "3", "x")]
     projects.import_link_results(links(spark, *stored), root)
     untouched = set(tmp_path.glob("links/project=calm/part-*"))
     history = [("delete", "gone", 1), ("update", "gone", 0), ("delete", "back", 0), ("update", "back", 0)]
     changes = plain.table(
         spark,
         "person_changes",
-        [(n, "a", kind, ncid, *[None] * 6, START + timedelta(day), START) for n, (kind, ncid, day) in enumerate(history)],
+        [
+            (number, "a", kind, ncid, *[None] * 6, START + timedelta(day), START)
+            for number, (kind, ncid, day) in enumerate(history)
+        ],
     )
 
     report = projects.erase_deleted_persons(changes, root)

@@ -1,8 +1,34 @@
+"""Every query against its SQL statement, on ordinary, awkward and empty tables."""
+
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tests.statements import QUERIES, STATEMENTS, assert_matches_statement
 
+CASES = [(name, tables) for name in STATEMENTS for tables in ("small_dir", "odd_dir")]
+CASES += [(name, "empty_dir") for name in QUERIES]
+
+
+def check(spark, name, data_dir):
+    result = QUERIES[name](spark, data_dir)
+    if name in STATEMENTS:
+        assert_matches_statement(result, name, data_dir)
+    else:
+        result.collect()
+
+
+@pytest.fixture(scope="module")
+def outcomes(spark, request):
+    """The selected cases, run several at a time: on small tables a query mostly waits for its plans."""
+    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    with ThreadPoolExecutor(6) as pool:
+        return {
+            (name, tables): pool.submit(check, spark, name, request.getfixturevalue(tables))
+            for name, tables in [(case["name"], case["tables"]) for case in cases]
+        }
+
 
-@pytest.mark.parametrize("name", STATEMENTS)
-def test_query_gives_what_its_statement_says(spark, data_dir, name):
-    assert_matches_statement(QUERIES[name](spark, data_dir), name, data_dir)
+@pytest.mark.parametrize("name, tables", CASES)
+def test_query_gives_what_its_statement_says(outcomes, name, tables):
+    outcomes[name, tables].result()

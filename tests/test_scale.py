@@ -23,11 +23,12 @@ def largest_task_share(df):
     return max(sizes) / sum(sizes)
 
 
+@pytest.mark.parametrize("narrow", [False, True])
 @pytest.mark.parametrize("n_left, n_right", [(3000, 3000), (60_000, 30), (30, 60_000)])
-def test_a_hot_key_gives_each_pair_once_from_several_tasks(spark, configure, n_left, n_right):
+def test_a_hot_key_gives_each_pair_once_from_several_tasks(spark, configure, n_left, n_right, narrow):
     configure(UNMERGED_TASKS)
     left, right = lopsided(spark, n_left), lopsided(spark, n_right).withColumnRenamed("id", "other")
-    pairs = skew.join_pairs(left, right, ["key"])
+    pairs = skew.join_pairs(left, right, ["key"], narrow=narrow)
     summary = [F.count("*"), F.bit_xor(F.xxhash64("key", "id", "other"))]
     assert pairs.agg(*summary).first() == left.join(right, "key").agg(*summary).first()
     assert largest_task_share(pairs) < 0.4
@@ -37,6 +38,15 @@ def test_even_keys_are_joined_without_salt(spark):
     assert "_salt" not in plan_of(skew.join_pairs(spark.range(50_000), spark.range(50_000), ["id"]))
 
 
+def test_hash_tables_are_kept_small_or_not_used(spark, monkeypatch):
+    sides = spark.range(90_000), spark.range(60_000)
+    monkeypatch.setattr(skew, "MAX_HASHED_ROWS", 2000)
+    hashed = skew.join_pairs(*sides, ["id"], narrow=True)
+    assert "ShuffledHashJoin" in plan_of(hashed) and largest_task_share(hashed) * 60_000 < 2200
+    monkeypatch.setattr(skew, "MAX_HASH_JOIN_TASKS", 16)
+    assert "SortMergeJoin" in plan_of(skew.join_pairs(*sides, ["id"], narrow=True))
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_adaptive_execution_splits_a_look_up_of_the_rows_own_groups(spark, configure, how):
     configure(
@@ -72,7 +82,7 @@ def test_a_hot_group_is_ranked_in_slices(spark, configure):
 def test_reports_on_billions_of_links_form_none_of_them(spark):
     def owner(n):
         first = "IF(id % 3 = 0, 'X', char(65 + id % 23))"
-        return spark.range(n).selectExpr("id AS row_no", "'id' AS ncid", first, *["'X'"] * 5).toDF("row_no", "ncid", *ATTRIBUTES)
+        return spark.range(n).selectExpr("id", "'id'", first, *["'X'"] * 5).toDF("row_no", "ncid", *ATTRIBUTES)
 
     left, right = owner(150_000), owner(90_000)
     assert link_sizes.link_size_forecast(left, right).agg(F.max("n_pairs")).first()[0] == 150_000 * 90_000

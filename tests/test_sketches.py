@@ -38,7 +38,8 @@ def test_estimates_beyond_the_sketch_size_ignore_repeats_and_order(spark):
 
 
 def test_owner_overlap_against_exact_sets(spark, data_dir):
-    usable = {table[-1]: filter(plain.is_usable, plain.rows_of(data_dir, table)) for table in ("persons_a", "persons_b", "encoded_c")}
+    tables = ("persons_a", "persons_b", "encoded_c")
+    usable = {table[-1]: filter(plain.is_usable, plain.rows_of(data_dir, table)) for table in tables}
     keys = {owner: set(map(plain.digests, usable[owner])) for owner in "ab"}
     keys["c"] = {tuple(row[name] for name in ATTRIBUTES) for row in usable["c"]}
     expected = Counter((x, y, len(keys[x] | keys[y]), len(keys[x] & keys[y])) for x, y in combinations("abc", 2))
@@ -54,19 +55,22 @@ def test_owner_summaries_stay_small_and_close_for_large_tables(spark):
 
 
 def test_frequent_digests_against_exact_counts(spark, data_dir):
-    reported = {(name, value): (n, n_cells) for name, value, n, n_cells in queries.approx_frequent_digests(spark, data_dir).collect()}
+    rows = queries.approx_frequent_digests(spark, data_dir).collect()
+    reported = {(name, value): (n, n_cells) for name, value, n, n_cells in rows}
     for name in ATTRIBUTES:
         counts = Counter(row[name] for row in plain.rows_of(data_dir, "encoded_c") if row[name])
         total = counts.total()
         for value, count in counts.items():
             if (name, value) in reported:
-                assert count >= 0.005 * total and reported[name, value] == (pytest.approx(count, abs=0.005 * total), total)
+                assert count >= 0.005 * total
+                assert reported[name, value] == (pytest.approx(count, abs=0.005 * total), total)
             else:
                 assert count < 0.01 * total
 
 
 def test_frequent_values_among_more_values_than_counters(spark):
-    values = spark.range(200_000).selectExpr("CASE WHEN id % 100 = 0 THEN 'in' WHEN id % 201 = 1 THEN 'out' ELSE string(id) END AS v")
+    mostly_unique = "CASE WHEN id % 100 = 0 THEN 'in' WHEN id % 201 = 1 THEN 'out' ELSE string(id) END AS v"
+    values = spark.range(200_000).selectExpr(mostly_unique)
     ((_, value, estimate, _),) = sketches.frequent_values(values, queries.DOMINANT_SHARE, ["v"]).collect()
     assert value == "in" and estimate == pytest.approx(2000, abs=200)
 

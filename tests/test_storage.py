@@ -1,5 +1,6 @@
 import csv
 from collections import Counter
+from itertools import chain
 from types import SimpleNamespace
 
 import pytest
@@ -9,9 +10,9 @@ from pyspark.sql import functions as F
 
 import phonolink
 from phonolink import runtime
+from phonolink.functions.csv_text import as_field
 from phonolink.runtime import local_table
-from phonolink.sources import upserts, workspace
-from phonolink.sources.csv_files import write_csv
+from phonolink.sources import catalog, csv_files, files, upserts, workspace
 from phonolink.sources.upserts import UpsertTable
 from tests import plain
 from tests.plain import bag
@@ -41,23 +42,56 @@ def test_ragged_records_are_padded_and_cut(spark, tmp_path):
     assert bag(records) == Counter([("0", "007", None), ("1", "NA", None), ("2", " ", "Lee")])
 
 
-@pytest.mark.parametrize("file_system", ["LocalFileSystem", "RawLocalFileSystem"], ids=["copying", "concatenating"])
-def test_compact_file_has_one_header_and_keeps_the_order(spark, tmp_path, configure, file_system):
-    configure(
-        {
-            "spark.sql.adaptive.coalescePartitions.enabled": "false",
-            "fs.file.impl": f"org.apache.hadoop.fs.{file_system}",
-            "fs.file.impl.disable.cache": "true",
-        }
-    )
+@pytest.fixture(params=["copying", "copying in tasks", "relinking", "streaming"])
+def store(request, tmp_path, configure, monkeypatch):
+    """The URI of ``tmp_path`` on a file system that joins files in one of these ways."""
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    if request.param == "copying in tasks":
+        monkeypatch.setattr(files, "COPY_IN_TASKS_ABOVE_BYTES", 0)
+    if request.param == "relinking":
+        configure({"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": "true"})
+    if request.param == "streaming":
+        configure({"fs.viewfs.mounttable.store.link./data": tmp_path.as_uri(), "fs.viewfs.impl.disable.cache": "true"})
+        return "viewfs://store/data"
+    return str(tmp_path)
+
+
+@pytest.mark.parametrize("keep_parts", [False, True])
+def test_compact_file_has_one_header_and_keeps_the_order(spark, tmp_path, store, keep_parts):
     rows = [(f"{n * 37 % 200:03}", CELLS[n % 14]) for n in range(200)]
+    table = local_table(spark, rows, "k string, `é,b` string")
     (tmp_path / "out.csv").write_text("earlier")
-    phonolink.compact_csv(local_table(spark, rows, "k string, `a,b` string"), f"{tmp_path}/out.csv", order_by=["k"])
+    if keep_parts:
+        csv_files.write_csv_and_compact(table.orderBy("k"), f"{store}/parts 1%", f"{store}/out.csv")
+        assert sum(len(part) - 1 for part in plain.csv_parts(tmp_path / "parts 1%")) == len(rows)
+    else:
+        phonolink.compact_csv(table, f"{store}/out.csv", order_by=["k"])
     with open(tmp_path / "out.csv", newline="") as file:
-        assert list(map(tuple, csv.reader(file))) == [("k", "a,b"), *sorted(rows)]
+        assert list(map(tuple, csv.reader(file))) == [("k", "é,b"), *sorted(rows)]
     assert not list(tmp_path.glob("_staging*"))
 
 
+def test_tables_written_together_have_their_own_header_in_every_part(spark, tmp_path):
+    cells = [cell for cell in CELLS if cell and not set(cell) & set("\r\n")] + ["a\0b"]
+    shapes = {1: (["n", 'a,"b"'], 45_000), 2: (["#", " x "], 20), 3: (["only", "header"], 0)}
+    rows = [(key, n, cells[n % len(cells)]) for key, (_, n_rows) in shapes.items() for n in range(n_rows)]
+    tables = [(key, *shape) for key, shape in shapes.items()]
+    csv_files.replace_tables(
+        local_table(spark, rows, "key long, n int, cell string"),
+        local_table(spark, tables, "key long, header array<string>, n_rows long"),
+        str(tmp_path),
+        "key",
+        line=F.concat_ws(",", as_field(F.col("cell")), "n"),
+        order=F.col("n"),
+    )
+    for key, (header, n_rows) in shapes.items():
+        parts = list(plain.csv_parts(tmp_path / f"key={key}"))
+        records = [[(key, int(n), cell) for cell, n in part[1:]] for part in parts]
+        assert [part[0] for part in parts] == [header] * (n_rows // runtime.MIN_ROWS_PER_TASK + 1)
+        assert all(part == sorted(part) for part in records)
+        assert sorted(chain(*records)) == [row for row in rows if row[0] == key]
+
+
 def test_a_failed_merge_leaves_the_earlier_file(spark, tmp_path):
     (tmp_path / "out.csv").write_text("earlier")
     with pytest.raises(JOB_FAILURE):
@@ -65,7 +99,9 @@ def test_a_failed_merge_leaves_the_earlier_file(spark, tmp_path):
     assert (tmp_path / "out.csv").read_text() == "earlier"
 
 
-def test_catalog_lists_files_and_folders_of_parts(spark, tmp_path, configure):
+@pytest.mark.parametrize("shared_scan_bytes", [20, catalog.SHARED_SCAN_BYTES])
+def test_catalog_lists_files_and_folders_of_parts(spark, tmp_path, configure, monkeypatch, shared_scan_bytes):
+    monkeypatch.setattr(catalog, "SHARED_SCAN_BYTES", shared_scan_bytes)
     configure({"spark.sql.files.maxPartitionBytes": "1000"})
     files = {
         "a.csv": ",id,name\n" + "0,1,Lee\n" * 1000,
@@ -76,7 +112,7 @@ def test_catalog_lists_files_and_folders_of_parts(spark, tmp_path, configure):
     }
     for name, text in files.items():
         (tmp_path / name).write_text(text)
-    write_csv(spark.range(50).selectExpr("id AS _c0", "id AS `x.y`"), f"{tmp_path}/parts")
+    csv_files.write_csv(spark.range(50).selectExpr("id AS _c0", "id AS `x.y`"), f"{tmp_path}/parts")
     assert dict(phonolink.catalog(spark, str(tmp_path)).collect()) == {
         "a.csv": ["id", "name"],
         "b +%20[é].CSV": ["id", "street, unit", "id", ""],

@@ -80,6 +80,20 @@ def test_daily_counts_are_corrected_and_use_utc_days_in_any_time_zone(spark, odd
     assert_matches_statement(days.read(), "stream_daily_decoys", odd_dir)
 
 
+def test_a_watermark_bounds_the_state_and_still_drops_old_redeliveries(spark, odd_dir, tmp_path):
+    rows = pq.read_table(f"{odd_dir}/person_changes.parquet").sort_by("received_at")
+    inbox, half = tmp_path / "person_changes.parquet", rows.num_rows // 2
+    inbox.mkdir()
+    days = DailyDecoys(spark, f"{tmp_path}/out", noise=10)
+    for number, delivery in enumerate([rows[:half], rows[half:], rows]):
+        pq.write_table(delivery, inbox / f"{number}.parquet")
+        query = days.start(stream_table(spark, str(tmp_path), "person_changes").withWatermark("received_at", "1 day"))
+        query.awaitTermination()
+    assert_matches_statement(days.read(), "stream_daily_decoys", odd_dir)
+    (seen,) = [state for state in query.lastProgress.stateOperators if state.operatorName == "dedupe"]
+    assert seen.numRowsTotal < rows.num_rows / 10
+
+
 def test_arrivals_link_once(spark, odd_dir, tmp_path, replay):
     links = ArrivalLinks(spark, f"{tmp_path}/out")
     replay("person_changes", lambda changes: links.start(changes, "a", read_table(spark, odd_dir, "persons_b")))
@@ -111,4 +125,5 @@ def test_only_the_newest_upload_of_a_name_leaves_rows(spark, odd_dir, tmp_path,
     assert_matches_statement(tables.read().withColumnRenamed("NCID", "ncid"), "stream_encode_uploads", odd_dir)
     journal = tables.journal().orderBy("upload_id").collect()
     assert [entry.upload_id for entry in journal] == list(range(16))
-    assert [journal[number].outcome for number in (0, 1, 8, 12)] == ["superseded", "encoded", "missing_columns", "not_csv"]
+    outcomes = [journal[number].outcome for number in (0, 1, 8, 12)]
+    assert outcomes == ["superseded", "encoded", "missing_columns", "not_csv"]

@@ -2,18 +2,22 @@ import csv
 import re
 import unicodedata
 from collections import Counter
+from itertools import chain, product
 from pathlib import Path
 
 import pytest
 
 from phonolink.model import DECOY_ID
+from phonolink.operators import requests as request_operators
+from phonolink.operators.decoys import DECOY_DIGITS, DECOY_LETTERS
 from phonolink.plans import intake
 from phonolink.queries import uploads
 from phonolink.queries.inputs import upload_folder
 from phonolink.sources.tables import read_table
 from phonolink.sources.workspace import input_path
 from tests import plain
-from tests.plain import bag
+from tests.odd_tables import PERSON_HEADER
+from tests.plain import bag, csv_parts
 from tests.statements import assert_matches_statement
 
 
@@ -22,7 +26,7 @@ def safe_name(file_name):
     return re.sub(r"[^\w.-]", "", re.sub(r"[/\s]+", "_", ascii_only)).strip("._")
 
 
-def expected_tables(data_dir):
+def expected_tables(data_dir, name_of=safe_name):
     """By stored name: the upload, its header and its padded records, read with Python's own CSV module."""
     lines = sorted(plain.rows_of(data_dir, "upload_lines"), key=lambda line: line["line_no"])
     tables = {}
@@ -31,16 +35,10 @@ def expected_tables(data_dir):
         texts = [text for text in texts if text.strip(" ")]
         header, *records = csv.reader([texts[0].removeprefix("﻿"), *texts[1:]]) if texts else [[]]
         padded = [tuple((record + [""] * len(header))[: len(header)]) for record in records]
-        tables[safe_name(upload["file_name"])] = (upload["upload_id"], header, padded)
+        tables[name_of(upload["file_name"])] = (upload["upload_id"], header, padded)
     return {name: table for name, table in tables.items() if name.lower().endswith(".csv")}
 
 
-def csv_parts(folder):
-    for part in Path(folder).glob("part-*"):
-        with open(part, newline="") as file:
-            yield list(csv.reader(file))
-
-
 def test_uploads_land_unchanged_also_on_a_rerun(spark, odd_dir, tmp_path):
     folder, tables = upload_folder(spark, odd_dir), expected_tables(odd_dir)
     for _ in range(2):
@@ -55,7 +53,7 @@ def test_uploads_land_unchanged_also_on_a_rerun(spark, odd_dir, tmp_path):
 
 def test_landed_tables_are_measured(spark, data_dir):
     expected = Counter(
-        (name, number, len(header), len(records), sum(r.count("") for r in records), sum(len("".join(r)) for r in records))
+        (name, number, len(header), len(records), [*chain(*records)].count(""), len("".join(chain(*records))))
         for name, (number, header, records) in expected_tables(data_dir).items()
     )
     assert bag(uploads.ingest_uploads(spark, data_dir)) == expected
@@ -68,23 +66,50 @@ def test_files_in_many_chunks_and_splits_lose_only_their_header(spark, odd_dir,
 
 def test_a_rerun_completes_the_requests_without_doubling_rows(spark, odd_dir, tmp_path, monkeypatch):
     requests, folder = read_table(spark, odd_dir, "encode_requests"), upload_folder(spark, odd_dir)
-    write_csv = intake.write_csv
+    replace_tables = intake.replace_tables
 
-    def stop_at_last_request(df, path):
-        write_csv(df.limit(1) if path.endswith("-24") else df, path)
-        if path.endswith("-24"):
-            raise InterruptedError
+    def stop_half_way(rows, *arguments, **options):
+        replace_tables(rows.limit(1), *arguments, **options)
+        raise InterruptedError
 
+    intake.run_encode_requests(requests.where("request_id < 24"), folder, str(tmp_path))
+    finished = set(Path(intake.request_path(tmp_path, 23)).glob("part-*"))
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(intake, "write_csv", stop_at_last_request)
+        patch.setattr(intake, "replace_tables", stop_half_way)
         intake.run_encode_requests(requests, folder, str(tmp_path))
-    finished = set(tmp_path.glob("request-23/part-*"))
 
     report = intake.run_encode_requests(requests, folder, str(tmp_path))
     assert_matches_statement(report, "run_encode_requests", odd_dir)
-    assert finished and finished == set(tmp_path.glob("request-23/part-*"))
-    assert sorted(path.name for path in tmp_path.iterdir()) == ["request-21", "request-23", "request-24"]
-    header, *records = next(csv_parts(tmp_path / "request-24"))
+    assert finished and finished == set(Path(intake.request_path(tmp_path, 23)).glob("part-*"))
+    written = sorted(str(path) for path in (tmp_path / "encoded").iterdir() if path.is_dir())
+    assert written == [intake.request_path(tmp_path, number) for number in (21, 23, 24)]
+    assert list(csv_parts(written[0])) == [[PERSON_HEADER]]
+    ((header, *records),) = csv_parts(written[2])
     assert header == ["ncid", "NCID", "last_name", "a.b", "c, `d`", "_c0"]
     assert {record[0] for record in records} == {"other", "ncid", DECOY_ID}
     assert all(re.fullmatch("[0-9a-f]{64}", cell) for record in records for cell in record[1:])
+    assert len(records) == report.where("request_id = 24").selectExpr("n_records + n_decoys").first()[0]
+
+
+def test_each_request_gets_its_own_digests_and_decoys(spark, small_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(request_operators, "DECOYS_PER_BLOCK", 3)
+    requests = read_table(spark, small_dir, "encode_requests")
+    report = intake.run_encode_requests(requests, upload_folder(spark, small_dir), str(tmp_path))
+    done = report.where("status = 'done'").join(requests, "request_id").collect()
+    tables = expected_tables(small_dir, name_of=str)
+    decoy_digests = {plain.sha("".join(code)) for code in product(DECOY_LETTERS, *[DECOY_DIGITS] * 3)}
+    assert max(request.n_decoys for request in done) > 10
+
+    for request in done:
+        _, header, records = tables[request.source_file.file_name]
+        names = list(dict.fromkeys([request.matching_field, *request.source_file.column_names]))
+        chosen = [[record[header.index(name)] for name in names] for record in records]
+        usable = [cells for cells in chosen if all(cells) and cells[0] != DECOY_ID]
+        expected = Counter((cells[0], *[plain.sha(plain.code(cell)) for cell in cells[1:]]) for cells in usable)
+
+        ((written_header, *rows),) = csv_parts(intake.request_path(tmp_path, request.request_id))
+        decoys = [row[1:] for row in rows if row[0] == DECOY_ID]
+        assert written_header == names
+        assert Counter(tuple(row) for row in rows if row[0] != DECOY_ID) == expected
+        assert len(decoys) == len(usable) * int(request.noise) // 100
+        assert all(len(decoy) == len(names) - 1 and set(decoy) <= decoy_digests for decoy in decoys)
