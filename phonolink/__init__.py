@@ -11,7 +11,8 @@ from phonolink.operators.encoding import (
     obscure_order,
     phonetic_codes,
 )
-from phonolink.operators.linking import link
+from phonolink.operators.linking import link, link_in_groups
+from phonolink.operators.person_tables import person_table, published_person_tables
 from phonolink.operators.records import (
     align_id,
     as_strings,
@@ -22,6 +23,7 @@ from phonolink.operators.records import (
     select_attributes,
 )
 from phonolink.operators.recovery import join_links, keep_linked, recover_matches
+from phonolink.operators.tolerant import link_tolerantly
 from phonolink.operators.validation import detect_id_column
 from phonolink.plans.exchange import Owner, link_project, recover_project, run_exchange
 from phonolink.plans.publish import encode_file, publish_exchange_file
@@ -63,12 +65,16 @@ __all__ = [
     "join_links",
     "keep_linked",
     "link",
+    "link_in_groups",
     "link_project",
+    "link_tolerantly",
     "make_decoys",
     "noise_budget",
     "obscure_order",
+    "person_table",
     "phonetic_codes",
     "publish_exchange_file",
+    "published_person_tables",
     "read_encoded",
     "read_input",
     "read_links",

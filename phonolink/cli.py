@@ -7,7 +7,7 @@ from pathlib import Path
 
 from pyspark.sql import SparkSession
 
-from phonolink.plans.exchange import Owner, link_project, recover_project, run_exchange
+from phonolink.plans.exchange import LINK_METHODS, Owner, link_project, recover_project, run_exchange
 from phonolink.plans.publish import encode_file, publish_exchange_file
 from phonolink.queries.index import ready_made_queries
 from phonolink.runtime import build_session
@@ -60,6 +60,11 @@ def _add_encoding_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--secret-file", dest="secret", type=_secret_in, help="key the digests with this secret")
 
 
+def _add_method_option(parser: argparse.ArgumentParser, default: str) -> None:
+    summary = "list exact links pair by pair or in groups, or let one attribute disagree (default: %(default)s)"
+    parser.add_argument("--method", choices=list(LINK_METHODS), default=default, help=summary)
+
+
 def build_parser() -> argparse.ArgumentParser:
     """The parser. Each command's options are the keyword arguments of its ``job``."""
     parser = argparse.ArgumentParser(prog="phonolink", description="Phonetic record linkage on Spark.")
@@ -79,6 +84,7 @@ def build_parser() -> argparse.ArgumentParser:
     encode = command("encode", encode_file, "source", "workspace")
     _add_encoding_options(encode)
     encode.add_argument("--seed", help="makes decoys and row order repeatable; keep it private")
+    encode.add_argument("--lifelike", action="store_true", help="draw decoys that follow the real code frequencies")
     encode.add_argument("--exchange-file", action="store_true", help="also write the table as a single file")
 
     publish = command("publish", publish_exchange_file, "workspace")
@@ -88,6 +94,7 @@ def build_parser() -> argparse.ArgumentParser:
     link = command("link", link_project, "left_workspace", "right_workspace", "linker_workspace", "project")
     link.add_argument("--id", dest="id_col", required=True, help="the ID column of both tables")
     link.add_argument("--on", nargs="+", help="the attributes that must agree (default: all shared ones)")
+    _add_method_option(link, default="pairs")
 
     recover = command("recover", recover_project, "workspace", "project")
     recover.add_argument("--id", dest="id_col", help="the ID column (default: detected from the values)")
@@ -99,6 +106,7 @@ def build_parser() -> argparse.ArgumentParser:
     for side in ("--left", "--right"):
         exchange.add_argument(side, nargs=2, required=True, metavar=("SOURCE", "WORKSPACE"))
     _add_encoding_options(exchange)
+    _add_method_option(exchange, default="groups")
     exchange.add_argument("--run-id", help="give the same ID again to go on from the last finished stage")
 
     command("queries", _show_queries)

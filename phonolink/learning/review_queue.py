@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from phonolink.functions.cells import is_usable
 from phonolink.learning.match_model import PATTERN, MatchModel, patterns
 from phonolink.learning.verdicts import PAIR, decided
-from phonolink.model import ATTRIBUTES
+from phonolink.model import ATTRIBUTES, ROW_NO
+from phonolink.operators.encoding import sign_identified
 from phonolink.operators.tolerant import agreeing_pairs, all_but_one, odd_attribute
 from phonolink.runtime import local_table, materialize
 
@@ -43,6 +44,20 @@ def sample_links(
     return drawn.join(weights, "stratum").select(*PAIR, "stratum", "sample_weight")
 
 
+def distinct_candidates(
+    left: DataFrame, right: DataFrame, keys: Sequence[Sequence[str]], attributes: Sequence[str] = ATTRIBUTES
+) -> DataFrame:
+    """The compared pairs that agree on one of ``keys``, with records that encode alike standing as their first.
+
+    To the model such records are the same, so a mass of them makes one question and not millions.
+    """
+    firsts = [
+        materialize(sign_identified(records, attributes).groupBy("signature").agg(F.min(ROW_NO).alias(ROW_NO)))
+        for records in (left, right)
+    ]
+    return agreeing_pairs(*firsts, keys, attributes)
+
+
 def plan_picks(model: MatchModel, available: np.ndarray, n_picks: int) -> list[tuple[int, float]]:
     """``(pattern number, information gain)`` of the verdicts to ask for, best first.
 

@@ -1,5 +1,6 @@
 """Resolving competing links into a one-to-one assignment, without listing the candidates."""
 
+import math
 from collections.abc import Iterator, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -48,11 +49,14 @@ def _near_matches(members: DataFrame, rows_per_task: int) -> Iterator[DataFrame]
     """Yield the greedy pairs among free records that share a block.
 
     Unconnected tangles do not affect each other, so each is settled in a task once it fits one. Larger
-    ones are whittled down with joins, by steps that never change the outcome.
+    ones are whittled down with joins, by steps that never change the outcome. That breaks up sparse
+    tangles and masses of copies. What is too dense for it goes to ``_match_by_runs``.
     """
+    n_before = math.inf
     while True:
         members = materialize(_contested(members))
-        if members.count() <= rows_per_task:
+        n_members = members.count()
+        if n_members <= rows_per_task:
             yield members.select("block", *_RECORD).groupBy().applyInPandas(kernels.match_greedily, _PAIR)
             return
         tangles = materialize(_with_component(materialize(_without_hopeless_copies(members))))
@@ -60,10 +64,36 @@ def _near_matches(members: DataFrame, rows_per_task: int) -> Iterator[DataFrame]
         yield settled
         if oversized is None:
             return
+        if n_before - n_members < rows_per_task:
+            yield from _match_by_runs(oversized, rows_per_task)
+            return
         pairs = materialize(_certain_pairs(oversized))
         yield pairs
-        taken = pairs.selectExpr(f"stack(2, 'a', a_row_no, 'b', b_row_no) AS (owner_code, {ROW_NO})")
-        members = oversized.join(taken, _RECORD, "left_anti")
+        members, n_before = _without(oversized, pairs), n_members
+
+
+def _without(members: DataFrame, pairs: DataFrame) -> DataFrame:
+    taken = pairs.selectExpr(f"stack(2, 'a', a_row_no, 'b', b_row_no) AS (owner_code, {ROW_NO})")
+    return members.join(taken, _RECORD, "left_anti")
+
+
+def _match_by_runs(tangles: DataFrame, rows_per_task: int) -> Iterator[DataFrame]:
+    """Cut each owner's records into consecutive runs, and let every left run meet the right runs in order.
+
+    A record takes a partner from a later run only if the earlier ones have none for it. So a task can
+    settle left run i against right run j once (i, j - 1) and (i - 1, j) are done, and all meetings with
+    the same i + j take place at once.
+    """
+    ranked = with_rank(tangles, ["component", "owner_code"], [ROW_NO], "rank")
+    placed = ranked.withColumn("rank", F.min("rank").over(Window.partitionBy(*_RECORD)))
+    members = materialize(placed.selectExpr("component", "block", *_RECORD, f"2 * rank div {rows_per_task} AS run"))
+    last_step = sum(run for _, run in members.groupBy("owner_code").max("run").collect())
+    for step in range(last_step + 1):
+        left_run = F.expr(f"IF(owner_code = 'a', run, {step} - run)")
+        meetings = members.where(f"run <= {step}").groupBy("component", left_run)
+        pairs = materialize(meetings.applyInPandas(kernels.match_greedily, _PAIR))
+        yield pairs
+        members = materialize(_without(members, pairs))
 
 
 def _contested(members: DataFrame) -> DataFrame:

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from phonolink.functions.cells import cell, is_decoy, is_usable, literal, quoted
 from phonolink.functions.digests import digest, draw_sql
-from phonolink.functions.phonetic import phonetic_code
 from phonolink.model import DECOY_ID
 from phonolink.operators.records import as_strings, attributes_of
 from phonolink.runtime import materialize, tasks_for
@@ -90,10 +89,13 @@ def add_decoys(df: DataFrame, decoys: DataFrame) -> DataFrame:
     return df.union(decoys.select(*map(cell, df.columns)))
 
 
-def top_up_decoys(published: DataFrame, id_col: str, noise: int, seed: str | None = None) -> DataFrame:
+def top_up_decoys(
+    published: DataFrame, id_col: str, noise: int, seed: str | None = None, secret: str | None = None
+) -> DataFrame:
     """Add the decoys that a published table lacks to reach ``noise``; ``is_new`` marks them.
 
-    Numbering goes on after the decoys already there, so a seed used again draws new rows.
+    Numbering goes on after the decoys already there, so a seed used again draws new rows. A table
+    with keyed digests needs its ``secret``.
     """
     check_noise(noise)
     n_rows, n_decoys = published.agg(F.count("*"), F.count_if(is_decoy(id_col))).first()
@@ -102,14 +104,16 @@ def top_up_decoys(published: DataFrame, id_col: str, noise: int, seed: str | Non
     codes = decoy_codes(published.sparkSession, shortfall, attributes, seed_or_random(seed), start=n_decoys)
     new = codes.select(
         F.lit(DECOY_ID).alias(id_col),
-        *[digest(cell(name)).alias(name) for name in attributes],
+        *[digest(cell(name), secret).alias(name) for name in attributes],
         F.lit(True).alias("is_new"),
     )
     return add_decoys(published.select(cell(id_col), *map(cell, attributes), F.lit(False).alias("is_new")), new)
 
 
-def make_lifelike_decoys(records: DataFrame, id_col: str, noise: int, seed: str | None = None) -> DataFrame:
-    """Decoys whose digests follow the frequencies in ``records``, each attribute on its own.
+def make_lifelike_decoys(
+    codes: DataFrame, id_col: str, noise: int, seed: str | None = None, n_records: int | None = None
+) -> DataFrame:
+    """Like ``make_decoys``, but each attribute follows its frequencies in ``codes``, the coded usable records.
 
     Every code owns a stretch of the numbers below the record count, as long as its frequency. A cell
     draws one such number and takes the code that owns it. Stretches are filed under the buckets that
@@ -117,29 +121,29 @@ def make_lifelike_decoys(records: DataFrame, id_col: str, noise: int, seed: str
     """
     check_noise(noise)
     seed = seed_or_random(seed)
-    attributes = attributes_of(records, id_col)
-    n_records = records.count()
+    attributes = attributes_of(codes, id_col)
+    n_records = codes.count() if n_records is None else n_records
     bucket_width = n_records // FREQUENCY_BUCKETS + 1
-    stretches = materialize(_code_stretches(records, attributes, bucket_width))
+    stretches = materialize(_code_stretches(codes, attributes, bucket_width))
 
     draws = [f"{_cell_draw_sql(seed, name)} % {max(n_records, 1)} AS draw_{n}" for n, name in enumerate(attributes)]
-    decoys = _decoy_numbers(records.sparkSession, 0, n_records * noise // 100).selectExpr("decoy_no", *draws)
+    decoys = _decoy_numbers(codes.sparkSession, 0, n_records * noise // 100).selectExpr("decoy_no", *draws)
     for place in range(len(attributes)):
         code, draw = f"code_{place}", f"draw_{place}"
         owns_draw = f"""{code}.place = {place} AND {code}.bucket = {draw} div {bucket_width}
             AND {draw} >= {code}.low AND {draw} <= {code}.high"""
         decoys = decoys.join(stretches.alias(code), F.expr(owns_draw), "left")
-    digests = [F.col(f"code_{place}.digest").alias(name) for place, name in enumerate(attributes)]
-    return decoys.select("decoy_no", F.lit(DECOY_ID).alias(id_col), *digests)
+    drawn = [F.col(f"code_{place}.code").alias(name) for place, name in enumerate(attributes)]
+    return decoys.select("decoy_no", F.lit(DECOY_ID).alias(id_col), *drawn)
 
 
-def _code_stretches(records: DataFrame, attributes: Sequence[str], bucket_width: int) -> DataFrame:
+def _code_stretches(codes: DataFrame, attributes: Sequence[str], bucket_width: int) -> DataFrame:
     """Each code's stretch, once per bucket. The window holds one row per code, however many records there are."""
-    codes = records.select(F.posexplode(F.array(*map(phonetic_code, attributes))).alias("place", "code"))
+    cells = codes.select(F.posexplode(F.array(*map(cell, attributes))).alias("place", "code"))
     total = F.sum("count").over(Window.partitionBy("place").orderBy("code"))
     return (
-        codes.groupBy("place", "code")
+        cells.groupBy("place", "code")
         .count()
-        .withColumns({"digest": digest(F.col("code")), "low": total - F.col("count"), "high": total - 1})
+        .withColumns({"low": total - F.col("count"), "high": total - 1})
         .withColumn("bucket", F.expr(f"explode(sequence(low div {bucket_width}, high div {bucket_width}))"))
     )

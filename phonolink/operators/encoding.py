@@ -10,7 +10,7 @@ from phonolink.functions.cells import cell, has_real_id, is_usable
 from phonolink.functions.digests import digest, is_digest
 from phonolink.functions.phonetic import code_columns, phonetic_code, signature
 from phonolink.model import ATTRIBUTES
-from phonolink.operators.decoys import add_decoys, check_noise, make_decoys, seed_or_random
+from phonolink.operators.decoys import add_decoys, check_noise, make_decoys, make_lifelike_decoys, seed_or_random
 from phonolink.operators.ordering import sort_evenly
 from phonolink.operators.records import attributes_of, require_columns, usable_records
 from phonolink.runtime import materialize, tasks_for
@@ -75,11 +75,13 @@ def encode_dataset(
     columns: Sequence[str] | None = None,
     seed: str | None = None,
     secret: str | None = None,
+    lifelike: bool = False,
 ) -> DataFrame:
     """Turn raw records into the table an owner publishes.
 
     Keeps the usable records, adds ``noise`` decoys per hundred of them, replaces every attribute by
-    the digest of its code and sorts by one random attribute, ties in random order.
+    the digest of its code and sorts by one random attribute, ties in random order. A ``secret`` keys the
+    digests, and ``lifelike`` decoys follow the real code frequencies.
 
     The source is read once; counting and sorting work on a stored table of its codes. Only the sort
     attribute is hashed before the sort, and the others cross the shuffle as four characters each.
@@ -92,7 +94,8 @@ def encode_dataset(
     codes = materialize(phonetic_codes(records, attributes))
     n_records = codes.count()
 
-    mixed = add_decoys(codes, make_decoys(codes, id_col, noise, seed, n_records))
+    draw_decoys = make_lifelike_decoys if lifelike else make_decoys
+    mixed = add_decoys(codes, draw_decoys(codes, id_col, noise, seed, n_records))
     shuffled = mixed.withColumn("_lot", F.xxhash64(F.lit(seed), *map(cell, mixed.columns)))
     tasks = tasks_for(df.sparkSession, n_records * (100 + noise) // 100)
     ordered = sort_evenly(digest_columns(shuffled, [lead], secret), [cell(lead), "_lot"], tasks).drop("_lot")

@@ -1,9 +1,12 @@
 """Connected components and search depths of link graphs with chains of any length."""
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from phonolink.operators import kernels
+from phonolink.operators.records import union_all
 from phonolink.operators.skew import ROWS_PER_TASK, apply_to_small_groups, look_up
 from phonolink.runtime import materialize
 
@@ -56,20 +59,22 @@ def _contracted(edges: DataFrame, leaders: DataFrame) -> DataFrame:
 def search_depths(edges: DataFrame, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
     """``component, hops``: how far the farthest node lies from the ``root`` along edges ``src -> dst``.
 
-    A component too large for a task is searched level by level with joins.
+    In a component too large for a task, joins merge the root's successors into the root, one hop at a
+    time, until the rest fits one.
     """
-    edges = materialize(edges.select("component", "root", "src", "dst"))
-    depths, oversized = apply_to_small_groups(edges, "component", kernels.count_hops, _DEPTH, rows_per_task)
-    if oversized is None:
-        return depths
-
-    frontier = materialize(oversized.select("component", F.col("root").alias("dst")).distinct())
-    deepest = frontier.select("component", F.lit(0).alias("hops"))
-    while True:
-        oversized = materialize(look_up(oversized, frontier.select("dst"), ["dst"], "left_anti"))
-        leaving = look_up(oversized, frontier.selectExpr("dst AS src"), ["src"], "left_semi")
-        frontier = materialize(leaving.select("component", "dst").distinct())
-        if frontier.isEmpty():
-            return depths.union(deepest)
-        one_more = frontier.select("component", F.lit(1)).distinct()
-        deepest = materialize(deepest.union(one_more).groupBy("component").agg(F.expr("int(sum(hops)) AS hops")))
+    edges = edges.where("dst <> root").select("component", "root", "src", "dst")
+    reached = []
+    for hops in count():
+        edges = materialize(edges)
+        depths, oversized = apply_to_small_groups(edges, "component", kernels.count_hops, _DEPTH, rows_per_task)
+        reached.append(depths.selectExpr("component", f"hops + {hops} AS hops"))
+        if oversized is None:
+            break
+        successors = materialize(oversized.where("src = root").select("component", "dst").distinct())
+        if successors.isEmpty():
+            break
+        reached.append(successors.selectExpr("component", f"{hops + 1} AS hops"))
+        onward = look_up(oversized, successors.select("dst"), ["dst"], "left_anti")
+        marked = look_up(onward, successors.selectExpr("dst AS src", "true AS merged"), ["src"], "left")
+        edges = marked.selectExpr("component", "root", "IF(merged, root, src) AS src", "dst")
+    return union_all(reached).groupBy("component").agg(F.max("hops").alias("hops"))

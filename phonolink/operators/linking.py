@@ -10,8 +10,8 @@ from phonolink.functions.digests import fingerprint
 from phonolink.functions.phonetic import codes_at, signature
 from phonolink.functions.text import standardized
 from phonolink.model import ATTRIBUTES, ID, NAME_ATTRIBUTES, ROW_NO
-from phonolink.operators.encoding import sign_usable, signature_digests
-from phonolink.operators.records import as_strings, attributes_of, require_columns, stack_owners, union_all
+from phonolink.operators.encoding import sign_usable, signature_digests, with_signature
+from phonolink.operators.records import as_strings, attributes_of, keep_where, require_columns, stack_owners, union_all
 from phonolink.operators.skew import join_pairs, look_up, probe_sample
 from phonolink.runtime import materialize
 
@@ -52,18 +52,30 @@ def with_fingerprint(encoded: DataFrame, attributes: Sequence[str] = ATTRIBUTES)
     return encoded.withColumn("fingerprint", fingerprint(attributes)).drop(*attributes)
 
 
-def _if_complete(key: Column, on: Sequence[str]) -> Column:
-    """The key, dropping rows with a gap. A filter would be pushed below freshly made cells and make them again."""
-    return F.explode(F.when(is_present(*on), F.array(key)))
+def with_ids(pairs: DataFrame, left: DataFrame, right: DataFrame) -> DataFrame:
+    """Replace the row numbers of pairs by ``left_id`` and ``right_id``, which makes them a linkage result."""
+    others = pairs.drop("a_row_no", "b_row_no").columns
+    for records, row_no, id_name in ((left, "a_row_no", "left_id"), (right, "b_row_no", "right_id")):
+        pairs = look_up(pairs, records.select(ROW_NO, ID).toDF(row_no, id_name), [row_no])
+    return pairs.select("left_id", "right_id", *others)
 
 
-def _check_link_attributes(left: DataFrame, right: DataFrame, id_col: str, on: Sequence[str]) -> None:
+def link_attributes(left: DataFrame, right: DataFrame, id_col: str, on: Sequence[str] | None) -> Sequence[str]:
+    """``on``, or by default every attribute that both tables have. Raises ``ValueError`` for a bad choice."""
+    if on is None:
+        on = [name for name in attributes_of(left, id_col) if name in right.columns]
     if not on:
         raise ValueError("link on at least one attribute")
     if id_col in on:
         raise ValueError(f"cannot link on {id_col!r}: an ID means something only to its owner")
     require_columns(left, [id_col, *on], "the left table")
     require_columns(right, [id_col, *on], "the right table")
+    return on
+
+
+def _keyed_ids(published: DataFrame, id_col: str, on: Sequence[str], keep_decoys: bool = False) -> DataFrame:
+    rows = as_strings(published).where(is_present(id_col) if keep_decoys else has_real_id(id_col))
+    return keep_where(rows, is_present(*on)).select(cell(id_col).alias("id"), fingerprint(on).alias("key"))
 
 
 def link(
@@ -74,27 +86,40 @@ def link(
     By default ``on`` is every attribute that both tables have, and both owners' decoys are removed
     first: a real record must not count as matched because it met a decoy.
     """
-    if on is None:
-        on = [name for name in attributes_of(left, id_col) if name in right.columns]
-    _check_link_attributes(left, right, id_col, on)
+    on = link_attributes(left, right, id_col, on)
+    pairs = pair_on(left, right, ["key"], lambda published: _keyed_ids(published, id_col, on, keep_decoys))
+    return pairs.selectExpr("a_id AS left_id", "b_id AS right_id")
+
 
-    def keyed(published: DataFrame) -> DataFrame:
-        rows = as_strings(published).where(is_present(id_col) if keep_decoys else has_real_id(id_col))
-        return rows.select(cell(id_col).alias("id"), _if_complete(fingerprint(on), on).alias("key"))
+def link_in_groups(left: DataFrame, right: DataFrame, id_col: str, on: Sequence[str] | None = None) -> DataFrame:
+    """The links of ``link`` in a form that is never larger than the tables, however frequent a key is.
 
-    return pair_on(left, right, ["key"], keyed).selectExpr("a_id AS left_id", "b_id AS right_id")
+    Every ``left_id`` of a ``link_group`` is linked to every ``right_id`` of it. The rows pair each ID with
+    the other owner's first, so m and n IDs take m + n - 1 rows, and recovery finds the same matches.
+    """
+    on = link_attributes(left, right, id_col, on)
+    rows = materialize(stack_owners({"a": _keyed_ids(left, id_col, on), "b": _keyed_ids(right, id_col, on)}))
+    firsts = [F.expr(f"min(IF(owner_code = '{owner}', id, NULL)) AS first_{owner}") for owner in "ab"]
+    return (
+        look_up(rows, rows.groupBy("key").agg(*firsts).dropna(), ["key"])
+        .selectExpr(
+            "IF(owner_code = 'a', id, first_a) AS left_id", "IF(owner_code = 'b', id, first_b) AS right_id", "key"
+        )
+        .distinct()
+        .selectExpr("left_id", "right_id", "hex(key) AS link_group")
+    )
 
 
 def link_records(left: DataFrame, right: DataFrame, on: Sequence[str] = ATTRIBUTES) -> DataFrame:
     """Pairs of clear records whose codes agree on all of ``on``; gaps in other attributes do no harm."""
-    _check_link_attributes(left, right, ID, on)
+    on = link_attributes(left, right, ID, on)
     pairs = pair_on(left, right, ["signature"], lambda records: sign_usable(records, on))
     return pairs.selectExpr("a_row_no", "b_row_no", f"a_{ID} AS left_id", f"b_{ID} AS right_id")
 
 
 def link_received(records: DataFrame, received: DataFrame, on: Sequence[str] = ATTRIBUTES) -> DataFrame:
     """Pairs of an owner's clear record and a row that another owner published, compared as it stands."""
-    _check_link_attributes(records, received, ID, on)
+    on = link_attributes(records, received, ID, on)
 
     def own(rows: DataFrame) -> DataFrame:
         return prefixed(with_fingerprint(signature_digests(sign_usable(rows, on), on), on), "a", ["fingerprint"])
@@ -113,7 +138,7 @@ def link_standardized(left: DataFrame, right: DataFrame, on: Sequence[str] = ATT
 
     def keyed(records: DataFrame) -> DataFrame:
         cleaned = records.where(has_real_id()).select(ROW_NO, signature(on).alias("as_typed"), *values)
-        return cleaned.select(ROW_NO, "as_typed", _if_complete(signature(on), on).alias("signature"))
+        return with_signature(keep_where(cleaned, is_present(*on)), on)
 
     pairs = pair_on(left, right, ["signature"], keyed)
     return pairs.selectExpr("a_row_no", "b_row_no", "a_as_typed <> b_as_typed AS is_new")

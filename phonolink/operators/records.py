@@ -3,7 +3,7 @@
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StructType, VariantType
 
@@ -87,6 +87,15 @@ def sample_records(df: DataFrame, n: int = 1) -> DataFrame:
     return df.limit(n)
 
 
+def keep_where(df: DataFrame, condition: Column) -> DataFrame:
+    """``df.where(condition)`` for a condition on columns that were costly to make.
+
+    The optimizer pushes a filter below the projection that makes its columns, and so makes them again
+    for every mention. It leaves an explode in place.
+    """
+    return df.withColumn("_kept", F.explode(F.when(condition, F.lit([True])))).drop("_kept")
+
+
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:
     """The rows of one or more tables that have the same columns."""
     return reduce(DataFrame.unionByName, tables)

@@ -15,8 +15,9 @@ from phonolink.functions.cells import has_real_id, is_usable
 from phonolink.functions.phonetic import CODE_LENGTH, GAP, agreement_mask, code_hashes, gap_mask, mask_of
 from phonolink.model import ATTRIBUTES, ID, ROW_NO
 from phonolink.operators.encoding import sign_usable, with_signature
-from phonolink.operators.linking import pair_on, signature_groups, signed_rows
-from phonolink.operators.records import stack_owners
+from phonolink.operators.linking import link_attributes, pair_on, signature_groups, signed_rows, with_ids
+from phonolink.operators.person_tables import published_person_tables
+from phonolink.operators.records import keep_where, stack_owners
 from phonolink.operators.skew import look_up
 from phonolink.runtime import materialize
 
@@ -41,26 +42,23 @@ def with_comparison(pairs: DataFrame, width: int) -> DataFrame:
 def agreeing_pairs(
     left: DataFrame, right: DataFrame, keys: Sequence[Sequence[str]], attributes: Sequence[str] = ATTRIBUTES
 ) -> DataFrame:
-    """The row numbers and comparison of all record pairs that agree on every attribute of some key.
+    """The row numbers and comparison of all pairs of records, clear or signed, that agree on some whole key.
 
     A pair is kept only in the block of the first key that it agrees on. That makes it unique without a
     shuffle of the pairs, and discards any that met through a mere collision of block hashes.
     """
     positions = [[attributes.index(name) for name in key] for key in keys]
-    key_masks = [mask_of(key) for key in positions]
-    first_key = [
-        next((number for number, key in enumerate(key_masks) if agreement & key == key), -1)
-        for agreement in range(1 << len(attributes))
-    ]
+    cases = [f"WHEN agreement & {mask} = {mask} THEN {number}" for number, mask in enumerate(map(mask_of, positions))]
     blocks = ", ".join(" ^ ".join(f"hash_{position}" for position in key) for key in positions)
 
     def in_blocks(records: DataFrame) -> DataFrame:
-        hashed = with_signature(records, attributes).select(ROW_NO, "signature", *code_hashes(len(attributes)))
+        signed = records if "signature" in records.columns else with_signature(records, attributes)
+        hashed = signed.select(ROW_NO, "signature", *code_hashes(len(attributes)))
         exploded = hashed.selectExpr(ROW_NO, "signature", f"posexplode(array({blocks})) AS (key_no, block)")
         return exploded.where("block IS NOT NULL")
 
     pairs = with_comparison(pair_on(left, right, ["block", "key_no"], in_blocks, narrow=True), len(attributes))
-    return pairs.where(f"key_no = array({', '.join(map(str, first_key))})[agreement]").drop("block", "key_no")
+    return keep_where(pairs, F.expr(f"key_no = CASE {' '.join(cases)} END")).drop("block", "key_no")
 
 
 def odd_attribute(attributes: Sequence[str]) -> Column:
@@ -81,6 +79,15 @@ def link_all_but_one(left: DataFrame, right: DataFrame, attributes: Sequence[str
     )
 
 
+def link_tolerantly(left: DataFrame, right: DataFrame, id_col: str, on: Sequence[str] | None = None) -> DataFrame:
+    """``link_all_but_one`` for a linker: from two published tables alone, by ``left_id`` and ``right_id``."""
+    on = link_attributes(left, right, id_col, on)
+    if len(on) < 2:
+        raise ValueError("a tolerant link needs at least two attributes")
+    tables = published_person_tables([left, right], id_col, on)
+    return with_ids(link_all_but_one(*tables, on), *tables)
+
+
 def with_blocks(signed: DataFrame, width: int) -> DataFrame:
     """Each row once per attribute ``left_out`` with the ``block`` of its other codes, unless they have a gap."""
     blocks = ", ".join(f"overlay(signature, '{_LEFT_OUT}', {place * CODE_LENGTH + 1})" for place in range(width))

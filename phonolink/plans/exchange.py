@@ -8,8 +8,9 @@ from pyspark.sql import SparkSession
 
 from phonolink.functions.names import check_project
 from phonolink.operators.decoys import check_noise
-from phonolink.operators.linking import link
+from phonolink.operators.linking import link, link_in_groups
 from phonolink.operators.recovery import recover_matches
+from phonolink.operators.tolerant import link_tolerantly
 from phonolink.plans.publish import encode_file
 from phonolink.runtime import run_concurrently
 from phonolink.sources.files import Files
@@ -24,6 +25,8 @@ from phonolink.sources.workspace import (
     write_matches,
 )
 
+LINK_METHODS = {"pairs": link, "groups": link_in_groups, "tolerant": link_tolerantly}
+
 
 @dataclass(frozen=True)
 class Owner:
@@ -43,10 +46,16 @@ def link_project(
     project: str,
     id_col: str,
     on: Sequence[str] | None = None,
+    method: str = "pairs",
 ) -> None:
-    """Link two owners' published tables, and nothing else of theirs, into a project's linkage result."""
+    """Link two owners' published tables, and nothing else of theirs, into a project's linkage result.
+
+    The ``method`` lists exact links as ``pairs`` or in ``groups``, or is ``tolerant`` of one disagreement.
+    """
     check_project(project)
-    links = link(read_encoded(spark, left_workspace), read_encoded(spark, right_workspace), id_col, on)
+    if method not in LINK_METHODS:
+        raise ValueError(f"the method must be one of {list(LINK_METHODS)}, not {method!r}")
+    links = LINK_METHODS[method](read_encoded(spark, left_workspace), read_encoded(spark, right_workspace), id_col, on)
     write_links(links, linker_workspace, project)
 
 
@@ -79,9 +88,11 @@ def run_exchange(
     columns: Sequence[str] | None = None,
     secret: str | None = None,
     run_id: str | None = None,
+    method: str = "groups",
 ) -> None:
     """Encode both owners' files, link them, and leave each owner's matches in its workspace.
 
+    By default the links are written in groups, so the work stays linear whatever the owners have in common.
     Called again with the same ``run_id`` and arguments, it goes on from the last finished stage.
     """
     check_project(project)
@@ -108,7 +119,7 @@ def run_exchange(
     encoded_anew = any(run_concurrently(spark, encode, [left, right]))
     linked_anew = stage(
         project_path(links_root(linker_workspace), project),
-        lambda: link_project(spark, left.workspace, right.workspace, linker_workspace, project, id_col),
+        lambda: link_project(spark, left.workspace, right.workspace, linker_workspace, project, id_col, method=method),
         encoded_anew,
     )
 

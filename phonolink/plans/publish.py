@@ -30,6 +30,7 @@ def encode_file(
     secret: str | None = None,
     multiline: bool = False,
     exchange_file: bool = False,
+    lifelike: bool = False,
 ) -> None:
     """Encode a CSV of people into the workspace's published table, replacing the earlier one.
 
@@ -37,7 +38,7 @@ def encode_file(
     arguments and a missing source raise before anything is written.
     """
     check_noise(noise)
-    encoded = encode_dataset(read_records(spark, source, multiline), id_col, noise, columns, seed, secret)
+    encoded = encode_dataset(read_records(spark, source, multiline), id_col, noise, columns, seed, secret, lifelike)
     if exchange_file:
         write_csv_and_compact(encoded, encoded_path(workspace), exchange_path(workspace))
     else:
@@ -57,12 +58,14 @@ def publish_exchange_file(
     return lines
 
 
-def raise_noise(published: DataFrame, workspace: str, id_col: str, noise: int, seed: str | None = None) -> DataFrame:
+def raise_noise(
+    published: DataFrame, workspace: str, id_col: str, noise: int, seed: str | None = None, secret: str | None = None
+) -> DataFrame:
     """Publish a table again with enough decoys for ``noise``, mixed in. Returns its rows with ``is_new``.
 
-    ``workspace`` must not be the one that ``published`` is read from.
+    The rows are stored first, so ``workspace`` may be the one that ``published`` is read from.
     """
-    enlarged = top_up_decoys(published, id_col, noise, seed)
+    enlarged = materialize(top_up_decoys(published, id_col, noise, seed, secret))
     write_encoded(obscure_order(enlarged.drop("is_new"), id_col, seed), workspace)
     return enlarged
 

@@ -194,7 +194,8 @@ ADD_DECOYS_SQL = f"""
 
 def make_lifelike_decoys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decoys at 20% noise that follow owner a's code frequencies, so that odd codes don't give them away."""
-    return decoys.make_lifelike_decoys(_usable_a(spark, data_dir), ID, HIGHER_NOISE, SEED)
+    codes = encoding.phonetic_codes(_usable_a(spark, data_dir), ATTRIBUTES)
+    return encoding.digest_columns(decoys.make_lifelike_decoys(codes, ID, HIGHER_NOISE, SEED), ATTRIBUTES)
 
 
 MAKE_LIFELIKE_DECOYS_SQL = f"""

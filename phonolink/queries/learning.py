@@ -6,6 +6,7 @@ from phonolink.learning import decoy_detector, learned_linkage, release_advice,
 from phonolink.learning.match_model import MatchModel, Tally, cross_validate
 from phonolink.learning.rarity import weigh_links
 from phonolink.model import ATTRIBUTES
+from phonolink.operators.linking import with_ids
 from phonolink.queries import sql_parts as sql
 from phonolink.queries.inputs import PROJECT, both
 from phonolink.queries.sql_parts import each
@@ -108,7 +109,7 @@ def link_by_learned_model(spark: SparkSession, data_dir: str) -> DataFrame:
     saved = write_table(model.score_table(spark), f"{workspace}/model")
     candidates = learned_linkage.candidate_pairs(*both(spark, data_dir, spread=True))
     scored = materialize(learned_linkage.score_candidates(candidates, saved))
-    write_links(learned_linkage.accepted_links(scored, *both(spark, data_dir)), workspace, PROJECT)
+    write_links(with_ids(scored.where("is_link").select(verdicts.PAIR), *both(spark, data_dir)), workspace, PROJECT)
     return scored.select(*verdicts.PAIR, "n_agree", "match_score", "is_link")
 
 
@@ -129,7 +130,7 @@ SAMPLE_LINKS_FOR_REVIEW_SQL = f"""
 def pick_pairs_to_review(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five batches of forty unreviewed pairs whose verdicts would improve the match model most."""
     model = MatchModel.fit(Tally.of(_compared(spark, data_dir), WIDTH))
-    candidates = learned_linkage.candidate_pairs(*both(spark, data_dir, spread=True))
+    candidates = review_queue.distinct_candidates(*both(spark, data_dir), learned_linkage.CANDIDATE_KEYS)
     return review_queue.pick_pairs(candidates, _reviews(spark, data_dir), model, n_batches=5, batch_size=40)
 
 

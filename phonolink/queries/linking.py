@@ -54,10 +54,14 @@ def link_owners(spark: SparkSession, data_dir: str) -> DataFrame:
 LINK_OWNERS_SQL = f"WITH {sql.PERSONS} SELECT a.ncid AS left_id, b.ncid AS right_id FROM a JOIN b USING ({SIX})"
 
 
+def _encoded_b_and_c(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    own = encode_records(read_table(spark, data_dir, "persons_b"), ID, ATTRIBUTES)
+    return own, read_table(spark, data_dir, "encoded_c").drop(ROW_NO)
+
+
 def link(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ID pairs of owner b's encoded records and owner c's published rows that agree on all attributes."""
-    own = encode_records(read_table(spark, data_dir, "persons_b"), ID, ATTRIBUTES)
-    return linking.link(own, read_table(spark, data_dir, "encoded_c").drop(ROW_NO), ID)
+    return linking.link(*_encoded_b_and_c(spark, data_dir), ID)
 
 
 LINK_SQL = f"""
@@ -153,6 +157,18 @@ LINK_FIVE_OF_SIX_SQL = f"""
     SELECT * FROM {sql.near_pairs("known_a", "known_b")}"""
 
 
+def link_published_tolerantly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ID pairs of owners b and c that agree on at least five attributes, found from their digests alone."""
+    return tolerant.link_tolerantly(*_encoded_b_and_c(spark, data_dir), ID)
+
+
+LINK_PUBLISHED_TOLERANTLY_SQL = f"""
+    WITH own AS (SELECT row_no, ncid, {sql.digests()} FROM persons_b WHERE {sql.usable()}),
+    theirs AS (SELECT * FROM encoded_c WHERE {sql.real_id()})
+    SELECT own.ncid AS left_id, theirs.ncid AS right_id, n_agree, odd_attribute
+    FROM {sql.near_pairs("own", "theirs")} JOIN own ON own.row_no = a_row_no JOIN theirs ON theirs.row_no = b_row_no"""
+
+
 def link_mutual_best(spark: SparkSession, data_dir: str) -> DataFrame:
     """The unambiguous links: each record is the other's single best candidate."""
     return tolerant.link_mutual_best(*both(spark, data_dir))

@@ -70,6 +70,11 @@ class Files:
         if not self.exists(path):
             raise FileNotFoundError(f"there is no {what} at {path}")
 
+    def lies_in(self, path: str, folder: str) -> bool:
+        """True if ``path`` is ``folder`` or something under it."""
+        inner, outer = (system.makeQualified(location) for system, location in map(self._locate, (path, folder)))
+        return f"{inner}/".startswith(f"{outer}/")
+
     def size(self, path: str) -> int:
         """The bytes in a file, or in all files under a folder."""
         system, location = self._locate(path)

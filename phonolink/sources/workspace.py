@@ -63,6 +63,8 @@ def ingest(spark: SparkSession, source: str, workspace: str, name: str, multilin
 
     The files must share one header; the job fails rather than put values under the wrong names.
     """
+    if Files(spark).lies_in(source, input_path(workspace, name)):
+        raise ValueError(f"cannot ingest {source} as {name!r}: it would be replaced before it is read")
     write_input(read_deliveries(spark, source, multiline), workspace, name)
 
 

@@ -87,13 +87,11 @@ class FeedLinks:
         """Append the links in which a change of the batch meets one of this or an earlier batch."""
         arrived = BatchTable(self.spark, f"{self.folder}/arrivals", f"{_ARRIVAL}, batch_id bigint")
         reach = self.within // timedelta(microseconds=1)
-        moment = F.unix_micros("changed_at")
 
         def append(batch: DataFrame, batch_id: int) -> None:
-            new = arrived.write(batch.withColumn("batch_id", F.lit(batch_id).cast("long")), batch_id)
-            first, last = new.agg(F.min(moment) - reach, F.max(moment) + reach).first()
-            bounds = [F.timestamp_micros(F.lit(micros).cast("long")) for micros in (first, last)]
-            in_reach = arrived.read().where(F.col("changed_at").between(*bounds))
+            in_reach = new = arrived.write(batch.withColumn("batch_id", F.lit(batch_id).cast("long")), batch_id)
+            if batch_id:
+                in_reach = new.union(_possible_partners(arrived.read().where(f"batch_id < {batch_id}"), new, reach))
             sides = [in_reach.where(F.col("owner_code") == code) for code in (left_code, right_code)]
             self._links.write(_new_links(*sides, reach, batch_id), batch_id)
 
@@ -105,6 +103,15 @@ class FeedLinks:
         return self._links.read()
 
 
+def _possible_partners(earlier: DataFrame, new: DataFrame, reach: int) -> DataFrame:
+    """The earlier changes that have a new one's codes and are near the batch in time. The scan skips other times."""
+    moment = F.unix_micros("changed_at")
+    first, last = new.agg(F.min(moment) - reach, F.max(moment) + reach).first()
+    bounds = [F.timestamp_micros(F.lit(micros).cast("long")) for micros in (first, last)]
+    near = earlier.where(F.col("changed_at").between(*bounds))
+    return look_up(near, new.select("signature").distinct(), ["signature"], "left_semi")
+
+
 def _new_links(left: DataFrame, right: DataFrame, reach: int, batch_id: int) -> DataFrame:
     """The pairs at most ``reach`` microseconds apart in which at least one change is from this batch.
 

@@ -108,7 +108,8 @@ def test_topping_up_draws_new_decoys_once(hundred):
 def test_lifelike_decoys_follow_the_real_frequencies(spark, small_dir):
     real = [plain.digests(row) for row in plain.rows_of(small_dir, "persons_a") if plain.is_usable(row)]
     records = usable_records(read_table(spark, small_dir, "persons_a"), "ncid", ATTRIBUTES)
-    decoys = make_lifelike_decoys(records.repartition(3), "ncid", 100, "s").collect()
+    codes = make_lifelike_decoys(phonolink.phonetic_codes(records.repartition(3), ATTRIBUTES), "ncid", 100, "s")
+    decoys = phonolink.digest_columns(codes, ATTRIBUTES).collect()
     assert sorted(row.decoy_no for row in decoys) == list(range(len(real)))
     for place, name in enumerate(ATTRIBUTES):
         expected, drawn = Counter(row[place] for row in real), Counter(row[name] for row in decoys)
@@ -117,6 +118,17 @@ def test_lifelike_decoys_follow_the_real_frequencies(spark, small_dir):
     assert sum(tuple(row[2:]) in set(real) for row in decoys) < 3
 
 
+def test_lifelike_and_topped_up_decoys_are_keyed_like_the_records(hundred):
+    # The secret is made up for the test.
+    options = dict(seed="s", secret="made-up")
+    lifelike = phonolink.encode_dataset(hundred, "id", 50, lifelike=True, **options).collect()
+    real, decoys = ({row.name for row in lifelike if (row.id == DECOY_ID) == wanted} for wanted in (False, True))
+    assert len(lifelike) == 150 and decoys <= real and plain.sha("A416") not in real
+
+    topped_up = top_up_decoys(phonolink.encode_dataset(hundred, "id", 10, **options), "id", 30, **options)
+    assert bag(topped_up.drop("is_new")) == bag(phonolink.encode_dataset(hundred, "id", 30, **options))
+
+
 def test_id_column_is_detected_from_the_whole_table(spark):
     digest = plain.sha("A000")
     schema = "_c0 string, x string, y string, z string"

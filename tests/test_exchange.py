@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 
 import phonolink
 from phonolink import cli
-from phonolink.model import DECOY_ID
+from phonolink.model import DECOY_ID, NAME_ATTRIBUTES
 from phonolink.plans import exchange
+from phonolink.queries.inputs import both
 from phonolink.runtime import local_table
 from tests import plain
 from tests.plain import bag
@@ -119,7 +120,7 @@ def test_a_restart_goes_on_from_the_last_finished_stage(spark, owners, tmp_path,
     def run(run_id):
         phonolink.run_exchange(spark, *owners, f"{tmp_path}/linker", "Demo", "NCID", 50, run_id=run_id)
 
-    def stop(*_):
+    def stop(*_, **__):
         raise InterruptedError
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
@@ -134,6 +135,22 @@ def test_a_restart_goes_on_from_the_last_finished_stage(spark, owners, tmp_path,
     assert ids(phonolink.read_matches(spark, owners[1].workspace, "Demo")) == ["B001", "B002"]
 
 
+def test_a_tolerant_exchange_of_keyed_digests_forgives_one_attribute(spark, owners, tmp_path):
+    # The secret is made up for the test.
+    phonolink.run_exchange(spark, *owners, str(tmp_path), "Demo", "NCID", 50, secret="made-up", method="tolerant")
+    near = Counter([("A003", "B004", "5", "first_name"), ("A006", "B007", "5", "birth_age")])
+    exact = Counter((*pair, "6", None) for pair in LINKS)
+    assert bag(phonolink.read_links(spark, str(tmp_path), "Demo")) == exact + near
+    assert ids(phonolink.read_matches(spark, owners[0].workspace, "Demo")) == ["007", "A001", "A002", "A003", "A006"]
+
+
+def test_groups_stand_for_exactly_the_pairs(spark, odd_dir):
+    tables = [phonolink.encode_dataset(records, "ncid", 50, NAME_ATTRIBUTES, "s") for records in both(spark, odd_dir)]
+    groups = phonolink.link_in_groups(*tables, "ncid").collect()
+    unfolded = {(x.left_id, y.right_id) for x in groups for y in groups if x.link_group == y.link_group}
+    assert unfolded == set(bag(phonolink.link(*tables, "ncid"))) and len(groups) < len(unfolded)
+
+
 def test_owners_must_not_share_a_seed(spark, tmp_path):
     owners = [phonolink.Owner("unused.csv", f"{tmp_path}/{name}", seed="s") for name in "ab"]
     with pytest.raises(ValueError, match="seeds"):
@@ -179,7 +196,7 @@ def test_whole_exchange_and_ready_made_query_on_the_command_line(spark, owners,
     left, right = owners
     parties = ["--left", left.source, left.workspace, "--right", right.source, right.workspace]
     assert cli.main(["exchange", f"{tmp_path}/linker", "Demo", *parties, "--id", "NCID", "--noise", "0"], spark) == 0
-    assert bag(phonolink.read_links(spark, f"{tmp_path}/linker", "Demo")) == LINKS
+    assert bag(phonolink.read_links(spark, f"{tmp_path}/linker", "Demo").drop("link_group")) == LINKS
     assert cli.main(["query", "noise_budget", small_dir, "--output", f"{tmp_path}/budget"], spark) == 0
     assert spark.read.parquet(f"{tmp_path}/budget").count() == 10
 

@@ -1,6 +1,7 @@
 import random
 import unicodedata
 from collections import Counter
+from unittest.mock import Mock
 
 import pytest
 
@@ -47,6 +48,15 @@ def test_tangles_too_large_for_a_task_get_the_same_assignment(spark):
     assert_greedy(spark, left, right, rows_per_task=40)
 
 
+def test_a_dense_tangle_is_settled_run_by_run(spark, monkeypatch):
+    rng = random.Random(11)
+    left, right = ([" ".join(rng.choices("PQRSTUVWXYZ123", k=2)) + " A A A A" for _ in range(n)] for n in (500, 400))
+    match_by_runs = Mock(wraps=assignment._match_by_runs)
+    monkeypatch.setattr(assignment, "_match_by_runs", match_by_runs)
+    assert_greedy(spark, left, right, rows_per_task=160)
+    match_by_runs.assert_called_once()
+
+
 def test_masses_of_copies_that_nearly_match_are_paired_in_order(spark):
     left = ["P A A A A A", "Q A A A A A"] * 300 + ["Z Z Z Z Z Z"] * 500
     right = ["R A A A A A"] * 400 + ["Z Z Z Z Z Y", "Y Z Z Z Z Z"] * 3

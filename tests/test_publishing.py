@@ -56,6 +56,13 @@ def test_new_decoys_are_mixed_into_the_written_file(spark, small_dir, tmp_path):
     assert sum(line.startswith(DECOY_ID) for line in first_half) > earlier.where(f"ncid = '{DECOY_ID}'").count()
 
 
+def test_noise_can_be_raised_in_place(spark, odd_dir):
+    workspace = publisher_workspace(spark, odd_dir)
+    before = bag(phonolink.read_encoded(spark, workspace).drop("_c0"))
+    publish.raise_noise(phonolink.read_encoded(spark, workspace), workspace, "ncid", 100)
+    assert before < bag(phonolink.read_encoded(spark, workspace))
+
+
 def test_masked_file_shows_only_tokens_and_the_map_leads_back(spark, published, tmp_path):
     # The secrets are made up for the test.
     private_map = publish.mask_record_ids(published, f"{tmp_path}/public", f"{tmp_path}/private", "first")

@@ -91,6 +91,11 @@ def test_reports_on_billions_of_links_form_none_of_them(spark):
     assert bag(clustering.person_clusters(left, right).groupBy("cluster_size").count()) == {(240_000, 240_000): 1}
 
 
+def test_a_person_that_both_owners_repeat_takes_a_row_per_id(spark):
+    left, right = (lopsided(spark, n).selectExpr("id", "string(key) AS name") for n in (150_000, 90_000))
+    assert phonolink.link_in_groups(left, right, "id").count() == (50_000 + 30_000 - 1) + 60_000
+
+
 def test_the_exchange_runs_no_python_and_compares_no_rows_in_a_loop(spark, small_dir):
     left, right = (phonolink.encode_dataset(records, "ncid", 10, ATTRIBUTES) for records in both(spark, small_dir))
     plan = plan_of(phonolink.recover_matches(left, phonolink.link(left, right, "ncid"), "ncid", "left_id"))

@@ -135,6 +135,8 @@ def test_ingest_takes_csv_files_that_share_a_header(spark, tmp_path):
         phonolink.ingest(spark, f"{source}/c.txt", root, "people")
     with pytest.raises(ValueError, match="table name"):
         phonolink.ingest(spark, str(source), root, "../people")
+    with pytest.raises(ValueError, match="before it is read"):
+        phonolink.ingest(spark, f"{root}/input/people/", root, "people")
     (source / "d.csv").write_text("name,id\nLee,3\n")
     with pytest.raises(JOB_FAILURE):
         phonolink.ingest(spark, str(source), root, "mixed")
