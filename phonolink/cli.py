@@ -8,11 +8,13 @@ from pathlib import Path
 from pyspark.sql import SparkSession
 
 from phonolink.plans.exchange import LINK_METHODS, Owner, link_project, recover_project, run_exchange
-from phonolink.plans.publish import encode_file, publish_exchange_file
+from phonolink.plans.projects import import_link_results
+from phonolink.plans.publish import encode_file, publish_exchange_file, raise_noise
 from phonolink.queries.index import ready_made_queries
 from phonolink.runtime import build_session
 from phonolink.sources.catalog import catalog
-from phonolink.sources.workspace import ingest
+from phonolink.sources.csv_files import read_records
+from phonolink.sources.workspace import ingest, read_encoded
 
 
 def _show_catalog(spark: SparkSession, folder: str) -> None:
@@ -21,6 +23,16 @@ def _show_catalog(spark: SparkSession, folder: str) -> None:
         print(f"{name}: {', '.join(columns)}")
 
 
+def _top_up(spark: SparkSession, workspace: str, **settings) -> None:
+    """Add decoys to a workspace's published table until it has the given noise."""
+    raise_noise(read_encoded(spark, workspace), workspace, **settings)
+
+
+def _import_links(spark: SparkSession, source: str, workspace: str, multiline: bool) -> None:
+    """Land an outside linker's CSV of several projects as one linkage result each."""
+    import_link_results(read_records(spark, source, multiline), workspace)
+
+
 def _exchange(spark: SparkSession, left: Sequence[str], right: Sequence[str], multiline: bool, **settings) -> None:
     """Encode two owners' files, link them and recover each owner's matches."""
     run_exchange(spark, Owner(*left, multiline=multiline), Owner(*right, multiline=multiline), **settings)
@@ -52,14 +64,18 @@ def _add_source_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--multiline", action="store_true", help="cells may hold line breaks; files are not split")
 
 
-def _add_encoding_options(parser: argparse.ArgumentParser) -> None:
-    _add_source_options(parser)
+def _add_decoy_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--id", dest="id_col", required=True, help="the ID column, which stays in clear")
     parser.add_argument("--noise", type=int, required=True, help="decoys per 100 records, from 0 to 100")
-    parser.add_argument("--columns", nargs="+", help="the attributes to publish (default: all)")
     parser.add_argument("--secret-file", dest="secret", type=_secret_in, help="key the digests with this secret")
 
 
+def _add_encoding_options(parser: argparse.ArgumentParser) -> None:
+    _add_source_options(parser)
+    _add_decoy_options(parser)
+    parser.add_argument("--columns", nargs="+", help="the attributes to publish (default: all)")
+
+
 def _add_method_option(parser: argparse.ArgumentParser, default: str) -> None:
     summary = "list exact links pair by pair or in groups, or let one attribute disagree (default: %(default)s)"
     parser.add_argument("--method", choices=list(LINK_METHODS), default=default, help=summary)
@@ -87,6 +103,8 @@ def build_parser() -> argparse.ArgumentParser:
     encode.add_argument("--lifelike", action="store_true", help="draw decoys that follow the real code frequencies")
     encode.add_argument("--exchange-file", action="store_true", help="also write the table as a single file")
 
+    _add_decoy_options(command("top-up", _top_up, "workspace"))
+
     publish = command("publish", publish_exchange_file, "workspace")
     publish.add_argument("--by", help="the attribute to sort by (default: a random one)")
     publish.add_argument("--id", dest="id_col", help="the ID column (default: detected from the values)")
@@ -96,6 +114,8 @@ def build_parser() -> argparse.ArgumentParser:
     link.add_argument("--on", nargs="+", help="the attributes that must agree (default: all shared ones)")
     _add_method_option(link, default="pairs")
 
+    _add_source_options(command("import-links", _import_links, "source", "workspace"))
+
     recover = command("recover", recover_project, "workspace", "project")
     recover.add_argument("--id", dest="id_col", help="the ID column (default: detected from the values)")
     recover.add_argument("--link-id", dest="link_id_col", help="its name in the linkage result, such as left_id")

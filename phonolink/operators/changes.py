@@ -101,13 +101,13 @@ def link_delta(versions: DataFrame) -> DataFrame:
 
 
 def encoded_history(changes: DataFrame, attributes: Sequence[str] = ATTRIBUTES) -> DataFrame:
-    """The periods in which each changed record had each encoding. A respelling with equal codes starts none.
+    """The periods in which each changed record had each encoding. A respelling or redelivery starts none.
 
     One record may have a large share of all changes, so periods are found within even slices of the
     sorted changes and then mended where a record runs on from one slice into the next.
     """
     in_slice = Window.partitionBy("_slice", *RECORD_KEY).orderBy(*CHANGE_ORDER)
-    states = signed_changes(changes, attributes).fillna({"signature": ""}).distinct()
+    states = signed_changes(changes, attributes).fillna({"signature": ""})
     periods = materialize(
         ordered_slices(states, [*RECORD_KEY, *CHANGE_ORDER])
         .withColumn("previous", F.lag("signature").over(in_slice))
@@ -128,7 +128,10 @@ def _seams(periods: DataFrame) -> DataFrame:
 
     Only a slice's first and last record can be such, so there are at most two rows per slice.
     """
-    stretches = periods.groupBy("_slice", *RECORD_KEY).agg(
+    record = F.struct(*RECORD_KEY)
+    ends = periods.groupBy("_slice").agg(F.array(F.min(record), F.max(record)).alias("ends"))
+    at_ends = periods.join(F.broadcast(ends), "_slice").where(F.array_contains("ends", record))
+    stretches = at_ends.groupBy("_slice", *RECORD_KEY).agg(
         F.expr("max(struct(signature, changed_at, valid_to)) FILTER (WHERE previous IS NULL) AS opening"),
         F.expr("max(signature) FILTER (WHERE valid_to IS NULL) AS closing_state"),
     )

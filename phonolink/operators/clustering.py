@@ -5,6 +5,7 @@ its pairs. Copies and frequent codes therefore add no edges.
 """
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,14 +22,29 @@ from phonolink.operators.tolerant import block_members
 from phonolink.runtime import materialize
 
 
-def _signature_graph(groups: DataFrame, width: int, rows_per_task: int) -> tuple[DataFrame, DataFrame]:
-    """The groups with a ``node`` number and a ``component``, null if they have no neighbour; and their blocks."""
+class _SignatureGraph(NamedTuple):
+    """All groups with a ``node`` number; those with a neighbour, and their ``component``; and their blocks."""
+
+    nodes: DataFrame
+    chained: DataFrame
+    members: DataFrame
+
+
+def _signature_graph(groups: DataFrame, width: int, rows_per_task: int) -> _SignatureGraph:
     nodes = materialize(groups.withColumn("node", F.monotonically_increasing_id()))
     members = materialize(
         block_members(nodes, width, anchor=F.min("node")).select("node", "anchor", "left_out", "near_b")
     )
     edges = members.where("node <> anchor").selectExpr("node AS src", "anchor AS dst")
-    return nodes.join(materialize(connected_components(edges, rows_per_task)), "node", "left"), members
+    return _SignatureGraph(nodes, materialize(nodes.join(connected_components(edges, rows_per_task), "node")), members)
+
+
+def _cluster_of_signature(graph: _SignatureGraph, size: str, is_linked: str) -> DataFrame:
+    """``first_row_no`` and ``size`` of the cluster of each signature that is chained or ``is_linked`` in itself."""
+    clusters = graph.chained.groupBy("component").agg(F.min("a_row_no").alias("first"), F.expr(f"sum({size}) AS size"))
+    in_chains = look_up(graph.chained, clusters, ["component"]).select("signature", "first", "size")
+    both = in_chains.union(graph.nodes.where(is_linked).selectExpr("signature", "a_row_no", size))
+    return both.groupBy("signature").agg(F.min("first").alias("first_row_no"), F.max("size").alias("size"))
 
 
 def person_clusters(
@@ -40,14 +56,8 @@ def person_clusters(
     owner are never linked directly, so copies without a partner stay apart.
     """
     rows = signed_rows(left, right, attributes)
-    nodes, _ = _signature_graph(signature_groups(rows), len(attributes), rows_per_task)
-    chained = nodes.where(F.col("component").isNotNull())
-    clusters = chained.groupBy("component").agg(
-        F.min("a_row_no").alias("first_row_no"), F.sum(F.col("n_a") + F.col("n_b")).alias("size")
-    )
-    linked = look_up(chained.select("signature", "component"), clusters, ["component"]).drop("component").union(
-        nodes.where("component IS NULL AND n_a > 0 AND n_b > 0").selectExpr("signature", "a_row_no", "n_a + n_b")
-    )
+    graph = _signature_graph(signature_groups(rows), len(attributes), rows_per_task)
+    linked = _cluster_of_signature(graph, size="n_a + n_b", is_linked="n_a > 0 AND n_b > 0")
     return look_up(rows, linked, ["signature"], "left").selectExpr(
         "owner_code",
         ROW_NO,
@@ -65,8 +75,7 @@ def chained_clusters(
     These have probably chained different people together; ``min_agree`` tells how far they drift.
     """
     width = len(attributes)
-    nodes, members = _signature_graph(signature_groups(signed_rows(left, right, attributes)), width, rows_per_task)
-    chained = nodes.where(F.col("component").isNotNull())
+    _, chained, members = _signature_graph(signature_groups(signed_rows(left, right, attributes)), width, rows_per_task)
     # With two signatures, every record is within two links of the root.
     roots = (
         chained.groupBy("component")
@@ -131,15 +140,13 @@ def assign_persons(
     groups = (
         sign_identified(records.where(n_present >= width - 1), attributes)
         .groupBy("signature")
-        .agg(F.count("*").alias("n_a"), F.min(ROW_NO).alias("first_row_no"))
+        .agg(F.count("*").alias("n_a"), F.min(ROW_NO).alias("a_row_no"))
     )
     # The table is linked to itself, so it counts as both owners.
-    nodes, _ = _signature_graph(groups.withColumn("n_b", F.col("n_a")), width, rows_per_task)
-    merged = nodes.where("component IS NOT NULL OR n_a > 1").withColumn("component", F.coalesce("component", "node"))
-    persons = merged.groupBy("component").agg(F.min("first_row_no").alias("person"), F.sum("n_a").alias("size"))
-    person_of = look_up(merged.select("signature", "component"), persons, ["component"])
+    graph = _signature_graph(groups.withColumn("n_b", F.col("n_a")), width, rows_per_task)
+    person_of = _cluster_of_signature(graph, size="n_a", is_linked="n_a > 1")
     return look_up(rows, person_of, ["signature"], "left").selectExpr(
-        ROW_NO, f"coalesce(person, {ROW_NO}) AS person_row_no", "coalesce(size, 1) AS n_rows"
+        ROW_NO, f"coalesce(first_row_no, {ROW_NO}) AS person_row_no", "coalesce(size, 1) AS n_rows"
     )
 
 

@@ -12,25 +12,28 @@ from phonolink.runtime import local_table, materialize, pin_partitions, shuffle_
 MAX_GROUP_ROWS = 20_000
 
 
-def sort_evenly(df: DataFrame, order: Sequence[Column | str], tasks: int | None = None) -> DataFrame:
-    """Sort the whole table into ``tasks`` equal ranges. Rows that tie may straddle them, so copies are shared out.
+def _even_ranges(df: DataFrame, order: Sequence[Column | str], tasks: int | None = None) -> DataFrame:
+    """Consecutive ranges of equal size. Rows that tie may straddle them, so a mass of copies is shared out.
 
-    The number is fixed because copies compress so well that adaptive execution would merge their ranges again.
+    Their number is fixed because copies compress so well that adaptive execution would merge them again.
     """
-    ranges = df.withColumn("_source", F.spark_partition_id()).repartitionByRange(
-        tasks or shuffle_partitions(df.sparkSession), *order, "_source"
-    )
-    return ranges.drop("_source").sortWithinPartitions(*order)
+    marked = df.withColumn("_source", F.spark_partition_id())
+    return marked.repartitionByRange(tasks or shuffle_partitions(df.sparkSession), *order, "_source").drop("_source")
+
+
+def sort_evenly(df: DataFrame, order: Sequence[Column | str], tasks: int | None = None) -> DataFrame:
+    """Sort the whole table with ``tasks`` equally loaded tasks, however many rows tie."""
+    return _even_ranges(df, order, tasks).sortWithinPartitions(*order)
 
 
 def ordered_slices(df: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     """Cut the table into even, consecutive ranges of ``order``, numbered in the column ``_slice``.
 
     A window over a slice is bounded however large a group is. There are no more slices than shuffle
-    partitions, so a table with a row or two per slice is safe to broadcast.
+    partitions, so a table with a row or two per slice is safe to broadcast. The cuts come from a sample, so
+    store the result before using it twice.
     """
-    ranges = df.repartitionByRange(shuffle_partitions(df.sparkSession), *order)
-    return pin_partitions(ranges.withColumn("_slice", F.spark_partition_id()))
+    return _even_ranges(df, order).withColumn("_slice", F.spark_partition_id())
 
 
 def with_position(df: DataFrame, name: str) -> DataFrame:
@@ -69,7 +72,7 @@ def with_rank(
 
 def _rank_in_slices(df: DataFrame, group: Sequence[str], order: Sequence[Column | str], name: str) -> DataFrame:
     """A row's place in its slice, plus the rows that its group has in earlier slices."""
-    sliced, stretch = ordered_slices(df, [*group, *order]), ["_slice", *group]
+    sliced, stretch = materialize(ordered_slices(df, [*group, *order])), ["_slice", *group]
     so_far = F.sum("_size").over(Window.partitionBy(*group).orderBy("_slice"))
     offsets = sliced.groupBy(stretch).agg(F.count("*").alias("_size")).withColumn("_offset", so_far - F.col("_size"))
     placed = sliced.withColumn("_place", F.row_number().over(Window.partitionBy(*stretch).orderBy(*order)))

@@ -11,6 +11,7 @@ from phonolink.operators.encoding import phonetic_codes
 from phonolink.operators.key_counts import all_masks, mask_label, names_in
 from phonolink.operators.records import attribute_cells, stack_owners
 from phonolink.operators.skew import look_up
+from phonolink.runtime import local_table
 
 # Theta sketches keep the 2^n smallest key hashes: exact up to that many keys, and the same in any order.
 # The standard error is 0.8% for the 63 key sketches (128 KB each) and 0.4% for an owner's (512 KB).
@@ -20,26 +21,38 @@ OWNER_SKETCH_BITS = 16
 # A frequent-items sketch with this many counters is off by less than 0.1% of the cells.
 TRACKED_VALUES = 5_000
 
+# Sketches are merged in two stages, so that no task receives one from every task of a large scan.
+MERGE_FAN_IN = 256
+
 # A Bloom filter in 64-bit words; these settings pass about 0.2% of the keys that are not in it.
 KEYS_PER_WORD = 3
 BITS_PER_KEY = 6
 
 
+def _partial_sketches(rows: DataFrame, *aggregates: str, by: Sequence[str] = ()) -> DataFrame:
+    """The first stage: one row of ``aggregates`` for every ``MERGE_FAN_IN`` tasks that read ``rows``."""
+    numbered = rows.withColumn("_merge_group", F.expr(f"spark_partition_id() div {MERGE_FAN_IN}"))
+    return numbered.groupBy("_merge_group", *by).agg(*map(F.expr, aggregates))
+
+
 def estimate_distinct_keys(records: DataFrame, attributes: Sequence[str] = ATTRIBUTES) -> DataFrame:
     """About how many different keys each choice of attributes gives, in one pass that shuffles only sketches."""
     codes = phonetic_codes(records.where(is_usable(attributes)), attributes)
     parts = {f"part_{place}": f"xxhash64({place}, {quoted(name)})" for place, name in enumerate(attributes)}
     keys = {f"key_{mask}": " ^ ".join(names_in(mask, list(parts))) for mask in all_masks(len(attributes))}
     sketches = ", ".join(f"theta_sketch_agg({key}, {KEY_SKETCH_BITS})" for key in keys)
+    hashed = codes.selectExpr(*[f"{part} AS {name}" for name, part in parts.items()])
+    keyed = hashed.selectExpr(*[f"{key} AS {name}" for name, key in keys.items()])
+    no_rows = local_table(records.sparkSession, [(0, [None] * len(keys))], "n long, sketches array<binary>")
     return (
-        codes.selectExpr(*[f"{part} AS {name}" for name, part in parts.items()])
-        .selectExpr(*[f"{key} AS {name}" for name, key in keys.items()])
-        .selectExpr("count(*) AS n_records", f"array({sketches}) AS sketches")
-        .selectExpr("n_records", "posexplode(sketches) AS (place, sketch)")
-        .select(
-            mask_label("place + 1", attributes).alias("link_on"),
-            "n_records",
-            F.theta_sketch_estimate("sketch").alias("n_keys"),
+        _partial_sketches(keyed, "count(*) AS n", f"array({sketches}) AS sketches")
+        .select(no_rows.columns)
+        .union(no_rows)
+        .selectExpr("n", "posexplode(sketches) AS (place, sketch)")
+        .groupBy(mask_label("place + 1", attributes).alias("link_on"))
+        .agg(
+            F.sum("n").alias("n_records"),
+            F.theta_sketch_estimate(F.theta_union_agg("sketch", KEY_SKETCH_BITS)).alias("n_keys"),
         )
     )
 
@@ -47,7 +60,8 @@ def estimate_distinct_keys(records: DataFrame, attributes: Sequence[str] = ATTRI
 def key_summary(encoded: DataFrame, attributes: Sequence[str] = ATTRIBUTES) -> DataFrame:
     """One row of bounded size, free of IDs, that stands for the usable keys of an encoded table."""
     key = F.when(is_usable(attributes), F.xxhash64(*map(cell, attributes)))
-    return encoded.select(key.alias("key")).agg(F.theta_sketch_agg("key", OWNER_SKETCH_BITS).alias("sketch"))
+    parts = _partial_sketches(encoded.select(key.alias("key")), f"theta_sketch_agg(key, {OWNER_SKETCH_BITS}) AS part")
+    return parts.agg(F.theta_union_agg("part", OWNER_SKETCH_BITS).alias("sketch"))
 
 
 def estimate_overlaps(summaries: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
@@ -71,14 +85,13 @@ def estimate_overlaps(summaries: DataFrame, pairs: Sequence[tuple[str, str]]) ->
 
 def frequent_values(published: DataFrame, min_share: float, attributes: Sequence[str] = ATTRIBUTES) -> DataFrame:
     """Per attribute, the values whose estimated count is at least ``min_share`` of its filled cells."""
+    cells = attribute_cells(published, attributes).where(is_present("value"))
+    part = f"approx_top_k_accumulate(value, {TRACKED_VALUES}) AS part"
     return (
-        attribute_cells(published, attributes)
-        .where(is_present("value"))
+        _partial_sketches(cells, part, "count(*) AS n", by=["attribute"])
         .groupBy("attribute")
-        .agg(
-            F.expr(f"approx_top_k(value, {int(2 / min_share)}, {TRACKED_VALUES}) AS top"),
-            F.count("*").alias("n_cells"),
-        )
+        .agg(F.expr(f"approx_top_k_combine(part, {TRACKED_VALUES}) AS sketch"), F.sum("n").alias("n_cells"))
+        .withColumn("top", F.expr(f"approx_top_k_estimate(sketch, {int(2 / min_share)})"))
         .select("attribute", F.inline("top").alias("digest", "n_estimate"), "n_cells")
         .where(F.col("n_estimate") >= F.col("n_cells") * min_share)
     )

@@ -22,6 +22,9 @@ TILES_PER_TASK = 4
 # A side may well have some dozen rows of a key although the probe saw none.
 _HITS_IF_UNSEEN = 0.5
 
+# Every task reports this many of its heaviest keys, until it is known how heavy a hot key is.
+FIRST_LOOK_KEYS = 100
+
 # Bounds the broadcast list of grids to about a megabyte. Lighter keys are joined unsalted.
 MAX_SALTED_KEYS = 20_000
 
@@ -120,15 +123,17 @@ def forecast_join(left_probe: DataFrame, right_probe: DataFrame, keys: Sequence[
             F.expr(f"greatest(count_if(NOT is_left), {_HITS_IF_UNSEEN}D) / {PROBE_FRACTION}D AS n_right"),
         )
         .where(f"hits >= {MIN_PROBE_HITS}")
-        .orderBy(F.expr("key_hash IS NOT NULL"), F.expr("-n_left * n_right"))
-        .limit(1 + MAX_SALTED_KEYS)
-        .collect()
+        .selectExpr("*", "n_left * n_right AS n_pairs")
     )
-    if not estimates:
+    total_then_heaviest = [F.isnotnull("key_hash"), F.desc("n_pairs")]
+    first_look = estimates.orderBy(total_then_heaviest).take(1 + FIRST_LOOK_KEYS)
+    if not first_look:
         return JoinForecast(0, 0, [])
-    all_keys, *heaviest = estimates
-    tasks = shuffle_partitions(left_probe.sparkSession)
-    per_task = max((all_keys.n_left + all_keys.n_right) / tasks, MIN_PAIRS_PER_TASK)
+    total, tasks = first_look[0], shuffle_partitions(left_probe.sparkSession)
+    per_task = max((total.n_left + total.n_right) / tasks, MIN_PAIRS_PER_TASK)
+    hot = [key for key in first_look[1:] if key.n_pairs > per_task]
+    if len(hot) == FIRST_LOOK_KEYS:
+        _, *hot = estimates.where(F.col("n_pairs") > per_task).orderBy(total_then_heaviest).take(1 + MAX_SALTED_KEYS)
 
     def grid(n_left: float, n_right: float) -> tuple[int, int]:
         """The grid that copies the fewest rows: its sides are in the proportion of the two counts."""
@@ -136,8 +141,7 @@ def forecast_join(left_probe: DataFrame, right_probe: DataFrame, keys: Sequence[
         rows = min(math.ceil(math.sqrt(tiles * n_left / n_right)), tiles)
         return rows, math.ceil(tiles / rows)
 
-    grids = [(key.key_hash, *grid(key.n_left, key.n_right)) for key in heaviest if key.n_left * key.n_right > per_task]
-    return JoinForecast(all_keys.n_left, all_keys.n_right, grids)
+    return JoinForecast(total.n_left, total.n_right, [(key.key_hash, *grid(key.n_left, key.n_right)) for key in hot])
 
 
 def _in_tiles(side: DataFrame, grids: DataFrame, picks: str, spans: str) -> DataFrame:

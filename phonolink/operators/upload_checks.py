@@ -16,20 +16,19 @@ def current_files(uploads: DataFrame) -> DataFrame:
     return accepted.groupBy("file_name").agg(F.max("upload_id").alias("upload_id"))
 
 
-def _leading_lines(lines: DataFrame, n: int) -> DataFrame:
-    """Each file's first ``n`` lines with content, numbered in ``place``.
+def _openings(uploads: DataFrame, lines: DataFrame) -> DataFrame:
+    """The ``header`` and ``header_line_no`` of each current file, and its ``first_record`` if it has one.
 
     Spark applies the limit of a ranking window before the shuffle, so no file is gathered in one task.
     """
     place = F.row_number().over(Window.partitionBy("upload_id").orderBy("line_no"))
-    return lines.where(has_content("line_text")).withColumn("place", place).where(F.col("place") <= n)
-
-
-def _current_headers(uploads: DataFrame, leading: DataFrame) -> DataFrame:
-    headers = leading.where(F.col("place") == 1).select(
-        "upload_id", F.col("line_no").alias("header_line_no"), header_names("line_text").alias("header")
+    leading = lines.where(has_content("line_text")).withColumn("place", place).where("place <= 2")
+    openings = leading.groupBy("upload_id").agg(
+        F.expr("min(line_no) AS header_line_no"),
+        F.expr("max(line_text) FILTER (WHERE place = 1) AS header"),
+        F.expr("max(line_text) FILTER (WHERE place = 2) AS first_record"),
     )
-    return headers.join(current_files(uploads), "upload_id")
+    return openings.withColumn("header", header_names("header")).join(current_files(uploads), "upload_id")
 
 
 def ragged_lines(uploads: DataFrame, lines: DataFrame) -> DataFrame:
@@ -37,7 +36,7 @@ def ragged_lines(uploads: DataFrame, lines: DataFrame) -> DataFrame:
 
     The headers are stored first. Their measured size lets Spark broadcast them, so no line is shuffled.
     """
-    widths = _current_headers(uploads, _leading_lines(lines, 1)).select(
+    widths = _openings(uploads, lines).select(
         "upload_id", "file_name", "header_line_no", F.size("header").alias("n_expected")
     )
     counted = lines.where(has_content("line_text")).withColumn("n_found", F.size(split_fields("line_text")))
@@ -51,11 +50,10 @@ def ragged_lines(uploads: DataFrame, lines: DataFrame) -> DataFrame:
 
 def first_record_cells(uploads: DataFrame, lines: DataFrame) -> DataFrame:
     """The named cells of each current file's first record, and whether they look like digests."""
-    leading = _leading_lines(lines, 2)
-    records = leading.where(F.col("place") == 2).select("upload_id", split_fields("line_text").alias("fields"))
     return (
-        _current_headers(uploads, leading)
-        .join(records, "upload_id")
+        _openings(uploads, lines)
+        .where("first_record IS NOT NULL")
+        .withColumn("fields", split_fields("first_record"))
         .select("file_name", "fields", F.posexplode("header").alias("position", "column_name"))
         .where(F.col("column_name") != "")
         .selectExpr(

@@ -45,11 +45,10 @@ def _no_id_message(columns: Sequence[str]) -> str:
     return f"cannot detect the ID column: {columns} hold nothing but digests and nulls"
 
 
-def _first_clear_column(table: DataFrame, columns: Sequence[str]) -> str | None:
-    if not columns:
-        return None
-    all_digests = flag_digests(table, columns).agg(*[F.bool_and(cell(name)) for name in columns]).first()
-    return next((name for name, verdict in zip(columns, all_digests) if verdict is False), None)
+def _first_clear_column(flags: DataFrame) -> str | None:
+    """The first column in which one of a few rows of ``flag_digests`` says false."""
+    rows = flags.collect()
+    return next((name for name in flags.columns if any(row[name] is False for row in rows)), None)
 
 
 def detect_id_column(encoded: DataFrame, sample_rows: int = 100) -> str:
@@ -60,9 +59,10 @@ def detect_id_column(encoded: DataFrame, sample_rows: int = 100) -> str:
     """
     table = as_strings(encoded.drop(ROW_INDEX))
     columns = table.columns
-    seen = _first_clear_column(sample_records(table, sample_rows), columns)
-    unsettled = columns if seen is None else columns[: columns.index(seen)]
-    id_col = _first_clear_column(table, unsettled) or seen
+    flags = flag_digests(table, columns)
+    id_col = _first_clear_column(sample_records(flags, sample_rows))
+    if unsettled := columns if id_col is None else columns[: columns.index(id_col)]:
+        id_col = _first_clear_column(flags.agg(*[F.bool_and(cell(name)).alias(name) for name in unsettled])) or id_col
     if id_col is None:
         raise ValueError(_no_id_message(columns))
     return id_col

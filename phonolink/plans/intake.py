@@ -14,7 +14,7 @@ from phonolink.runtime import local_table, materialize, run_concurrently
 from phonolink.sources.catalog import describe_headers
 from phonolink.sources.csv_files import read_written, replace_tables, write_csv
 from phonolink.sources.tables import read_if_written
-from phonolink.sources.uploads import Upload, UploadFolder, header_table, read_fields, read_uploads
+from phonolink.sources.uploads import Upload, UploadFolder, header_table
 from phonolink.sources.workspace import input_path
 
 _RECORD_SIZES = "upload_id bigint, n_null_cells int, n_chars int"
@@ -31,7 +31,7 @@ def catalog_uploads(folder: UploadFolder) -> DataFrame:
 
 def read_upload_records(folder: UploadFolder, columns: Sequence[str]) -> DataFrame:
     """``file_name`` and ``columns`` of the records of all current files that have them, in any order."""
-    return read_uploads(folder.spark, folder.open(current_files(folder.notices())), columns)
+    return folder.read_columns(folder.open(current_files(folder.notices())), columns)
 
 
 def ingest_uploads(folder: UploadFolder, workspace: str) -> DataFrame:
@@ -41,7 +41,7 @@ def ingest_uploads(folder: UploadFolder, workspace: str) -> DataFrame:
     """
     spark = folder.spark
     uploads = folder.open(current_files(folder.notices().withColumn("file_name", stored_name(F.col("file_name")))))
-    sizes = run_concurrently(spark, lambda upload: _land(upload, workspace), uploads)
+    sizes = run_concurrently(spark, lambda upload: _land(folder, upload, workspace), uploads)
     totals = (
         union_all([local_table(spark, [], _RECORD_SIZES), *sizes])
         .groupBy("upload_id")
@@ -55,19 +55,20 @@ def ingest_uploads(folder: UploadFolder, workspace: str) -> DataFrame:
     )
 
 
-def _land(upload: Upload, workspace: str) -> DataFrame:
-    """Write one input table, and measure each record as it reads back."""
-    spark, path = upload.spark, input_path(workspace, upload.file_name)
+def _land(folder: UploadFolder, upload: Upload, workspace: str) -> DataFrame:
+    """Write one input table, and measure each record as it reads back. Header names may repeat."""
+    spark, path = folder.spark, input_path(workspace, upload.file_name)
     if not upload.header:
         local_table(spark, [], "line string").write.csv(path, mode="overwrite")
         return local_table(spark, [], _RECORD_SIZES)
-    records = upload.read()
+    cells = [f"nullif(get(fields, {place}), '') AS field_{place}" for place in range(len(upload.header))]
+    records = folder.read_fields([upload]).selectExpr(*cells)
     write_csv(records.toDF(*upload.header), path)
-    cells = ", ".join(records.columns)
+    fields = ", ".join(records.columns)
     return read_written(spark, path, records.columns).selectExpr(
         f"{upload.upload_id}L AS upload_id",
-        f"{len(upload.header)} - size(array_compact(array({cells}))) AS n_null_cells",
-        f"length(concat_ws('', {cells})) AS n_chars",
+        f"{len(upload.header)} - size(array_compact(array({fields}))) AS n_null_cells",
+        f"length(concat_ws('', {fields})) AS n_chars",
     )
 
 
@@ -87,7 +88,7 @@ def run_encode_requests(requests: DataFrame, folder: UploadFolder, output: str,
     checked = materialize(check_requests(requests, header_table(spark, uploads)))
     pending = checked.where("refusal IS NULL").join(read_if_written(spark, journal, _JOURNAL), _SERVED, "left_anti")
     if not pending.isEmpty():
-        served = _encode(pending, read_fields(spark, uploads), f"{output}/encoded", seed_or_random(seed))
+        served = _encode(pending, folder.read_fields(uploads), f"{output}/encoded", seed_or_random(seed))
         served.select(_SERVED + _COUNTS).write.parquet(journal, mode="append")
     answers = checked.join(read_if_written(spark, journal, _JOURNAL), _SERVED, "left")
     return answers.selectExpr("request_id", "coalesce(refusal, 'done') AS status", *_COUNTS)

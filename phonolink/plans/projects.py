@@ -7,6 +7,7 @@ from phonolink.functions.cells import has_real_id, is_decoy
 from phonolink.functions.names import folder_name, folder_of, project_label, project_of
 from phonolink.model import ID
 from phonolink.operators.changes import deleted_records
+from phonolink.operators.records import require_columns
 from phonolink.operators.recovery import project_ids
 from phonolink.operators.skew import look_up
 from phonolink.runtime import materialize
@@ -25,6 +26,7 @@ def import_link_results(link_results: DataFrame, workspace: str) -> DataFrame:
 
     Rows with a refused project name are set aside and counted under the empty string.
     """
+    require_columns(link_results, LINK_COLUMNS, "the linker's result")
     project = project_of(F.col("project_name"))
     filed = link_results.select(*LINK_COLUMNS, project.alias("project"))
     folder = F.coalesce(folder_of(F.col("project")), F.lit(REFUSED_FOLDER))
@@ -85,7 +87,8 @@ def serve_requests(requests: DataFrame, usable: DataFrame, link_results: DataFra
     for project in pending:
         files.leave_receipt(project_path(root, project), COMPLETE)
         files.leave_receipt(project_path(root, project), receipts[project])
-    return _answers(asked, read_written(spark, root, [*usable.columns, "project"]))
+    stored = read_written(spark, root, [*usable.columns, "project"])
+    return _answers(asked, stored.where(F.col("project").isin([folder_name(project) for project in receipts])))
 
 
 def _answers(asked: DataFrame, served: DataFrame) -> DataFrame:

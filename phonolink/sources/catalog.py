@@ -11,8 +11,13 @@ from phonolink.operators.records import union_all
 from phonolink.runtime import local_table
 from phonolink.sources.files import Entry, Files, literal_path
 
-# Files up to this size share one scan. A larger one gets its own, which stops at the header.
-SHARED_SCAN_BYTES = 16 << 20
+SHARED_SCAN_BYTES = 4 << 20
+
+
+def by_size(files: Sequence[Entry]) -> tuple[list[Entry], list[Entry]]:
+    """The files that are small enough to be read whole in a shared scan, and those worth a scan of their own."""
+    small = [file for file in files if file.size <= SHARED_SCAN_BYTES]
+    return small, [file for file in files if file.size > SHARED_SCAN_BYTES]
 
 
 def _placed_lines(spark: SparkSession, files: Sequence[Entry]) -> DataFrame:
@@ -24,13 +29,15 @@ def _placed_lines(spark: SparkSession, files: Sequence[Entry]) -> DataFrame:
 def with_headers(listing: DataFrame, files: Sequence[Entry]) -> DataFrame:
     """Add ``header``, the names in the first line with content, to a table that names ``files`` by ``uri_path``.
 
-    A row without a file, or whose file has no such line, gets no names.
+    A row without a file, or whose file has no such line, gets no names. The scan of a large file
+    stops at its header.
     """
     spark = listing.sparkSession
     if not files:
         return listing.withColumn("header", F.expr("CAST(array() AS ARRAY<STRING>)")).drop("uri_path")
-    scans = [_placed_lines(spark, [file]).coalesce(1).limit(1) for file in files if file.size > SHARED_SCAN_BYTES]
-    if small := [file for file in files if file.size <= SHARED_SCAN_BYTES]:
+    small, large = by_size(files)
+    scans = [_placed_lines(spark, [file]).coalesce(1).limit(1) for file in large]
+    if small:
         scans.append(_placed_lines(spark, small))
     first_lines = union_all(scans).groupBy("file_path").agg(F.expr("min_by(value, place) AS header"))
     by_path = first_lines.selectExpr("parse_url(file_path, 'PATH') AS uri_path", "header")
@@ -53,10 +60,11 @@ def catalog(spark: SparkSession, folder: str) -> DataFrame:
     files.require(folder, "folder")
     leading = {}
     for entry in files.entries(folder):
-        candidates = files.entries(entry.path) if entry.is_folder else [entry]
-        parts = [part for part in candidates if is_csv_name(part.name) and not part.is_folder]
-        if parts:
-            leading[entry.name] = min(parts, key=lambda part: (part.size == 0, part.size))
+        for part in files.listing(entry.path) if entry.is_folder else [entry]:
+            if is_csv_name(part.name) and not part.is_folder:
+                leading[entry.name] = part
+                if part.size:
+                    break
     rows = [(name, part.uri_path) for name, part in leading.items()]
     listing = local_table(spark, rows, "name string, uri_path string")
     described = describe_headers(with_headers(listing, list(leading.values())))

@@ -26,6 +26,8 @@ _VERBATIM = _DIALECT | {"header": False} | dict.fromkeys(["sep", "quote", "escap
 # A part whose cells may hold line breaks is read by one task, so parts are kept small.
 ROWS_PER_PART = 1_000_000
 
+_WRITING = {"emptyValue": "", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "maxRecordsPerFile": ROWS_PER_PART}
+
 
 def text_schema(columns: Sequence[str]) -> StructType:
     """A schema of nullable text columns."""
@@ -44,8 +46,7 @@ def written_names(columns: Sequence[str]) -> list[str]:
 def _csv_writer(df: DataFrame) -> DataFrameWriter:
     """A lone column is quoted, or an empty cell would be a blank line."""
     names = written_names(df.columns)
-    options = {"emptyValue": "", "quoteAll": len(names) == 1, "maxRecordsPerFile": ROWS_PER_PART}
-    return df.toDF(*names).write.format("csv").options(**_DIALECT, **options)
+    return df.toDF(*names).write.format("csv").options(**_DIALECT, **_WRITING, quoteAll=len(names) == 1)
 
 
 def read_records(spark: SparkSession, path: str, multiline: bool = False) -> DataFrame:
@@ -60,7 +61,7 @@ def read_records(spark: SparkSession, path: str, multiline: bool = False) -> Dat
 
 def read_deliveries(spark: SparkSession, path: str, multiline: bool = False) -> DataFrame:
     """Read the ``.csv`` files at ``path``, and fail rather than mix up the columns of files with other headers."""
-    if not any(is_csv_name(entry.name) and entry.size for entry in Files(spark).entries(path)):
+    if not any(is_csv_name(entry.name) and entry.size for entry in Files(spark).listing(path)):
         raise FileNotFoundError(f"there is no .csv file with content at {path}")
     columns = _reader(spark, pathGlobFilter=CSV_GLOB).load(literal_path(path)).columns
     checking = _reader(spark, pathGlobFilter=CSV_GLOB, multiLine=multiline, enforceSchema=False)

@@ -80,17 +80,18 @@ class Files:
         system, location = self._locate(path)
         return system.getContentSummary(location).getLength()
 
-    def entries(self, folder: str) -> list[Entry]:
-        """What a folder holds, part files in their order. Names that Spark hides are left out."""
+    def listing(self, folder: str) -> Iterator[Entry]:
+        """What a folder holds, one by one and in any order. Names that Spark hides are left out."""
         system, location = self._locate(folder)
-        found = []
         for status in system.listStatus(location) if system.exists(location) else []:
             path = status.getPath()
             name = path.getName()
             if not name.startswith(("_", ".")):
-                uri_path = path.toUri().getRawPath()
-                found.append(Entry(name, path.toString(), uri_path, status.isDirectory(), status.getLen()))
-        return sorted(found, key=_natural_order)
+                yield Entry(name, path.toString(), path.toUri().getRawPath(), status.isDirectory(), status.getLen())
+
+    def entries(self, folder: str) -> list[Entry]:
+        """The whole ``listing``, with numbered names, such as those of part files, in their order."""
+        return sorted(self.listing(folder), key=_natural_order)
 
     def write_text(self, path: str, text: str = "") -> None:
         """Write a small UTF-8 file, making its folder if need be."""

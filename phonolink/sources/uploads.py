@@ -16,20 +16,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from phonolink.functions.cells import quoted
-from phonolink.functions.csv_text import has_content, split_fields
+from phonolink.functions.csv_text import has_content, lines_after_header, split_fields
 from phonolink.operators.records import union_all
 from phonolink.runtime import local_table
-from phonolink.sources.catalog import with_headers
+from phonolink.sources.catalog import by_size, with_headers
 from phonolink.sources.files import Entry, Files, literal_path
 
 NOTICE_SCHEMA = "upload_id bigint, file_name string"
 
+_LINE_SCHEMA = "value string, upload_id bigint"
+
 
 @dataclass(frozen=True)
 class Upload:
-    """One uploaded file, read as CSV by its own header."""
+    """One uploaded file."""
 
-    spark: SparkSession
     upload_id: int
     file_name: str
     header: Sequence[str]
@@ -39,27 +40,6 @@ class Upload:
         """True if the header has each of these exact names."""
         return set(columns) <= set(self.header)
 
-    def _lines(self, chunks: Sequence[Entry]) -> DataFrame:
-        return self.spark.read.text([literal_path(chunk.path) for chunk in chunks]).where(has_content("value"))
-
-    def record_lines(self) -> DataFrame:
-        """``upload_id`` and the lines after the header, as ``value``."""
-        # When a single file is scanned, the row numbered 0 is its first.
-        lines = self._lines(self.chunks[:1]).where("monotonically_increasing_id() <> 0")
-        if self.chunks[1:]:
-            lines = lines.union(self._lines(self.chunks[1:]))
-        return lines.selectExpr(f"{self.upload_id}L AS upload_id", "value")
-
-    def read(self) -> DataFrame:
-        """The records as ``field_0`` and so on, since header names may repeat. An empty or absent field is null."""
-        cells = [f"nullif(get(fields, {place}), '') AS field_{place}" for place in range(len(self.header))]
-        return _with_fields(self.record_lines()).selectExpr(*cells)
-
-
-def _with_fields(lines: DataFrame) -> DataFrame:
-    """Split each line once: filters on the cells cannot be pushed through an explode, to split it again."""
-    return lines.select("upload_id", F.explode(F.array(split_fields("value"))).alias("fields"))
-
 
 def header_table(spark: SparkSession, uploads: Sequence[Upload]) -> DataFrame:
     """``upload_id``, ``file_name`` and ``header`` of these files."""
@@ -67,28 +47,21 @@ def header_table(spark: SparkSession, uploads: Sequence[Upload]) -> DataFrame:
     return local_table(spark, rows, f"{NOTICE_SCHEMA}, header array<string>")
 
 
-def read_fields(spark: SparkSession, uploads: Sequence[Upload]) -> DataFrame:
-    """``upload_id`` and the array of ``fields`` of every record in these files."""
-    lines = [upload.record_lines() for upload in uploads if upload.header]
-    return _with_fields(union_all([local_table(spark, [], "upload_id bigint, value string"), *lines]))
-
-
-def read_uploads(spark: SparkSession, uploads: Sequence[Upload], columns: Sequence[str]) -> DataFrame:
-    """``file_name`` and ``columns`` of those files that have them all. A repeated name means its first column."""
-    fitting = [upload for upload in uploads if upload.has_columns(columns)]
-    rows = [(upload.upload_id, upload.file_name, list(map(upload.header.index, columns))) for upload in fitting]
-    layouts = local_table(spark, rows, f"{NOTICE_SCHEMA}, places array<int>")
-    cells = [f"nullif(get(fields, places[{number}]), '') AS {quoted(name)}" for number, name in enumerate(columns)]
-    return read_fields(spark, fitting).join(layouts, "upload_id").selectExpr("file_name", *cells)
-
-
 @dataclass(frozen=True)
 class UploadFolder:
-    """Uploaded files under ``root``."""
+    """Uploaded files under ``root``, each read as CSV by its own header."""
 
     spark: SparkSession
     root: str
 
+    def path_of(self, upload_id: int) -> str:
+        """The folder for one upload. Put the file there under any name, whole or in chunks, and ``announce`` it."""
+        return f"{self.root}/files/upload_id={upload_id}"
+
+    def announce(self, uploads: DataFrame) -> None:
+        """Make stored files known by their ``upload_id`` and ``file_name``."""
+        uploads.select("upload_id", "file_name").write.parquet(f"{self.root}/notices", mode="append")
+
     def receive(self, uploads: DataFrame, lines: DataFrame) -> None:
         """Store files that are given as numbered lines, then announce them. Blank lines are not kept."""
         (
@@ -100,7 +73,7 @@ class UploadFolder:
             .option("partitionOverwriteMode", "dynamic")
             .text(f"{self.root}/files")
         )
-        uploads.select("upload_id", "file_name").write.parquet(f"{self.root}/notices", mode="append")
+        self.announce(uploads)
 
     def notices(self) -> DataFrame:
         """All files that have arrived."""
@@ -114,7 +87,7 @@ class UploadFolder:
         """The headers and chunks of the announced files. Like any listing, this costs a row per file."""
         files = Files(self.spark)
         names = dict(notices.select("upload_id", "file_name").collect())
-        chunks = {number: files.entries(f"{self.root}/files/upload_id={number}") for number in names}
+        chunks = {number: files.entries(self.path_of(number)) for number in names}
         rows = [(number, names[number], parts[0].uri_path if parts else None) for number, parts in chunks.items()]
         listing = local_table(self.spark, rows, f"{NOTICE_SCHEMA}, uri_path string")
         return with_headers(listing, [parts[0] for parts in chunks.values() if parts]), chunks
@@ -127,7 +100,33 @@ class UploadFolder:
     def open(self, notices: DataFrame) -> list[Upload]:
         """These files, ready to be read."""
         headers, chunks = self._listed(notices)
-        return [
-            Upload(self.spark, file.upload_id, file.file_name, file.header, chunks[file.upload_id])
-            for file in headers.collect()
-        ]
+        return [Upload(row.upload_id, row.file_name, row.header, chunks[row.upload_id]) for row in headers.collect()]
+
+    def _scan(self, chunks: Sequence[Entry], whole: bool = False) -> DataFrame:
+        """``upload_id`` and as ``value`` each line with content, or each ``whole`` chunk."""
+        reader = self.spark.read.schema(_LINE_SCHEMA).option("basePath", f"{self.root}/files")
+        return reader.text([literal_path(chunk.path) for chunk in chunks], wholetext=whole).where(has_content("value"))
+
+    def read_fields(self, uploads: Sequence[Upload]) -> DataFrame:
+        """``upload_id`` and the array of ``fields`` of every record in these files.
+
+        A header is known only by its place. Small first chunks are therefore read whole, and a large one
+        gets a scan of its own, in which the row numbered 0 is its first. All other chunks share one scan.
+        """
+        small, large = by_size([upload.chunks[0] for upload in uploads if upload.chunks])
+        scans = [self._scan([chunk]).where("monotonically_increasing_id() <> 0") for chunk in large]
+        if small:
+            scans.append(self._scan(small, whole=True).withColumn("value", F.explode(lines_after_header("value"))))
+        if later := [chunk for upload in uploads for chunk in upload.chunks[1:]]:
+            scans.append(self._scan(later))
+        lines = union_all(scans or [local_table(self.spark, [], _LINE_SCHEMA)])
+        # Filters on the cells cannot be pushed through an explode, so each line is split only once.
+        return lines.select("upload_id", F.explode(F.array(split_fields("value"))).alias("fields"))
+
+    def read_columns(self, uploads: Sequence[Upload], columns: Sequence[str]) -> DataFrame:
+        """``file_name`` and ``columns`` of those files that have them all. A repeated name means its first column."""
+        fitting = [upload for upload in uploads if upload.has_columns(columns)]
+        rows = [(upload.upload_id, upload.file_name, list(map(upload.header.index, columns))) for upload in fitting]
+        layouts = local_table(self.spark, rows, f"{NOTICE_SCHEMA}, places array<int>")
+        cells = [f"nullif(get(fields, places[{number}]), '') AS {quoted(name)}" for number, name in enumerate(columns)]
+        return self.read_fields(fitting).join(layouts, "upload_id").selectExpr("file_name", *cells)

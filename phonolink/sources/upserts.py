@@ -22,7 +22,7 @@ class UpsertTable:
 
     The newest row has the greatest ``newest_by`` values and, among equals, the last commit. A commit
     counts only once it is complete, so a stop leaves the old table or the new one, and applying the
-    last batch again changes nothing.
+    last batch again changes nothing. Commits before the last complete snapshot are no longer read.
     """
 
     spark: SparkSession
@@ -36,8 +36,11 @@ class UpsertTable:
 
     def _commit_count(self) -> int:
         files = Files(self.spark)
-        count = len(files.entries(self.path))
-        return count - 1 if count and not files.has_receipt(self._folder(count - 1), _COMMITTED) else count
+        commits = files.entries(self.path)
+        if not commits:
+            return 0
+        last = int(commits[-1].name.removeprefix("commit-"))
+        return last + 1 if files.has_receipt(self._folder(last), _COMMITTED) else last
 
     def _since_snapshot(self, count: int) -> DataFrame:
         first = (count - 1) // SNAPSHOT_EVERY * SNAPSHOT_EVERY

@@ -14,7 +14,7 @@ from phonolink.operators.upload_checks import current_files
 from phonolink.runtime import local_table
 from phonolink.sources.csv_files import read_written, replace_partitions, text_schema
 from phonolink.sources.files import Files
-from phonolink.sources.uploads import NOTICE_SCHEMA, UploadFolder, read_uploads
+from phonolink.sources.uploads import NOTICE_SCHEMA, UploadFolder
 from phonolink.streaming.sinks import BatchTable, start
 
 
@@ -39,7 +39,7 @@ class EncodedUploads:
             known = self._journal.read().drop("outcome").union(batch)
             newest = uploads.open(current_files(known).join(batch, "upload_id", "left_semi"))
             fitting = [upload for upload in newest if upload.has_columns(needed)]
-            records = read_uploads(self.spark, fitting, needed).where(is_usable(self.columns, self.id_col))
+            records = uploads.read_columns(fitting, needed).where(is_usable(self.columns, self.id_col))
             encoded = digest_columns(phonetic_codes(records, self.columns), self.columns)
             tables = encoded.withColumn("table", folder_of(F.col("file_name")))
             replaced = [folder_name(upload.file_name) for upload in newest]

@@ -192,6 +192,19 @@ def test_an_exchange_step_by_step_on_the_command_line(spark, owners, tmp_path, c
     assert "people: NCID, last_name" in printed.out and "project name" in printed.err
 
 
+def test_an_outside_linkers_result_on_the_command_line(spark, owners, tmp_path):
+    source, workspace = owners[0].source, owners[0].workspace
+    links = "project_name,ncid,partner_code,partner_ncid,linked_at\nDEMO,007,b,B006,\nDemo,Fake Index,b,B001,\n"
+    (tmp_path / "links.csv").write_text(links)
+    assert cli.main(["encode", source, workspace, "--id", "NCID", "--noise", "20", "--lifelike"], spark) == 0
+    assert cli.main(["top-up", workspace, "--id", "NCID", "--noise", "100"], spark) == 0
+    assert cli.main(["import-links", source, workspace], spark) == 2
+    assert cli.main(["import-links", f"{tmp_path}/links.csv", workspace], spark) == 0
+    assert cli.main(["recover", workspace, "Demo", "--link-id", "ncid"], spark) == 0
+    assert ids(phonolink.read_encoded(spark, workspace)).count(DECOY_ID) == 5
+    assert ids(phonolink.read_matches(spark, workspace, "Demo")) == ["007"]
+
+
 def test_whole_exchange_and_ready_made_query_on_the_command_line(spark, owners, tmp_path, small_dir):
     left, right = owners
     parties = ["--left", left.source, left.workspace, "--right", right.source, right.workspace]

@@ -1,5 +1,5 @@
 from collections import Counter
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 import pytest
 
@@ -30,6 +30,12 @@ def test_an_import_replaces_only_its_own_projects(spark, tmp_path):
     assert all(path.is_relative_to(f"{root}/links") for path in tmp_path.rglob("*") if path.is_file())
 
 
+def test_times_are_landed_to_the_microsecond(spark, tmp_path):
+    moment = START + timedelta(microseconds=123_456)
+    projects.import_link_results(plain.table(spark, "link_results", [("Demo", "1", "a", "2", moment)]), str(tmp_path))
+    assert datetime.fromisoformat(phonolink.read_links(spark, str(tmp_path), "Demo").first().linked_at) == moment
+
+
 def test_erasure_leaves_no_trace_and_nothing_for_a_second_run(spark, tmp_path):
     root = str(tmp_path)
     stored = [(project, "1", "gone") for project in ("Demo", "only", None)]

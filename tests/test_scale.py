@@ -34,6 +34,23 @@ def test_a_hot_key_gives_each_pair_once_from_several_tasks(spark, configure, n_l
     assert largest_task_share(pairs) < 0.4
 
 
+def test_hot_keys_beyond_the_first_look_are_tiled_too(spark, monkeypatch):
+    monkeypatch.setattr(skew, "FIRST_LOOK_KEYS", 3)
+    probe = spark.range(1000).selectExpr("IF(id < 500, id % 10, id) AS key")
+    assert len(skew.forecast_join(probe, probe, ["key"]).grids) == 10
+
+
+def test_tolerant_links_of_a_hot_person_are_each_found_once(spark):
+    def owner(age):
+        others = "IF(key = -1, 'X', decode(unhex(lpad(hex(65536 + id), 8, '0')), 'UTF-32'))"
+        return lopsided(spark, 3000).selectExpr("id", "'id'", *[others] * 5, age).toDF("row_no", "ncid", *ATTRIBUTES)
+
+    links = tolerant.link_all_but_one(owner("'40'"), owner("IF(id % 2 = 0, '40', '50')"))
+    assert "_salt" in plan_of(links)
+    counts = links.groupBy("n_agree").agg(F.count("*"), F.count_distinct("a_row_no", "b_row_no"))
+    assert bag(counts) == {(5, 501_000, 501_000): 1, (6, 501_000, 501_000): 1}
+
+
 def test_even_keys_are_joined_without_salt(spark):
     assert "_salt" not in plan_of(skew.join_pairs(spark.range(50_000), spark.range(50_000), ["id"]))
 

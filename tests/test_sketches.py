@@ -30,7 +30,8 @@ def test_distinct_key_estimates_against_exact_counts(spark, data_dir):
         assert n_records == len(codes) and n_keys == pytest.approx(exact, rel=0.05)
 
 
-def test_estimates_beyond_the_sketch_size_ignore_repeats_and_order(spark):
+def test_estimates_beyond_the_sketch_size_ignore_repeats_and_order(spark, monkeypatch):
+    monkeypatch.setattr(sketches, "MERGE_FAN_IN", 3)
     records = numbered_people(spark, 0, 60_000)
     estimates = dict(sketches.estimate_distinct_keys(records.coalesce(1)).drop("n_records").collect())
     assert estimates[",".join(ATTRIBUTES)] == pytest.approx(60_000, rel=0.05)
@@ -68,7 +69,8 @@ def test_frequent_digests_against_exact_counts(spark, data_dir):
                 assert count < 0.01 * total
 
 
-def test_frequent_values_among_more_values_than_counters(spark):
+def test_frequent_values_among_more_values_than_counters(spark, monkeypatch):
+    monkeypatch.setattr(sketches, "MERGE_FAN_IN", 3)
     mostly_unique = "CASE WHEN id % 100 = 0 THEN 'in' WHEN id % 201 = 1 THEN 'out' ELSE string(id) END AS v"
     values = spark.range(200_000).selectExpr(mostly_unique)
     ((_, value, estimate, _),) = sketches.frequent_values(values, queries.DOMINANT_SHARE, ["v"]).collect()

@@ -1,4 +1,5 @@
 import csv
+import shutil
 from collections import Counter
 from itertools import chain
 from types import SimpleNamespace
@@ -167,6 +168,11 @@ def test_upserts_keep_the_newest_row_across_snapshots_and_stops(spark, tmp_path,
         expected |= {key: max(version, expected.get(key, 0)) for key, version in batch}
     assert bag(table.read()) == Counter(expected.items())
 
+    shutil.copytree(tmp_path / "table/commit-6", tmp_path / "trimmed/commit-6")
+    trimmed = UpsertTable(spark, f"{tmp_path}/trimmed", schema, ["k"], ["version"])
+    trimmed.upsert(local_table(spark, [("d", 1)], schema))
+    assert dict(trimmed.read().collect()) == expected | {"d": 1}
+
 
 def session_like(master, folder):
     chosen = []

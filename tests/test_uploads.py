@@ -13,7 +13,9 @@ from phonolink.operators.decoys import DECOY_DIGITS, DECOY_LETTERS
 from phonolink.plans import intake
 from phonolink.queries import uploads
 from phonolink.queries.inputs import upload_folder
+from phonolink.sources import catalog
 from phonolink.sources.tables import read_table
+from phonolink.sources.uploads import UploadFolder
 from phonolink.sources.workspace import input_path
 from tests import plain
 from tests.odd_tables import PERSON_HEADER
@@ -59,11 +61,27 @@ def test_landed_tables_are_measured(spark, data_dir):
     assert bag(uploads.ingest_uploads(spark, data_dir)) == expected
 
 
+@pytest.fixture(params=[0, catalog.SHARED_SCAN_BYTES], ids=["large", "small"])
+def file_size(request, monkeypatch):
+    monkeypatch.setattr(catalog, "SHARED_SCAN_BYTES", request.param)
+
+
+@pytest.mark.usefixtures("file_size")
 def test_files_in_many_chunks_and_splits_lose_only_their_header(spark, odd_dir, configure):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.files.maxPartitionBytes": "2000"})
     assert_matches_statement(uploads.read_upload_records(spark, odd_dir), "read_upload_records", odd_dir)
 
 
+@pytest.mark.usefixtures("file_size")
+def test_a_file_can_be_put_into_the_folder_as_it_is(spark, tmp_path):
+    folder = UploadFolder(spark, str(tmp_path))
+    Path(folder.path_of(7)).mkdir(parents=True)
+    Path(folder.path_of(7), "as received").write_bytes('\ufeff\r\nname,id\r\n"Lee, Jo",007\r\nname,id'.encode())
+    folder.announce(plain.table(spark, "uploads", [(7, "roll.csv", None)]))
+    records = intake.read_upload_records(folder, ["id", "name"])
+    assert bag(records) == Counter([("roll.csv", "007", "Lee, Jo"), ("roll.csv", "id", "name")])
+
+
 def test_a_rerun_completes_the_requests_without_doubling_rows(spark, odd_dir, tmp_path, monkeypatch):
     requests, folder = read_table(spark, odd_dir, "encode_requests"), upload_folder(spark, odd_dir)
     replace_tables = intake.replace_tables
