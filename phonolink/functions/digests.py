@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from phonolink.functions.cells import literal, quoted
 
-# A digest is the whole cell: 64 lower-case hex characters.
-DIGEST_PATTERN = r"\A[0-9a-f]{64}\z"
+# A digest is the whole cell: 64 lower-case hex characters. Java matches listed characters faster than ranges.
+DIGEST_PATTERN = r"\A[0123456789abcdef]{64}\z"
 
 # The block size and pad bytes of HMAC-SHA-256 (RFC 2104).
 _BLOCK_BYTES = 64

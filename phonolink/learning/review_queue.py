@@ -12,7 +12,7 @@ from phonolink.learning.verdicts import PAIR, decided
 from phonolink.model import ATTRIBUTES, ROW_NO
 from phonolink.operators.encoding import sign_identified
 from phonolink.operators.tolerant import agreeing_pairs, all_but_one, odd_attribute
-from phonolink.runtime import local_table, materialize
+from phonolink.runtime import local_table, materialize, run_concurrently
 
 
 def _first_tickets(pairs: DataFrame, stratum: Sequence[str], n: int) -> DataFrame:
@@ -51,11 +51,9 @@ def distinct_candidates(
 
     To the model such records are the same, so a mass of them makes one question and not millions.
     """
-    firsts = [
-        materialize(sign_identified(records, attributes).groupBy("signature").agg(F.min(ROW_NO).alias(ROW_NO)))
-        for records in (left, right)
-    ]
-    return agreeing_pairs(*firsts, keys, attributes)
+    signed = [sign_identified(records, attributes) for records in (left, right)]
+    firsts = [rows.groupBy("signature").agg(F.min(ROW_NO).alias(ROW_NO)) for rows in signed]
+    return agreeing_pairs(*run_concurrently(left.sparkSession, materialize, firsts), keys, attributes)
 
 
 def plan_picks(model: MatchModel, available: np.ndarray, n_picks: int) -> list[tuple[int, float]]:

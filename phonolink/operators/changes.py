@@ -73,10 +73,11 @@ def record_versions(records: DataFrame, changes: DataFrame, attributes: Sequence
     """
     latest = materialize(latest_changes(changes, attributes).select(*RECORD_KEY, "signature"))
     changed = latest.select(*RECORD_KEY, F.lit(True).alias("changed"))
-    old = look_up(sign_usable(records, attributes), changed, RECORD_KEY, "left").selectExpr(
+    exported = sign_usable(records, attributes).select(*RECORD_KEY, "signature").distinct()
+    old = look_up(exported, changed, RECORD_KEY, "left").selectExpr(
         *RECORD_KEY, "signature", "true AS before", "changed IS NULL AS after"
     )
-    return old.distinct().union(latest.where(F.col("signature").isNotNull()).selectExpr("*", "false", "true"))
+    return old.union(latest.where(F.col("signature").isNotNull()).selectExpr("*", "false", "true"))
 
 
 def links_before(versions: DataFrame) -> DataFrame:

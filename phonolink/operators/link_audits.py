@@ -36,10 +36,11 @@ def verify_link_results(
     sound = link_results.where(flaw.isNull()).select(_LINK)
 
     named = sound.selectExpr("partner_code AS owner_code", f"partner_ncid AS {ID}").distinct()
-    signed = sign_usable(stack_owners(partners), attributes).select("owner_code", ID, "signature")
+    signed = sign_usable(stack_owners(partners), attributes).select("owner_code", ID, "signature").distinct()
     encoded = signature_digests(look_up(signed, named, ["owner_code", ID], "left_semi"), attributes)
-    everyone = encoded.unionByName(stack_owners({_PUBLISHER: usable_records(published, ID, attributes)}))
-    checked = _compare_ends(sound.distinct(), materialize(with_fingerprint(everyone, attributes).distinct()))
+    own = with_fingerprint(stack_owners({_PUBLISHER: usable_records(published, ID, attributes)}), attributes)
+    held = materialize(with_fingerprint(encoded, attributes).unionByName(own.distinct()))
+    checked = _compare_ends(sound.distinct(), held)
 
     links = link_results.groupBy(project_label(F.col("project_name")).alias("project"), *_LINK).count()
     finding = F.coalesce(flaw, F.expr("CASE WHEN agrees THEN 'confirmed' WHEN NOT agrees THEN 'disagrees' END"))

@@ -98,15 +98,17 @@ def link_in_groups(left: DataFrame, right: DataFrame, id_col: str, on: Sequence[
     the other owner's first, so m and n IDs take m + n - 1 rows, and recovery finds the same matches.
     """
     on = link_attributes(left, right, id_col, on)
-    rows = materialize(stack_owners({"a": _keyed_ids(left, id_col, on), "b": _keyed_ids(right, id_col, on)}))
+    keyed = stack_owners({"a": _keyed_ids(left, id_col, on), "b": _keyed_ids(right, id_col, on)})
+    ids = materialize(keyed.distinct())
     firsts = [F.expr(f"min(IF(owner_code = '{owner}', id, NULL)) AS first_{owner}") for owner in "ab"]
     return (
-        look_up(rows, rows.groupBy("key").agg(*firsts).dropna(), ["key"])
+        look_up(ids, ids.groupBy("key").agg(*firsts).dropna(), ["key"])
+        .where("owner_code = 'a' OR id <> first_b")
         .selectExpr(
-            "IF(owner_code = 'a', id, first_a) AS left_id", "IF(owner_code = 'b', id, first_b) AS right_id", "key"
+            "IF(owner_code = 'a', id, first_a) AS left_id",
+            "IF(owner_code = 'b', id, first_b) AS right_id",
+            "hex(key) AS link_group",
         )
-        .distinct()
-        .selectExpr("left_id", "right_id", "hex(key) AS link_group")
     )
 
 

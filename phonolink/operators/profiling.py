@@ -53,17 +53,13 @@ def audit_record_ids(owners: Mapping[str, DataFrame], attributes: Sequence[str]
     """
     key = ["owner_code", ID]
     records = stack_owners(owners).where(is_present(ID))
-    repeated = records.groupBy(*key).count().where(F.col("count") > 1)
-    spellings = (
-        look_up(records, repeated, key, "left_semi")
-        .groupBy(*key, *[F.coalesce(cell(name), F.lit("")).alias(name) for name in attributes])
-        .count()
-    )
+    spellings = records.fillna("").groupBy(*key, *map(cell, attributes)).count()
     return (
         spellings.groupBy(*key, signature(attributes))
         .agg(F.sum("count").alias("n_rows"), F.count("*").alias("n_spellings"))
         .groupBy(*key)
         .agg(F.sum("n_rows").alias("n_rows"), F.sum("n_spellings").alias("n_spellings"), F.count("*").alias("n_keys"))
+        .where("n_rows > 1")
         .withColumn("finding", F.expr("IF(n_spellings = 1, 'copies', IF(n_keys = 1, 'variants', 'conflict'))"))
     )
 

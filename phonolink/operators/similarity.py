@@ -27,7 +27,7 @@ MISS_CHANCE = 0.02
 
 def band_shape(n_texts: int, threshold: float) -> tuple[int, int]:
     """``(bands, hashes per band)``. Bands lengthen as the table grows, so chance meetings per text stay few."""
-    length = max(4, math.ceil(math.log(max(n_texts, 1) / 250, 5)))
+    length = max(4, math.ceil(math.log(max(n_texts, 1) / 1000, 5)))
     return math.ceil(math.log(MISS_CHANCE) / math.log(1 - threshold**length)), length
 
 

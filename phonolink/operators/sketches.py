@@ -139,9 +139,9 @@ def bloom_filter(signed: DataFrame) -> DataFrame:
     """A Bloom filter of the signatures as a table of ``word_no, bits, n_words``.
 
     Each key sets bits in a single word. The filter is thus built by a group-by and probed by a join,
-    and never has to fit one machine.
+    and never has to fit one machine. Empty words are not stored, so repeated keys only make it sparser.
     """
-    n_words = signed.agg(F.approx_count_distinct("signature")).first()[0] // KEYS_PER_WORD + 1
+    n_words = signed.count() // KEYS_PER_WORD + 1
     words = signed.groupBy(_word_no(n_words)).agg(F.bit_or(_key_bits()).alias("bits"))
     return words.withColumn("n_words", F.lit(n_words).cast("long"))
 

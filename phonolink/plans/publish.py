@@ -11,7 +11,7 @@ from phonolink.operators.decoys import check_noise, top_up_decoys
 from phonolink.operators.encoding import encode_dataset, obscure_order, signature_digests
 from phonolink.operators.ordering import with_position
 from phonolink.operators.privacy import with_id_counts, with_tokens
-from phonolink.operators.records import unusable_records
+from phonolink.operators.records import keep_where, unusable_records
 from phonolink.operators.validation import detect_id_column, validate_digests
 from phonolink.runtime import materialize
 from phonolink.sources.csv_files import compact_csv, read_records, write_csv_and_compact
@@ -81,7 +81,8 @@ def quarantine_incomplete(records: DataFrame, folder: str, attributes: Sequence[
 def quarantine_damaged(encoded: DataFrame, folder: str, attributes: Sequence[str] = ATTRIBUTES) -> DataFrame:
     """Split an encoded table into ``accepted`` and ``quarantine``. Returns all rows with their flags."""
     checked = validate_digests(encoded, attributes)
-    stored = write_tables(folder, accepted=checked.where("is_valid"), quarantine=checked.where("NOT is_valid"))
+    is_valid = F.col("is_valid")
+    stored = write_tables(folder, accepted=keep_where(checked, is_valid), quarantine=keep_where(checked, ~is_valid))
     return stored["accepted"].union(stored["quarantine"])
 
 

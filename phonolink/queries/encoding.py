@@ -251,8 +251,8 @@ PUBLISH_EXCHANGE_FILE_SQL = f"""
 
 def validate_published_file(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each row of owner c's file checked for damaged digests and leaked clear text."""
-    checked = publish.quarantine_damaged(read_table(spark, data_dir, "encoded_c"), scratch_folder(spark, "validated"))
-    return checked.drop(*ATTRIBUTES)
+    published = read_table(spark, data_dir, "encoded_c")
+    return publish.quarantine_damaged(published, scratch_folder(spark, "validated")).drop(*ATTRIBUTES)
 
 
 VALIDATE_PUBLISHED_FILE_SQL = f"""
