@@ -15,6 +15,9 @@ from phonolink.runtime import local_table
 PATTERN = ["agreement", "gaps"]
 FOLDS = 10
 
+# Bounds the counts that leave the cluster, and the broadcast scores, to 59,049 patterns per fold.
+MAX_ATTRIBUTES = 10
+
 # Ridge penalties. With few verdicts, the model falls back on the plain number of agreeing attributes.
 _COUNT_PENALTY = 0.05
 _ATTRIBUTE_PENALTY = 1.0
@@ -26,6 +29,8 @@ _MAX_NEWTON_STEPS = 200
 @cache
 def patterns(width: int) -> tuple[tuple[int, int], ...]:
     """Every possible ``(agreement, gaps)``: each attribute agrees, differs or is missing. 729 for six."""
+    if width > MAX_ATTRIBUTES:
+        raise ValueError(f"a match model takes at most {MAX_ATTRIBUTES} attributes, not {width}")
     masks = range(1 << width)
     return tuple((agreement, gaps) for agreement in masks for gaps in masks if not agreement & gaps)
 

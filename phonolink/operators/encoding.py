@@ -119,8 +119,8 @@ def sign_identified(df: DataFrame, attributes: Sequence[str] = ATTRIBUTES) -> Da
     return with_signature(df.where(has_real_id()), attributes)
 
 
-def signature_digests(df: DataFrame, attributes: Sequence[str] = ATTRIBUTES) -> DataFrame:
+def signature_digests(df: DataFrame, attributes: Sequence[str] = ATTRIBUTES, secret: str | None = None) -> DataFrame:
     """Replace ``signature`` by one digest column per attribute, in its place."""
     place = df.columns.index("signature")
     codes = df.select(*df.columns[:place], *code_columns(attributes), *df.columns[place + 1 :])
-    return digest_columns(codes, attributes)
+    return digest_columns(codes, attributes, secret)

@@ -2,8 +2,8 @@
 
 Records that share a key on some attributes hold all that is needed to count the choices which add
 further attributes, so a task counts those at once for a group that fits it. A larger group is split by
-the next attribute and tried again. This is the bottom-up cube of Beyer and Ramakrishnan (1999); for six
-attributes it shuffles about five copies of each distinct record in place of 63.
+the next attribute and tried again. This is the bottom-up cube of Beyer and Ramakrishnan (1999). With six
+attributes and no group too large, it shuffles five copies of each distinct record in place of 63.
 """
 
 from collections.abc import Iterator, Sequence

@@ -119,12 +119,15 @@ def link_records(left: DataFrame, right: DataFrame, on: Sequence[str] = ATTRIBUT
     return pairs.selectExpr("a_row_no", "b_row_no", f"a_{ID} AS left_id", f"b_{ID} AS right_id")
 
 
-def link_received(records: DataFrame, received: DataFrame, on: Sequence[str] = ATTRIBUTES) -> DataFrame:
+def link_received(
+    records: DataFrame, received: DataFrame, on: Sequence[str] = ATTRIBUTES, secret: str | None = None
+) -> DataFrame:
     """Pairs of an owner's clear record and a row that another owner published, compared as it stands."""
     on = link_attributes(records, received, ID, on)
 
     def own(rows: DataFrame) -> DataFrame:
-        return prefixed(with_fingerprint(signature_digests(sign_usable(rows, on), on), on), "a", ["fingerprint"])
+        encoded = signature_digests(sign_usable(rows, on), on, secret)
+        return prefixed(with_fingerprint(encoded, on), "a", ["fingerprint"])
 
     def theirs(rows: DataFrame) -> DataFrame:
         return prefixed(with_fingerprint(rows.where(is_usable(on)), on), "b", ["fingerprint"])

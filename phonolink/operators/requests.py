@@ -91,6 +91,6 @@ def requested_decoys(sized: DataFrame, seed: str) -> DataFrame:
     )
 
 
-def encoded_line() -> Column:
+def encoded_line(secret: str | None = None) -> Column:
     """The CSV line of a row's ``id`` and the digests of its ``codes``."""
-    return F.concat_ws(",", as_field(F.col("id")), F.transform("codes", lambda code: digest(code)))
+    return F.concat_ws(",", as_field(F.col("id")), F.transform("codes", lambda code: digest(code, secret)))

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from phonolink.functions.cells import quoted
-from phonolink.runtime import local_table, materialize, shuffle_partitions
+from phonolink.runtime import local_table, materialize, shuffle_partitions, tasks_for
 
 PROBE_FRACTION = 0.01
 MIN_PROBE_HITS = 8
@@ -178,6 +178,8 @@ def apply_to_small_groups(
     if n_large:
         large = materialize(sizes.where(is_large))
         rows, oversized = look_up(rows, large, [key], "left_anti"), look_up(rows, large, [key], "left_semi")
-    tasks = max((n_small_rows or 0) // (rows_per_task + 1) + 1, rows.sparkSession.sparkContext.defaultParallelism)
-    bundled = rows.selectExpr("*", f"int(pmod(xxhash64({quoted(key)}), {tasks})) AS _bundle")
+    spark = rows.sparkSession
+    n_bundles = max((n_small_rows or 0) // (rows_per_task + 1) + 1, tasks_for(spark, n_small_rows or 0))
+    tasks = min(n_bundles, shuffle_partitions(spark))
+    bundled = rows.selectExpr("*", f"int(pmod(xxhash64({quoted(key)}), {n_bundles})) AS _bundle")
     return bundled.repartitionById(tasks, "_bundle").groupBy("_bundle").applyInPandas(kernel, schema), oversized

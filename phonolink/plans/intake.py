@@ -77,7 +77,9 @@ def request_path(output: str, request_id: int) -> str:
     return f"{output}/encoded/request_id={request_id}"
 
 
-def run_encode_requests(requests: DataFrame, folder: UploadFolder, output: str, seed: str | None = None) -> DataFrame:
+def run_encode_requests(
+    requests: DataFrame, folder: UploadFolder, output: str, seed: str | None = None, secret: str | None = None
+) -> DataFrame:
     """Check all requests, encode the file of each valid one, and report what its folder holds.
 
     Finished requests go into a journal. A rerun skips them unless their file has been uploaded anew.
@@ -88,17 +90,18 @@ def run_encode_requests(requests: DataFrame, folder: UploadFolder, output: str,
     checked = materialize(check_requests(requests, header_table(spark, uploads)))
     pending = checked.where("refusal IS NULL").join(read_if_written(spark, journal, _JOURNAL), _SERVED, "left_anti")
     if not pending.isEmpty():
-        served = _encode(pending, folder.read_fields(uploads), f"{output}/encoded", seed_or_random(seed))
+        served = _encode(pending, folder.read_fields(uploads), f"{output}/encoded", seed_or_random(seed), secret)
         served.select(_SERVED + _COUNTS).write.parquet(journal, mode="append")
     answers = checked.join(read_if_written(spark, journal, _JOURNAL), _SERVED, "left")
     return answers.selectExpr("request_id", "coalesce(refusal, 'done') AS status", *_COUNTS)
 
 
-def _encode(accepted: DataFrame, records: DataFrame, root: str, seed: str) -> DataFrame:
+def _encode(accepted: DataFrame, records: DataFrame, root: str, seed: str, secret: str | None) -> DataFrame:
     """Write the tables of all these requests, records and decoys in random order, and return their sizes."""
     codes = materialize(requested_codes(accepted, records))
     sized = materialize(with_sizes(accepted, codes))
     tables = sized.selectExpr("request_id", "header", "n_records + n_decoys AS n_rows")
     rows = codes.union(requested_decoys(sized, seed))
-    replace_tables(rows, tables, root, "request_id", encoded_line(), order=F.xxhash64(F.lit(seed), "id", "codes"))
+    lot = F.xxhash64(F.lit(seed), "id", "codes")
+    replace_tables(rows, tables, root, "request_id", encoded_line(secret), order=lot)
     return sized

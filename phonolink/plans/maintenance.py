@@ -1,7 +1,7 @@
 """Stored tables that are kept up to date as owners change their records."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +11,7 @@ from phonolink.operators.changes import CHANGE_ORDER, latest_changes
 from phonolink.operators.encoding import encode_records, signature_digests
 from phonolink.operators.skew import look_up
 from phonolink.sources.csv_files import text_schema
-from phonolink.sources.files import literal_path
+from phonolink.sources.files import COMPLETE, Files, literal_path
 from phonolink.sources.upserts import UpsertTable
 
 
@@ -27,29 +27,40 @@ class EncodedTable:
     path: str
     owner_code: str
     attributes: Sequence[str] = ATTRIBUTES
+    secret: str | None = field(default=None, repr=False)
 
     @property
     def _record_schema(self) -> str:
         return text_schema([ID, *self.attributes]).toDDL()
 
+    @property
+    def _export(self) -> str:
+        return f"{self.path}/export"
+
     @property
     def _changes(self) -> UpsertTable:
         schema = f"{self._record_schema}, changed_at timestamp, change_id bigint"
         return UpsertTable(self.spark, f"{self.path}/changes", schema, [ID], CHANGE_ORDER)
 
     def create(self, records: DataFrame) -> None:
-        """Store the owner's export, encoded and without decoys. Fails if there is one already."""
-        encode_records(records, ID, self.attributes).write.parquet(f"{self.path}/export")
+        """Store the owner's export, encoded and without decoys. Fails if there is a complete one already."""
+        files = Files(self.spark)
+        if files.has_receipt(self._export, COMPLETE):
+            raise FileExistsError(f"there is an encoded table at {self.path} already")
+        encode_records(records, ID, self.attributes, self.secret).write.parquet(self._export, mode="overwrite")
+        files.leave_receipt(self._export, COMPLETE)
 
     def merge(self, changes: DataFrame) -> None:
         """Apply this owner's share of a batch of changes. Batches may come in any order, or again."""
         latest = latest_changes(changes.where(F.col("owner_code") == self.owner_code), self.attributes)
-        self._changes.upsert(signature_digests(latest.drop("owner_code"), self.attributes))
+        self._changes.upsert(signature_digests(latest.drop("owner_code"), self.attributes, self.secret))
 
     def read(self) -> DataFrame:
         """The current records, with the ``change_id`` that made each: null if it is as exported."""
+        if not Files(self.spark).has_receipt(self._export, COMPLETE):
+            raise FileNotFoundError(f"there is no complete encoded table at {self.path}")
         changes = self._changes.read()
-        export = self.spark.read.schema(self._record_schema).parquet(literal_path(f"{self.path}/export"))
+        export = self.spark.read.schema(self._record_schema).parquet(literal_path(self._export))
         untouched = look_up(export, changes.select(ID), [ID], "left_anti")
         return untouched.unionByName(changes.drop("changed_at").dropna(), allowMissingColumns=True)
 

@@ -12,8 +12,8 @@ from phonolink.operators.recovery import project_ids
 from phonolink.operators.skew import look_up
 from phonolink.runtime import materialize
 from phonolink.sources.csv_files import read_written, replace_partitions
-from phonolink.sources.files import Files
-from phonolink.sources.workspace import COMPLETE, links_root, matches_root, project_path
+from phonolink.sources.files import COMPLETE, Files
+from phonolink.sources.workspace import links_root, matches_root, project_path
 
 LINK_COLUMNS = ("project_name", ID, "partner_code", "partner_ncid", "linked_at")
 

@@ -98,12 +98,14 @@ def mask_record_ids(encoded: DataFrame, workspace: str, map_path: str, secret: s
     return private_map
 
 
-def publish_common_keys(records: DataFrame, columns: Sequence[str], k: int, folder: str) -> DataFrame:
+def publish_common_keys(
+    records: DataFrame, columns: Sequence[str], k: int, folder: str, secret: str | None = None
+) -> DataFrame:
     """Store and return an encoded ``extract`` in which at least ``k`` IDs share each key.
 
     Records with rarer keys go to the private table ``withheld``.
     """
-    counted = signature_digests(materialize(with_id_counts(records, columns)), columns)
+    counted = signature_digests(materialize(with_id_counts(records, columns)), columns, secret)
     stored = write_tables(
         folder, extract=counted.where(F.col("n_ids") >= k).drop(ROW_NO), withheld=counted.where(F.col("n_ids") < k)
     )

@@ -14,6 +14,9 @@ from pyspark.sql import SparkSession
 
 from phonolink.functions.names import folder_name
 
+# The receipt without which a folder is not read, since its writing may have been cut short.
+COMPLETE = "complete"
+
 _COPY_BUFFER_BYTES = 1 << 20
 
 # Copying less than this takes less time than starting tasks for it.

@@ -8,13 +8,11 @@ from pyspark.sql import functions as F
 
 from phonolink.operators.records import latest_per_key
 from phonolink.runtime import local_table
-from phonolink.sources.files import Files, literal_path
+from phonolink.sources.files import COMPLETE, Files, literal_path
 
 # Every so many commits the whole table is written, so a read never merges more folders than this.
 SNAPSHOT_EVERY = 16
 
-_COMMITTED = "committed"
-
 
 @dataclass(frozen=True)
 class UpsertTable:
@@ -40,7 +38,7 @@ class UpsertTable:
         if not commits:
             return 0
         last = int(commits[-1].name.removeprefix("commit-"))
-        return last + 1 if files.has_receipt(self._folder(last), _COMMITTED) else last
+        return last + 1 if files.has_receipt(self._folder(last), COMPLETE) else last
 
     def _since_snapshot(self, count: int) -> DataFrame:
         first = (count - 1) // SNAPSHOT_EVERY * SNAPSHOT_EVERY
@@ -57,7 +55,7 @@ class UpsertTable:
         if number and number % SNAPSHOT_EVERY == 0:
             batch = self._newest(self._since_snapshot(number).unionByName(batch))
         batch.write.parquet(self._folder(number), mode="overwrite")
-        Files(self.spark).leave_receipt(self._folder(number), _COMMITTED)
+        Files(self.spark).leave_receipt(self._folder(number), COMPLETE)
 
     def read(self) -> DataFrame:
         """The table as of now. Later commits do not change the returned DataFrame."""

@@ -15,10 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from phonolink.functions.names import check_project, folder_name
 from phonolink.sources.csv_files import read_deliveries, read_records, write_csv
-from phonolink.sources.files import Files
-
-# The receipt without which a project's matches are not served.
-COMPLETE = "complete"
+from phonolink.sources.files import COMPLETE, Files
 
 
 def inputs_root(workspace: str) -> str:

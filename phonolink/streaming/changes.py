@@ -1,7 +1,7 @@
 """Streams over the owners' feed of changes, in which a change may arrive late, twice and out of order."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,6 +32,7 @@ class EncodedFeed:
     spark: SparkSession
     folder: str
     attributes: Sequence[str] = ATTRIBUTES
+    secret: str | None = field(default=None, repr=False)
 
     def _table(self, name: str) -> BatchTable:
         texts = text_schema(["owner_code", "change_kind", ID, *self.attributes]).toDDL()
@@ -46,7 +47,7 @@ class EncodedFeed:
             try:
                 signed = with_signature(batch.where(accepted), self.attributes)
                 blanked = signed.withColumn("signature", F.when(~is_delete(), F.col("signature")))
-                self._table("encoded").write(signature_digests(blanked, self.attributes), batch_id)
+                self._table("encoded").write(signature_digests(blanked, self.attributes, self.secret), batch_id)
                 self._table("quarantine").write(batch.where(~accepted), batch_id)
             finally:
                 batch.unpersist()
@@ -70,6 +71,7 @@ class CurrentRecords:
     spark: SparkSession
     folder: str
     attributes: Sequence[str] = ATTRIBUTES
+    secret: str | None = field(default=None, repr=False)
 
     @property
     def _table(self) -> UpsertTable:
@@ -84,7 +86,7 @@ class CurrentRecords:
             .agg(F.max(F.struct(*CHANGE_ORDER, "signature")).alias("latest"), F.count("*").alias("n_changes"))
             .select(*RECORD_KEY, "latest.signature", "latest.change_id", "n_changes")
         )
-        writer = upserting(signature_digests(records, self.attributes), self._table)
+        writer = upserting(signature_digests(records, self.attributes, self.secret), self._table)
         return start(writer, f"{self.folder}/checkpoint", every)
 
     def read(self) -> DataFrame:

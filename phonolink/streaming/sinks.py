@@ -6,11 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from phonolink.runtime import local_table
-from phonolink.sources.files import Files, literal_path
+from phonolink.sources.files import COMPLETE, Files, literal_path
 from phonolink.sources.upserts import UpsertTable
 
-_COMPLETE = "complete"
-
 
 def start(writer: DataStreamWriter, checkpoint: str, every: str | None) -> StreamingQuery:
     """Start a stream that looks for input ``every`` so often or, by default, stops once it has caught up."""
@@ -40,13 +38,13 @@ class BatchTable:
         """Store a batch and return its stored rows."""
         folder = f"{self.path}/batch-{batch_id}"
         rows.write.parquet(folder, mode="overwrite")
-        Files(self.spark).leave_receipt(folder, _COMPLETE)
+        Files(self.spark).leave_receipt(folder, COMPLETE)
         return self._read([folder])
 
     def read(self) -> DataFrame:
         """The rows of all complete batches. Only the last can be incomplete."""
         files = Files(self.spark)
         folders = [entry.path for entry in files.entries(self.path)]
-        if folders and not files.has_receipt(folders[-1], _COMPLETE):
+        if folders and not files.has_receipt(folders[-1], COMPLETE):
             folders.pop()
         return self._read(folders)

@@ -1,7 +1,7 @@
 """Encoding uploaded files as they arrive."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,6 +26,7 @@ class EncodedUploads:
     folder: str
     id_col: str
     columns: Sequence[str]
+    secret: str | None = field(default=None, repr=False)
 
     @property
     def _journal(self) -> BatchTable:
@@ -40,7 +41,7 @@ class EncodedUploads:
             newest = uploads.open(current_files(known).join(batch, "upload_id", "left_semi"))
             fitting = [upload for upload in newest if upload.has_columns(needed)]
             records = uploads.read_columns(fitting, needed).where(is_usable(self.columns, self.id_col))
-            encoded = digest_columns(phonetic_codes(records, self.columns), self.columns)
+            encoded = digest_columns(phonetic_codes(records, self.columns), self.columns, self.secret)
             tables = encoded.withColumn("table", folder_of(F.col("file_name")))
             replaced = [folder_name(upload.file_name) for upload in newest]
             replace_partitions(tables, f"{self.folder}/tables", "table", replaced)

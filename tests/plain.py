@@ -8,11 +8,16 @@ from contextlib import redirect_stdout
 from pathlib import Path
 
 import pyarrow.parquet as pq
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from phonolink.model import ATTRIBUTES, DECOY_ID
 from phonolink.runtime import local_table
 from phonolink.sources.tables import SCHEMAS
 
+JOB_FAILURE = (Py4JJavaError, PySparkException)
+
 # The letters that give the Soundex digits 1 to 6.
 _DIGIT_GROUPS = ("BFPV", "CGJKQSXZ", "DT", "L", "MN", "R")
 _DIGIT_OF = {letter: str(digit) for digit, group in enumerate(_DIGIT_GROUPS, start=1) for letter in group}
@@ -101,6 +106,11 @@ def people(spark, spellings):
     return table(spark, "persons_a", [(n, f"id{n}", *text.split()) for n, text in enumerate(spellings)])
 
 
+def failing(df, column):
+    """``df`` with a column that makes any job fail which computes it."""
+    return df.withColumn(column, F.raise_error("stopped").cast(df.schema[column].dataType))
+
+
 def plan_of(df, mode="simple"):
     with redirect_stdout(io.StringIO()) as text:
         df.explain(mode=mode)

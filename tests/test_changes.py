@@ -25,6 +25,18 @@ def test_batches_may_come_newest_first_and_twice(spark, odd_dir, tmp_path):
     assert_matches_statement(table.read(), "merge_changes", odd_dir)
 
 
+def test_a_stopped_export_is_not_read_and_can_be_made_again(spark, odd_dir, tmp_path):
+    table, records = EncodedTable(spark, str(tmp_path), "a"), read_table(spark, odd_dir, "persons_a")
+    with pytest.raises(plain.JOB_FAILURE):
+        table.create(plain.failing(records, "last_name"))
+    with pytest.raises(FileNotFoundError):
+        table.read()
+    table.create(records)
+    with pytest.raises(FileExistsError):
+        table.create(records.limit(0))
+    assert table.read().count() == len(plain.usable_codes(odd_dir, "persons_a"))
+
+
 def test_the_delta_turns_the_stored_links_into_those_of_the_new_state(spark, odd_dir, tmp_path):
     feed = sorted(plain.rows_of(odd_dir, "person_changes"), key=lambda row: (row["changed_at"], row["change_id"]))
 

@@ -214,7 +214,9 @@ def test_whole_exchange_and_ready_made_query_on_the_command_line(spark, owners,
     assert spark.read.parquet(f"{tmp_path}/budget").count() == 10
 
 
-def test_the_command_line_says_what_each_query_is_for(capsys):
+def test_the_command_line_and_the_manual_say_what_each_query_is_for(capsys):
     assert cli.main(["queries"]) == 0
     described = dict(line.split(": ", 1) for line in capsys.readouterr().out.splitlines())
     assert described.keys() == cli.ready_made_queries().keys() and "None" not in described.values()
+    manual = (Path(__file__).parents[1] / "docs/queries.md").read_text()
+    assert [name for name, purpose in described.items() if f"| `{name}` | {purpose} |" not in manual] == []

@@ -9,6 +9,7 @@ from phonolink.operators import clustering, link_sizes, ordering, skew, tolerant
 from phonolink.queries import encoding, linking, uploads
 from phonolink.queries.inputs import both
 from tests.plain import bag, plan_of
+from tests.statements import QUERIES
 
 UNMERGED_TASKS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
@@ -128,3 +129,14 @@ def test_filters_and_column_choice_reach_the_scan(spark, small_dir):
 
 def test_headers_are_picked_before_the_shuffle(spark, small_dir):
     assert "Partial" in plan_of(uploads.probe_first_records(spark, small_dir))
+
+
+@pytest.mark.parametrize("name", ["encode_typed_table", "link_five_of_six", "person_clusters", "assign_one_to_one"])
+def test_a_result_is_rebuilt_after_all_shuffle_output_and_cached_blocks_are_lost(spark, small_dir, name):
+    result = QUERIES[name](spark, small_dir)
+    before = bag(result)
+    context = spark.sparkContext._jsc
+    context.env().mapOutputTracker().removeOutputsOnExecutor(context.env().executorId())
+    for cached in context.getPersistentRDDs().values():
+        cached.unpersist(True)
+    assert bag(result) == before

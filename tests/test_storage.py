@@ -5,8 +5,6 @@ from itertools import chain
 from types import SimpleNamespace
 
 import pytest
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 import phonolink
@@ -16,15 +14,10 @@ from phonolink.runtime import local_table
 from phonolink.sources import catalog, csv_files, files, upserts, workspace
 from phonolink.sources.upserts import UpsertTable
 from tests import plain
-from tests.plain import bag
+from tests.plain import JOB_FAILURE, bag, failing
 
 # Awkward cells, made up for the test.
 CELLS = ["007", "NA", "null", " x ", " ", '"', 'a,"b"', "\\", '\\"', "#x", "a\nb", "a\r\nb", "\r", "é😀", None]
-JOB_FAILURE = (Py4JJavaError, PySparkException)
-
-
-def failing(df, column):
-    return df.withColumn(column, F.raise_error("stopped").cast(df.schema[column].dataType))
 
 
 @pytest.mark.parametrize("width", [1, 3])
