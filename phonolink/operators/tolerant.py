@@ -42,7 +42,9 @@ def with_comparison(pairs: DataFrame, width: int) -> DataFrame:
 def agreeing_pairs(
     left: DataFrame, right: DataFrame, keys: Sequence[Sequence[str]], attributes: Sequence[str] = ATTRIBUTES
 ) -> DataFrame:
-    """The row numbers and comparison of all pairs of records, clear or signed, that agree on some whole key.
+    """The row numbers and comparison of all pairs of records that agree on every attribute of some key.
+
+    A side is a person table, or just ``signature`` and row number if it is coded already.
 
     A pair is kept only in the block of the first key that it agrees on. That makes it unique without a
     shuffle of the pairs, and discards any that met through a mere collision of block hashes.
@@ -52,7 +54,7 @@ def agreeing_pairs(
     blocks = ", ".join(" ^ ".join(f"hash_{position}" for position in key) for key in positions)
 
     def in_blocks(records: DataFrame) -> DataFrame:
-        signed = records if "signature" in records.columns else with_signature(records, attributes)
+        signed = records if records.columns == ["signature", ROW_NO] else with_signature(records, attributes)
         hashed = signed.select(ROW_NO, "signature", *code_hashes(len(attributes)))
         exploded = hashed.selectExpr(ROW_NO, "signature", f"posexplode(array({blocks})) AS (key_no, block)")
         return exploded.where("block IS NOT NULL")

@@ -5,16 +5,17 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from phonolink.functions.cells import is_usable
+from phonolink.functions.cells import cell, is_usable
 from phonolink.model import ATTRIBUTES, ID, ROW_INDEX, ROW_NO
 from phonolink.operators.decoys import check_noise, top_up_decoys
 from phonolink.operators.encoding import encode_dataset, obscure_order, signature_digests
 from phonolink.operators.ordering import with_position
 from phonolink.operators.privacy import with_id_counts, with_tokens
-from phonolink.operators.records import keep_where, unusable_records
+from phonolink.operators.records import attributes_of, keep_where, unusable_records
 from phonolink.operators.validation import detect_id_column, validate_digests
 from phonolink.runtime import materialize
-from phonolink.sources.csv_files import compact_csv, read_records, write_csv_and_compact
+from phonolink.sources.csv_files import compact_csv, read_deliveries, read_records, write_csv_and_compact
+from phonolink.sources.files import Files
 from phonolink.sources.tables import write_table, write_tables
 from phonolink.sources.workspace import encoded_path, exchange_path, read_encoded, write_encoded
 
@@ -35,10 +36,12 @@ def encode_file(
     """Encode a CSV of people into the workspace's published table, replacing the earlier one.
 
     With ``exchange_file`` the same rows are also written, in the same order, as a single file. Bad
-    arguments and a missing source raise before anything is written.
+    arguments, a missing source and a folder whose files differ in their header raise before anything is
+    written.
     """
     check_noise(noise)
-    encoded = encode_dataset(read_records(spark, source, multiline), id_col, noise, columns, seed, secret, lifelike)
+    read = read_deliveries if Files(spark).is_folder(source) else read_records
+    encoded = encode_dataset(read(spark, source, multiline), id_col, noise, columns, seed, secret, lifelike)
     if exchange_file:
         write_csv_and_compact(encoded, encoded_path(workspace), exchange_path(workspace))
     else:
@@ -93,7 +96,7 @@ def mask_record_ids(encoded: DataFrame, workspace: str, map_path: str, secret: s
     """
     masked = with_tokens(encoded, secret)
     private_map = write_table(masked.select(ROW_NO, ID, "is_decoy", "token"), map_path)
-    public = masked.select("token", *encoded.drop(ROW_NO, ID).columns)
+    public = masked.select("token", *map(cell, attributes_of(encoded.drop(ROW_NO), ID)))
     write_encoded(public.orderBy("token"), workspace)
     return private_map
 

@@ -68,6 +68,11 @@ class Files:
         system, location = self._locate(path)
         return system.exists(location)
 
+    def is_folder(self, path: str) -> bool:
+        """True if there is a folder at ``path``."""
+        system, location = self._locate(path)
+        return system.exists(location) and system.getFileStatus(location).isDirectory()
+
     def require(self, path: str, what: str) -> None:
         """Raise ``FileNotFoundError`` unless ``path`` exists."""
         if not self.exists(path):

@@ -108,6 +108,17 @@ def test_a_refused_job_writes_nothing(spark, owners):
     assert not Path(owner.workspace).exists()
 
 
+@pytest.mark.parametrize("multiline", [False, True])
+def test_files_with_other_column_orders_never_publish_a_name_as_the_id(spark, tmp_path, multiline):
+    source, workspace = tmp_path / "source", tmp_path / "workspace"
+    source.mkdir()
+    (source / "1.csv").write_text("id,name\n1,Smith\n")
+    (source / "2.csv").write_text("name,id\nLee,2\n")
+    with pytest.raises(plain.JOB_FAILURE):
+        phonolink.encode_file(spark, str(source), str(workspace), "id", 0, multiline=multiline)
+    assert not workspace.exists()
+
+
 def test_a_header_alone_gives_an_empty_table(spark, owners):
     owner = owners[0]
     Path(owner.source).write_text(HEADER)
@@ -144,6 +155,18 @@ def test_a_tolerant_exchange_of_keyed_digests_forgives_one_attribute(spark, owne
     assert ids(phonolink.read_matches(spark, owners[0].workspace, "Demo")) == ["007", "A001", "A002", "A003", "A006"]
 
 
+@pytest.mark.parametrize("method", exchange.LINK_METHODS)
+def test_an_exchange_takes_any_header_names(spark, owners, tmp_path, method):
+    names = ["the.id", "last name", "first`name", "signature", "key", "value", "it's"]
+    for owner, text in zip(owners, (FILE_A, FILE_B)):
+        Path(owner.source).write_text(",".join(["", *names]) + "\n" + text)
+    phonolink.run_exchange(spark, *owners, str(tmp_path), "Demo", "the.id", 50, method=method)
+    matches = phonolink.read_matches(spark, owners[0].workspace, "Demo")
+    near = ["A003", "A006"] if method == "tolerant" else []
+    assert matches.columns == names and sorted(row[0] for row in matches.collect()) == ["007", "A001", "A002", *near]
+    assert phonolink.publish_exchange_file(spark, owners[0].workspace).count() == 7
+
+
 def test_groups_stand_for_exactly_the_pairs(spark, odd_dir):
     tables = [phonolink.encode_dataset(records, "ncid", 50, NAME_ATTRIBUTES, "s") for records in both(spark, odd_dir)]
     groups = phonolink.link_in_groups(*tables, "ncid").collect()
