@@ -19,7 +19,7 @@ from phonolink.model import ATTRIBUTES, ROW_NO
 from phonolink.operators import kernels
 from phonolink.operators.linking import pair_on, prefixed
 from phonolink.operators.skew import join_pairs, look_up
-from phonolink.runtime import materialize
+from phonolink.runtime import materialize, shuffle_partitions
 
 # The chance to miss a pair that lies exactly on the threshold. It falls fast above it.
 MISS_CHANCE = 0.02
@@ -59,6 +59,8 @@ def similar_texts(texts: DataFrame, threshold: float) -> DataFrame:
     )
     for side in "ab":
         candidates = look_up(candidates, prefixed(texts.select("text_id", "text"), side), [f"{side}_text_id"])
+    # Measuring costs far more than the pairs' bytes suggest, so they are dealt out to a fixed number of tasks.
+    candidates = candidates.repartition(shuffle_partitions(texts.sparkSession), "a_text_id", "b_text_id")
     shared = F.size(F.array_intersect(_trigrams("a_text"), _trigrams("b_text")))
     measured = materialize(candidates.select("a_text_id", "b_text_id", "sizes", shared.alias("shared")))
     return measured.selectExpr("a_text_id", "b_text_id", "shared / (sizes - shared) AS similarity").where(

@@ -14,7 +14,7 @@ from phonolink.operators.decoys import check_noise, decoys_for
 from phonolink.operators.encoding import signature_digests, with_signature
 from phonolink.sources.csv_files import text_schema
 from phonolink.sources.upserts import UpsertTable
-from phonolink.streaming.sinks import BatchTable, start, upserting
+from phonolink.streaming.sinks import BatchTable, persisted, start, upserting
 
 LATE_AFTER_HOURS = 24
 _MICROS_PER_HOUR = 3_600_000_000
@@ -43,14 +43,11 @@ class EncodedFeed:
         accepted = has_real_id() & (is_delete() | is_present(*self.attributes))
 
         def append(batch: DataFrame, batch_id: int) -> None:
-            batch.persist()
-            try:
+            with persisted(batch):
                 signed = with_signature(batch.where(accepted), self.attributes)
                 blanked = signed.withColumn("signature", F.when(~is_delete(), F.col("signature")))
                 self._table("encoded").write(signature_digests(blanked, self.attributes, self.secret), batch_id)
                 self._table("quarantine").write(batch.where(~accepted), batch_id)
-            finally:
-                batch.unpersist()
 
         writer = first_deliveries(changes).writeStream.foreachBatch(append)
         return start(writer, f"{self.folder}/checkpoint", every)

@@ -20,14 +20,18 @@ from phonolink.operators.encoding import sign_usable, with_signature
 from phonolink.operators.linking import pair_on, pair_with_new
 from phonolink.operators.recovery import project_ids
 from phonolink.operators.skew import look_up
-from phonolink.runtime import materialize
+from phonolink.runtime import local_table, materialize
 from phonolink.sources.csv_files import text_schema
+from phonolink.sources.files import Files, literal_path
 from phonolink.sources.tables import read_if_written
 from phonolink.streaming.changes import first_deliveries
-from phonolink.streaming.sinks import BatchTable, start
+from phonolink.streaming.sinks import BatchTable, persisted, replace_batch_partitions, start
 
 _ARRIVAL = f"change_id bigint, owner_code string, {ID} string, signature string, changed_at timestamp"
 
+SHELF_SPAN = timedelta(days=28)
+_MICROSECOND = timedelta(microseconds=1)
+
 
 def _arrivals(changes: DataFrame, owners: Sequence[str], attributes: Sequence[str]) -> DataFrame:
     """The owners' new and changed records, signed, each change once."""
@@ -83,15 +87,33 @@ class FeedLinks:
         schema = "a_change_id bigint, b_change_id bigint, left_id string, right_id string, linked_at timestamp"
         return BatchTable(self.spark, f"{self.folder}/links", schema)
 
+    def _shelve(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """File a batch by the time of its changes, and return what is on its shelves and their neighbours.
+
+        A batch thus costs the same however long the stream has run.
+        """
+        root, span = f"{self.folder}/arrivals", max(self.within, SHELF_SPAN) // _MICROSECOND
+        filed = batch.selectExpr("*", f"unix_micros(changed_at) div {span} AS shelf", f"{batch_id} AS batch_id")
+        with persisted(filed):
+            used = [shelf for (shelf,) in filed.select("shelf").distinct().collect()]
+            replace_batch_partitions(filed, root, "shelf", "batch_id")
+        schema = f"{_ARRIVAL}, shelf bigint, batch_id bigint"
+        wanted = {f"{root}/shelf={shelf + step}" for shelf in used for step in (-1, 0, 1)}
+        shelves = [literal_path(path) for path in filter(Files(self.spark).exists, wanted)]
+        if not shelves:
+            return local_table(self.spark, [], schema)
+        return self.spark.read.schema(schema).option("basePath", root).parquet(*shelves)
+
     def start(self, changes: DataFrame, left_code: str, right_code: str, every: str | None = None) -> StreamingQuery:
         """Append the links in which a change of the batch meets one of this or an earlier batch."""
-        arrived = BatchTable(self.spark, f"{self.folder}/arrivals", f"{_ARRIVAL}, batch_id bigint")
-        reach = self.within // timedelta(microseconds=1)
+        reach = self.within // _MICROSECOND
 
         def append(batch: DataFrame, batch_id: int) -> None:
-            in_reach = new = arrived.write(batch.withColumn("batch_id", F.lit(batch_id).cast("long")), batch_id)
+            nearby = self._shelve(batch, batch_id)
+            in_reach = new = nearby.where(f"batch_id = {batch_id}")
             if batch_id:
-                in_reach = new.union(_possible_partners(arrived.read().where(f"batch_id < {batch_id}"), new, reach))
+                earlier = nearby.where(f"batch_id < {batch_id}")
+                in_reach = new.union(look_up(earlier, new.select("signature").distinct(), ["signature"], "left_semi"))
             sides = [in_reach.where(F.col("owner_code") == code) for code in (left_code, right_code)]
             self._links.write(_new_links(*sides, reach, batch_id), batch_id)
 
@@ -103,15 +125,6 @@ class FeedLinks:
         return self._links.read()
 
 
-def _possible_partners(earlier: DataFrame, new: DataFrame, reach: int) -> DataFrame:
-    """The earlier changes that have a new one's codes and are near the batch in time. The scan skips other times."""
-    moment = F.unix_micros("changed_at")
-    first, last = new.agg(F.min(moment) - reach, F.max(moment) + reach).first()
-    bounds = [F.timestamp_micros(F.lit(micros).cast("long")) for micros in (first, last)]
-    near = earlier.where(F.col("changed_at").between(*bounds))
-    return look_up(near, new.select("signature").distinct(), ["signature"], "left_semi")
-
-
 def _new_links(left: DataFrame, right: DataFrame, reach: int, batch_id: int) -> DataFrame:
     """The pairs at most ``reach`` microseconds apart in which at least one change is from this batch.
 
@@ -158,13 +171,9 @@ class MatchReleases:
         linked = BatchTable(self.spark, f"{self.folder}/linked", f"project string, {ID} string")
 
         def append(batch: DataFrame, batch_id: int) -> None:
-            (
-                look_up(usable, linked.write(batch, batch_id), [ID])
-                .withColumns({"folder": folder_of(F.col("project")), "batch": F.lit(batch_id)})
-                .write.partitionBy("folder", "batch")
-                .option("partitionOverwriteMode", "dynamic")
-                .parquet(f"{self.folder}/matches", mode="overwrite")
-            )
+            matches = look_up(usable, linked.write(batch, batch_id), [ID])
+            filed = matches.withColumns({"folder": folder_of(F.col("project")), "batch": F.lit(batch_id)})
+            replace_batch_partitions(filed, f"{self.folder}/matches", "folder", "batch")
 
         writer = _first_sightings(project_ids(link_results)).writeStream.outputMode("update")
         return start(writer.foreachBatch(append), f"{self.folder}/checkpoint", every)

@@ -1,5 +1,7 @@
 """Starting streams, and an append-only table for results that are made batch by batch."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,6 +23,21 @@ def upserting(updates: DataFrame, table: UpsertTable) -> DataStreamWriter:
     return updates.writeStream.outputMode("update").foreachBatch(lambda batch, _: table.upsert(batch))
 
 
+@contextmanager
+def persisted(batch: DataFrame) -> Iterator[None]:
+    """Keep a micro-batch while it is used more than once, so that its state is not loaded again."""
+    batch.persist()
+    try:
+        yield
+    finally:
+        batch.unpersist()
+
+
+def replace_batch_partitions(rows: DataFrame, root: str, by: str, batch_col: str) -> None:
+    """Add a batch to a Parquet table that is partitioned ``by`` a column. Run again, it replaces its own folders."""
+    rows.write.partitionBy(by, batch_col).option("partitionOverwriteMode", "dynamic").parquet(root, mode="overwrite")
+
+
 @dataclass(frozen=True)
 class BatchTable:
     """One Parquet folder per micro-batch. A batch that is run again replaces its own folder."""

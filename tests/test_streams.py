@@ -13,9 +13,12 @@ from phonolink.queries.encoding import CHOSEN
 from phonolink.runtime import SESSION_SETTINGS
 from phonolink.sources.tables import read_table, stream_table
 from phonolink.sources.uploads import UploadFolder
+from phonolink.streaming import linking
 from phonolink.streaming.changes import CurrentRecords, DailyDecoys, EncodedFeed
 from phonolink.streaming.linking import ArrivalLinks, FeedLinks, MatchReleases
 from phonolink.streaming.uploads import EncodedUploads
+from tests import plain
+from tests.odd_tables import START
 from tests.statements import assert_matches_statement
 
 
@@ -100,12 +103,24 @@ def test_arrivals_link_once(spark, odd_dir, tmp_path, replay):
     assert_matches_statement(links.read(), "stream_link_arrivals", odd_dir)
 
 
-def test_feeds_link_across_batches(spark, odd_dir, tmp_path, replay):
+@pytest.mark.parametrize("shelf_span", [timedelta(days=1), linking.SHELF_SPAN])
+def test_feeds_link_across_batches_and_shelves(spark, odd_dir, tmp_path, replay, monkeypatch, shelf_span):
+    monkeypatch.setattr(linking, "SHELF_SPAN", shelf_span)
     links = FeedLinks(spark, f"{tmp_path}/out", within=timedelta(days=7))
     replay("person_changes", lambda changes: links.start(changes, "a", "b"))
     assert_matches_statement(links.read(), "stream_link_both_owners", odd_dir)
 
 
+def test_a_late_change_finds_its_partners_on_the_shelves_before_and_after(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(linking, "SHELF_SPAN", timedelta(days=7))
+    links, inbox = FeedLinks(spark, f"{tmp_path}/out", within=timedelta(days=7)), f"{tmp_path}/person_changes.parquet"
+    for owner, days in (("a", [-8, -7, 7, 8]), ("z", [1]), ("b", [0])):
+        rows = [(day, owner, "insert", "id", *"ABCDEF", START + timedelta(day), START) for day in days]
+        plain.table(spark, "person_changes", rows).write.parquet(inbox, mode="append")
+        links.start(stream_table(spark, str(tmp_path), "person_changes"), "a", "b").awaitTermination()
+    assert sorted(row.a_change_id for row in links.read().collect()) == [-7, 7]
+
+
 def test_no_row_is_released_twice(spark, odd_dir, tmp_path, replay):
     releases = MatchReleases(spark, f"{tmp_path}/out")
     replay("link_results", lambda links: releases.start(links, read_table(spark, odd_dir, "encoded_c")))
