@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from phonolink.operators import kernels
 from phonolink.operators.records import union_all
 from phonolink.operators.skew import ROWS_PER_TASK, apply_to_small_groups, look_up
-from phonolink.runtime import materialize
+from phonolink.runtime import materialize, release
 
 _DEPTH = "component long, hops int"
 
@@ -23,7 +23,9 @@ def connected_components(edges: DataFrame, rows_per_task: int = ROWS_PER_TASK) -
     levels = []
     while True:
         leaders = materialize(_leaders(edges, salt=len(levels)))
-        edges = materialize(_contracted(edges, leaders))
+        finer, edges = edges, materialize(_contracted(edges, leaders))
+        if levels:
+            release(finer)
         levels.append(leaders)
         remaining = edges.count()
         if remaining <= rows_per_task:
@@ -33,12 +35,13 @@ def connected_components(edges: DataFrame, rows_per_task: int = ROWS_PER_TASK) -
 
     labels = levels.pop()
     while levels:
-        coarser = labels.toDF("component", "merged")
-        labels = look_up(levels.pop(), coarser, ["component"], "left").select(
+        finer, coarser = levels.pop(), labels
+        labels = look_up(finer, coarser.toDF("component", "merged"), ["component"], "left").select(
             "node", F.coalesce("merged", "component").alias("component")
         )
         if levels:
             labels = materialize(labels)
+            release(finer, coarser)
     return labels
 
 

@@ -2,9 +2,11 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
+from weakref import WeakKeyDictionary
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -39,6 +41,11 @@ CONCURRENT_JOBS = 8
 MIN_ROWS_PER_TASK = 10_000
 MAX_ROWS_PER_TASK = 4_000_000
 
+_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+# The folder of each table that ``materialize`` has written and that is still in use.
+_OWN_TABLES: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def build_session(app_name: str = "phonolink", settings: dict[str, str] | None = None) -> SparkSession:
     """Return a session with the recommended settings; ``settings`` add to them or override them."""
@@ -63,7 +70,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder is None:
-        if not context.master.startswith("local"):
+        if context.master.partition("[")[0] != "local":
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="phonolink-")
     if context.getCheckpointDir() is None:
@@ -76,16 +83,39 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark).rstrip('/')}/phonolink/{label}-{uuid.uuid4().hex}"
 
 
-def materialize(df: DataFrame) -> DataFrame:
+@contextmanager
+def session_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    """Give a setting another value for the jobs that start inside the block."""
+    before = spark.conf.get(key)
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        if before != value:
+            spark.conf.set(key, before)
+
+
+def materialize(df: DataFrame, compression: str | None = None) -> DataFrame:
     """Compute ``df`` once into a shared Parquet table, so that it outlives any executor.
 
-    The table has no lineage and a measured size, which keeps the plans of iterative jobs small. It
-    is removed when the application ends.
+    The table has no lineage and a measured size, which keeps the plans of iterative jobs small. The shuffle
+    files that led to it are freed at once, and the table itself by ``release`` or when the application ends.
     """
-    path = scratch_folder(df.sparkSession, "table")
-    df.write.parquet(path)
-    Files(df.sparkSession).remove_at_exit(path)
-    return df.sparkSession.read.schema(df.schema).parquet(literal_path(path))
+    spark = df.sparkSession
+    path = scratch_folder(spark, "table")
+    with session_setting(spark, _FREE_SHUFFLES, "true"):
+        df.write.parquet(path, compression=compression)
+    Files(spark).remove_at_exit(path)
+    table = spark.read.schema(df.schema).parquet(literal_path(path))
+    _OWN_TABLES[table] = path
+    return table
+
+
+def release(*tables: DataFrame) -> None:
+    """Free tables that ``materialize`` returned and that nothing will read again. Any other table is left alone."""
+    for table in tables:
+        if path := _OWN_TABLES.pop(table, None):
+            Files(table.sparkSession).remove_now(path)
 
 
 def pin_partitions(df: DataFrame) -> DataFrame:

@@ -172,6 +172,12 @@ class Files:
         system, location = self._locate(own_folder)
         system.deleteOnExit(location)
 
+    def remove_now(self, own_folder: str) -> None:
+        """Remove a working folder that this run has made."""
+        system, location = self._locate(own_folder)
+        system.delete(location, True)
+        system.cancelDeleteOnExit(location)
+
     def publish(self, finished: str, target: str) -> None:
         """Give a finished file its final name in one step: readers see the old content or the new."""
         system, location = self._locate(target)
