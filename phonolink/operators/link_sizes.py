@@ -13,7 +13,7 @@ from phonolink.operators.encoding import sign_usable, with_signature
 from phonolink.operators.key_counts import key_overlaps, mask_label
 from phonolink.operators.linking import signature_groups, signed_rows
 from phonolink.operators.records import stack_owners
-from phonolink.operators.skew import look_up
+from phonolink.operators.skew import join_pairs, look_up
 from phonolink.runtime import materialize
 
 
@@ -126,9 +126,8 @@ def phonetic_gain(left: DataFrame, right: DataFrame, attributes: Sequence[str] =
 
 def _partners_by_pairing(spellings: DataFrame, width: int) -> DataFrame:
     """Per left spelling and right spelling of one signature: the mask of ``equal`` attributes, and both counts."""
-    pairs = spellings.where("n_a > 0").drop("n_b").join(
-        spellings.where("n_b > 0").selectExpr("signature", "spelling AS other", "n_b"), "signature"
-    )
+    others = spellings.where("n_b > 0").selectExpr("signature", "spelling AS other", "n_b")
+    pairs = join_pairs(spellings.where("n_a > 0").drop("n_b"), others, ["signature"])
     equal = " + ".join(f"IF(spelling[{position}] = other[{position}], {1 << position}, 0)" for position in range(width))
     return pairs.selectExpr("spelling", "n_a", f"{equal} AS equal", "n_b")
 

@@ -3,7 +3,6 @@
 Placeholder people, test records and repeated IDs make such keys common. Nothing here drops a row.
 """
 
-import math
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
@@ -12,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from phonolink.functions.cells import quoted
-from phonolink.runtime import local_table, materialize, shuffle_partitions, tasks_for
+from phonolink.runtime import materialize, shuffle_partitions, tasks_for
 
 PROBE_FRACTION = 0.01
 MIN_PROBE_HITS = 8
@@ -22,12 +21,6 @@ TILES_PER_TASK = 4
 # A side may well have some dozen rows of a key although the probe saw none.
 _HITS_IF_UNSEEN = 0.5
 
-# Every task reports this many of its heaviest keys, until it is known how heavy a hot key is.
-FIRST_LOOK_KEYS = 100
-
-# Bounds the broadcast list of grids to about a megabyte. Lighter keys are joined unsalted.
-MAX_SALTED_KEYS = 20_000
-
 # A hash join is twice as fast as a sort-merge join but cannot spill. It is used while each task's hash
 # table can be kept to this many narrow rows, about 25 MB, without an excessive number of tasks.
 MAX_HASHED_ROWS = 250_000
@@ -38,11 +31,11 @@ ROWS_PER_TASK = 500_000
 
 
 class JoinForecast(NamedTuple):
-    """Each side's estimated rows, and ``(key hash, grid rows, grid columns)`` for each hot key."""
+    """Each side's estimated rows and, if there are hot keys, the ``_rows`` and ``_columns`` of each one's grid."""
 
     n_left: float
     n_right: float
-    grids: list[tuple[int, int, int]]
+    grids: DataFrame | None
 
 
 def probe_sample(df: DataFrame) -> DataFrame:
@@ -94,20 +87,25 @@ def join_pairs(
     """
     forecast = forecast_join(*(probes or map(probe_sample, (left, right))), keys)
     sides, on = [_with_key_hash(side, keys) for side in (left, right)], ["_key_hash", *keys]
-    if forecast.grids:
-        grids = F.broadcast(local_table(left.sparkSession, forecast.grids, "_key_hash long, _rows int, _columns int"))
-        sides = [_in_tiles(sides[0], grids, "_rows", "_columns"), _in_tiles(sides[1], grids, "_columns", "_rows")]
-
-    tasks = shuffle_partitions(left.sparkSession)
-    smaller = int(forecast.n_right <= forecast.n_left)
-    waves = int(min(forecast.n_left, forecast.n_right) // (tasks * MAX_HASHED_ROWS)) + 1
-    if narrow and tasks * waves <= MAX_HASH_JOIN_TASKS:
-        sides = [side.repartition(tasks * waves, *on) for side in sides]
-        sides[smaller] = sides[smaller].hint("shuffle_hash")
-    elif narrow or forecast.grids:
-        # A broadcast join would leave all tiles with the tasks that read the other side.
-        sides[smaller] = sides[smaller].hint("merge")
-    return _columns_of(sides[0].join(sides[1], on), left, right)
+    if narrow:
+        return _columns_of(_hash_join(_tiled(sides, forecast.grids, "left"), on, forecast), left, right)
+    if forecast.grids is None:
+        return _columns_of(sides[0].join(sides[1], on), left, right)
+    # Spark chooses how to join the other keys. A broadcast of hot rows would leave all their tiles with a few tasks.
+    cold = [side.join(forecast.grids, "_key_hash", "left_anti") for side in sides]
+    hot = _tiled(sides, forecast.grids, "inner")
+    parts = cold[0].join(cold[1], on), hot[0].join(hot[1].hint("merge"), on)
+    return _columns_of(parts[0].unionByName(parts[1]), left, right)
+
+
+def _hash_join(sides: Sequence[DataFrame], on: Sequence[str], forecast: JoinForecast) -> DataFrame:
+    tasks = shuffle_partitions(sides[0].sparkSession)
+    tasks *= int(min(forecast.n_left, forecast.n_right) // (tasks * MAX_HASHED_ROWS)) + 1
+    if tasks > MAX_HASH_JOIN_TASKS:
+        return sides[0].join(sides[1].hint("merge"), on)
+    sides, smaller = [side.repartition(tasks, *on) for side in sides], int(forecast.n_right <= forecast.n_left)
+    sides[smaller] = sides[smaller].hint("shuffle_hash")
+    return sides[0].join(sides[1], on)
 
 
 def forecast_join(left_probe: DataFrame, right_probe: DataFrame, keys: Sequence[str]) -> JoinForecast:
@@ -125,26 +123,30 @@ def forecast_join(left_probe: DataFrame, right_probe: DataFrame, keys: Sequence[
         .where(f"hits >= {MIN_PROBE_HITS}")
         .selectExpr("*", "n_left * n_right AS n_pairs")
     )
-    total_then_heaviest = [F.isnotnull("key_hash"), F.desc("n_pairs")]
-    first_look = estimates.orderBy(total_then_heaviest).take(1 + FIRST_LOOK_KEYS)
-    if not first_look:
-        return JoinForecast(0, 0, [])
-    total, tasks = first_look[0], shuffle_partitions(left_probe.sparkSession)
-    per_task = max((total.n_left + total.n_right) / tasks, MIN_PAIRS_PER_TASK)
-    hot = [key for key in first_look[1:] if key.n_pairs > per_task]
-    if len(hot) == FIRST_LOOK_KEYS:
-        _, *hot = estimates.where(F.col("n_pairs") > per_task).orderBy(total_then_heaviest).take(1 + MAX_SALTED_KEYS)
-
-    def grid(n_left: float, n_right: float) -> tuple[int, int]:
-        """The grid that copies the fewest rows: its sides are in the proportion of the two counts."""
-        tiles = math.ceil(TILES_PER_TASK * min(n_left * n_right / per_task, tasks))
-        rows = min(math.ceil(math.sqrt(tiles * n_left / n_right)), tiles)
-        return rows, math.ceil(tiles / rows)
-
-    return JoinForecast(total.n_left, total.n_right, [(key.key_hash, *grid(key.n_left, key.n_right)) for key in hot])
-
-
-def _in_tiles(side: DataFrame, grids: DataFrame, picks: str, spans: str) -> DataFrame:
+    totals = [f"max(IF(key_hash IS NULL, {name}, 0))" for name in ("n_left", "n_right")]
+    summary = estimates.selectExpr(*totals, "max(IF(key_hash IS NULL, 0, n_pairs))").first()
+    n_left, n_right, most = (estimate or 0 for estimate in summary)
+    tasks = shuffle_partitions(left_probe.sparkSession)
+    per_task = max((n_left + n_right) / tasks, MIN_PAIRS_PER_TASK)
+    if most <= per_task:
+        return JoinForecast(n_left, n_right, None)
+    # The grid that copies the fewest rows has its sides in the proportion of the two counts.
+    grids = (
+        estimates.where(F.isnotnull("key_hash") & (F.col("n_pairs") > per_task))
+        .withColumn("tiles", F.ceil(TILES_PER_TASK * F.least(F.col("n_pairs") / per_task, F.lit(tasks))))
+        .selectExpr("*", "int(least(ceil(sqrt(tiles * n_left / n_right)), tiles)) AS _rows")
+        .selectExpr("key_hash AS _key_hash", "_rows", "int(ceil(tiles / _rows)) AS _columns")
+    )
+    return JoinForecast(n_left, n_right, materialize(grids))
+
+
+def _tiled(sides: Sequence[DataFrame], grids: DataFrame | None, how: str) -> Sequence[DataFrame]:
+    if grids is None:
+        return sides
+    return _in_tiles(sides[0], grids, how, "_rows", "_columns"), _in_tiles(sides[1], grids, how, "_columns", "_rows")
+
+
+def _in_tiles(side: DataFrame, grids: DataFrame, how: str, picks: str, spans: str) -> DataFrame:
     """Give each row one place along the ``picks`` side of its grid and every place along ``spans``.
 
     The tile becomes part of the key's hash. The salt comes from the row and its partition, not from row
@@ -153,7 +155,7 @@ def _in_tiles(side: DataFrame, grids: DataFrame, picks: str, spans: str) -> Data
     columns = [quoted(name) for name in side.columns if name != "_key_hash"]
     return (
         side.selectExpr("*", f"xxhash64(spark_partition_id(), {', '.join(columns)}) AS _salt")
-        .join(grids, "_key_hash", "left")
+        .join(grids, "_key_hash", how)
         .selectExpr(
             *columns,
             "_key_hash",
