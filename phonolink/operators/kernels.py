@@ -3,8 +3,6 @@
 import sys
 from collections import defaultdict, deque
 from collections.abc import Iterator
-from decimal import Decimal
-from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -65,42 +63,6 @@ def match_greedily(members: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame({"a_row_no": list(taken_by.values()), "b_row_no": list(taken_by)}, dtype="int64")
 
 
-def tally_keys(rows: pd.DataFrame) -> pd.DataFrame:
-    """Count shared keys, pairs and linked rows for each ``mask`` and all its extensions by ``addable`` bits."""
-    code_names = [name for name in rows.columns if name.startswith("code_")]
-    tallies = []
-    for (mask, addable), group in rows.groupby(["mask", "addable"]):
-        codes = {1 << position: group[name].to_numpy(np.int64) for position, name in enumerate(code_names)}
-        n_a, n_b = group["n_a"].to_numpy(float), group["n_b"].to_numpy(float)
-        pending = [(mask, addable, reduce(_refined, [codes[bit] for bit in codes if mask & bit], 0))]
-        while pending:
-            mask, addable, keys = pending.pop()
-            tallies.append({"mask": mask, **_tally(np.bincount(keys, n_a), np.bincount(keys, n_b))})
-            pending += [
-                (mask | bit, addable & ~(2 * bit - 1), _refined(keys, codes[bit])) for bit in codes if addable & bit
-            ]
-    return pd.DataFrame(tallies)
-
-
-def _refined(keys: np.ndarray, codes: np.ndarray) -> np.ndarray:
-    """Number the distinct combinations of a key number and a 31-bit code. The odd factor only mixes bits."""
-    return pd.factorize((keys << 31 | codes) * 0x2545F4914F6CDD1D)[0]
-
-
-def _tally(n_a: np.ndarray, n_b: np.ndarray) -> dict[str, int | Decimal]:
-    shared = (n_a > 0) & (n_b > 0)
-    left, right = n_a[shared].astype(np.int64), n_b[shared].astype(np.int64)
-    n_left, n_right = int(left.sum()), int(right.sum())
-    n_pairs = left @ right if n_left * n_right < 1 << 63 else left.astype(object) @ right.astype(object)
-    return {
-        "n_keys": len(left),
-        "n_pairs": Decimal(int(n_pairs)),
-        "n_a_linked": n_left,
-        "n_b_linked": n_right,
-        "n_a_keys": np.count_nonzero(n_a),
-    }
-
-
 def _scrambled(values: np.ndarray) -> np.ndarray:
     """The SplitMix64 finalizer: a one-to-one mix of 64-bit values."""
     values = (values ^ (values >> 30)) * 0xBF58476D1CE4E5B9

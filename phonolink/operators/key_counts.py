@@ -1,22 +1,13 @@
-"""What a link would give for every choice of attributes, without a pass over the data for each choice.
+"""What a link would give for every choice of attributes, from one aggregate over grouping sets."""
 
-Records that share a key on some attributes hold all that is needed to count the choices which add
-further attributes, so a task counts those at once for a group that fits it. A larger group is split by
-the next attribute and tried again. This is the bottom-up cube of Beyer and Ramakrishnan (1999). With six
-attributes and no group too large, it shuffles five copies of each distinct record in place of 63.
-"""
-
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from phonolink.functions.cells import literal
 from phonolink.functions.phonetic import code_numbers
-from phonolink.operators import kernels
-from phonolink.operators.records import union_all
-from phonolink.operators.skew import ROWS_PER_TASK, apply_to_small_groups
-from phonolink.runtime import local_table, materialize
+from phonolink.runtime import local_table, shuffle_partitions
 
 # Weak keys over large tables make more pairs than a long holds.
 _TALLY = "mask int, n_keys long, n_pairs decimal(38), n_a_linked long, n_b_linked long, n_a_keys long"
@@ -38,54 +29,27 @@ def mask_label(mask_sql: str, attributes: Sequence[str]) -> Column:
     return F.expr(f"concat_ws(',', {', '.join(names)})")
 
 
-def key_overlaps(groups: DataFrame, width: int, required: int = 0, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
+def key_overlaps(groups: DataFrame, width: int, required: int = 0) -> DataFrame:
     """From ``signature_groups``, one row for each ``mask`` that includes the bits of ``required``.
 
     ``n_keys`` counts the keys that both owners hold, ``n_pairs`` their pairs, ``n_a_linked`` and
     ``n_b_linked`` their rows, and ``n_a_keys`` all keys of the left owner.
     """
-    codes = materialize(groups.select("n_a", "n_b", *code_numbers(width)))
-    start = codes.selectExpr("*", f"{required} AS mask", f"{(1 << width) - 1 - required} AS addable")
-    zeros = [(mask, 0, 0, 0, 0, 0) for mask in all_masks(width) if mask & required == required]
-    parts = _tallies(start if required else _extended(start, width), width, rows_per_task)
-    tallies = union_all([local_table(groups.sparkSession, zeros, _TALLY), *parts])
-    return tallies.groupBy("mask").agg(*[F.expr(f"sum({name}) AS {name}") for name in tallies.columns[1:]])
-
-
-def _tallies(rows: DataFrame, width: int, rows_per_task: int) -> Iterator[DataFrame]:
-    """Yield partial counts for each row's ``mask`` and for all its extensions by ``addable`` attributes."""
-    key = [f"IF(bit_get(mask, {position}) = 1, code_{position}, 0)" for position in range(width)]
-    while True:
-        yield _tally_own_mask(rows.where("addable = 0"), key)
-        grouped = rows.where("addable > 0").selectExpr("*", f"xxhash64(mask, {', '.join(key)}) AS key_hash")
-        counted, oversized = apply_to_small_groups(grouped, "key_hash", kernels.tally_keys, _TALLY, rows_per_task)
-        yield counted
-        if oversized is None:
-            return
-        oversized = materialize(oversized.drop("key_hash"))
-        yield _tally_own_mask(oversized, key)
-        rows = _extended(oversized, width)
-
-
-def _extended(rows: DataFrame, width: int) -> DataFrame:
-    """Each row once per addable attribute. Only later ones stay addable, so each choice is reached once."""
-    bits = ", ".join(str(1 << position) for position in range(width))
-    return (
-        rows.selectExpr("*", f"explode(array({bits})) AS bit")
-        .where("addable & bit > 0")
-        .withColumns({"mask": F.expr("mask | bit"), "addable": F.expr("addable & ~(2 * bit - 1)")})
-        .drop("bit")
+    spark, names = groups.sparkSession, [f"code_{position}" for position in range(width)]
+    masks = [mask for mask in all_masks(width) if mask & required == required]
+    # Every row is counted once per mask, which is far more work than its bytes suggest to adaptive execution.
+    codes = groups.select("n_a", "n_b", *code_numbers(width)).repartition(shuffle_partitions(spark), *names)
+    keys = codes.groupingSets([names_in(mask, names) for mask in masks], *reversed(names)).agg(
+        (masks[-1] - F.grouping_id()).cast("int").alias("mask"), F.sum("n_a").alias("n_a"), F.sum("n_b").alias("n_b")
     )
-
-
-def _tally_own_mask(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The counts of the rows' own masks by a plain aggregate, which copes with groups of any size."""
-    keys = rows.groupBy("mask", *map(F.expr, key)).agg(F.expr("sum(n_a) AS n_a"), F.expr("sum(n_b) AS n_b"))
-    return keys.selectExpr(
+    # Most keys have one of a few pairs of sizes, so the wide arithmetic runs on few rows.
+    tallies = keys.where("n_a > 0").groupBy("mask", "n_a", "n_b").count().selectExpr(
         "mask",
-        "IF(n_a > 0 AND n_b > 0, 1L, 0L) AS n_keys",
-        "CAST(n_a AS DECIMAL(18)) * CAST(n_b AS DECIMAL(18)) AS n_pairs",
-        "IF(n_b > 0, n_a, 0) AS n_a_linked",
-        "IF(n_a > 0, n_b, 0) AS n_b_linked",
-        "IF(n_a > 0, 1L, 0L) AS n_a_keys",
+        "IF(n_b > 0, count, 0) AS n_keys",
+        "CAST(count * n_a AS DECIMAL(18)) * CAST(n_b AS DECIMAL(18)) AS n_pairs",
+        "IF(n_b > 0, count * n_a, 0) AS n_a_linked",
+        "count * n_b AS n_b_linked",
+        "count AS n_a_keys",
     )
+    zeros = local_table(spark, [(mask, 0, 0, 0, 0, 0) for mask in masks], _TALLY)
+    return zeros.union(tallies).groupBy("mask").agg(*[F.sum(name).alias(name) for name in tallies.columns[1:]])

@@ -7,7 +7,6 @@ import pytest
 
 from phonolink.model import ATTRIBUTES
 from phonolink.operators import assignment, key_counts, link_sizes, linking
-from phonolink.operators.skew import ROWS_PER_TASK
 from phonolink.queries import linking as queries
 from phonolink.runtime import local_table
 from tests import plain
@@ -79,8 +78,8 @@ def test_phonetic_gain_counts_crowded_keys_without_pairing_their_spellings(spark
     assert bag(gain.drop("pair_share")) == Counter((pattern, n, n_rows[pattern]) for pattern, n in n_pairs.items())
 
 
-@pytest.mark.parametrize("required, rows_per_task", [(0, 0), (0, 12), (0b10, 12), (0, ROWS_PER_TASK)])
-def test_key_counts_are_exact_however_far_groups_are_split(spark, required, rows_per_task):
+@pytest.mark.parametrize("required", [0, 0b10, 0b1111])
+def test_key_counts_are_exact_for_every_choice_of_attributes(spark, required):
     rng = random.Random(9)
     signatures = {tuple(rng.choices(["A000", "A000", "A100", "😀666", "\x00000"], k=4)) for _ in range(90)}
     groups = [(codes, rng.choice([0, 1, 3, 10**11]), rng.choice([0, 2, 10**11 + 1])) for codes in sorted(signatures)]
@@ -97,7 +96,7 @@ def test_key_counts_are_exact_however_far_groups_are_split(spark, required, rows
     rows = [("".join(codes), n_a, n_b) for codes, n_a, n_b in groups]
     table = local_table(spark, rows, "signature string, n_a long, n_b long")
     expected = Counter(counts_of(mask) for mask in range(1, 16) if mask & required == required)
-    assert bag(key_counts.key_overlaps(table, 4, required, rows_per_task)) == expected
+    assert bag(key_counts.key_overlaps(table, 4, required)) == expected
 
 
 @pytest.mark.parametrize("passes", [[], [[]], [["nope"]]])
