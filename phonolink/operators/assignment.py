@@ -1,6 +1,7 @@
 """Resolving competing links into a one-to-one assignment, without listing the candidates."""
 
 import math
+from bisect import bisect_right
 from collections.abc import Iterator, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -14,10 +15,12 @@ from phonolink.operators.ordering import with_rank
 from phonolink.operators.records import union_all
 from phonolink.operators.skew import ROWS_PER_TASK, apply_to_small_groups, look_up
 from phonolink.operators.tolerant import with_blocks
-from phonolink.runtime import materialize
+from phonolink.runtime import local_table, materialize, release
 
 _PAIR = "a_row_no long, b_row_no long"
 _RECORD = ["owner_code", ROW_NO]
+_RUN = ["owner_code", "run"]
+_SEATS = "owner_code string, run long, meeting long"
 
 
 def assign_one_to_one(
@@ -54,22 +57,21 @@ def _near_matches(members: DataFrame, rows_per_task: int) -> Iterator[DataFrame]
     """
     n_before = math.inf
     while True:
-        members = materialize(_contested(members))
+        members = _contested(members)
         n_members = members.count()
-        if n_members <= rows_per_task:
-            yield members.select("block", *_RECORD).groupBy().applyInPandas(kernels.match_greedily, _PAIR)
-            return
-        tangles = materialize(_with_component(materialize(_without_hopeless_copies(members))))
+        tangles = materialize(_with_component(members))
+        release(members)
         settled, oversized = apply_to_small_groups(tangles, "component", kernels.match_greedily, _PAIR, rows_per_task)
         yield settled
         if oversized is None:
             return
-        if n_before - n_members < rows_per_task:
+        if n_before - n_members < max(rows_per_task, n_members // 4):
             yield from _match_by_runs(oversized, rows_per_task)
             return
-        pairs = materialize(_certain_pairs(oversized))
+        hopeful = materialize(_without_hopeless_copies(oversized))
+        pairs = materialize(_certain_pairs(hopeful))
         yield pairs
-        members, n_before = _without(oversized, pairs), n_members
+        members, n_before = _without(hopeful, pairs), n_members
 
 
 def _without(members: DataFrame, pairs: DataFrame) -> DataFrame:
@@ -80,36 +82,64 @@ def _without(members: DataFrame, pairs: DataFrame) -> DataFrame:
 def _match_by_runs(tangles: DataFrame, rows_per_task: int) -> Iterator[DataFrame]:
     """Cut each owner's records into consecutive runs, and let every left run meet the right runs in order.
 
-    A record takes a partner from a later run only if the earlier ones have none for it. So a task can
-    settle left run i against right run j once (i, j - 1) and (i - 1, j) are done, and all meetings with
-    the same i + j take place at once.
+    A record takes a partner from a later run only if the earlier ones have none for it. The runs are stored
+    once; a step reads only those that enter, and rewrites only the free records of those that are under way.
     """
     ranked = with_rank(tangles, ["component", "owner_code"], [ROW_NO], "rank")
     placed = ranked.withColumn("rank", F.min("rank").over(Window.partitionBy(*_RECORD)))
-    members = materialize(placed.selectExpr("component", "block", *_RECORD, f"2 * rank div {rows_per_task} AS run"))
-    last_step = sum(run for _, run in members.groupBy("owner_code").max("run").collect())
-    for step in range(last_step + 1):
-        left_run = F.expr(f"IF(owner_code = 'a', run, {step} - run)")
-        meetings = members.where(f"run <= {step}").groupBy("component", left_run)
-        pairs = materialize(meetings.applyInPandas(kernels.match_greedily, _PAIR))
+    runs = placed.selectExpr("component", "block", *_RECORD, f"2 * rank div {rows_per_task} AS run")
+    stored = materialize(runs.repartition("component", *_RUN).sortWithinPartitions("run"))
+    unread, under_way, last_met = _runs_of(stored), stored.limit(0), {}
+    while meetings := _next_meetings(unread | _runs_of(under_way), last_met):
+        seats = [(owner, run, left) for left, right in meetings.items() for owner, run in (("a", left), ("b", right))]
+        entering = unread & {(owner, run) for owner, run, _ in seats}
+        present = under_way.unionByName(stored.where(_is_among(entering)))
+        seated = present.join(F.broadcast(local_table(stored.sparkSession, seats, _SEATS)), _RUN)
+        pairs = materialize(seated.groupBy("component", "meeting").applyInPandas(kernels.match_greedily, _PAIR))
         yield pairs
-        members = materialize(_without(members, pairs))
+        before, under_way = under_way, materialize(_without(present, pairs))
+        release(before)
+        unread, last_met = unread - entering, last_met | meetings
+    release(stored, under_way)
+
+
+def _runs_of(members: DataFrame) -> set[tuple[str, int]]:
+    return set(map(tuple, members.select(_RUN).distinct().collect()))
+
+
+def _is_among(runs: set[tuple[str, int]]) -> Column:
+    left, right = (F.col("run").isin([run for owner, run in runs if owner == wanted]) for wanted in "ab")
+    return ((F.col("owner_code") == "a") & left) | ((F.col("owner_code") == "b") & right)
+
+
+def _next_meetings(runs: set[tuple[str, int]], last_met: dict[int, int]) -> dict[int, int]:
+    """The right run that each left run can meet now: its next with free records, once all earlier runs are past it."""
+    lefts, rights = (sorted(run for owner, run in runs if owner == wanted) for wanted in "ab")
+    meetings, first_claimed = {}, len(rights)
+    for left in lefts:
+        place = bisect_right(rights, last_met.get(left, -1))
+        if place < first_claimed:
+            meetings[left], first_claimed = rights[place], place
+    return meetings
 
 
 def _contested(members: DataFrame) -> DataFrame:
-    """The members of blocks that hold both owners, with the number and the first of their partners there."""
-    blocks = (
+    """Store the members of blocks that hold both owners, with the number and the first of their partners there."""
+    blocks = materialize(
         members.groupBy("block")
         .agg(*_per_owner(ROW_NO), *[F.expr(f"count_if(owner_code = '{owner}') AS n_{owner}") for owner in "ab"])
         .where("n_a > 0 AND n_b > 0")
     )
-    return look_up(members, materialize(blocks), ["block"]).selectExpr(
+    contested = look_up(members, blocks, ["block"]).selectExpr(
         *_RECORD,
         "signature",
         "block",
         "IF(owner_code = 'a', n_b, n_a) AS n_partners",
         "IF(owner_code = 'a', b_row_no, a_row_no) AS first_partner",
     )
+    contested = materialize(contested)
+    release(blocks)
+    return contested
 
 
 def _without_hopeless_copies(members: DataFrame) -> DataFrame:

@@ -1,7 +1,5 @@
 """Connected components and search depths of link graphs with chains of any length."""
 
-from itertools import count
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,6 +10,9 @@ from phonolink.runtime import materialize, release
 
 _DEPTH = "component long, hops int"
 
+# Bounds the number of frontiers that a search step looks back on.
+_HOPS_PER_SWEEP = 32
+
 
 def connected_components(edges: DataFrame, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
     """``node, component`` for each end of the undirected edges ``src, dst``. A member names the component.
@@ -62,22 +63,38 @@ def _contracted(edges: DataFrame, leaders: DataFrame) -> DataFrame:
 def search_depths(edges: DataFrame, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
     """``component, hops``: how far the farthest node lies from the ``root`` along edges ``src -> dst``.
 
-    In a component too large for a task, joins merge the root's successors into the root, one hop at a
-    time, until the rest fits one.
+    In a component too large for a task, joins move a frontier on, hop by hop. What it has passed is merged
+    into the root only now and then, and the rest goes to a task once it fits one.
     """
-    edges = edges.where("dst <> root").select("component", "root", "src", "dst")
-    reached = []
-    for hops in count():
-        edges = materialize(edges)
+    edges, hops, reached = materialize(edges.where("dst <> root").select("component", "root", "src", "dst")), 0, []
+    while True:
         depths, oversized = apply_to_small_groups(edges, "component", kernels.count_hops, _DEPTH, rows_per_task)
         reached.append(depths.selectExpr("component", f"hops + {hops} AS hops"))
-        if oversized is None:
-            break
-        successors = materialize(oversized.where("src = root").select("component", "dst").distinct())
-        if successors.isEmpty():
+        frontiers = [] if oversized is None else _frontiers(oversized)
+        for frontier in frontiers:
+            hops += 1
+            reached.append(frontier.selectExpr("component", f"{hops} AS hops"))
+        deepest = union_all(reached).groupBy("component").agg(F.max("hops").alias("hops"))
+        if not frontiers:
+            return deepest
+        reached = [materialize(deepest)]
+        onward = look_up(oversized, union_all(frontiers).select("dst"), ["dst"], "left_anti")
+        marked = look_up(onward, frontiers[-1].selectExpr("dst AS src", "true AS merged"), ["src"], "left")
+        passed, edges = edges, materialize(
+            marked.selectExpr("component", "root", "IF(merged, root, src) AS src", "dst")
+        )
+        release(passed, *frontiers)
+
+
+def _frontiers(edges: DataFrame) -> list[DataFrame]:
+    """The nodes ``dst`` first reached by one hop, by two, and so on, until a quarter of the edges lead to them."""
+    frontiers, leaving, n_to_go = [], edges.where("src = root"), edges.count() / 4
+    while n_to_go > 0 and len(frontiers) < _HOPS_PER_SWEEP:
+        entered = leaving.groupBy("component", "dst").count()
+        frontier = materialize(entered.join(union_all(frontiers), "dst", "left_anti") if frontiers else entered)
+        n_entering = frontier.agg(F.sum("count")).first()[0]
+        if not n_entering:
             break
-        reached.append(successors.selectExpr("component", f"{hops + 1} AS hops"))
-        onward = look_up(oversized, successors.select("dst"), ["dst"], "left_anti")
-        marked = look_up(onward, successors.selectExpr("dst AS src", "true AS merged"), ["src"], "left")
-        edges = marked.selectExpr("component", "root", "IF(merged, root, src) AS src", "dst")
-    return union_all(reached).groupBy("component").agg(F.max("hops").alias("hops"))
+        frontiers.append(frontier)
+        leaving, n_to_go = look_up(edges, frontier.selectExpr("dst AS src"), ["src"], "left_semi"), n_to_go - n_entering
+    return frontiers

@@ -17,31 +17,58 @@ from phonolink.functions.phonetic import signature
 from phonolink.functions.text import ascii_upper
 from phonolink.model import ATTRIBUTES, ROW_NO
 from phonolink.operators import kernels
-from phonolink.operators.linking import pair_on, prefixed
+from phonolink.operators.linking import prefixed
 from phonolink.operators.skew import join_pairs, look_up
-from phonolink.runtime import materialize, shuffle_partitions
+from phonolink.runtime import materialize, release, shuffle_partitions
 
 # The chance to miss a pair that lies exactly on the threshold. It falls fast above it.
 MISS_CHANCE = 0.02
 
+# Hashes per band. One more for every fivefold growth beyond a million texts keeps chance meetings per text few.
+BAND_LENGTH = 4
 
-def band_shape(n_texts: int, threshold: float) -> tuple[int, int]:
-    """``(bands, hashes per band)``. Bands lengthen as the table grows, so chance meetings per text stay few."""
-    length = max(4, math.ceil(math.log(max(n_texts, 1) / 1000, 5)))
-    return math.ceil(math.log(MISS_CHANCE) / math.log(1 - threshold**length)), length
+# A bucket's members are paired in chunks of about this many.
+CHUNK_TEXTS = 256
 
 
 def _trigrams(text: str) -> Column:
     return F.array_distinct(F.regexp_extract_all(text, F.lit("(?s)(?=(...))."), 1))
 
 
-def _in_buckets(sketches: DataFrame) -> DataFrame:
-    return sketches.withColumn("bucket", F.explode_outer("buckets")).drop("buckets")
+def _chunks(sketches: DataFrame) -> DataFrame:
+    """The ``members`` of each bucket that has several, in ``n_chunks`` lists of bounded length."""
+    sketch = F.struct("text_id", "size", "low", "high").alias("sketch")
+    members = sketches.select(sketch, F.explode("buckets").alias("bucket"))
+    crowded = members.groupBy("bucket").count().where("count > 1")
+    return (
+        look_up(members, crowded.selectExpr("bucket", f"count div {CHUNK_TEXTS} + 1 AS n_chunks"), ["bucket"])
+        .groupBy("bucket", "n_chunks", F.expr("pmod(xxhash64(sketch.text_id), n_chunks) AS chunk"))
+        .agg(F.collect_list("sketch").alias("members"))
+    )
+
+
+def _bucket_mates(chunks: DataFrame) -> DataFrame:
+    """Each two sketches ``a`` and ``b`` of a bucket once: within a chunk, or in the tile where two chunks meet."""
+    within = chunks.select("members", F.posexplode("members").alias("place", "a")).selectExpr(
+        "a", "explode(slice(members, 1, place)) AS b"
+    )
+    tiles = chunks.where("n_chunks > 1").selectExpr("*", "explode(sequence(0, n_chunks - 1)) AS other")
+    across = (
+        tiles.where("chunk <> other")
+        .groupBy("bucket", F.least("chunk", "other"), F.greatest("chunk", "other"))
+        .agg(F.collect_list("members").alias("sides"))
+        .selectExpr("sides[1] AS others", "explode(sides[0]) AS a")
+        .selectExpr("a", "explode(others) AS b")
+    )
+    return within.union(across)
+
 
+def similar_texts(texts: DataFrame, threshold: float, band_length: int = BAND_LENGTH) -> DataFrame:
+    """``a_text_id < b_text_id`` and ``similarity`` for nearly all pairs of distinct texts at the threshold or above.
 
-def similar_texts(texts: DataFrame, threshold: float) -> DataFrame:
-    """``a_text_id < b_text_id`` and ``similarity`` for nearly all pairs of distinct texts at the threshold or above."""
-    n_bands, band_length = band_shape(texts.count(), threshold)
+    There are as many bands as ``MISS_CHANCE`` asks for. Whether a pair is found depends on its two texts alone.
+    """
+    n_bands = math.ceil(math.log(MISS_CHANCE) / math.log(1 - threshold**band_length))
     sketches = materialize(
         texts.select("text_id", "text").mapInArrow(
             partial(kernels.sketch_texts, n_bands=n_bands, band_length=band_length),
@@ -49,12 +76,17 @@ def similar_texts(texts: DataFrame, threshold: float) -> DataFrame:
         )
     )
     # Each trigram flips one bit of a text's bitmap, so bitmaps differ in no more bits than sets in members.
-    differing = F.expr("greatest(bit_count(a_low ^ b_low) + bit_count(a_high ^ b_high), abs(a_size - b_size))")
-    allowed = (F.col("a_size") + F.col("b_size")) * ((1 - threshold) / (1 + threshold)) + 1e-6
+    differing = F.expr("greatest(bit_count(a.low ^ b.low) + bit_count(a.high ^ b.high), abs(a.size - b.size))")
+    allowed = F.expr("a.size + b.size") * ((1 - threshold) / (1 + threshold)) + 1e-6
+    chunks = materialize(_chunks(sketches))
     candidates = (
-        pair_on(sketches, sketches, ["bucket"], _in_buckets, narrow=True)
-        .where((F.col("a_text_id") < F.col("b_text_id")) & (differing <= allowed))
-        .selectExpr("a_text_id", "b_text_id", "a_size + b_size AS sizes")
+        _bucket_mates(chunks)
+        .where(differing <= allowed)
+        .selectExpr(
+            "least(a.text_id, b.text_id) AS a_text_id",
+            "greatest(a.text_id, b.text_id) AS b_text_id",
+            "a.size + b.size AS sizes",
+        )
         .distinct()
     )
     for side in "ab":
@@ -63,12 +95,15 @@ def similar_texts(texts: DataFrame, threshold: float) -> DataFrame:
     candidates = candidates.repartition(shuffle_partitions(texts.sparkSession), "a_text_id", "b_text_id")
     shared = F.size(F.array_intersect(_trigrams("a_text"), _trigrams("b_text")))
     measured = materialize(candidates.select("a_text_id", "b_text_id", "sizes", shared.alias("shared")))
+    release(sketches, chunks)
     return measured.selectExpr("a_text_id", "b_text_id", "shared / (sizes - shared) AS similarity").where(
         F.col("similarity") >= threshold
     )
 
 
-def similar_records(records: DataFrame, threshold: float, attributes: Sequence[str] = ATTRIBUTES) -> DataFrame:
+def similar_records(
+    records: DataFrame, threshold: float, attributes: Sequence[str] = ATTRIBUTES, band_length: int = BAND_LENGTH
+) -> DataFrame:
     """Pairs of usable records whose whole texts reach the threshold, and whether their codes are equal too.
 
     Equal texts are searched once and always reported. Of the other pairs, fewer than 2% are missed.
@@ -86,7 +121,7 @@ def similar_records(records: DataFrame, threshold: float, attributes: Sequence[s
     members = materialize(look_up(rows, texts.select("text", "text_id"), ["text"]).drop("text"))
 
     copies = texts.where("n_rows > 1").selectExpr("text_id", "text_id", "1.0D")
-    pairs = similar_texts(texts, threshold).union(copies)
+    pairs = similar_texts(texts, threshold, band_length).union(copies)
     for side in "ab":
         pairs = join_pairs(pairs, prefixed(members, side), [f"{side}_text_id"])
     return pairs.where("a_text_id <> b_text_id OR a_row_no < b_row_no").selectExpr(
