@@ -31,3 +31,11 @@ def keyed_texts(docs: DataFrame) -> DataFrame:
     """``row_key, text`` for each document."""
     docs = ids_and_texts(docs)
     return docs.select(row_key(docs).alias("row_key"), "text")
+
+
+def bounded_sample(rows: DataFrame, id_col: str, most: int) -> DataFrame:
+    """At most ``most`` rows, those whose IDs have the lowest hashes, however the table is partitioned."""
+    ticket = F.pmod(F.xxhash64(id_col), F.lit(1 << 52))
+    # Without this filter, every task would send its own lowest rows to the one that picks among them.
+    likely = rows.where(ticket <= (2 * most + 100) / max(rows.count(), 1) * 2.0**52)
+    return likely.orderBy(ticket, id_col).limit(most)

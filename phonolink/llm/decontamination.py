@@ -15,6 +15,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 from phonolink.llm.batches import as_lists, bounds_of, from_lists, map_texts, per_worker, spans, text_function
 from phonolink.llm.corpus import ids_and_texts
@@ -29,10 +30,16 @@ SHINGLES_PER_PASS = 2_000_000
 # A shingle of a single item weighs this much, and one that every item has, such as a prompt, next to nothing.
 _FULL_WEIGHT = 64
 _WINDOWS_PER_STEP = 1 << 16
-_LEAKS = "array<struct<item_id: long, similarity: double, distance: int, first_word: int, n_words: int>>"
 _LEAK = pa.struct(
-    {"item_id": pa.int64(), "similarity": pa.float64()} | dict.fromkeys(["distance", "first_word", "n_words"], pa.int32())
+    {
+        "item_id": pa.int64(),
+        "similarity": pa.float64(),
+        "distance": pa.int32(),
+        "first_word": pa.int32(),
+        "n_words": pa.int32(),
+    }
 )
+_LEAKS = from_arrow_type(pa.list_(_LEAK)).simpleString()
 
 
 @dataclass(frozen=True)
@@ -51,8 +58,10 @@ class LeakRule:
     blocks: int = 8
 
     def __post_init__(self):
-        if self.shingle_words < 1 or not 0 < self.min_similarity <= 1 or self.radius < 0 or self.blocks not in (4, 8, 16):
+        if self.shingle_words < 1 or not 0 < self.min_similarity <= 1 or self.radius < 0:
             raise ValueError(f"{self} is out of range")
+        if self.blocks not in (4, 8, 16):
+            raise ValueError(f"a fingerprint is cut into 4, 8 or 16 blocks, not {self.blocks}")
 
 
 def find_leaks(
@@ -101,10 +110,14 @@ def _weighted_items(benchmark: DataFrame, width: int) -> DataFrame:
     def describe(texts: pa.Array) -> dict:
         words = Words.between_punctuation(texts)
         shingles, bounds = words.shingles(width, short_as_one=True)
-        return {"width": np.minimum(np.diff(words.bounds), width), "shingles": as_lists(shingles.view(np.int64), bounds)}
+        return {
+            "width": np.minimum(np.diff(words.bounds), width), "shingles": as_lists(shingles.view(np.int64), bounds)
+        }
 
     distinct = benchmark.selectExpr("bigint(item_id) AS item_id", "string(text) AS text").distinct()
-    items = map_texts(distinct.withColumn("key", F.xxhash64("item_id", "text")), describe, "width long, shingles array<long>")
+    items = map_texts(
+        distinct.withColumn("key", F.xxhash64("item_id", "text")), describe, "width long, shingles array<long>"
+    )
     held = materialize(items.select("key", "item_id", "width", F.explode("shingles").alias("shingle")))
     n_items = max(held.select("key").distinct().count(), 1)
     weight = F.ceil(_FULL_WEIGHT * (F.log1p(n_items / F.count_distinct("key")) / F.log1p(F.lit(n_items))))

@@ -52,4 +52,5 @@ class HammingIndex:
                 near = np.flatnonzero(np.bitwise_count(differences) <= self._radius)
                 is_found_by = np.bitwise_count(self._cut(differences[near])) <= self._radius // self._blocks
                 near = near[is_found_by.argmax(axis=1) == block[near]]
-                yield from zip(*(one.tolist() for one in (asking[near], stored[near], np.bitwise_count(differences[near]))))
+                distances = np.bitwise_count(differences[near])
+                yield from zip(asking[near].tolist(), stored[near].tolist(), distances.tolist())

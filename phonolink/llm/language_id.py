@@ -30,8 +30,16 @@ _BUCKET_BITS = 16
 
 # Each byte lies in three trigrams, which would count its evidence three times.
 _OVERLAP = 3
-_NOT_TEXT = r"(?is)<!--.*?(?:-->|$)|<script\b.*?(?:</script\s*>|$)|<style\b.*?(?:</style\s*>|$)|<[!/?a-z][^<>]*>|&#?\w+;"
-_AROUND_TEXT = "(?is)" + "|".join(rf"<{tag}\b.*?</{tag}\s*>" for tag in ("nav", "footer", "aside"))
+
+# Elements whose content is not the page's own prose, comments, tags and entities.
+_NOT_TEXT = "(?is)" + "|".join(
+    [
+        *(rf"<{tag}\b.*?</{tag}\s*>" for tag in ("script", "style", "nav", "footer", "aside")),
+        r"<!--.*?(?:-->|$)",
+        r"<[!/?a-z][^<>]*>",
+        r"&#?\w+;",
+    ]
+)
 _DECLARATIONS = (
     r"""(?i)<html\b[^<>]*?[\s:]lang\s*=\s*["']?\s*([a-z]{2,3})(?![a-z])""",
     r"""(?i)<meta\b(?=[^<>]*content-language)[^<>]*?\scontent\s*=\s*["']?\s*([a-z]{2,3})(?![a-z])""",
@@ -52,13 +60,14 @@ class LanguageModel:
         shared = per_worker(spark, np.asarray, self.log_probabilities)
 
         def read(pages: pa.Array) -> pa.Array:
-            texts = pc.replace_substring_regex(pc.replace_substring_regex(pages, _AROUND_TEXT, " "), _NOT_TEXT, " ")
-            buckets, owners = _trigrams(texts)
+            buckets, owners = _trigrams(pc.replace_substring_regex(pages, _NOT_TEXT, " "))
             logs = np.column_stack([np.bincount(owners, row[buckets], len(pages)) for row in shared()]) / _OVERLAP
             likelihoods = np.exp(logs - logs.max(axis=1, keepdims=True))
             likelihoods /= likelihoods.sum(axis=1, keepdims=True)
             by_page = as_lists(likelihoods.ravel(), np.arange(len(pages) + 1) * logs.shape[1])
-            return pa.StructArray.from_arrays([np.bincount(owners, minlength=len(pages)), by_page], ["n_trigrams", "likelihoods"])
+            return pa.StructArray.from_arrays(
+                [np.bincount(owners, minlength=len(pages)), by_page], ["n_trigrams", "likelihoods"]
+            )
 
         return text_function(read, "n_trigrams long, likelihoods array<double>")(html)
 
@@ -120,7 +129,9 @@ def identify_languages(pages: DataFrame, model: LanguageModel, smoothing: float
         return F.zip_with(others, expected, lambda n, share: n + smoothing * share)
 
     def favouring(language: Column, shares: Column) -> Column:
-        favoured = F.zip_with(names, shares, lambda name, share: trust * (name == language).cast("int") + (1 - trust) * share)
+        favoured = F.zip_with(
+            names, shares, lambda name, share: trust * (name == language).cast("int") + (1 - trust) * share
+        )
         return F.when(F.array_contains(names, language), favoured).otherwise(shares)
 
     by_suffix = F.create_map(*[F.lit(text) for pair in SUFFIX_LANGUAGES.items() for text in pair])
@@ -131,7 +142,8 @@ def identify_languages(pages: DataFrame, model: LanguageModel, smoothing: float
     declaring = smoothed("declared", favouring(F.col("declared"), F.lit([1 / n_languages] * n_languages)))
     others = F.zip_with(F.lit(crawl), "own", lambda total, own: total - own + smoothing)
     fused = F.zip_with("shares", "likelihoods", lambda prior, likelihood: prior * likelihood)
-    with_markup = F.zip_with(fused, F.zip_with(declaring, others, lambda n, of: n / of), lambda so_far, rate: so_far * rate)
+    rates = F.zip_with(declaring, others, lambda n, n_all: n / n_all)
+    with_markup = F.zip_with(fused, rates, lambda so_far, rate: so_far * rate)
     return _with_shares(rows, F.when(F.col("declared") != "", with_markup).otherwise(fused)).select(
         "page_id",
         "host",

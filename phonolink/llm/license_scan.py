@@ -17,7 +17,7 @@ from phonolink.runtime import local_table
 MAX_TEMPLATE_WORDS = 200_000
 
 _WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
-_POSTINGS = "word string, template int, offset int, share double"
+_POSTINGS = "word string, template int, offset int, share double, size int"
 _TEMPLATES = (
     "template int, label string, min_vote double, key_phrases array<string>, "
     "terms array<struct<word: string, share: double>>"
@@ -48,10 +48,9 @@ def scan_licenses(
     worded = keyed_texts(docs).select("row_key", F.regexp_extract_all(lowered, F.lit(_WORD), 0).alias("words"))
     postings, described = _build_index(templates, _inverse_frequencies(worded, templates), min_score)
 
-    spark, sizes = docs.sparkSession, {number: len(terms) for number, *_, terms in described}
-    index = local_table(spark, [(*posting, sizes[posting[1]]) for posting in postings], f"{_POSTINGS}, size int")
-    alignments = _alignments(worded, index, sorted({word for word, *_ in postings}), slack)
-    matches = _verified(alignments.join(F.broadcast(local_table(spark, described, _TEMPLATES)), "template", "left"), slack)
+    alignments = _alignments(worded, postings, slack)
+    details = F.broadcast(local_table(docs.sparkSession, described, _TEMPLATES))
+    matches = _verified(alignments.join(details, "template", "left"), slack)
     best = F.max(F.when(F.col("score") >= min_score, F.struct("score", (-F.col("start")).alias("negated_start"))))
     notice = F.expr("IF(best IS NULL, NULL, struct(label, best.score, greatest(-best.negated_start, 0) AS start))")
     return (
@@ -93,7 +92,7 @@ def _build_index(templates: Sequence[LicenseTemplate], idf: dict[str, float], mi
         total = sum(idf[word] for word in words)
         for offset in sorted(range(len(words)), key=lambda offset: -idf[words[offset]]):
             if indexed < 1 - 0.6 * min_score:
-                postings.append((words[offset], number, offset, idf[words[offset]] / total))
+                postings.append((words[offset], number, offset, idf[words[offset]] / total, len(words)))
                 indexed += idf[words[offset]] / total
         phrases = [f" {' '.join(_words_of(phrase))} " for phrase in template.key_phrases]
         terms = [(word, idf[word] / total) for word in words]
@@ -103,15 +102,14 @@ def _build_index(templates: Sequence[LicenseTemplate], idf: dict[str, float], mi
 
 def _facts(worded: DataFrame) -> DataFrame:
     """``words``, and as ``facts`` all that the result says of a row apart from its notices."""
-    label_at = "CASE {} END".format(
-        " ".join(
-            f"WHEN word = '{phrase.split()[0]}' AND array_join(slice(words, at + 1, {len(phrase.split())}), ' ') = "
-            f"'{phrase}' THEN struct(bigint(at) AS at, '{label}' AS label)"
-            for phrase, label in BASE_PHRASES.items()
-        )
-    )
+
+    def stands_at(phrase: str) -> str:
+        return " AND ".join(f"get(words, at + {offset}) = '{word}'" for offset, word in enumerate(phrase.split()))
+
+    cases = [f"WHEN {stands_at(phrase)} THEN '{label}'" for phrase, label in BASE_PHRASES.items()]
+    labelled = f"transform(words, (word, at) -> struct(bigint(at) AS at, CASE {' '.join(cases)} END AS label))"
     may_have_any = F.arrays_overlap("words", _word_list([phrase.split()[-1] for phrase in BASE_PHRASES]))
-    places = F.when(may_have_any, F.expr(f"array_compact(transform(words, (word, at) -> {label_at}))"))
+    places = F.when(may_have_any, F.expr(f"filter({labelled}, place -> place.label IS NOT NULL)"))
     facts = F.struct(
         "row_key",
         F.expr("bigint(size(words)) AS n_words"),
@@ -123,11 +121,12 @@ def _facts(worded: DataFrame) -> DataFrame:
     return worded.withColumn("places", places.otherwise(F.array())).select("words", facts.alias("facts"))
 
 
-def _alignments(worded: DataFrame, index: DataFrame, rare_words: Sequence[str], slack: int) -> DataFrame:
+def _alignments(worded: DataFrame, postings: Sequence[tuple], slack: int) -> DataFrame:
     """A row for each place at which postings put a template's ``start``, with their ``vote`` and the ``passage`` there.
 
     One more row per document, without a template, carries its facts and counts its identical rows in ``n_rows``.
     """
+    index, rare_words = local_table(worded.sparkSession, postings, _POSTINGS), sorted({word for word, *_ in postings})
     looked_up = F.when(F.arrays_overlap("words", _word_list(rare_words)), F.array_append("words", ""))
     first = f"greatest(start - {slack}, 0)"
     nearby = Window.partitionBy("facts", "template").orderBy("start").rangeBetween(-slack, slack)

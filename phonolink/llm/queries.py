@@ -41,6 +41,19 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     return top_k_join(vectors.where("vec_id % 50 = 0"), vectors, k=5)
 
 
+NEAREST_EMBEDDINGS_SQL = """
+WITH vectors AS (
+    SELECT vec_id, [floor(256 * x::DOUBLE) FOR x IN embedding] AS vector FROM embeddings
+    WHERE len([x FOR x IN embedding IF isfinite(x)]) = len(embedding)
+), scores AS (
+    SELECT q.vec_id AS query_id, c.vec_id, list_dot_product(q.vector, c.vector)::BIGINT AS score
+    FROM vectors q JOIN vectors c ON q.vec_id % 50 = 0 AND q.vec_id <> c.vec_id
+)
+SELECT query_id, (row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id))::INT AS rank, vec_id, score
+FROM scores QUALIFY rank <= 5
+"""
+
+
 def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: where it names a license, the labels of these names and of its notices, and the best score."""
     return scan_licenses(read_corpus(spark, data_dir, "documents")).selectExpr(

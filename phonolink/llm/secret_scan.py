@@ -10,6 +10,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 from phonolink.llm.batches import text_function
 from phonolink.llm.corpus import ids_and_texts
@@ -55,8 +56,8 @@ ALLOW_LIST = (
 )
 
 _CANDIDATE_CHARACTERS = "A-Za-z0-9+/_-"
-_SECRETS = "array<struct<kind: string, start: int, end: int, value_start: int>>"
 _SECRET = pa.struct({"kind": pa.string(), "start": pa.int32(), "end": pa.int32(), "value_start": pa.int32()})
+_SECRETS = from_arrow_type(pa.list_(_SECRET)).simpleString()
 
 
 def find_secrets(

@@ -83,7 +83,7 @@ def write_token_files(docs: DataFrame, path: str, **packing) -> DataFrame:
 
 
 def unpack_segments(sequences: DataFrame) -> DataFrame:
-    """``doc_id, start, length, sequence_id, offset, ids`` for each segment. In order of ``start`` they are the document."""
+    """``doc_id, start, length, sequence_id, offset, ids`` of each segment; by ``start``, they make the document."""
     return (
         sequences.select("*", F.posexplode("doc_ids").alias("place", "doc_id"))
         .selectExpr("*", "cu_seqlens[place] AS offset", "cu_seqlens[place + 1] - cu_seqlens[place] AS length")

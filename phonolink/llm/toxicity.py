@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from phonolink.llm.batches import as_lists, from_lists, map_texts, per_worker, text_function
-from phonolink.llm.corpus import ids_and_texts
+from phonolink.llm.corpus import bounded_sample, ids_and_texts
 from phonolink.llm.factorization import FactorizationMachine, fit_machine
 from phonolink.llm.words import Words, distinct_per_run
 from phonolink.runtime import materialize, release
@@ -36,7 +36,9 @@ class ToxicityModel:
     def score(self, spark: SparkSession, text: Column | str) -> Column:
         """The probability that a whole text is toxic. A null or empty text gets that of a text without known terms."""
         loaded = per_worker(
-            spark, lambda terms, parts: (pd.Index(terms), FactorizationMachine(**parts)), self.terms, asdict(self.machine)
+            spark, lambda terms, parts: (
+                pd.Index(terms), FactorizationMachine(**parts)
+            ), self.terms, asdict(self.machine)
         )
 
         def probabilities(texts: pa.Array) -> pa.Array:
@@ -63,18 +65,16 @@ def train_toxicity(
     Null IDs and null labels are ignored. An ID is toxic if any of its labels says so, and of several texts under one
     ID the greatest is used. Without labelled texts, every score is one half.
     """
-    verdicts = (
+    verdicts = materialize(
         labels.selectExpr("bigint(doc_id) AS doc_id", "int(int(toxic) <> 0) AS label")
         .dropna()
         .groupBy("doc_id")
         .agg(F.max("label").alias("label"))
-        .join(ids_and_texts(docs).select("doc_id").hint("merge"), "doc_id", "semi")
-        .orderBy(F.xxhash64("doc_id"), "doc_id")
-        .limit(max_rows)
+        .join(ids_and_texts(docs).select("doc_id").distinct(), "doc_id", "semi")
     )
     examples = materialize(
         ids_and_texts(docs)
-        .join(F.broadcast(verdicts), "doc_id")
+        .join(F.broadcast(bounded_sample(verdicts, "doc_id", max_rows)), "doc_id")
         .groupBy("doc_id", "label")
         .agg(F.max("text").alias("text"))
     )
@@ -83,7 +83,7 @@ def train_toxicity(
         examples, lambda texts: {"terms": as_lists(*_known_terms(texts, pd.Index(terms)))}, "terms array<int>"
     )
     sample = numbered.toArrow().sort_by("doc_id")
-    release(examples)
+    release(verdicts, examples)
     machine = fit_machine(*from_lists(sample["terms"].combine_chunks()), sample["label"].to_numpy(), **fitting)
     return ToxicityModel(terms, machine)
 

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from phonolink.llm.batches import as_lists, bounded_ranges, bounds_of, from_lists, per_worker, spans
+from phonolink.llm.corpus import bounded_sample
 from phonolink.runtime import local_table, materialize, shuffle_partitions
 
 # Pivots are broadcast, and all their distances to each other are compared.
@@ -86,7 +87,7 @@ def top_k_join(
     if k < 1:
         raise ValueError("k must be positive")
     queries = materialize(queries.select("vec_id", "vector").distinct())
-    query_tiles, data_tiles, sphere = _tiles(queries, data.select("vec_id", "vector"), k, n_pivots, queries_per_tile, values_per_tile)
+    query_tiles, data_tiles, sphere = _tiles(queries, data, k, n_pivots, queries_per_tile, values_per_tile)
     best_first = Window.partitionBy("query_id", "query_key").orderBy(F.desc("score"), "vec_id")
     tile = ["group", "block", "slice"]
     return (
@@ -103,7 +104,7 @@ def _tiles(
     queries: DataFrame, data: DataFrame, k: int, n_pivots: int | None, queries_per_tile: int, values_per_tile: int
 ) -> tuple[DataFrame, DataFrame, _Sphere]:
     """Both tables with a row for every tile ``group, block, slice`` in which a vector is needed."""
-    spark = data.sparkSession
+    spark, data = data.sparkSession, data.select("vec_id", "vector")
     square = "aggregate(vector, 0L, (total, x) -> total + x * x)"
     n_rows, dimensions, largest = data.selectExpr("count(*)", "max(size(vector))", f"max({square})").first()
     sphere = _Sphere(dimensions or 1, largest or 1)
@@ -112,7 +113,7 @@ def _tiles(
     shared = per_worker(spark, np.asarray, pivots)
 
     placed = materialize(_in_cells(queries, sphere, shared, as_queries=True))
-    query_cells = placed.groupBy("cell").agg(F.count("*").alias("n_rows"), F.max("distance").alias("radius")).toArrow()
+    query_cells = _summary(placed)
     data_cells = materialize(_in_cells(data, sphere, shared, as_queries=False).drop("vector"))
     reaches = _reaches(pivots, query_cells, data_cells, k)
     rows_per_tile = max(1, min(values_per_tile // sphere.dimensions, -(-n_rows // shuffle_partitions(spark))))
@@ -132,7 +133,8 @@ def _tiles(
         )
 
     grouped = placed.join(F.broadcast(local_table(spark, cells, "cell int, group int")), "cell")
-    return tiled(grouped, "block", "slice"), tiled(_replicated(data, sphere, shared, reaches, groups), "slice", "block"), sphere
+    replicated = _replicated(data, sphere, shared, reaches, groups)
+    return tiled(grouped, "block", "slice"), tiled(replicated, "slice", "block"), sphere
 
 
 def _matrix(vectors: pa.Array, width: int, dtype: type) -> np.ndarray:
@@ -154,7 +156,7 @@ def _steps(n_rows: int, width: int) -> Iterator[slice]:
 
 def _choose_pivots(data: DataFrame, sphere: _Sphere, n_pivots: int) -> np.ndarray:
     """Centres of a few steps of k-means on a bounded sample."""
-    sample = data.orderBy(F.xxhash64("vec_id")).limit(_SAMPLE_PER_PIVOT * n_pivots).toArrow()
+    sample = bounded_sample(data, "vec_id", _SAMPLE_PER_PIVOT * n_pivots).toArrow()
     points = sphere.lifted(sample["vector"].combine_chunks(), as_queries=False)
     if not len(points):
         return np.zeros((1, sphere.dimensions + 1))
@@ -188,6 +190,10 @@ def _in_cells(rows: DataFrame, sphere: _Sphere, pivots: Callable[[], np.ndarray]
     return cut.mapInArrow(place, "vec_id long, vector array<long>, cell int, distance double")
 
 
+def _summary(placed: DataFrame) -> pa.Table:
+    return placed.groupBy("cell").agg(F.count("*").alias("n_rows"), F.max("distance").alias("radius")).toArrow()
+
+
 def _reaches(pivots: np.ndarray, query_cells: pa.Table, data_cells: DataFrame, k: int) -> np.ndarray:
     """For each cell, how far from its pivot an answer to one of its queries can lie.
 
@@ -215,15 +221,15 @@ def _groups(
     rows_per_tile: int,
 ) -> list[_Group]:
     """Fill groups with the cells nearest to a first one, since these need much the same data."""
-    summary = data_cells.groupBy("cell").agg(F.count("*").alias("n_rows"), F.max("distance").alias("radius")).toArrow()
-    centres, radii, n_rows = pivots[summary["cell"].to_numpy()], summary["radius"].to_numpy(), summary["n_rows"].to_numpy()
+    homes, n_rows, radii = (column.to_numpy() for column in _summary(data_cells).columns)
     waiting, groups = dict(zip(query_cells["cell"].to_pylist(), query_cells["n_rows"].to_pylist())), []
     while waiting:
         cells = np.array(sorted(waiting))
         cells = cells[np.argsort(_distances(pivots[cells[:1]], pivots[cells])[0])]
         cells = cells[next(bounded_ranges(np.array([waiting[cell] for cell in cells]), queries_per_tile))].tolist()
         n_queries = sum(waiting.pop(cell) for cell in cells)
-        n_needed = int(n_rows[(_distances(pivots[cells], centres) - radii <= reaches[cells, None]).any(axis=0)].sum())
+        is_in_reach = _distances(pivots[cells], pivots[homes]) - radii <= reaches[cells, None]
+        n_needed = int(n_rows[is_in_reach.any(axis=0)].sum())
         groups.append(_Group(cells, -(-n_queries // queries_per_tile), max(1, -(-n_needed // rows_per_tile))))
     return groups
 
@@ -261,5 +267,7 @@ def _solve_tile(queries: pa.Table, data: pa.Table, k: int, sphere: _Sphere) -> p
         is_better, is_tied = scores > kth, scores == kth
         is_tied &= is_tied.cumsum(axis=1, dtype=np.int32) <= k - is_better.sum(axis=1, keepdims=True)
         query, candidate = np.nonzero((is_better | is_tied) & ~is_own)
-        found.append(np.stack([query_ids[rows][query], keys[rows][query], vec_ids[candidate], scores[query, candidate]]))
+        found.append(
+            np.stack([query_ids[rows][query], keys[rows][query], vec_ids[candidate], scores[query, candidate]])
+        )
     return pa.table(list(np.concatenate(found, axis=1)), ["query_id", "query_key", "vec_id", "score"])
