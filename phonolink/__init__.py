@@ -1,6 +1,7 @@
 """Phonetic record linkage on Spark: owners find the people they share without exchanging clear values."""
 
 from phonolink.model import ATTRIBUTES, DECOY_ID
+from phonolink.operators.clustering import cluster_published
 from phonolink.operators.decoys import add_decoys, decoy_codes, make_decoys, noise_budget
 from phonolink.operators.encoding import (
     digest_columns,
@@ -12,7 +13,7 @@ from phonolink.operators.encoding import (
     phonetic_codes,
 )
 from phonolink.operators.linking import link, link_in_groups
-from phonolink.operators.person_tables import person_table, published_person_tables
+from phonolink.operators.person_tables import person_table
 from phonolink.operators.records import (
     align_id,
     as_strings,
@@ -25,7 +26,7 @@ from phonolink.operators.records import (
 from phonolink.operators.recovery import join_links, keep_linked, recover_matches
 from phonolink.operators.tolerant import link_tolerantly
 from phonolink.operators.validation import detect_id_column
-from phonolink.plans.exchange import Owner, link_project, recover_project, run_exchange
+from phonolink.plans.exchange import Owner, link_project, recover_from_files, recover_project, run_exchange
 from phonolink.plans.publish import encode_file, publish_exchange_file
 from phonolink.runtime import build_session
 from phonolink.sources.catalog import catalog
@@ -50,6 +51,7 @@ __all__ = [
     "as_strings",
     "build_session",
     "catalog",
+    "cluster_published",
     "compact_csv",
     "decoy_codes",
     "detect_id_column",
@@ -74,12 +76,12 @@ __all__ = [
     "person_table",
     "phonetic_codes",
     "publish_exchange_file",
-    "published_person_tables",
     "read_encoded",
     "read_input",
     "read_links",
     "read_matches",
     "read_records",
+    "recover_from_files",
     "recover_matches",
     "recover_project",
     "release_columns",

@@ -7,9 +7,16 @@ from pathlib import Path
 
 from pyspark.sql import SparkSession
 
-from phonolink.plans.exchange import LINK_METHODS, Owner, link_project, recover_project, run_exchange
+from phonolink.plans.exchange import (
+    LINK_METHODS,
+    Owner,
+    link_project,
+    recover_from_files,
+    recover_project,
+    run_exchange,
+)
 from phonolink.plans.projects import import_link_results
-from phonolink.plans.publish import encode_file, publish_exchange_file, raise_noise
+from phonolink.plans.publish import encode_file, mask_record_ids, publish_exchange_file, raise_noise
 from phonolink.queries.index import ready_made_queries
 from phonolink.runtime import build_session
 from phonolink.sources.catalog import catalog
@@ -28,6 +35,11 @@ def _top_up(spark: SparkSession, workspace: str, **settings) -> None:
     raise_noise(read_encoded(spark, workspace), workspace, **settings)
 
 
+def _mask(spark: SparkSession, workspace: str, public_workspace: str, map_path: str, **settings) -> None:
+    """Publish a workspace's table under tokens in place of its IDs, and keep a private map back."""
+    mask_record_ids(read_encoded(spark, workspace), public_workspace, map_path, **settings)
+
+
 def _import_links(spark: SparkSession, source: str, workspace: str, multiline: bool) -> None:
     """Land an outside linker's CSV of several projects as one linkage result each."""
     import_link_results(read_records(spark, source, multiline), workspace)
@@ -81,6 +93,12 @@ def _add_method_option(parser: argparse.ArgumentParser, default: str) -> None:
     parser.add_argument("--method", choices=list(LINK_METHODS), default=default, help=summary)
 
 
+def _add_recovery_options(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--id", dest="id_col", help="the ID column (default: detected from the values)")
+    parser.add_argument("--link-id", dest="link_id_col", help="its name in the linkage result, such as left_id")
+    parser.add_argument("--without-id", dest="keep_id", action="store_false", help="release the digests alone")
+
+
 def build_parser() -> argparse.ArgumentParser:
     """The parser. Each command's options are the keyword arguments of its ``job``."""
     parser = argparse.ArgumentParser(prog="phonolink", description="Phonetic record linkage on Spark.")
@@ -101,15 +119,21 @@ def build_parser() -> argparse.ArgumentParser:
     _add_encoding_options(encode)
     encode.add_argument("--seed", help="makes decoys and row order repeatable; keep it private")
     encode.add_argument("--lifelike", action="store_true", help="draw decoys that follow the real code frequencies")
+    encode.add_argument("--standardize", action="store_true", help="drop accents, spaces and punctuation first")
     encode.add_argument("--exchange-file", action="store_true", help="also write the table as a single file")
 
     _add_decoy_options(command("top-up", _top_up, "workspace"))
 
+    mask = command("mask", _mask, "workspace", "public_workspace", "map_path")
+    mask.add_argument("--id", dest="id_col", required=True, help="the ID column, which the tokens replace")
+    mask.add_argument("--secret-file", dest="secret", type=_secret_in, required=True, help="a secret of your own")
+
     publish = command("publish", publish_exchange_file, "workspace")
     publish.add_argument("--by", help="the attribute to sort by (default: a random one)")
     publish.add_argument("--id", dest="id_col", help="the ID column (default: detected from the values)")
 
-    link = command("link", link_project, "left_workspace", "right_workspace", "linker_workspace", "project")
+    link = command("link", link_project, "left", "right", "linker_workspace", "project")
+    _add_source_options(link)
     link.add_argument("--id", dest="id_col", required=True, help="the ID column of both tables")
     link.add_argument("--on", nargs="+", help="the attributes that must agree (default: all shared ones)")
     _add_method_option(link, default="pairs")
@@ -117,10 +141,12 @@ def build_parser() -> argparse.ArgumentParser:
     _add_source_options(command("import-links", _import_links, "source", "workspace"))
 
     recover = command("recover", recover_project, "workspace", "project")
-    recover.add_argument("--id", dest="id_col", help="the ID column (default: detected from the values)")
-    recover.add_argument("--link-id", dest="link_id_col", help="its name in the linkage result, such as left_id")
+    _add_recovery_options(recover)
     recover.add_argument("--linker-workspace", help="where the linkage result is (default: the owner's workspace)")
-    recover.add_argument("--without-id", dest="keep_id", action="store_false", help="release the digests alone")
+
+    recover_file = command("recover-file", recover_from_files, "published", "result", "workspace", "project")
+    _add_recovery_options(recover_file)
+    _add_source_options(recover_file)
 
     exchange = command("exchange", _exchange, "linker_workspace", "project")
     for side in ("--left", "--right"):

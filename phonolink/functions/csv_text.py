@@ -20,12 +20,6 @@ def has_content(name: str) -> Column:
     return F.expr(f"ltrim({quoted(name)}) <> ''")
 
 
-def lines_after_header(name: str) -> Column:
-    """The record lines in the named text of a whole file."""
-    lines = F.split(F.regexp_replace(name, f"^{_BYTE_ORDER_MARK}", ""), r"\r\n?|\n")
-    return F.filter(F.filter(lines, lambda line: F.ltrim(line) != ""), lambda _, place: place > 0)
-
-
 def _fields_sql(line: str) -> str:
     as_written = f"regexp_extract_all(concat({line}, ','), '{_FIELD}', 1)"
     unquoted = """IF(field LIKE '"%"', replace(substr(field, 2, length(field) - 2), '""', '"'), field)"""

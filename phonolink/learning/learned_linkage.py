@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from phonolink.functions.cells import has_real_id
 from phonolink.functions.phonetic import mask_of
 from phonolink.learning.match_model import MatchModel, Tally, with_scores
-from phonolink.model import ATTRIBUTES
+from phonolink.model import ATTRIBUTES, ID
 from phonolink.operators.tolerant import agreeing_pairs
 
 # Candidates agree on four attributes. City and age are too weak to make up half of them.
@@ -24,8 +24,8 @@ def candidate_pairs(
     keys: Sequence[Sequence[str]] = CANDIDATE_KEYS,
     attributes: Sequence[str] = ATTRIBUTES,
 ) -> DataFrame:
-    """The compared pairs of records with real IDs that agree on at least one of ``keys``."""
-    return agreeing_pairs(left.where(has_real_id()), right.where(has_real_id()), keys, attributes)
+    """The compared pairs of records with real IDs that agree on at least one of ``keys``, and their IDs."""
+    return agreeing_pairs(left.where(has_real_id()), right.where(has_real_id()), keys, attributes, keep=[ID])
 
 
 def train_link_model(
@@ -38,8 +38,8 @@ def train_link_model(
     return MatchModel.fit(Tally.merged([rest, candidates])).tuned_for_f1(candidates)
 
 
-def score_candidates(candidates: DataFrame, score_table: DataFrame) -> DataFrame:
+def score_candidates(candidates: DataFrame, saved_model: DataFrame) -> DataFrame:
     """Add ``n_agree``, ``match_score`` and ``is_link``, which holds from a score of 0.5 upward."""
-    return with_scores(candidates, score_table).withColumns(
+    return with_scores(candidates, saved_model).withColumns(
         {"n_agree": F.bit_count("agreement"), "is_link": F.col("match_score") >= 0.5}
     )

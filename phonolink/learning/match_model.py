@@ -2,7 +2,6 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import cache
 from itertools import combinations
 
 import numpy as np
@@ -15,8 +14,9 @@ from phonolink.runtime import local_table
 PATTERN = ["agreement", "gaps"]
 FOLDS = 10
 
-# Bounds the counts that leave the cluster, and the broadcast scores, to 59,049 patterns per fold.
-MAX_ATTRIBUTES = 10
+# Bounds the labelled rows that a model is fitted on, which are counts by fold, pattern and verdict. The most
+# frequent are taken. That is all of them for up to seven attributes, or for this many verdicts.
+MAX_TALLY_ROWS = 100_000
 
 # Ridge penalties. With few verdicts, the model falls back on the plain number of agreeing attributes.
 _COUNT_PENALTY = 0.05
@@ -26,19 +26,9 @@ _INTERACTION_PENALTY = 4.0
 _MAX_NEWTON_STEPS = 200
 
 
-@cache
-def patterns(width: int) -> tuple[tuple[int, int], ...]:
-    """Every possible ``(agreement, gaps)``: each attribute agrees, differs or is missing. 729 for six."""
-    if width > MAX_ATTRIBUTES:
-        raise ValueError(f"a match model takes at most {MAX_ATTRIBUTES} attributes, not {width}")
-    masks = range(1 << width)
-    return tuple((agreement, gaps) for agreement in masks for gaps in masks if not agreement & gaps)
-
-
-@cache
-def _design(width: int) -> tuple[np.ndarray, np.ndarray]:
-    """The features of each pattern, and the penalty of each feature."""
-    agrees, gaps = (np.array(masks)[:, None] >> np.arange(width) & 1 for masks in zip(*patterns(width)))
+def _design(patterns: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """The features of each pattern ``(agreement, gaps)``, and the penalty of each feature."""
+    agrees, gaps = (masks[:, None] >> np.arange(width) & 1 for masks in patterns.T)
     n_agree = agrees.sum(axis=1, keepdims=True)
     groups = [
         (np.ones_like(n_agree), _COUNT_PENALTY),
@@ -50,26 +40,41 @@ def _design(width: int) -> tuple[np.ndarray, np.ndarray]:
     return np.hstack([columns for columns, _ in groups]).astype(float), np.array(penalties)
 
 
+def _chance(width: int) -> Column:
+    """The chance of a match from a pair's pattern and a column of ``weights``, which are ordered as in ``_design``."""
+    agrees, gaps = ([f"bit_get({mask}, {position})" for position in range(width)] for mask in PATTERN)
+    features = ["1", f"(bit_count(agreement) - {width / 2}D)", *agrees, *gaps]
+    features += [f"int(bit_count(agreement) > {count})" for count in range(1, width)]
+    features += [f"{one} * {other}" for one, other in combinations(agrees, 2)]
+    log_odds = " + ".join(f"weights[{number}] * {feature}" for number, feature in enumerate(features))
+    return F.expr(f"1 / (1 + exp(-({log_odds})))")
+
+
 def _logistic(log_odds: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(log_odds / 2)
 
 
 @dataclass(frozen=True)
 class Tally:
-    """The number of verdicts for and against a match, for each of ``patterns(width)``."""
+    """The number of verdicts for and against a match, for each of the ``patterns`` that occur."""
 
     width: int
+    patterns: np.ndarray
     matches: np.ndarray
     others: np.ndarray
 
     @classmethod
-    def by_fold(cls, compared: DataFrame, width: int, fold: Column, n_folds: int) -> list["Tally"]:
-        """Count compared reviews. What leaves the cluster is at most two numbers per fold and pattern."""
-        place = {pattern: number for number, pattern in enumerate(patterns(width))}
-        counts = np.zeros((n_folds, 2, len(place)))
-        for row in decided(compared).groupBy(fold.alias("fold"), "is_match", *PATTERN).count().collect():
-            counts[row.fold, int(row.is_match), place[row.agreement, row.gaps]] = row["count"]
-        return [cls(width, matches, others) for others, matches in counts]
+    def by_fold(
+        cls, compared: DataFrame, width: int, fold: Column, n_folds: int, max_rows: int = MAX_TALLY_ROWS
+    ) -> list["Tally"]:
+        """Count compared reviews. The tallies of all folds list the same patterns."""
+        keys = [*PATTERN, "fold", "is_match"]
+        counted = decided(compared).withColumn("fold", fold).groupBy(keys).count()
+        rows = np.array(counted.orderBy(F.desc("count"), *keys).take(max_rows), np.int64).reshape(-1, 5)
+        patterns, place = np.unique(rows[:, :2], axis=0, return_inverse=True)
+        counts = np.zeros((n_folds, 2, len(patterns)))
+        counts[rows[:, 2], rows[:, 3], place] = rows[:, 4]
+        return [cls(width, patterns, matches, others) for others, matches in counts]
 
     @classmethod
     def of(cls, compared: DataFrame, width: int) -> "Tally":
@@ -78,65 +83,65 @@ class Tally:
 
     @classmethod
     def merged(cls, tallies: Sequence["Tally"]) -> "Tally":
-        """The sum of several tallies."""
-        return cls(tallies[0].width, sum(tally.matches for tally in tallies), sum(tally.others for tally in tallies))
+        """The sum of several tallies that list the same patterns."""
+        matches, others = sum(tally.matches for tally in tallies), sum(tally.others for tally in tallies)
+        return cls(tallies[0].width, tallies[0].patterns, matches, others)
 
 
 @dataclass(frozen=True)
 class MatchModel:
-    """The log odds of a match for each pattern, and the precision matrix of the weights behind them."""
+    """The weight of each feature in the log odds of a match, and the precision matrix of these weights."""
 
     width: int
-    log_odds: np.ndarray
+    weights: np.ndarray
     precision: np.ndarray
 
     @classmethod
     def fit(cls, tally: Tally) -> "MatchModel":
         """Ridge logistic regression by damped Newton steps. The same tally always gives the same model."""
-        features, penalties = _design(tally.width)
+        features, penalties = _design(tally.patterns, tally.width)
         totals = tally.matches + tally.others
         weights = np.zeros(len(penalties))
         for _ in range(_MAX_NEWTON_STEPS):
             chances = _logistic(features @ weights)
             precision = features.T * (totals * chances * (1 - chances)) @ features + np.diag(penalties)
             step = np.linalg.solve(precision, features.T @ (tally.matches - totals * chances) - penalties * weights)
-            weights += step / max(1.0, np.abs(features @ step).max() / 2)
+            weights += step / max(1.0, np.abs(features @ step).max(initial=0) / 2)
             if np.abs(step).max() < 1e-9:
                 break
-        return cls(tally.width, features @ weights, precision)
+        return cls(tally.width, weights, precision)
 
-    @property
-    def features(self) -> np.ndarray:
+    def features(self, patterns: np.ndarray) -> np.ndarray:
         """The features of each pattern."""
-        return _design(self.width)[0]
+        return _design(patterns, self.width)[0]
 
-    @property
-    def chances(self) -> np.ndarray:
+    def chances(self, patterns: np.ndarray) -> np.ndarray:
         """The chance of a match for each pattern."""
-        return _logistic(self.log_odds)
+        return _logistic(self.features(patterns) @ self.weights)
 
     def tuned_for_f1(self, tally: Tally) -> "MatchModel":
         """Shift the scores by as little as makes 0.5 the cut with the best F1 on ``tally``."""
         seen = np.flatnonzero(tally.matches + tally.others)
         if not tally.matches.any():
             return self
-        order = seen[np.argsort(-self.log_odds[seen], kind="stable")]
+        log_odds = self.features(tally.patterns) @ self.weights
+        order = seen[np.argsort(-log_odds[seen], kind="stable")]
         found, wrong = np.cumsum(tally.matches[order]), np.cumsum(tally.others[order])
         last = int(np.argmax(found / (found + wrong + found[-1])))
-        lowest_in = self.log_odds[order[last]]
-        highest_out = self.log_odds[order[last + 1]] if last + 1 < len(order) else -np.inf
+        lowest_in = log_odds[order[last]]
+        highest_out = log_odds[order[last + 1]] if last + 1 < len(order) else -np.inf
         cut = np.clip(0.0, highest_out + 1e-6, lowest_in - 1e-6)
-        return MatchModel(self.width, self.log_odds - cut, self.precision)
+        return MatchModel(self.width, np.append(self.weights[0] - cut, self.weights[1:]), self.precision)
 
-    def score_table(self, spark: SparkSession) -> DataFrame:
-        """The model as a table of ``agreement, gaps, match_score``, which is how it is stored and applied."""
-        rows = [(*pattern, chance) for pattern, chance in zip(patterns(self.width), self.chances)]
-        return local_table(spark, rows, "agreement int, gaps int, match_score double")
+    def as_table(self, spark: SparkSession) -> DataFrame:
+        """The model as one row of ``width, weights``, which is how it is stored and applied."""
+        return local_table(spark, [(self.width, self.weights.tolist())], "width int, weights array<double>")
 
 
-def with_scores(compared: DataFrame, score_table: DataFrame) -> DataFrame:
-    """Add ``match_score`` to compared pairs. A score table has one row per pattern, so it is broadcast."""
-    return compared.join(F.broadcast(score_table), PATTERN)
+def with_scores(compared: DataFrame, saved_model: DataFrame) -> DataFrame:
+    """Add ``match_score`` to compared pairs, by an expression that needs no join."""
+    width, weights = saved_model.first()
+    return compared.withColumn("weights", F.lit(weights)).withColumn("match_score", _chance(width)).drop("weights")
 
 
 def area_under_roc(scores: np.ndarray, positives: np.ndarray, negatives: np.ndarray) -> float | None:
@@ -157,14 +162,17 @@ def cross_validate(compared: DataFrame, width: int) -> tuple[DataFrame, DataFram
     spark = compared.sparkSession
     fold = F.pmod(F.xxhash64(*PAIR), F.lit(FOLDS)).cast("int")
     tallies = Tally.by_fold(compared, width, fold, FOLDS)
-    chances = [MatchModel.fit(Tally.merged(tallies[:out] + tallies[out + 1 :])).chances for out in range(FOLDS)]
-    rows = [(out, *pattern, chance) for out in range(FOLDS) for pattern, chance in zip(patterns(width), chances[out])]
-    scores = local_table(spark, rows, "fold int, agreement int, gaps int, match_score double")
-    scored = compared.withColumn("fold", fold).join(F.broadcast(scores), ["fold", *PATTERN]).drop("fold")
+    models = [MatchModel.fit(Tally.merged(tallies[:out] + tallies[out + 1 :])) for out in range(FOLDS)]
+    weights = local_table(
+        spark, enumerate(model.weights.tolist() for model in models), "fold int, weights array<double>"
+    )
+    with_model = compared.withColumn("fold", fold).join(F.broadcast(weights), "fold")
+    scored = with_model.withColumn("match_score", _chance(width)).drop("fold", "weights")
 
-    unseen = np.concatenate(chances)
+    patterns = tallies[0].patterns
+    unseen = np.concatenate([model.chances(patterns) for model in models])
     matches, others = np.concatenate([t.matches for t in tallies]), np.concatenate([t.others for t in tallies])
-    n_agree = np.tile([agreement.bit_count() for agreement, _ in patterns(width)], FOLDS)
+    n_agree = np.tile(np.bitwise_count(patterns[:, 0]), FOLDS)
     quality = (
         int(matches.sum() + others.sum()),
         int(matches[unseen < 0.5].sum() + others[unseen >= 0.5].sum()),

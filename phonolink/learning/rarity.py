@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from phonolink.functions.cells import has_real_id, is_present
+from phonolink.functions.phonetic import codes_at
 from phonolink.model import ATTRIBUTES, ROW_NO
-from phonolink.operators.encoding import phonetic_codes
+from phonolink.operators.encoding import phonetic_codes, with_signature
 from phonolink.operators.records import attribute_cells
 from phonolink.operators.skew import look_up
 from phonolink.operators.tolerant import agreeing_pairs, all_but_one
@@ -31,10 +32,13 @@ def weigh_links(left: DataFrame, right: DataFrame, attributes: Sequence[str] = A
     """
     left, right = left.where(has_real_id()), right.where(has_real_id())
     rarities = materialize(code_rarities(left.unionByName(right), attributes))
-    weighed = phonetic_codes(left, attributes).withColumnRenamed(ROW_NO, "a_row_no")
+    bits = [f"bits_{position}" for position in range(len(attributes))]
+    weighed = with_signature(left, attributes).select("signature", ROW_NO)
     for position, name in enumerate(attributes):
-        own = rarities.where(F.col("attribute") == name).drop("attribute").toDF(name, f"bits_{position}")
-        weighed = look_up(weighed, own, [name], "left")
-    evidence = " + ".join(f"IF(bit_get(agreement, {n}) = 1, bits_{n}, 0)" for n in range(len(attributes)))
-    pairs = look_up(agreeing_pairs(left, right, all_but_one(attributes), attributes), weighed, ["a_row_no"])
+        own = rarities.where(F.col("attribute") == name).drop("attribute").toDF("code", bits[position])
+        weighed = look_up(weighed.withColumn("code", codes_at([position])), own, ["code"], "left").drop("code")
+    # Shared codes are equally rare on both sides, so the left records alone carry their weights into the join.
+    sides = materialize(weighed), right.withColumns(dict.fromkeys(bits, F.lit(0.0)))
+    evidence = " + ".join(f"IF(bit_get(agreement, {position}) = 1, a_{name}, 0)" for position, name in enumerate(bits))
+    pairs = agreeing_pairs(*sides, all_but_one(attributes), attributes, keep=bits)
     return pairs.selectExpr("a_row_no", "b_row_no", "bit_count(agreement) AS n_agree", f"{evidence} AS evidence_bits")

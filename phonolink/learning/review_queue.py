@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from phonolink.functions.cells import is_usable
-from phonolink.learning.match_model import PATTERN, MatchModel, patterns
+from phonolink.learning.match_model import PATTERN, MatchModel
 from phonolink.learning.verdicts import PAIR, decided
 from phonolink.model import ATTRIBUTES, ROW_NO
 from phonolink.operators.encoding import sign_identified
@@ -31,12 +31,13 @@ def sample_links(
 ) -> DataFrame:
     """A sample of the tolerant links without a verdict, stratified by the attribute that disagrees.
 
-    ``sample_weight`` is the number of links that each sampled one stands for.
+    ``sample_weight`` is the number of links that each sampled one stands for. The links are counted and drawn as they
+    are formed, and are not stored.
     """
     usable = [records.where(is_usable(attributes)) for records in (left, right)]
     links = agreeing_pairs(*usable, all_but_one(attributes), attributes)
     stratified = links.select(*PAIR, F.coalesce(odd_attribute(attributes), F.lit("none")).alias("stratum"))
-    open_links = materialize(stratified.join(decided(reviews).select(PAIR).distinct(), PAIR, "left_anti"))
+    open_links = stratified.join(decided(reviews).select(PAIR).distinct(), PAIR, "left_anti")
     weights = open_links.groupBy("stratum").agg(
         (F.count("*") / F.least(F.count("*"), F.lit(per_stratum))).alias("sample_weight")
     )
@@ -56,13 +57,13 @@ def distinct_candidates(
     return agreeing_pairs(*run_concurrently(left.sparkSession, materialize, firsts), keys, attributes)
 
 
-def plan_picks(model: MatchModel, available: np.ndarray, n_picks: int) -> list[tuple[int, float]]:
+def plan_picks(model: MatchModel, patterns: np.ndarray, available: np.ndarray, n_picks: int) -> list[tuple[int, float]]:
     """``(pattern number, information gain)`` of the verdicts to ask for, best first.
 
     Greedy D-optimal design: each pick most shrinks the uncertainty of the model's weights. By how much
     does not depend on the verdict, so later picks can allow for earlier ones and turn to other patterns.
     """
-    features, spread = model.features, model.chances * (1 - model.chances)
+    features, spread = model.features(patterns), model.chances(patterns) * (1 - model.chances(patterns))
     covariance, available = np.linalg.inv(model.precision), available.copy()
     picks = []
     for _ in range(min(n_picks, int(available.sum()))):
@@ -82,23 +83,23 @@ def pick_pairs(
 
     ``gain_bits`` is what a verdict is expected to tell about the model's weights, given those before it.
     """
-    all_patterns = patterns(model.width)
-    pool = materialize(candidates.select(*PAIR, *PATTERN).join(reviews.select(PAIR).distinct(), PAIR, "left_anti"))
-    counts = {(agreement, gaps): n for agreement, gaps, n in pool.groupBy(PATTERN).count().collect()}
-    picks = plan_picks(model, np.array([counts.get(pattern, 0) for pattern in all_patterns]), n_batches * batch_size)
-
-    chances, taken, rows = model.chances, np.zeros(len(all_patterns), dtype=int), []
+    n_picks = n_batches * batch_size
+    unreviewed = candidates.select(*PAIR, *PATTERN).join(reviews.select(PAIR).distinct(), PAIR, "left_anti")
+    pool = materialize(_first_tickets(unreviewed, PATTERN, n_picks))
+    counts = np.array(sorted(pool.groupBy(PATTERN).count().collect()), np.int64).reshape(-1, 3)
+    patterns = counts[:, :2]
+    picks = plan_picks(model, patterns, counts[:, 2], n_picks)
+
+    chances, taken, rows = model.chances(patterns), np.zeros(len(patterns), dtype=int), []
     for number, (pattern, gain) in enumerate(picks):
         taken[pattern] += 1
         batch_no = number // batch_size + 1
-        rows.append((*all_patterns[pattern], taken[pattern], batch_no, number + 1, chances[pattern], gain))
+        rows.append((*patterns[pattern], taken[pattern], batch_no, number + 1, chances[pattern], gain))
     plan = local_table(
         pool.sparkSession,
         rows,
         "agreement int, gaps int, place int, batch_no int, pick_no int, match_score double, gain_bits double",
     )
-    return (
-        _first_tickets(pool, PATTERN, int(taken.max()))
-        .join(plan, [*PATTERN, "place"])
-        .select("batch_no", "pick_no", *PAIR, F.bit_count("agreement").alias("n_agree"), "match_score", "gain_bits")
+    return pool.join(plan, [*PATTERN, "place"]).select(
+        "batch_no", "pick_no", *PAIR, F.bit_count("agreement").alias("n_agree"), "match_score", "gain_bits"
     )

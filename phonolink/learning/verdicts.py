@@ -6,23 +6,28 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from phonolink.functions.cells import has_real_id
 from phonolink.functions.phonetic import mask_of
-from phonolink.model import ATTRIBUTES, ROW_NO
+from phonolink.model import ATTRIBUTES, ID, ROW_NO
 from phonolink.operators.encoding import with_signature
 from phonolink.operators.linking import prefixed
 from phonolink.operators.skew import look_up
-from phonolink.operators.tolerant import with_comparison
-from phonolink.runtime import local_table
+from phonolink.operators.tolerant import agreeing_pairs, all_but_one, with_comparison
+from phonolink.runtime import local_table, materialize
 
 PAIR = ["a_row_no", "b_row_no"]
 
 
 def compared_reviews(
-    reviews: DataFrame, left: DataFrame, right: DataFrame, attributes: Sequence[str] = ATTRIBUTES
+    reviews: DataFrame,
+    left: DataFrame,
+    right: DataFrame,
+    attributes: Sequence[str] = ATTRIBUTES,
+    keep: Sequence[str] = (),
 ) -> DataFrame:
-    """The reviews whose two records exist, with the ``agreement`` and ``gaps`` of the records' codes."""
+    """The reviews whose two records exist, with the ``agreement`` and ``gaps`` of their codes and what to ``keep``."""
     for side, records in (("a", left), ("b", right)):
-        signed = with_signature(records, attributes).select(ROW_NO, "signature")
+        signed = with_signature(records, attributes).select(ROW_NO, "signature", *keep)
         reviews = look_up(reviews, prefixed(signed, side), [f"{side}_row_no"])
     return with_comparison(reviews, len(attributes))
 
@@ -32,10 +37,38 @@ def decided(reviews: DataFrame) -> DataFrame:
     return reviews.where(F.col("is_match").isNotNull())
 
 
+def last_verdicts(reviews: DataFrame) -> DataFrame:
+    """Each pair that has a verdict, with the ``review_id`` and ``is_match`` of its last one."""
+    last = F.max("review_id").alias("review_id"), F.max_by("is_match", "review_id").alias("is_match")
+    return decided(reviews).groupBy(PAIR).agg(*last)
+
+
 def true_pairs(reviews: DataFrame) -> DataFrame:
     """The distinct pairs whose last verdict is a match."""
-    last = decided(reviews).groupBy(PAIR).agg(F.max_by("is_match", "review_id").alias("is_match"))
-    return last.where("is_match")
+    return last_verdicts(reviews).where("is_match")
+
+
+def decide_links(
+    left: DataFrame, right: DataFrame, reviews: DataFrame, attributes: Sequence[str] = ATTRIBUTES
+) -> DataFrame:
+    """The pairs that differ in one attribute at most or that a clerk has confirmed, each with a ``decision``.
+
+    A pair's last verdict makes it ``confirmed`` or ``rejected``. Without one it is ``accepted`` if all attributes
+    agree, and else ``pending``. Only records with real IDs take part.
+    """
+    width, sides = len(attributes), [records.where(has_real_id()) for records in (left, right)]
+    verdicts = materialize(last_verdicts(reviews))
+    by_rule = agreeing_pairs(*sides, all_but_one(attributes), attributes, keep=[ID]).join(verdicts, PAIR, "left")
+    by_clerk = compared_reviews(verdicts.where("is_match"), *sides, attributes, keep=[ID])
+    return by_rule.unionByName(by_clerk.where(F.bit_count("agreement") < width - 1)).selectExpr(
+        *PAIR,
+        f"a_{ID} AS left_id",
+        f"b_{ID} AS right_id",
+        "bit_count(agreement) AS n_agree",
+        "review_id",
+        f"""CASE WHEN is_match THEN 'confirmed' WHEN NOT is_match THEN 'rejected'
+            WHEN bit_count(agreement) = {width} THEN 'accepted' ELSE 'pending' END AS decision""",
+    )
 
 
 def _verdict_counts(compared: DataFrame) -> DataFrame:

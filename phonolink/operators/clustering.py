@@ -15,11 +15,11 @@ from phonolink.functions.phonetic import agreement_mask
 from phonolink.model import ATTRIBUTES, ID, ROW_NO
 from phonolink.operators.encoding import sign_identified
 from phonolink.operators.graphs import connected_components, search_depths
-from phonolink.operators.linking import signature_groups, signed_rows
-from phonolink.operators.records import attribute_cells
+from phonolink.operators.linking import link_attributes, signature_groups, signed_rows
+from phonolink.operators.records import attribute_cells, stack_owners
 from phonolink.operators.skew import ROWS_PER_TASK, look_up
-from phonolink.operators.tolerant import block_members
-from phonolink.runtime import materialize
+from phonolink.operators.tolerant import block_members, published_cells, with_cell_blocks
+from phonolink.runtime import materialize, release
 
 
 class _SignatureGraph(NamedTuple):
@@ -173,6 +173,37 @@ def best_records(records: DataFrame, persons: DataFrame, attributes: Sequence[st
     return alone.unionByName(votes.groupBy(F.col("person_row_no").alias(ROW_NO), "n_rows").agg(*winners))
 
 
+def persons_of_ids(members: DataFrame) -> DataFrame:
+    """``owner_code, ncid, person`` for each ID in a table of ``owner_code, ncid, block``.
+
+    IDs of different owners are linked if they share a block. ``person`` is the smallest ID that chains of links
+    lead to, after its one-letter owner code and a colon.
+    """
+    members = materialize(members.select(F.concat_ws(":", "owner_code", ID).alias("node"), "block"))
+    blocks = members.groupBy("block").agg(F.min("node").alias("anchor"), F.max(F.left("node", F.lit(1))).alias("last"))
+    spokes = look_up(members, blocks.where("left(anchor, 1) <> last"), ["block"]).where("node <> anchor")
+    edges = materialize(spokes.selectExpr("node AS src", "anchor AS dst").distinct())
+    labels = materialize(connected_components(edges))
+    release(edges)
+    named = look_up(labels, labels.groupBy("component").agg(F.min("node").alias("person")), ["component"])
+    return (
+        members.select("node")
+        .distinct()
+        .join(named, "node", "left")
+        .selectExpr("left(node, 1) AS owner_code", f"substr(node, 3) AS {ID}", "coalesce(person, node) AS person")
+    )
+
+
+def cluster_published(left: DataFrame, right: DataFrame, id_col: str, on: Sequence[str] | None = None) -> DataFrame:
+    """``persons_of_ids`` for a linker: the IDs of two published tables, as owners a and b, under tolerant links.
+
+    An ID that has two or more gaps in all its rows can link with nothing and is left out.
+    """
+    on = link_attributes(left, right, id_col, on)
+    cells = stack_owners({"a": published_cells(left, id_col, on), "b": published_cells(right, id_col, on)})
+    return persons_of_ids(with_cell_blocks(cells, len(on)))
+
+
 def cross_project_identities(
     link_results: DataFrame, owner_code: str, partner_codes: Sequence[str], rows_per_task: int = ROWS_PER_TASK
 ) -> DataFrame:

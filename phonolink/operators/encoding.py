@@ -6,13 +6,14 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from phonolink.functions.cells import cell, has_real_id, is_usable
+from phonolink.functions.cells import cell, has_real_id, is_present, is_usable
 from phonolink.functions.digests import digest, is_digest
 from phonolink.functions.phonetic import code_columns, phonetic_code, signature
+from phonolink.functions.text import standardized
 from phonolink.model import ATTRIBUTES
 from phonolink.operators.decoys import add_decoys, check_noise, make_decoys, make_lifelike_decoys, seed_or_random
 from phonolink.operators.ordering import sort_evenly
-from phonolink.operators.records import attributes_of, require_columns, usable_records
+from phonolink.operators.records import attributes_of, keep_where, require_columns, usable_records
 from phonolink.runtime import materialize, tasks_for
 
 
@@ -76,12 +77,14 @@ def encode_dataset(
     seed: str | None = None,
     secret: str | None = None,
     lifelike: bool = False,
+    standardize: bool = False,
 ) -> DataFrame:
     """Turn raw records into the table an owner publishes.
 
     Keeps the usable records, adds ``noise`` decoys per hundred of them, replaces every attribute by
     the digest of its code and sorts by one random attribute, ties in random order. A ``secret`` keys the
-    digests, and ``lifelike`` decoys follow the real code frequencies.
+    digests, and ``lifelike`` decoys follow the real code frequencies. To ``standardize`` is to drop the
+    attributes' accents, spaces and punctuation first; both owners must choose alike.
 
     The source is read once; counting and sorting work on a stored table of its codes. Only the sort
     attribute is hashed before the sort, and the others cross the shuffle as four characters each.
@@ -91,6 +94,9 @@ def encode_dataset(
     records = usable_records(df, id_col, columns)
     attributes = attributes_of(records, id_col)
     lead = choose_sort_attribute(attributes, seed)
+    if standardize:
+        cleaned = _replace(records, attributes, lambda name: standardized(cell(name)))
+        records = keep_where(cleaned, is_present(*attributes))
     codes = materialize(phonetic_codes(records, attributes))
     n_records = codes.count()
 

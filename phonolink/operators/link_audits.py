@@ -78,19 +78,20 @@ def _compare_ends(links: DataFrame, held: DataFrame) -> DataFrame:
 def estimate_false_links(link_results: DataFrame, published: DataFrame) -> DataFrame:
     """Per project, about how many links to real records are false, judged by the links that hit decoys.
 
-    Every link to a decoy is false, and a linker that cannot tell decoys apart errs on real rows in the
-    proportion of the two. Decoys with uniform codes attract fewer errors, which makes this a lower bound.
+    Every link to a decoy is false. The estimate assumes that a wrong link falls on any published row with the same
+    chance, so that real rows draw errors in the proportion of their number to the decoys'. It is no bound: it runs
+    low if the linker avoids decoys, and high if they attract it. ``false_share_error`` is the standard error from
+    chance alone. Rows count as delivered, since links to decoys, which share one ID, cannot be told from repeats.
     """
     n_real, n_decoys = published.agg(F.count_if(has_real_id()), F.count_if(is_decoy())).first()
     real_per_decoy = F.lit(n_real / n_decoys if n_decoys else None).cast("double")
     return (
         link_results.where(is_present(ID) & has_real_id("partner_ncid"))
-        .select(project_label(F.col("project_name")).alias("project"), *_LINK)
-        .distinct()
-        .groupBy("project")
+        .groupBy(project_label(F.col("project_name")).alias("project"))
         .agg(F.count_if(~is_decoy()).alias("n_links"), F.count_if(is_decoy()).alias("n_decoy_links"))
         .withColumn("n_false_estimate", F.col("n_decoy_links") * real_per_decoy)
         .withColumn("false_share", F.expr("IF(n_false_estimate > n_links, 1D, try_divide(n_false_estimate, n_links))"))
+        .withColumn("false_share_error", F.try_divide(F.sqrt("n_decoy_links") * real_per_decoy, "n_links"))
     )
 
 

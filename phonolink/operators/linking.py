@@ -13,7 +13,7 @@ from phonolink.model import ATTRIBUTES, ID, NAME_ATTRIBUTES, ROW_NO
 from phonolink.operators.encoding import sign_usable, signature_digests, with_signature
 from phonolink.operators.records import as_strings, attributes_of, keep_where, require_columns, stack_owners, union_all
 from phonolink.operators.skew import join_pairs, look_up, probe_sample
-from phonolink.runtime import materialize
+from phonolink.runtime import materialize, run_concurrently
 
 
 def prefixed(df: DataFrame, prefix: str, keys: Sequence[str] = ()) -> DataFrame:
@@ -37,6 +37,11 @@ def pair_on(
     return join_pairs(prefixed(keyed(left), "a", keys), prefixed(keyed(right), "b", keys), keys, probes, narrow)
 
 
+def pair_few_with_many(few: DataFrame, many: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Like ``pair_on``, but first cuts ``many`` down to the keys of ``few``, so that a small batch stays cheap."""
+    return pair_on(few, look_up(many, few.select(*keys).distinct(), keys, "left_semi"), keys)
+
+
 def pair_with_new(left: DataFrame, right: DataFrame, keys: Sequence[str], is_new: Column) -> DataFrame:
     """Like ``pair_on``, but forms only the pairs in which at least one row ``is_new``.
 
@@ -52,14 +57,6 @@ def with_fingerprint(encoded: DataFrame, attributes: Sequence[str] = ATTRIBUTES)
     return encoded.withColumn("fingerprint", fingerprint(attributes)).drop(*attributes)
 
 
-def with_ids(pairs: DataFrame, left: DataFrame, right: DataFrame) -> DataFrame:
-    """Replace the row numbers of pairs by ``left_id`` and ``right_id``, which makes them a linkage result."""
-    others = pairs.drop("a_row_no", "b_row_no").columns
-    for records, row_no, id_name in ((left, "a_row_no", "left_id"), (right, "b_row_no", "right_id")):
-        pairs = look_up(pairs, records.select(ROW_NO, ID).toDF(row_no, id_name), [row_no])
-    return pairs.select("left_id", "right_id", *others)
-
-
 def link_attributes(left: DataFrame, right: DataFrame, id_col: str, on: Sequence[str] | None) -> Sequence[str]:
     """``on``, or by default every attribute that both tables have. Raises ``ValueError`` for a bad choice."""
     if on is None:
@@ -84,10 +81,11 @@ def link(
     """``left_id, right_id`` for each pair of published rows whose cells are equal in all of ``on``.
 
     By default ``on`` is every attribute that both tables have, and both owners' decoys are removed
-    first: a real record must not count as matched because it met a decoy.
+    first: a real record must not count as matched because it met a decoy. Each table is read once.
     """
     on = link_attributes(left, right, id_col, on)
-    pairs = pair_on(left, right, ["key"], lambda published: _keyed_ids(published, id_col, on, keep_decoys))
+    keyed = [_keyed_ids(published, id_col, on, keep_decoys) for published in (left, right)]
+    pairs = pair_on(*run_concurrently(left.sparkSession, materialize, keyed), ["key"])
     return pairs.selectExpr("a_id AS left_id", "b_id AS right_id")
 
 
@@ -98,8 +96,12 @@ def link_in_groups(left: DataFrame, right: DataFrame, id_col: str, on: Sequence[
     the other owner's first, so m and n IDs take m + n - 1 rows, and recovery finds the same matches.
     """
     on = link_attributes(left, right, id_col, on)
-    keyed = stack_owners({"a": _keyed_ids(left, id_col, on), "b": _keyed_ids(right, id_col, on)})
-    ids = materialize(keyed.distinct())
+    return grouped_links(_keyed_ids(left, id_col, on), _keyed_ids(right, id_col, on))
+
+
+def grouped_links(left: DataFrame, right: DataFrame) -> DataFrame:
+    """The rows of ``link_in_groups`` from two tables of ``id`` and binary ``key``."""
+    ids = materialize(stack_owners({"a": left, "b": right}).distinct())
     firsts = [F.expr(f"min(IF(owner_code = '{owner}', id, NULL)) AS first_{owner}") for owner in "ab"]
     return (
         look_up(ids, ids.groupBy("key").agg(*firsts).dropna(), ["key"])

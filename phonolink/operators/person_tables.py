@@ -1,4 +1,4 @@
-"""Bringing any table, clear or published, into the layout that tolerant linkage, clustering and learning expect.
+"""Bringing any table of clear records into the layout that tolerant linkage, clustering and learning expect.
 
 A *person table* has a unique ``row_no``, the ID as ``ncid`` and its attributes as text.
 """
@@ -8,47 +8,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from phonolink.functions.digests import is_digest
 from phonolink.model import ID, ROW_NO
-from phonolink.operators.ordering import with_position
-from phonolink.operators.records import align_id, as_strings, attribute_cells, select_attributes, union_all
-from phonolink.operators.skew import look_up
+from phonolink.operators.records import align_id, as_strings, select_attributes
 from phonolink.runtime import materialize
 
-# Stand-ins are the million characters of Unicode's supplementary planes. Each has a code of its own.
-_FIRST_STAND_IN = 0x10000
-_LAST_STAND_IN = 0x10FFFF
-
 
 def person_table(records: DataFrame, id_col: str, attributes: Sequence[str] | None = None) -> DataFrame:
     """Store the ID and attributes as a person table. Its row numbers are new, and valid while it is kept."""
     table = align_id(as_strings(select_attributes(records, id_col, attributes)), id_col, ID)
     return materialize(table.select(F.monotonically_increasing_id().alias(ROW_NO), "*"))
-
-
-def published_person_tables(tables: Sequence[DataFrame], id_col: str, attributes: Sequence[str]) -> list[DataFrame]:
-    """Person tables whose cells agree exactly where the digests of the published ``tables`` are equal.
-
-    Each distinct digest, keyed or not, is replaced by a one-character stand-in, and any other cell by a
-    gap. A linker can thus run every job that compares codes without ever holding a clear value.
-    """
-    tables = [select_attributes(table, id_col, attributes) for table in tables]
-    digests = union_all(attribute_cells(table, attributes).select("value") for table in tables)
-    stand_ins = materialize(_stand_ins(digests.where(is_digest(F.col("value"))).distinct()))
-
-    def replaced(table: DataFrame) -> DataFrame:
-        for name in attributes:
-            found = look_up(table, stand_ins.toDF(name, "_stand_in"), [name], "left")
-            table = found.withColumn(name, F.col("_stand_in")).drop("_stand_in")
-        return table
-
-    return [person_table(replaced(table), id_col) for table in tables]
-
-
-def _stand_ins(digests: DataFrame) -> DataFrame:
-    point = f"{_FIRST_STAND_IN - 1} + number"
-    character = f"decode(unhex(lpad(hex({point}), 8, '0')), 'UTF-32')"
-    refusal = "raise_error('there are too many different digests for them to be those of phonetic codes')"
-    return with_position(digests, "number").selectExpr(
-        "value", f"IF({point} <= {_LAST_STAND_IN}, {character}, {refusal}) AS stand_in"
-    )

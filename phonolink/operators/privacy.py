@@ -35,17 +35,17 @@ def code_book(spark: SparkSession, initials: str, code_digits: str) -> DataFrame
     return local_table(spark, codes, "code string").withColumn("digest", digest(F.col("code")))
 
 
-def with_tokens(encoded: DataFrame, secret: str) -> DataFrame:
+def with_tokens(encoded: DataFrame, secret: str, id_col: str = ID) -> DataFrame:
     """Add ``is_decoy`` and ``token``, a keyed hash of the unique row number, to publish in place of the ID."""
     if not secret:
         raise ValueError("tokens need a secret that is not empty")
     token = digest(F.concat(F.lit("row:"), F.col(ROW_NO).cast("string")), secret)
-    return encoded.withColumns({"is_decoy": is_decoy(), "token": token})
+    return encoded.withColumns({"is_decoy": is_decoy(id_col), "token": token})
 
 
-def unmask_links(links: DataFrame, private_map: DataFrame, token_col: str) -> DataFrame:
+def unmask_links(links: DataFrame, private_map: DataFrame, token_col: str, id_col: str = ID) -> DataFrame:
     """Replace the owner's tokens in a linkage result by row number and ID. Links to decoys go."""
-    real = private_map.where(has_real_id()).select(F.col("token").alias(token_col), ROW_NO, ID)
+    real = private_map.where(has_real_id(id_col)).select(F.col("token").alias(token_col), ROW_NO, cell(id_col))
     return look_up(links, real, [token_col]).drop(token_col)
 
 

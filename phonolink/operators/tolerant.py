@@ -11,15 +11,15 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from phonolink.functions.cells import has_real_id, is_usable
+from phonolink.functions.cells import cell, has_real_id, is_present, is_usable
+from phonolink.functions.digests import fingerprint
 from phonolink.functions.phonetic import CODE_LENGTH, GAP, agreement_mask, code_hashes, gap_mask, mask_of
 from phonolink.model import ATTRIBUTES, ID, ROW_NO
 from phonolink.operators.encoding import sign_usable, with_signature
-from phonolink.operators.linking import link_attributes, pair_on, signature_groups, signed_rows, with_ids
-from phonolink.operators.person_tables import published_person_tables
-from phonolink.operators.records import keep_where, stack_owners
+from phonolink.operators.linking import link_attributes, pair_on, signature_groups, signed_rows
+from phonolink.operators.records import as_strings, keep_where, stack_owners
 from phonolink.operators.skew import look_up
-from phonolink.runtime import materialize
+from phonolink.runtime import materialize, run_concurrently
 
 _LEFT_OUT = "*" * CODE_LENGTH
 
@@ -40,11 +40,16 @@ def with_comparison(pairs: DataFrame, width: int) -> DataFrame:
 
 
 def agreeing_pairs(
-    left: DataFrame, right: DataFrame, keys: Sequence[Sequence[str]], attributes: Sequence[str] = ATTRIBUTES
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[Sequence[str]],
+    attributes: Sequence[str] = ATTRIBUTES,
+    keep: Sequence[str] = (),
 ) -> DataFrame:
     """The row numbers and comparison of all pairs of records that agree on every attribute of some key.
 
-    A side is a person table, or just ``signature`` and row number if it is coded already.
+    A side is a person table, with a ``signature`` in place of the attributes if it is coded already. The short
+    columns in ``keep`` come along as ``a_...`` and ``b_...``, so that the pairs need no further join.
 
     A pair is kept only in the block of the first key that it agrees on. That makes it unique without a
     shuffle of the pairs, and discards any that met through a mere collision of block hashes.
@@ -54,9 +59,9 @@ def agreeing_pairs(
     blocks = ", ".join(" ^ ".join(f"hash_{position}" for position in key) for key in positions)
 
     def in_blocks(records: DataFrame) -> DataFrame:
-        signed = records if records.columns == ["signature", ROW_NO] else with_signature(records, attributes)
-        hashed = signed.select(ROW_NO, "signature", *code_hashes(len(attributes)))
-        exploded = hashed.selectExpr(ROW_NO, "signature", f"posexplode(array({blocks})) AS (key_no, block)")
+        signed = records if "signature" in records.columns else with_signature(records, attributes)
+        hashed = signed.select(ROW_NO, "signature", *keep, *code_hashes(len(attributes)))
+        exploded = hashed.selectExpr(ROW_NO, "signature", *keep, f"posexplode(array({blocks})) AS (key_no, block)")
         return exploded.where("block IS NOT NULL")
 
     pairs = with_comparison(pair_on(left, right, ["block", "key_no"], in_blocks, narrow=True), len(attributes))
@@ -81,13 +86,39 @@ def link_all_but_one(left: DataFrame, right: DataFrame, attributes: Sequence[str
     )
 
 
-def link_tolerantly(left: DataFrame, right: DataFrame, id_col: str, on: Sequence[str] | None = None) -> DataFrame:
-    """``link_all_but_one`` for a linker: from two published tables alone, by ``left_id`` and ``right_id``."""
-    on = link_attributes(left, right, id_col, on)
+def published_cells(published: DataFrame, id_col: str, on: Sequence[str]) -> DataFrame:
+    """The real IDs of a published table with their ``cells`` as they stand: 32 bytes for each, or null for a gap."""
     if len(on) < 2:
         raise ValueError("a tolerant link needs at least two attributes")
-    tables = published_person_tables([left, right], id_col, on)
-    return with_ids(link_all_but_one(*tables, on), *tables)
+    cells = F.array(*[F.when(is_present(name), fingerprint([name])) for name in on])
+    return as_strings(published).where(has_real_id(id_col)).select(cell(id_col).alias(ID), cells.alias("cells"))
+
+
+def with_cell_blocks(rows: DataFrame, width: int) -> DataFrame:
+    """Each row of ``published_cells`` once per cell ``left_out``, with that ``odd`` cell and the others' ``block``."""
+    others = [", ".join(f"cells[{place}]" for place in range(width) if place != out) for out in range(width)]
+    blocks = ", ".join(f"unhex(sha2(concat(binary('{out}:'), {cells}), 256))" for out, cells in enumerate(others))
+    exploded = rows.selectExpr("*", f"posexplode(array({blocks})) AS (left_out, block)").where("block IS NOT NULL")
+    return exploded.withColumn("odd", F.expr("cells[left_out]")).drop("cells")
+
+
+def link_tolerantly(left: DataFrame, right: DataFrame, id_col: str, on: Sequence[str] | None = None) -> DataFrame:
+    """``link_all_but_one`` for a linker: from two published tables alone, by ``left_id`` and ``right_id``.
+
+    Cells are compared as they stand, as in ``link``, so every exact link is among these.
+    """
+    on = link_attributes(left, right, id_col, on)
+    sides = run_concurrently(
+        left.sparkSession, materialize, [published_cells(one, id_col, on) for one in (left, right)]
+    )
+    pairs = pair_on(*sides, ["block", "left_out"], lambda rows: with_cell_blocks(rows, len(on)))
+    all_agree = F.expr("(a_odd = b_odd) IS TRUE")
+    return pairs.where(~all_agree | (F.col("left_out") == 0)).select(
+        F.col(f"a_{ID}").alias("left_id"),
+        F.col(f"b_{ID}").alias("right_id"),
+        (len(on) - 1 + all_agree.cast("int")).alias("n_agree"),
+        F.when(~all_agree, F.get(F.lit(list(on)), "left_out")).alias("odd_attribute"),
+    )
 
 
 def with_blocks(signed: DataFrame, width: int) -> DataFrame:

@@ -13,6 +13,7 @@ from phonolink.operators.recovery import recover_matches
 from phonolink.operators.tolerant import link_tolerantly
 from phonolink.plans.publish import encode_file
 from phonolink.runtime import run_concurrently
+from phonolink.sources.csv_files import read_records
 from phonolink.sources.files import Files
 from phonolink.sources.workspace import (
     encoded_path,
@@ -21,11 +22,13 @@ from phonolink.sources.workspace import (
     project_path,
     read_encoded,
     read_links,
+    read_published,
     write_links,
     write_matches,
 )
 
 LINK_METHODS = {"pairs": link, "groups": link_in_groups, "tolerant": link_tolerantly}
+MATCHES_FILE = "results.csv"
 
 
 @dataclass(frozen=True)
@@ -40,23 +43,25 @@ class Owner:
 
 def link_project(
     spark: SparkSession,
-    left_workspace: str,
-    right_workspace: str,
+    left: str,
+    right: str,
     linker_workspace: str,
     project: str,
     id_col: str,
     on: Sequence[str] | None = None,
     method: str = "pairs",
+    multiline: bool = False,
 ) -> None:
     """Link two owners' published tables, and nothing else of theirs, into a project's linkage result.
 
+    ``left`` and ``right`` are workspaces, or CSV files as they were received.
     The ``method`` lists exact links as ``pairs`` or in ``groups``, or is ``tolerant`` of one disagreement.
     """
     check_project(project)
     if method not in LINK_METHODS:
         raise ValueError(f"the method must be one of {list(LINK_METHODS)}, not {method!r}")
-    links = LINK_METHODS[method](read_encoded(spark, left_workspace), read_encoded(spark, right_workspace), id_col, on)
-    write_links(links, linker_workspace, project)
+    tables = [read_published(spark, location, multiline) for location in (left, right)]
+    write_links(LINK_METHODS[method](*tables, id_col, on), linker_workspace, project)
 
 
 def recover_project(
@@ -77,6 +82,29 @@ def recover_project(
     write_matches(matches, workspace, project)
 
 
+def recover_from_files(
+    spark: SparkSession,
+    published: str,
+    result: str,
+    workspace: str,
+    project: str,
+    id_col: str | None = None,
+    link_id_col: str | None = None,
+    keep_id: bool = True,
+    multiline: bool = False,
+) -> None:
+    """Turn a linker's result file, as it was received, into one file of the owner's matched rows.
+
+    The result needs only a column named like the ID column of the ``published`` file, or ``link_id_col``. It is
+    kept as the project's linkage result, and the project's earlier matches are replaced, also by none.
+    """
+    check_project(project)
+    links = read_records(spark, result, multiline)
+    matches = recover_matches(read_published(spark, published, multiline), links, id_col, link_id_col, keep_id=keep_id)
+    write_matches(matches, workspace, project, MATCHES_FILE)
+    write_links(links, workspace, project)
+
+
 def run_exchange(
     spark: SparkSession,
     left: Owner,

@@ -1,11 +1,12 @@
 """Jobs on uploaded files: listing them, landing them as tables and encoding them on request."""
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from phonolink.functions.names import stored_name
+from phonolink.functions.names import folder_name, stored_name
 from phonolink.operators.decoys import seed_or_random
 from phonolink.operators.records import union_all
 from phonolink.operators.requests import check_requests, encoded_line, requested_codes, requested_decoys, with_sizes
@@ -13,6 +14,7 @@ from phonolink.operators.upload_checks import current_files
 from phonolink.runtime import local_table, materialize, run_concurrently
 from phonolink.sources.catalog import describe_headers
 from phonolink.sources.csv_files import read_written, replace_tables, write_csv
+from phonolink.sources.files import COMPLETE, Files
 from phonolink.sources.tables import read_if_written
 from phonolink.sources.uploads import Upload, UploadFolder, header_table
 from phonolink.sources.workspace import input_path
@@ -60,6 +62,7 @@ def _land(folder: UploadFolder, upload: Upload, workspace: str) -> DataFrame:
     spark, path = folder.spark, input_path(workspace, upload.file_name)
     if not upload.header:
         local_table(spark, [], "line string").write.csv(path, mode="overwrite")
+        Files(spark).leave_receipt(path, COMPLETE)
         return local_table(spark, [], _RECORD_SIZES)
     cells = [f"nullif(get(fields, {place}), '') AS field_{place}" for place in range(len(upload.header))]
     records = folder.read_fields([upload]).selectExpr(*cells)
@@ -78,13 +81,19 @@ def request_path(output: str, request_id: int) -> str:
 
 
 def run_encode_requests(
-    requests: DataFrame, folder: UploadFolder, output: str, seed: str | None = None, secret: str | None = None
+    requests: DataFrame,
+    folder: UploadFolder,
+    output: str,
+    seed: str | None = None,
+    secret: str | None = None,
+    run_id: str | None = None,
 ) -> DataFrame:
     """Check all requests, encode the file of each valid one, and report what its folder holds.
 
-    Finished requests go into a journal. A rerun skips them unless their file has been uploaded anew.
+    Finished requests go into the journal of the run. Only a restart with the same ``run_id`` and arguments skips
+    them, unless their file has been uploaded anew. Any other call encodes them all again.
     """
-    spark, journal = folder.spark, f"{output}/journal"
+    spark, journal = folder.spark, f"{output}/journal/run-{folder_name(run_id or uuid.uuid4().hex)}"
     named = current_files(folder.notices()).join(requests.select("source_file.file_name"), "file_name", "left_semi")
     uploads = folder.open(named)
     checked = materialize(check_requests(requests, header_table(spark, uploads)))

@@ -1,5 +1,8 @@
 """Jobs over all projects of a workspace at once: landing results, serving matches, erasing people."""
 
+import uuid
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,19 +10,24 @@ from phonolink.functions.cells import has_real_id, is_decoy
 from phonolink.functions.names import folder_name, folder_of, project_label, project_of
 from phonolink.model import ID
 from phonolink.operators.changes import deleted_records
-from phonolink.operators.records import require_columns
+from phonolink.operators.linking import grouped_links
+from phonolink.operators.records import require_columns, union_all
 from phonolink.operators.recovery import project_ids
 from phonolink.operators.skew import look_up
-from phonolink.runtime import materialize
-from phonolink.sources.csv_files import read_written, replace_partitions
-from phonolink.sources.files import COMPLETE, Files
-from phonolink.sources.workspace import links_root, matches_root, project_path
+from phonolink.runtime import local_table, materialize
+from phonolink.sources.catalog import catalog
+from phonolink.sources.csv_files import read_written, replace_partitions, withdraw_table, write_csv
+from phonolink.sources.files import Files
+from phonolink.sources.workspace import links_root, matches_root, project_path, read_stored
 
 LINK_COLUMNS = ("project_name", ID, "partner_code", "partner_ncid", "linked_at")
 
 # Where links with a refused project name are set aside. No project's folder has this name.
 REFUSED_FOLDER = "~refused"
 
+_PARTNER = ["partner_code", "partner_ncid"]
+_ENDS = ["left_id", "right_id"]
+
 
 def import_link_results(link_results: DataFrame, workspace: str) -> DataFrame:
     """Replace the linkage result of every project in ``link_results``, and count what was landed.
@@ -30,12 +38,15 @@ def import_link_results(link_results: DataFrame, workspace: str) -> DataFrame:
     project = project_of(F.col("project_name"))
     filed = link_results.select(*LINK_COLUMNS, project.alias("project"))
     folder = F.coalesce(folder_of(F.col("project")), F.lit(REFUSED_FOLDER))
-    replace_partitions(filed.withColumn("project", folder), links_root(workspace), "project", [REFUSED_FOLDER])
-    return filed.groupBy(F.coalesce("project", F.lit("")).alias("project")).agg(
+    counts = filed.groupBy(F.coalesce("project", F.lit("")).alias("project")).agg(
         F.count("*").alias("n_rows"),
         F.count_distinct(F.when(has_real_id(), F.col(ID))).alias("n_ids"),
         F.count_if(is_decoy() | is_decoy("partner_ncid")).alias("n_decoy_rows"),
     )
+    landed = counts.collect()
+    folders = [REFUSED_FOLDER, *(folder_name(row.project) for row in landed if row.project)]
+    replace_partitions(filed.withColumn("project", folder), links_root(workspace), "project", folders)
+    return local_table(counts.sparkSession, landed, counts.schema.toDDL())
 
 
 def read_link_results(spark: SparkSession, workspace: str) -> DataFrame:
@@ -43,52 +54,99 @@ def read_link_results(spark: SparkSession, workspace: str) -> DataFrame:
     return read_written(spark, links_root(workspace), [*LINK_COLUMNS, "project"])
 
 
-def erase_deleted_persons(changes: DataFrame, workspace: str) -> DataFrame:
+def erase_deleted_persons(
+    changes: DataFrame, workspace: str, owners: Sequence[str] | None = None, owner_workspaces: Sequence[str] = ()
+) -> DataFrame:
     """Remove the links to deleted records from the stored results, and count them per project.
 
-    Only the folders that hold such a link are read a second time and replaced. No erased link is copied.
+    Each result is recognized by its header. An imported one names the partner's owner. One with ``left_id`` and
+    ``right_id`` does not, so it needs the codes of these two ``owners``. If any result cannot be understood, the
+    job is refused before it writes.
+
+    Only results that hold such a link are replaced, and no erased link is copied. The matches of these projects are
+    withdrawn first, here and in ``owner_workspaces``, until they are recovered again.
     """
-    partner = ["partner_code", "partner_ncid"]
-    deleted = materialize(deleted_records(changes).toDF(*partner)).withColumn("erased", F.lit(True))
-    stored = read_link_results(changes.sparkSession, workspace)
-    links = look_up(stored, deleted, partner, "left").fillna({"erased": False})
+    spark, root = changes.sparkSession, links_root(workspace)
+    headers = {name.removeprefix("project="): columns for name, columns in catalog(spark, root).collect()}
+    imported = [folder for folder, columns in headers.items() if tuple(columns) == LINK_COLUMNS]
+    paired = [folder for folder in headers if folder not in imported]
+    if unclear := [folder for folder in paired if not (owners and set(_ENDS) <= set(headers[folder]))]:
+        raise ValueError(f"cannot tell whose records the results of {unclear} link: name the owners of {_ENDS}")
+    deleted = materialize(deleted_records(changes))
+    served = [matches_root(one) for one in (workspace, *owner_workspaces)]
+    reports = [_erase_from_pairs(deleted, root, folder, owners, served) for folder in paired]
+    return union_all([_erase_from_imported(deleted, workspace, imported, served), *reports])
+
+
+def _withdraw_matches(spark: SparkSession, served: Sequence[str], folders: Sequence[str]) -> None:
+    for path in filter(Files(spark).exists, (f"{root}/project={folder}" for root in served for folder in folders)):
+        withdraw_table(spark, path)
+
+
+def _erase_from_imported(deleted: DataFrame, workspace: str, folders: list[str], served: Sequence[str]) -> DataFrame:
+    stored = read_link_results(deleted.sparkSession, workspace).where(F.col("project").isin(folders))
+    marks = deleted.toDF(*_PARTNER).withColumn("erased", F.lit(True))
+    links = look_up(stored, marks, _PARTNER, "left").fillna({"erased": False})
     report = materialize(
         links.groupBy(F.col("project").alias("folder"), project_label(F.col("project_name")).alias("project")).agg(
             F.count_if(~F.col("erased")).alias("n_kept"),
             F.count_if("erased").alias("n_erased"),
-            F.count_distinct(F.when(F.col("erased"), F.struct(*partner))).alias("n_persons"),
+            F.count_distinct(F.when(F.col("erased"), F.struct(*_PARTNER))).alias("n_persons"),
         )
     )
-    folders = [folder for (folder,) in report.where("n_erased > 0").select("folder").distinct().collect()]
-    if folders:
-        kept = links.where(F.col("project").isin(folders) & ~F.col("erased")).drop("erased")
-        replace_partitions(kept, links_root(workspace), "project", folders)
+    if touched := [folder for (folder,) in report.where("n_erased > 0").select("folder").distinct().collect()]:
+        _withdraw_matches(deleted.sparkSession, served, touched)
+        kept = links.where(F.col("project").isin(touched) & ~F.col("erased")).drop("erased")
+        replace_partitions(kept, links_root(workspace), "project", touched)
     return report.drop("folder")
 
 
-def serve_requests(requests: DataFrame, usable: DataFrame, link_results: DataFrame, workspace: str) -> DataFrame:
+def _erase_from_pairs(
+    deleted: DataFrame, root: str, folder: str, owners: Sequence[str], served: Sequence[str]
+) -> DataFrame:
+    """A result in groups is grouped anew, since the other links of a group may hang on an erased ID."""
+    spark, path = deleted.sparkSession, f"{root}/project={folder}"
+    kept = links = read_stored(spark, path, "linkage result")
+    gone = {end: deleted.where(F.col("owner_code") == code).select(ID).toDF(end) for end, code in zip(_ENDS, owners)}
+    n_persons = sum(look_up(links.select(end).distinct(), gone[end], [end], "semi").count() for end in _ENDS)
+    if "link_group" in links.columns:
+        sides = [look_up(links, gone[end], [end], "anti").selectExpr(end, "unhex(link_group)") for end in _ENDS]
+        kept = grouped_links(*(side.toDF("id", "key") for side in sides))
+    else:
+        for end in _ENDS:
+            kept = look_up(kept, gone[end], [end], "anti")
+    n_rows, n_kept = links.count(), kept.count()
+    if n_persons:
+        _withdraw_matches(spark, served, [folder])
+        write_csv(kept, path)
+    report = (folder, n_kept, n_rows - n_kept, n_persons)
+    return local_table(spark, [report], "project string, n_kept long, n_erased long, n_persons long")
+
+
+def serve_requests(
+    requests: DataFrame, usable: DataFrame, link_results: DataFrame, workspace: str, run_id: str | None = None
+) -> DataFrame:
     """Write the matches of every requested project and answer each request.
 
     ``usable`` holds the owner's published rows without decoys and gaps. One join serves all projects.
-    A project gets a receipt for its last request once its folder is complete, so a restart writes
-    only the projects that lack one.
+    Every call replaces their matches. Only a restart with the same ``run_id`` and inputs skips the projects
+    that this run has finished.
     """
     spark, root = requests.sparkSession, matches_root(workspace)
     files = Files(spark)
     asked = requests.select("request_id", project_of(F.col("project_name")).alias("project"))
-    last_requests = asked.dropna().groupBy("project").agg(F.max("request_id")).collect()
-    receipts = {project: f"request-{request_id}" for project, request_id in last_requests}
-    pending = [project for project, tag in receipts.items() if not files.has_receipt(project_path(root, project), tag)]
+    projects = [project for (project,) in asked.select("project").dropna().distinct().collect()]
+    receipt = f"run-{run_id or uuid.uuid4().hex}"
+    pending = [project for project in projects if not files.has_receipt(project_path(root, project), receipt)]
 
     if pending or not files.exists(root):
         linked = project_ids(link_results).distinct().where(F.col("project").isin(pending))
         filed = look_up(usable, linked, [ID]).withColumn("project", folder_of(F.col("project")))
         replace_partitions(filed, root, "project", [folder_name(project) for project in pending])
     for project in pending:
-        files.leave_receipt(project_path(root, project), COMPLETE)
-        files.leave_receipt(project_path(root, project), receipts[project])
+        files.leave_receipt(project_path(root, project), receipt)
     stored = read_written(spark, root, [*usable.columns, "project"])
-    return _answers(asked, stored.where(F.col("project").isin([folder_name(project) for project in receipts])))
+    return _answers(asked, stored.where(F.col("project").isin([folder_name(project) for project in projects])))
 
 
 def _answers(asked: DataFrame, served: DataFrame) -> DataFrame:

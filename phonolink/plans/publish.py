@@ -11,13 +11,13 @@ from phonolink.operators.decoys import check_noise, top_up_decoys
 from phonolink.operators.encoding import encode_dataset, obscure_order, signature_digests
 from phonolink.operators.ordering import with_position
 from phonolink.operators.privacy import with_id_counts, with_tokens
-from phonolink.operators.records import attributes_of, keep_where, unusable_records
+from phonolink.operators.records import attributes_of, keep_where, require_columns, unusable_records
 from phonolink.operators.validation import detect_id_column, validate_digests
 from phonolink.runtime import materialize
-from phonolink.sources.csv_files import compact_csv, read_deliveries, read_records, write_csv_and_compact
+from phonolink.sources.csv_files import compact_csv, read_deliveries, read_records
 from phonolink.sources.files import Files
 from phonolink.sources.tables import write_table, write_tables
-from phonolink.sources.workspace import encoded_path, exchange_path, read_encoded, write_encoded
+from phonolink.sources.workspace import exchange_path, read_encoded, write_encoded
 
 
 def encode_file(
@@ -32,20 +32,19 @@ def encode_file(
     multiline: bool = False,
     exchange_file: bool = False,
     lifelike: bool = False,
+    standardize: bool = False,
 ) -> None:
     """Encode a CSV of people into the workspace's published table, replacing the earlier one.
 
-    With ``exchange_file`` the same rows are also written, in the same order, as a single file. Bad
-    arguments, a missing source and a folder whose files differ in their header raise before anything is
-    written.
+    With ``exchange_file``, or if there is such a file already, the same rows are also written, in the same
+    order, as a single file. For the other options, see ``encode_dataset``. Bad arguments, a missing source and a
+    folder whose files differ in their header raise before anything is written.
     """
     check_noise(noise)
     read = read_deliveries if Files(spark).is_folder(source) else read_records
-    encoded = encode_dataset(read(spark, source, multiline), id_col, noise, columns, seed, secret, lifelike)
-    if exchange_file:
-        write_csv_and_compact(encoded, encoded_path(workspace), exchange_path(workspace))
-    else:
-        write_encoded(encoded, workspace)
+    records = read(spark, source, multiline)
+    encoded = encode_dataset(records, id_col, noise, columns, seed, secret, lifelike, standardize)
+    write_encoded(encoded, workspace, exchange_file)
 
 
 def publish_exchange_file(
@@ -89,14 +88,16 @@ def quarantine_damaged(encoded: DataFrame, folder: str, attributes: Sequence[str
     return stored["accepted"].union(stored["quarantine"])
 
 
-def mask_record_ids(encoded: DataFrame, workspace: str, map_path: str, secret: str) -> DataFrame:
+def mask_record_ids(encoded: DataFrame, workspace: str, map_path: str, secret: str, id_col: str = ID) -> DataFrame:
     """Publish a table under opaque tokens, and store and return the private map back to the IDs.
 
-    The public rows are sorted by token, so that their order gives nothing away either.
+    Tokens come from the table's ``row_no`` or, if it has none, from the rows' places. The public rows are sorted by
+    token, so that their order gives nothing away either.
     """
-    masked = with_tokens(encoded, secret)
-    private_map = write_table(masked.select(ROW_NO, ID, "is_decoy", "token"), map_path)
-    public = masked.select("token", *map(cell, attributes_of(encoded.drop(ROW_NO), ID)))
+    require_columns(encoded, [id_col], "the encoded table")
+    masked = with_tokens(encoded if ROW_NO in encoded.columns else with_position(encoded, ROW_NO), secret, id_col)
+    private_map = write_table(masked.select(ROW_NO, cell(id_col), "is_decoy", "token"), map_path)
+    public = masked.select("token", *map(cell, attributes_of(encoded.drop(ROW_NO), id_col)))
     write_encoded(public.orderBy("token"), workspace)
     return private_map
 

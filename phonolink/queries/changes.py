@@ -18,7 +18,7 @@ MERGE_BATCHES = 3
 def merge_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Owner a's stored encoded table after its changes are merged in, batch by batch as they arrived."""
     table = EncodedTable(spark, scratch_folder(spark, "owner-a"), "a")
-    table.create(read_table(spark, data_dir, "persons_a", spread=True))
+    table.create(read_table(spark, data_dir, "persons_a"))
     for batch in change_operators.arrival_batches(read_table(spark, data_dir, "person_changes"), MERGE_BATCHES):
         table.merge(batch)
     return table.read()

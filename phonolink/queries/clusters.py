@@ -3,10 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from phonolink.operators import clustering
+from phonolink.operators.changes import RECORD_KEY, record_versions
+from phonolink.operators.records import stack_owners
+from phonolink.plans.person_index import PersonIndex
 from phonolink.queries import sql_parts as sql
-from phonolink.queries.inputs import both
+from phonolink.queries.inputs import both, owners
 from phonolink.queries.sql_parts import each
-from phonolink.runtime import scratch_folder
+from phonolink.runtime import materialize, scratch_folder
 from phonolink.sources.tables import read_table, write_table
 
 # Each node with the smallest node that it can reach, from tables ``nodes(node)`` and ``links(src, dst)``.
@@ -96,3 +99,39 @@ CROSS_PROJECT_IDENTITIES_SQL = f"""
         count(*) OVER (PARTITION BY root) AS n_records,
         (count(DISTINCT node.owner) OVER (PARTITION BY root))::INT AS n_owners
     FROM components"""
+
+
+def update_person_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each record's lasting person ID before and after its owner's changes."""
+    changes = read_table(spark, data_dir, "person_changes").where("owner_code IN ('a', 'b')")
+    versions = materialize(record_versions(stack_owners(owners(spark, data_dir)), changes))
+    index = PersonIndex(spark, scratch_folder(spark, "person-index"))
+    index.update(versions.where("before"))
+    index.update(versions.where("after"))
+    return index.read(1).withColumnRenamed("person_id", "old_person_id").join(index.read(2), list(RECORD_KEY), "full")
+
+
+def _persons_sql(rows: str) -> str:
+    """Each record of these coded rows as ``node``, with the smallest record of its person as ``root``."""
+    return f"""(
+        WITH RECURSIVE named AS (SELECT owner_code, owner_code || ':' || ncid AS row_no, {sql.SIX} FROM {rows}),
+        lefts AS (FROM named WHERE owner_code = 'a'),
+        rights AS (FROM named WHERE owner_code = 'b'),
+        nodes AS (SELECT DISTINCT row_no AS node FROM named),
+        links AS (SELECT a_row_no AS src, b_row_no AS dst FROM {sql.near_pairs("lefts", "rights")}),
+        {_COMPONENTS}
+        FROM components)"""
+
+
+UPDATE_PERSON_INDEX_SQL = f"""
+    WITH {sql.PERSONS}, {sql.CHANGES},
+    exported AS MATERIALIZED (SELECT owner_code, ncid, {sql.SIX} FROM coded WHERE usable),
+    changed AS MATERIALIZED (
+        FROM exported ANTI JOIN latest USING (owner_code, ncid)
+        UNION ALL SELECT owner_code, ncid, {each(sql.code)} FROM latest WHERE is_record AND owner_code IN ('a', 'b')),
+    earlier AS MATERIALIZED (SELECT node, '1:' || root AS old_person_id FROM {_persons_sql("exported")}),
+    later AS MATERIALIZED (FROM {_persons_sql("changed")}),
+    offers AS (SELECT old_person_id, arg_min(root, node) AS root FROM earlier JOIN later USING (node) GROUP BY 1),
+    winners AS (SELECT root, min(old_person_id) AS winner FROM offers GROUP BY root)
+    SELECT node[1] AS owner_code, node[3:] AS ncid, old_person_id, coalesce(winner, '2:' || root) AS person_id
+    FROM earlier FULL JOIN later USING (node) LEFT JOIN winners USING (root)"""

@@ -40,6 +40,14 @@ ENCODE_DATASET_SQL = f"""
     UNION ALL SELECT 'Fake Index', {sql.decoy_digests(SEED)} FROM {sql.decoy_numbers("usable_a", NOISE)}"""
 
 
+def encode_standardized(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Owner b's CSV published without accents, padding and punctuation, so that such spellings link by digests."""
+    owner = exported_owner(spark, data_dir, "b")
+    options = {"multiline": True, "exchange_file": True, "standardize": True}
+    publish.encode_file(spark, owner.source, owner.workspace, ID, 0, ATTRIBUTES, SEED, **options)
+    return read_encoded(spark, owner.workspace)
+
+
 def encode_chosen_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Only owner b's names and city, encoded; a gap in another column costs no record."""
     return encoding.encode_records(read_table(spark, data_dir, "persons_b"), ID, CHOSEN)
@@ -65,7 +73,7 @@ ENCODE_TYPED_TABLE_SQL = f"""
 
 def encode_with_secret(spark: SparkSession, data_dir: str) -> DataFrame:
     """Owner a's records under keyed digests, which outsiders cannot reverse from a list of codes."""
-    encoded = encoding.encode_records(read_table(spark, data_dir, "persons_a", spread=True), ID, ATTRIBUTES, SECRET)
+    encoded = encoding.encode_records(read_table(spark, data_dir, "persons_a"), ID, ATTRIBUTES, SECRET)
     return write_table(encoded, scratch_folder(spark, "keyed"))
 
 

@@ -18,14 +18,14 @@ SEED = "example-seed"
 SECRET = "example-only"
 
 
-def owners(spark: SparkSession, data_dir: str, spread: bool = False) -> dict[str, DataFrame]:
+def owners(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     """The clear records of owners ``a`` and ``b``."""
-    return {code: read_table(spark, data_dir, f"persons_{code}", spread) for code in "ab"}
+    return {code: read_table(spark, data_dir, f"persons_{code}") for code in "ab"}
 
 
-def both(spark: SparkSession, data_dir: str, spread: bool = False) -> list[DataFrame]:
+def both(spark: SparkSession, data_dir: str) -> list[DataFrame]:
     """The clear records of the left owner and of the right one."""
-    return list(owners(spark, data_dir, spread).values())
+    return list(owners(spark, data_dir).values())
 
 
 def project_links(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,7 +35,7 @@ def project_links(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def as_export(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """A table as its owner exports it to CSV: the row number becomes the unnamed first column."""
-    return read_table(spark, data_dir, table, spread=True).withColumnRenamed(ROW_NO, ROW_INDEX)
+    return read_table(spark, data_dir, table).withColumnRenamed(ROW_NO, ROW_INDEX)
 
 
 def exported_owner(spark: SparkSession, data_dir: str, code: str) -> Owner:

@@ -5,8 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from phonolink.learning import decoy_detector, learned_linkage, release_advice, review_queue, unlabelled, verdicts
 from phonolink.learning.match_model import MatchModel, Tally, cross_validate
 from phonolink.learning.rarity import weigh_links
-from phonolink.model import ATTRIBUTES
-from phonolink.operators.linking import with_ids
+from phonolink.model import ATTRIBUTES, ID
+from phonolink.plans.reviews import finish_linkage
 from phonolink.queries import sql_parts as sql
 from phonolink.queries.inputs import PROJECT, both
 from phonolink.queries.sql_parts import each
@@ -81,7 +81,7 @@ def estimate_weights_unlabelled(spark: SparkSession, data_dir: str) -> DataFrame
 
 def weigh_links_by_rarity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tolerant links, each weighed by how rare its shared codes are, so that namesakes rank low."""
-    return weigh_links(*both(spark, data_dir, spread=True))
+    return weigh_links(*both(spark, data_dir))
 
 
 WEIGH_LINKS_BY_RARITY_SQL = f"""
@@ -106,16 +106,16 @@ def link_by_learned_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """All candidate pairs scored by a saved model; the accepted ones are written as a linkage result."""
     workspace = scratch_folder(spark, "linker")
     model = learned_linkage.train_link_model(_compared(spark, data_dir))
-    saved = write_table(model.score_table(spark), f"{workspace}/model")
-    candidates = learned_linkage.candidate_pairs(*both(spark, data_dir, spread=True))
+    saved = write_table(model.as_table(spark), f"{workspace}/model")
+    candidates = learned_linkage.candidate_pairs(*both(spark, data_dir))
     scored = materialize(learned_linkage.score_candidates(candidates, saved))
-    write_links(with_ids(scored.where("is_link").select(verdicts.PAIR), *both(spark, data_dir)), workspace, PROJECT)
+    write_links(scored.where("is_link").selectExpr(f"a_{ID} AS left_id", f"b_{ID} AS right_id"), workspace, PROJECT)
     return scored.select(*verdicts.PAIR, "n_agree", "match_score", "is_link")
 
 
 def sample_links_for_review(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fifty unreviewed links per kind of disagreement, which either owner can draw again identically."""
-    return review_queue.sample_links(*both(spark, data_dir, spread=True), _reviews(spark, data_dir), per_stratum=50)
+    return review_queue.sample_links(*both(spark, data_dir), _reviews(spark, data_dir), per_stratum=50)
 
 
 SAMPLE_LINKS_FOR_REVIEW_SQL = f"""
@@ -127,6 +127,28 @@ SAMPLE_LINKS_FOR_REVIEW_SQL = f"""
     QUALIFY row_number() OVER (PARTITION BY odd_attribute ORDER BY sha256(a_row_no || ':' || b_row_no)) <= 50"""
 
 
+def apply_review_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A linkage finished after review: verdicts overrule the rule, sure links pass, and doubtful ones wait."""
+    return finish_linkage(*both(spark, data_dir), _reviews(spark, data_dir), scratch_folder(spark, "linker"), PROJECT)
+
+
+APPLY_REVIEW_VERDICTS_SQL = f"""
+    WITH {sql.PERSONS},
+    known_a AS (FROM coded WHERE owner_code = 'a' AND {sql.real_id()}),
+    known_b AS (FROM coded WHERE owner_code = 'b' AND {sql.real_id()}),
+    verdicts AS (
+        FROM pair_reviews WHERE is_match IS NOT NULL
+        QUALIFY review_id = max(review_id) OVER (PARTITION BY a_row_no, b_row_no)),
+    pairs AS (
+        SELECT a_row_no, b_row_no FROM {sql.near_pairs("known_a", "known_b")}
+        UNION SELECT a_row_no, b_row_no FROM verdicts WHERE is_match)
+    SELECT a_row_no, b_row_no, x.ncid AS left_id, y.ncid AS right_id, {sql.n_agree("x", "y")} AS n_agree, review_id,
+        CASE WHEN is_match THEN 'confirmed' WHEN NOT is_match THEN 'rejected'
+            WHEN n_agree = 6 THEN 'accepted' ELSE 'pending' END AS decision
+    FROM pairs LEFT JOIN verdicts USING (a_row_no, b_row_no)
+    JOIN known_a x ON x.row_no = a_row_no JOIN known_b y ON y.row_no = b_row_no"""
+
+
 def pick_pairs_to_review(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five batches of forty unreviewed pairs whose verdicts would improve the match model most."""
     model = MatchModel.fit(Tally.of(_compared(spark, data_dir), WIDTH))

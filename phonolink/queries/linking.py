@@ -107,7 +107,7 @@ LINK_THREE_OWNERS_SQL = f"""
 
 def link_standardized(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pairs that agree once accents, padding and punctuation are gone, and which of them are new."""
-    return linking.link_standardized(*both(spark, data_dir, spread=True))
+    return linking.link_standardized(*both(spark, data_dir))
 
 
 def link_swapped_names(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -147,7 +147,7 @@ LINK_IN_PASSES_SQL = f"""
 
 def link_five_of_six(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pairs that agree on at least five attributes, so that one typo, move or gap loses no match."""
-    return tolerant.link_all_but_one(*both(spark, data_dir, spread=True))
+    return tolerant.link_all_but_one(*both(spark, data_dir))
 
 
 LINK_FIVE_OF_SIX_SQL = f"""

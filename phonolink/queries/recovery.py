@@ -5,11 +5,12 @@ from pyspark.sql import DataFrame, SparkSession
 from phonolink.model import ATTRIBUTES, ID, ROW_INDEX, ROW_NO
 from phonolink.operators import link_audits, records, recovery
 from phonolink.plans import projects
-from phonolink.plans.exchange import recover_project
+from phonolink.plans.exchange import recover_from_files, recover_project
 from phonolink.queries import sql_parts as sql
 from phonolink.queries.inputs import PROJECT, owners, project_links, publisher_workspace
 from phonolink.queries.sql_parts import SIX, each
-from phonolink.runtime import scratch_folder
+from phonolink.runtime import run_concurrently, scratch_folder
+from phonolink.sources.csv_files import compact_csv, has_line_breaks
 from phonolink.sources.tables import read_table
 from phonolink.sources.workspace import read_matches, write_links
 
@@ -42,6 +43,21 @@ RECOVER_MATCHES_SQL = f"""
     WITH {sql.PUBLISHED}, {sql.PROJECT_LINKS} SELECT ncid, {SIX} FROM c SEMI JOIN links USING (ncid)"""
 
 
+def recover_from_result_file(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Owner c's matched rows, straight from its published file and a linker's result file as it was received."""
+    folder = scratch_folder(spark, "owner-c")
+    files = {
+        f"{folder}/published.csv": read_table(spark, data_dir, "encoded_c").drop(ROW_NO),
+        f"{folder}/received.csv": read_table(spark, data_dir, "link_results").select("partner_ncid", ID),
+    }
+    run_concurrently(spark, lambda path: compact_csv(files[path], path), files)
+    recover_from_files(spark, *files, folder, "Received", multiline=any(map(has_line_breaks, files.values())))
+    return read_matches(spark, folder, "Received")
+
+
+RECOVER_FROM_RESULT_FILE_SQL = f"WITH {sql.PUBLISHED} SELECT ncid, {SIX} FROM c SEMI JOIN link_results USING (ncid)"
+
+
 def recover_requested_projects(spark: SparkSession, data_dir: str) -> DataFrame:
     """The answer to each request for matches, once every requested project's folder is written."""
     requests, links = (read_table(spark, data_dir, name) for name in ("recover_requests", "link_results"))
@@ -172,14 +188,15 @@ def estimate_false_links(spark: SparkSession, data_dir: str) -> DataFrame:
 
 ESTIMATE_FALSE_LINKS_SQL = f"""
     WITH links AS (
-        SELECT DISTINCT coalesce(lower(project_name), '') AS project, ncid, partner_code, partner_ncid
+        SELECT coalesce(lower(project_name), '') AS project, ncid
         FROM link_results WHERE ncid <> '' AND {sql.real_id("partner_ncid")}),
     ratio AS (
         SELECT count(*) FILTER ({sql.real_id()}) / nullif(count(*) FILTER (ncid = 'Fake Index'), 0) FROM encoded_c),
     counts AS (
         SELECT project, count(*) FILTER (ncid <> 'Fake Index') AS n_links, count(*) - n_links AS n_decoy_links
         FROM links GROUP BY project)
-    SELECT *, IF(n_false_estimate > n_links, 1, n_false_estimate / nullif(n_links, 0)) AS false_share
+    SELECT *, IF(n_false_estimate > n_links, 1, n_false_estimate / nullif(n_links, 0)) AS false_share,
+        sqrt(n_decoy_links) * (FROM ratio) / nullif(n_links, 0) AS false_share_error
     FROM (SELECT *, n_decoy_links * (FROM ratio) AS n_false_estimate FROM counts)"""
 
 

@@ -19,7 +19,7 @@ LOOK_ALIKE_SIMILARITY = 0.7
 
 def approx_distinct_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """About how many of owner a's people each choice of attributes tells apart."""
-    return sketches.estimate_distinct_keys(read_table(spark, data_dir, "persons_a", spread=True))
+    return sketches.estimate_distinct_keys(read_table(spark, data_dir, "persons_a"))
 
 
 def approx_owner_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,4 +60,4 @@ def prefilter_link_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_similar_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Owner a's look-alike records by spelling, including duplicates that phonetic codes miss."""
-    return similarity.similar_records(read_table(spark, data_dir, "persons_a", spread=True), LOOK_ALIKE_SIMILARITY)
+    return similarity.similar_records(read_table(spark, data_dir, "persons_a"), LOOK_ALIKE_SIMILARITY)

@@ -65,7 +65,7 @@ READ_ENCODED_SQL = f"SELECT {_RECORD_AS_READ} FROM encoded_c"
 def write_encoded(spark: SparkSession, data_dir: str) -> DataFrame:
     """Owner b's encoded records, as stored in its workspace."""
     root = scratch_folder(spark, "owner-b")
-    workspace.write_encoded(encode_records(read_table(spark, data_dir, "persons_b", spread=True), ID, ATTRIBUTES), root)
+    workspace.write_encoded(encode_records(read_table(spark, data_dir, "persons_b"), ID, ATTRIBUTES), root)
     return workspace.read_encoded(spark, root)
 
 

@@ -5,6 +5,7 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from functools import cache
 from typing import TypeVar
 from weakref import WeakKeyDictionary
 
@@ -78,9 +79,17 @@ def shared_folder(spark: SparkSession) -> str:
     return folder
 
 
+@cache
+def _application_folder(spark: SparkSession, shared: str) -> str:
+    folder, files = f"{shared.rstrip('/')}/phonolink-{uuid.uuid4().hex}", Files(spark)
+    files.make_folder(folder)
+    files.remove_at_exit(folder)
+    return folder
+
+
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """A new, unused path in the shared folder."""
-    return f"{shared_folder(spark).rstrip('/')}/phonolink/{label}-{uuid.uuid4().hex}"
+    """A new, unused path in the shared folder. Whatever is put there goes when the application ends."""
+    return f"{_application_folder(spark, shared_folder(spark))}/{label}-{uuid.uuid4().hex}"
 
 
 @contextmanager
@@ -105,7 +114,6 @@ def materialize(df: DataFrame, compression: str | None = None) -> DataFrame:
     path = scratch_folder(spark, "table")
     with session_setting(spark, _FREE_SHUFFLES, "true"):
         df.write.parquet(path, compression=compression)
-    Files(spark).remove_at_exit(path)
     table = spark.read.schema(df.schema).parquet(literal_path(path))
     _OWN_TABLES[table] = path
     return table

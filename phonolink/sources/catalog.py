@@ -7,48 +7,35 @@ from pyspark.sql import functions as F
 
 from phonolink.functions.csv_text import has_content, header_names
 from phonolink.functions.names import is_csv_name
-from phonolink.operators.records import union_all
 from phonolink.runtime import local_table
 from phonolink.sources.files import Entry, Files, literal_path
 
-SHARED_SCAN_BYTES = 4 << 20
-
-
-def by_size(files: Sequence[Entry]) -> tuple[list[Entry], list[Entry]]:
-    """The files that are small enough to be read whole in a shared scan, and those worth a scan of their own."""
-    small = [file for file in files if file.size <= SHARED_SCAN_BYTES]
-    return small, [file for file in files if file.size > SHARED_SCAN_BYTES]
-
-
-def _placed_lines(spark: SparkSession, files: Sequence[Entry]) -> DataFrame:
-    lines = spark.read.text([literal_path(file.path) for file in files]).where(has_content("value"))
-    place = "struct(_metadata.file_block_start AS start, monotonically_increasing_id() AS serial) AS place"
-    return lines.selectExpr("_metadata.file_path", "value", place)
-
 
 def with_headers(listing: DataFrame, files: Sequence[Entry]) -> DataFrame:
-    """Add ``header``, the names in the first line with content, to a table that names ``files`` by ``uri_path``.
+    """Add ``header_line`` and its names, ``header``, to a table that names ``files`` by ``uri_path``.
 
-    A row without a file, or whose file has no such line, gets no names. The scan of a large file
-    stops at its header.
+    One scan of all files finds each one's first line with content by its offset. A row without a file, or whose
+    file has no such line, gets no names.
     """
-    spark = listing.sparkSession
-    if not files:
-        return listing.withColumn("header", F.expr("CAST(array() AS ARRAY<STRING>)")).drop("uri_path")
-    small, large = by_size(files)
-    scans = [_placed_lines(spark, [file]).coalesce(1).limit(1) for file in large]
-    if small:
-        scans.append(_placed_lines(spark, small))
-    first_lines = union_all(scans).groupBy("file_path").agg(F.expr("min_by(value, place) AS header"))
-    by_path = first_lines.selectExpr("parse_url(file_path, 'PATH') AS uri_path", "header")
-    return listing.join(by_path, "uri_path", "left").withColumn("header", header_names("header")).drop("uri_path")
+    first_lines = local_table(listing.sparkSession, [], "uri_path string, header_line string")
+    if files:
+        lines = listing.sparkSession.read.text([literal_path(file.path) for file in files]).where(has_content("value"))
+        place = "struct(_metadata.file_block_start AS start, monotonically_increasing_id() AS serial) AS place"
+        first_lines = (
+            lines.selectExpr("_metadata.file_path", "value", place)
+            .groupBy("file_path")
+            .agg(F.expr("min_by(value, place) AS header_line"))
+            .selectExpr("parse_url(file_path, 'PATH') AS uri_path", "header_line")
+        )
+    with_lines = listing.join(first_lines, "uri_path", "left").drop("uri_path")
+    return with_lines.withColumn("header", header_names("header_line"))
 
 
 def describe_headers(headers: DataFrame) -> DataFrame:
     """Replace ``header`` by ``column_names`` and ``has_row_index``. Only an unnamed first column is hidden."""
     has_row_index = F.get("header", 0).eqNullSafe("")
     names = F.when(has_row_index, F.slice("header", 2, F.size("header"))).otherwise(F.col("header"))
-    return headers.withColumns({"column_names": names, "has_row_index": has_row_index}).drop("header")
+    return headers.withColumns({"column_names": names, "has_row_index": has_row_index}).drop("header", "header_line")
 
 
 def catalog(spark: SparkSession, folder: str) -> DataFrame:

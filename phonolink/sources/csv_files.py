@@ -1,8 +1,6 @@
 """CSV with a header and nothing but text columns, read and written without changing a cell."""
 
-import csv
-import io
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +13,7 @@ from phonolink.model import ROW_INDEX
 from phonolink.operators.ordering import sort_evenly
 from phonolink.operators.skew import look_up
 from phonolink.runtime import MIN_ROWS_PER_TASK, local_table, run_concurrently, shuffle_partitions
-from phonolink.sources.files import Files, literal_path
+from phonolink.sources.files import COMPLETE, Files, literal_path
 
 # Quotes are doubled, a backslash is plain text, and outer white space belongs to the cell.
 _DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
@@ -49,22 +47,36 @@ def _csv_writer(df: DataFrame) -> DataFrameWriter:
     return df.toDF(*names).write.format("csv").options(**_DIALECT, **_WRITING, quoteAll=len(names) == 1)
 
 
+def has_line_breaks(df: DataFrame) -> bool:
+    """True if some cell holds a line break, so that a file of these rows must be read as ``multiline``."""
+    text = F.concat_ws("", *map(cell, df.columns))
+    return not df.where(text.contains("\n") | text.contains("\r")).isEmpty()
+
+
 def read_records(spark: SparkSession, path: str, multiline: bool = False) -> DataFrame:
     """Read a CSV file, or a folder of parts with one header each. An unnamed first column is ``_c0``.
 
-    ``multiline`` allows line breaks in the records' cells, at the price that a file is not split among tasks.
+    Reading fails rather than mix up the columns of parts whose headers differ. ``multiline`` allows line breaks in
+    the records' cells, at the price that a file is not split among tasks.
     """
-    Files(spark).require(path, "CSV file or folder")
+    files = Files(spark)
+    files.require(path, "CSV file or folder")
+    if files.is_folder(path) and not files.has_receipt(path, COMPLETE):
+        return _read_checking_headers(spark, path, multiline)
     records = _reader(spark).load(literal_path(path))
     return read_written(spark, path, records.columns) if multiline else records
 
 
 def read_deliveries(spark: SparkSession, path: str, multiline: bool = False) -> DataFrame:
-    """Read the ``.csv`` files at ``path``, and fail rather than mix up the columns of files with other headers."""
+    """Like ``read_records``, but passes over the files whose names do not end in ``.csv``."""
     if not any(is_csv_name(entry.name) and entry.size for entry in Files(spark).listing(path)):
         raise FileNotFoundError(f"there is no .csv file with content at {path}")
-    columns = _reader(spark, pathGlobFilter=CSV_GLOB).load(literal_path(path)).columns
-    checking = _reader(spark, pathGlobFilter=CSV_GLOB, multiLine=multiline, enforceSchema=False)
+    return _read_checking_headers(spark, path, multiline, pathGlobFilter=CSV_GLOB)
+
+
+def _read_checking_headers(spark: SparkSession, path: str, multiline: bool, **options: object) -> DataFrame:
+    columns = _reader(spark, **options).load(literal_path(path)).columns
+    checking = _reader(spark, **options, multiLine=multiline, enforceSchema=False)
     return checking.schema(text_schema(written_names(columns))).load(literal_path(path)).toDF(*columns)
 
 
@@ -73,16 +85,47 @@ def read_written(spark: SparkSession, path: str, columns: Sequence[str]) -> Data
     return _reader(spark, multiLine=True).schema(text_schema(columns)).load(literal_path(path))
 
 
-def write_csv(df: DataFrame, path: str) -> None:
-    """Write a folder of parts with one header each, replacing earlier output. No rows leave a header."""
-    _csv_writer(df).mode("overwrite").save(path)
+def write_csv(df: DataFrame, path: str, file_name: str | None = None) -> None:
+    """Replace a folder by parts with one header each, or by one file of this name, and mark it complete.
+
+    No rows leave a header. ``df`` may be read from the folder that it replaces.
+    """
+    if file_name is None:
+        _replace_folder(df.sparkSession, path, lambda folder: _csv_writer(df).mode("append").save(folder))
+    else:
+        _replace_folder(df.sparkSession, path, lambda folder: compact_csv(df, f"{folder}/{file_name}"))
+
+
+def withdraw_table(spark: SparkSession, path: str) -> None:
+    """Replace a table by one without rows that is not marked complete, so that no reader takes it."""
+    local_table(spark, [], "line string").write.csv(path, mode="overwrite")
+
+
+def _replace_folder(spark: SparkSession, path: str, write: Callable[[str], None]) -> None:
+    """An earlier table is touched only once all new files lie beside it. A stop while they move in loses none."""
+    files = Files(spark)
+    if files.exists(path):
+        staging = files.new_folder_beside(path)
+        try:
+            write(staging)
+        except BaseException:
+            files.remove_now(staging)
+            raise
+        withdraw_table(spark, path)
+        for placeholder in files.entries(path):
+            files.remove_now(placeholder.path)
+        files.move_into(files.entries(staging), path)
+        files.remove_now(staging)
+    else:
+        write(path)
+    files.leave_receipt(path, COMPLETE)
 
 
 def replace_partitions(df: DataFrame, root: str, column: str, expected: Sequence[str] = ()) -> None:
     """In one job, replace the folder ``<column>=<value>`` for each value in ``df``; others are left alone.
 
     Spark would keep the old rows of a value that has no new ones, so each ``expected`` value that the
-    job did not write is given a header alone.
+    job did not write is given a header alone. The folders of these values are marked complete.
     """
     files = Files(df.sparkSession)
     folders = [f"{root}/{column}={value}" for value in expected]
@@ -91,7 +134,9 @@ def replace_partitions(df: DataFrame, root: str, column: str, expected: Sequence
     _csv_writer(df).mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(column).save(root)
     unwritten = [folder for folder in folders if files.has_receipt(folder, "outdated")]
     no_rows = local_table(df.sparkSession, [], df.drop(column).schema.toDDL())
-    run_concurrently(df.sparkSession, lambda folder: write_csv(no_rows, folder), unwritten)
+    run_concurrently(df.sparkSession, lambda folder: _csv_writer(no_rows).mode("overwrite").save(folder), unwritten)
+    for folder in folders:
+        files.leave_receipt(folder, COMPLETE)
 
 
 def replace_tables(rows: DataFrame, tables: DataFrame, root: str, column: str, line: Column, order: Column) -> None:
@@ -129,28 +174,40 @@ def compact_csv(df: DataFrame, path: str, order_by: Sequence[str] | None = None)
     """
     if order_by:
         df = sort_evenly(df, [cell(name) for name in order_by])
-    header = io.StringIO()
-    csv.writer(header, lineterminator="\n").writerow(written_names(df.columns))
-    files = Files(df.sparkSession)
-    with files.staging_beside(path) as staging:
-        _csv_writer(df).options(header=False, maxRecordsPerFile=0).mode("append").save(staging)
-        files.write_text(f"{staging}/header", header.getvalue())
-        header_and_parts = [entry for entry in files.entries(staging) if entry.size]
-        if files.can_relink(staging):
-            files.relink(header_and_parts, f"{staging}/whole")
-        else:
-            files.copy_together(header_and_parts, f"{staging}/whole")
-        files.publish(f"{staging}/whole", path)
+    with Files(df.sparkSession).staging_beside(path) as staging:
+        _csv_writer(df).save(f"{staging}/parts")
+        join_parts(df.sparkSession, f"{staging}/parts", df.columns, path)
 
 
-def write_csv_and_compact(df: DataFrame, folder: str, path: str) -> None:
-    """Write the rows of a sorted ``df`` both as a folder of parts and, in the same order, as one file."""
-    write_csv(df, folder)
-    files = Files(df.sparkSession)
-    if files.can_relink(path):
-        compact_csv(df, path)
-        return
+def join_parts(spark: SparkSession, folder: str, columns: Sequence[str], path: str) -> None:
+    """Put the records of a folder that ``write_csv`` wrote, in their order, into one file with one header.
+
+    Only tasks touch the records. On a mounted file system they copy the parts to their places, and on one that
+    can relink files they write the parts again without headers. An object store takes a file from one writer only.
+    """
+    files = Files(spark)
     parts = files.entries(folder)
     with files.staging_beside(path) as staging:
-        files.copy_together(parts, f"{staging}/whole", repeated_bytes=files.first_line_size(parts[0]))
-        files.publish(f"{staging}/whole", path)
+        whole = f"{staging}/whole"
+        if files.can_relink(path):
+            _csv_writer(local_table(spark, [], text_schema(columns).toDDL())).save(f"{staging}/header")
+            records = _numbered_records(spark, folder, columns).sortWithinPartitions("_part", "_serial")
+            writer = _csv_writer(records.drop("_serial")).options(header=False, quoteAll=len(columns) == 1)
+            writer.partitionBy("_part").save(f"{staging}/records")
+            pieces = ["header", *(f"records/_part={number}" for number in range(len(parts)))]
+            files.relink([file for piece in pieces for file in files.entries(f"{staging}/{piece}")], whole)
+        elif files.is_mounted(path):
+            files.copy_together(parts, whole, repeated_bytes=files.first_line_size(parts[0]))
+        else:
+            records = _numbered_records(spark, folder, columns).repartition(1).sortWithinPartitions("_part", "_serial")
+            _csv_writer(records.drop("_part", "_serial")).option("maxRecordsPerFile", 0).save(f"{staging}/records")
+            whole = files.entries(f"{staging}/records")[0].path
+        files.publish(whole, path)
+
+
+def _numbered_records(spark: SparkSession, folder: str, columns: Sequence[str]) -> DataFrame:
+    """A written folder's records with the number of their ``_part``, and a ``_serial`` that rises within it."""
+    names = [(part.name, number) for number, part in enumerate(Files(spark).entries(folder))]
+    records = read_written(spark, folder, columns)
+    placed = records.selectExpr("*", "_metadata.file_name AS _file", "monotonically_increasing_id() AS _serial")
+    return placed.join(local_table(spark, names, "_file string, _part int"), "_file").drop("_file")

@@ -1,5 +1,6 @@
 """The few file operations that DataFrame readers and writers do not offer, on Hadoop's file system API."""
 
+import os
 import re
 import shutil
 import uuid
@@ -19,9 +20,6 @@ COMPLETE = "complete"
 
 _COPY_BUFFER_BYTES = 1 << 20
 
-# Copying less than this takes less time than starting tasks for it.
-COPY_IN_TASKS_ABOVE_BYTES = 128 << 20
-
 
 @dataclass(frozen=True)
 class Entry:
@@ -83,10 +81,10 @@ class Files:
         inner, outer = (system.makeQualified(location) for system, location in map(self._locate, (path, folder)))
         return f"{inner}/".startswith(f"{outer}/")
 
-    def size(self, path: str) -> int:
-        """The bytes in a file, or in all files under a folder."""
+    def make_folder(self, path: str) -> None:
+        """Make a folder, and those above it."""
         system, location = self._locate(path)
-        return system.getContentSummary(location).getLength()
+        system.mkdirs(location)
 
     def listing(self, folder: str) -> Iterator[Entry]:
         """What a folder holds, one by one and in any order. Names that Spark hides are left out."""
@@ -132,40 +130,34 @@ class Files:
         self.write_text(target)
         system.concat(location, self._java_array(self._path_class, [self._path_class(part.path) for part in parts]))
 
-    def copy_together(self, parts: Sequence[Entry], target: str, repeated_bytes: int = 0) -> None:
-        """Copy files one after another into a new one. All but the first lose their leading ``repeated_bytes``.
+    def is_mounted(self, path: str) -> bool:
+        """True for a ``file:`` path. Spark can only write there if all machines have it mounted."""
+        return self._locate(path)[0].getUri().getScheme() == "file"
+
+    def copy_together(self, parts: Sequence[Entry], target: str, repeated_bytes: int) -> None:
+        """Let tasks copy files to their places in a new one. Needs ``is_mounted``.
 
-        On a mounted file system, tasks copy the parts to their places at the same time. An object store
-        takes a file only from front to back, so there the bytes pass through one small buffer.
+        All files but the first lose their leading ``repeated_bytes``. A task that runs again writes the same bytes.
         """
-        system, location = self._locate(target)
-        starts = [0] + [repeated_bytes] * (len(parts) - 1)
-        if system.getUri().getScheme() == "file":
-            self._copy_in_place(parts, starts, location.toUri().getPath())
-            return
-        with closing(system.create(location, False)) as output:
-            for part, start in zip(parts, starts):
-                with closing(system.open(self._path_class(part.path))) as stream:
-                    stream.seek(start)
-                    self._hadoop("io.IOUtils").copyBytes(stream, output, _COPY_BUFFER_BYTES)
-
-    def _copy_in_place(self, parts: Sequence[Entry], starts: Sequence[int], target: str) -> None:
-        *places, total = accumulate((part.size - start for part, start in zip(parts, starts)), initial=0)
-        copies = list(zip([unquote(part.uri_path) for part in parts], starts, places))
-
-        def copy(batch: Iterable[tuple[str, int, int]]) -> None:
-            for path, start, place in batch:
-                with open(path, "rb") as source, open(target, "r+b") as output:
+        whole, starts = self._locate(target)[1].toUri().getPath(), [0] + [repeated_bytes] * (len(parts) - 1)
+        places = accumulate((part.size - start for part, start in zip(parts, starts)), initial=0)
+
+        def copy(copies: Iterable[tuple[str, int, int]]) -> None:
+            for path, start, place in copies:
+                with open(path, "rb") as source, open(os.open(whole, os.O_WRONLY | os.O_CREAT, 0o666), "wb") as output:
                     source.seek(start)
                     output.seek(place)
                     shutil.copyfileobj(source, output, _COPY_BUFFER_BYTES)
 
-        with open(target, "xb") as whole:
-            whole.truncate(total)
-        if total > COPY_IN_TASKS_ABOVE_BYTES:
-            self._context.parallelize(copies, len(copies)).foreachPartition(copy)
-        else:
-            copy(copies)
+        sources = [unquote(part.uri_path) for part in parts]
+        self._context.parallelize(list(zip(sources, starts, places)), len(parts)).foreachPartition(copy)
+
+    def move_into(self, own_files: Iterable[Entry], folder: str) -> None:
+        """Move files that this run has made into a folder."""
+        system, location = self._locate(folder)
+        for file in own_files:
+            if not system.rename(self._path_class(file.path), self._path_class(location, file.name)):
+                raise OSError(f"cannot move {file.path} into {folder}")
 
     def remove_at_exit(self, own_folder: str) -> None:
         """Remove a working folder that this run has made, once the application ends."""
@@ -173,10 +165,9 @@ class Files:
         system.deleteOnExit(location)
 
     def remove_now(self, own_folder: str) -> None:
-        """Remove a working folder that this run has made."""
+        """Remove a working file or folder that this run has made."""
         system, location = self._locate(own_folder)
         system.delete(location, True)
-        system.cancelDeleteOnExit(location)
 
     def publish(self, finished: str, target: str) -> None:
         """Give a finished file its final name in one step: readers see the old content or the new."""
@@ -185,13 +176,18 @@ class Files:
         option = self._hadoop("fs.Options$Rename")
         context.rename(self._path_class(finished), location, self._java_array(option, [option.OVERWRITE]))
 
+    def new_folder_beside(self, path: str) -> str:
+        """Make a new hidden folder next to ``path``."""
+        system, location = self._locate(path)
+        folder = self._path_class(system.makeQualified(location).getParent(), f"_staging-{uuid.uuid4().hex}")
+        system.mkdirs(folder)
+        return folder.toString()
+
     @contextmanager
     def staging_beside(self, path: str) -> Iterator[str]:
-        """Make a new hidden folder next to ``path``, and remove that folder afterwards."""
-        system, location = self._locate(path)
-        staging = self._path_class(system.makeQualified(location).getParent(), f"_staging-{uuid.uuid4().hex}")
-        system.mkdirs(staging)
+        """A ``new_folder_beside`` the path, which is removed afterwards."""
+        staging = self.new_folder_beside(path)
         try:
-            yield staging.toString()
+            yield staging
         finally:
-            system.delete(staging, True)
+            self.remove_now(staging)

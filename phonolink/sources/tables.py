@@ -30,26 +30,15 @@ SCHEMAS = {
 # Bounds a micro-batch, and with it the rows that one hot key can send to a stateful task at a time.
 MAX_BYTES_PER_TRIGGER = 8 << 30
 
-SPREAD_FROM_BYTES = 256 << 10
-SPREAD_BELOW_BYTES = 128 << 20
-
 
 def table_path(data_dir: str, name: str) -> str:
     """The Parquet file or folder of a table."""
     return f"{data_dir}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = False) -> DataFrame:
-    """Read one of the tables in ``SCHEMAS``.
-
-    A small Parquet file is one row group, which one task reads. Before costly work on each row,
-    ``spread`` deals such a table out to all cores. A larger table is never shuffled for this.
-    """
-    path = table_path(data_dir, name)
-    table = spark.read.schema(SCHEMAS[name]).parquet(literal_path(path))
-    if spread and SPREAD_FROM_BYTES <= Files(spark).size(path) < SPREAD_BELOW_BYTES:
-        return table.repartition(spark.sparkContext.defaultParallelism, table.columns[0])
-    return table
+def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read one of the tables in ``SCHEMAS``."""
+    return spark.read.schema(SCHEMAS[name]).parquet(literal_path(table_path(data_dir, name)))
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -10,16 +10,15 @@ notice and never part of a path.
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from phonolink.functions.cells import quoted
-from phonolink.functions.csv_text import has_content, lines_after_header, split_fields
-from phonolink.operators.records import union_all
+from phonolink.functions.csv_text import has_content, split_fields
 from phonolink.runtime import local_table
-from phonolink.sources.catalog import by_size, with_headers
+from phonolink.sources.catalog import with_headers
 from phonolink.sources.files import Entry, Files, literal_path
 
 NOTICE_SCHEMA = "upload_id bigint, file_name string"
@@ -29,11 +28,13 @@ _LINE_SCHEMA = "value string, upload_id bigint"
 
 @dataclass(frozen=True)
 class Upload:
-    """One uploaded file."""
+    """One uploaded file. ``n_header_copies`` of its records are spelled just like its ``header_line``."""
 
     upload_id: int
     file_name: str
+    header_line: str | None
     header: Sequence[str]
+    n_header_copies: int
     chunks: Sequence[Entry]
 
     def has_columns(self, columns: Sequence[str]) -> bool:
@@ -100,26 +101,30 @@ class UploadFolder:
     def open(self, notices: DataFrame) -> list[Upload]:
         """These files, ready to be read."""
         headers, chunks = self._listed(notices)
-        return [Upload(row.upload_id, row.file_name, row.header, chunks[row.upload_id]) for row in headers.collect()]
-
-    def _scan(self, chunks: Sequence[Entry], whole: bool = False) -> DataFrame:
-        """``upload_id`` and as ``value`` each line with content, or each ``whole`` chunk."""
+        found = headers.select("upload_id", "file_name", "header_line", "header").collect()
+        uploads = [Upload(*row, 0, chunks[row.upload_id]) for row in found]
+        counts = dict(self._lines(uploads).where("value = header_line").groupBy("upload_id").count().collect())
+        return [replace(upload, n_header_copies=counts.get(upload.upload_id, 1) - 1) for upload in uploads]
+
+    def _lines(self, uploads: Sequence[Upload]) -> DataFrame:
+        """``upload_id``, its ``header_line``, and as ``value`` each line with content."""
+        paths = [literal_path(chunk.path) for upload in uploads for chunk in upload.chunks]
         reader = self.spark.read.schema(_LINE_SCHEMA).option("basePath", f"{self.root}/files")
-        return reader.text([literal_path(chunk.path) for chunk in chunks], wholetext=whole).where(has_content("value"))
+        lines = reader.text(paths) if paths else local_table(self.spark, [], _LINE_SCHEMA)
+        rows = [(upload.upload_id, upload.header_line) for upload in uploads]
+        header_lines = local_table(self.spark, rows, "upload_id bigint, header_line string")
+        return lines.where(has_content("value")).join(header_lines, "upload_id")
 
     def read_fields(self, uploads: Sequence[Upload]) -> DataFrame:
-        """``upload_id`` and the array of ``fields`` of every record in these files.
+        """``upload_id`` and the array of ``fields`` of every record in these files, from one splittable scan.
 
-        A header is known only by its place. Small first chunks are therefore read whole, and a large one
-        gets a scan of its own, in which the row numbered 0 is its first. All other chunks share one scan.
+        A task cannot tell a header from a record that is spelled alike, so all such lines go and the records among
+        them are put back.
         """
-        small, large = by_size([upload.chunks[0] for upload in uploads if upload.chunks])
-        scans = [self._scan([chunk]).where("monotonically_increasing_id() <> 0") for chunk in large]
-        if small:
-            scans.append(self._scan(small, whole=True).withColumn("value", F.explode(lines_after_header("value"))))
-        if later := [chunk for upload in uploads for chunk in upload.chunks[1:]]:
-            scans.append(self._scan(later))
-        lines = union_all(scans or [local_table(self.spark, [], _LINE_SCHEMA)])
+        lines = self._lines(uploads).where("value <> header_line").select("upload_id", "value")
+        if rows := [(one.header_line, one.upload_id, one.n_header_copies) for one in uploads if one.n_header_copies]:
+            copies = local_table(self.spark, rows, f"{_LINE_SCHEMA}, n int")
+            lines = lines.union(copies.select("upload_id", F.explode(F.array_repeat("value", "n"))))
         # Filters on the cells cannot be pushed through an explode, so each line is split only once.
         return lines.select("upload_id", F.explode(F.array(split_fields("value"))).alias("fields"))
 

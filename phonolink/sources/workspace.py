@@ -6,7 +6,11 @@
     encoded/                  the published table, in parts
     exchange.csv              the same rows in one file
     links/project=<name>/     each project's linkage result
+    pending/project=<name>/   each project's pairs that wait for a clerk
     matched/project=<name>/   each project's matched rows
+
+A table is replaced only once its successor is written in full, and is read only if it is marked complete. A file
+from a partner may also be put into ``encoded`` or a folder of ``links`` by hand.
 """
 
 import re
@@ -14,7 +18,7 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 
 from phonolink.functions.names import check_project, folder_name
-from phonolink.sources.csv_files import read_deliveries, read_records, write_csv
+from phonolink.sources.csv_files import join_parts, read_deliveries, read_records, write_csv
 from phonolink.sources.files import COMPLETE, Files
 
 
@@ -45,6 +49,11 @@ def links_root(workspace: str) -> str:
     return f"{workspace}/links"
 
 
+def pending_root(workspace: str) -> str:
+    """The folder that holds all projects' pairs that wait for a verdict."""
+    return f"{workspace}/pending"
+
+
 def matches_root(workspace: str) -> str:
     """The folder that holds all projects' matched rows."""
     return f"{workspace}/matched"
@@ -65,6 +74,21 @@ def ingest(spark: SparkSession, source: str, workspace: str, name: str, multilin
     write_input(read_deliveries(spark, source, multiline), workspace, name)
 
 
+def read_stored(spark: SparkSession, folder: str, what: str, multiline: bool = False) -> DataFrame:
+    """Read a table of a workspace. One whose writing was cut short counts as absent.
+
+    The library's own parts are small and may hold line breaks. Received files are split among tasks, unless
+    ``multiline`` says that they hold some.
+    """
+    files = Files(spark)
+    if files.has_receipt(folder, COMPLETE):
+        return read_records(spark, folder, multiline=True)
+    names = [entry.name for entry in files.listing(folder)]
+    if not names or any(name.startswith("part-") for name in names):
+        raise FileNotFoundError(f"found no complete {what} at {folder}")
+    return read_records(spark, folder, multiline)
+
+
 def write_input(df: DataFrame, workspace: str, name: str) -> None:
     """Replace a named input table."""
     write_csv(df, input_path(workspace, name))
@@ -72,17 +96,30 @@ def write_input(df: DataFrame, workspace: str, name: str) -> None:
 
 def read_input(spark: SparkSession, workspace: str, name: str) -> DataFrame:
     """Read a named input table."""
-    return read_records(spark, input_path(workspace, name), multiline=True)
+    return read_stored(spark, input_path(workspace, name), "input table")
+
 
+def write_encoded(df: DataFrame, workspace: str, exchange_file: bool = False) -> None:
+    """Replace the published table, and with ``exchange_file`` also write its rows, in order, as a single file.
 
-def write_encoded(df: DataFrame, workspace: str) -> None:
-    """Replace the published table."""
+    An exchange file that is there already is always renewed, so that no older release stays beside the new one.
+    """
+    spark = df.sparkSession
     write_csv(df, encoded_path(workspace))
+    if exchange_file or Files(spark).exists(exchange_path(workspace)):
+        join_parts(spark, encoded_path(workspace), df.columns, exchange_path(workspace))
 
 
-def read_encoded(spark: SparkSession, workspace: str) -> DataFrame:
+def read_encoded(spark: SparkSession, workspace: str, multiline: bool = False) -> DataFrame:
     """Read the published table."""
-    return read_records(spark, encoded_path(workspace), multiline=True)
+    return read_stored(spark, encoded_path(workspace), "published table", multiline)
+
+
+def read_published(spark: SparkSession, location: str, multiline: bool = False) -> DataFrame:
+    """Read what an owner published: from its workspace, or from a CSV file or folder as it was received."""
+    if Files(spark).is_folder(encoded_path(location)):
+        return read_encoded(spark, location, multiline)
+    return read_records(spark, location, multiline)
 
 
 def write_links(df: DataFrame, workspace: str, project: str) -> None:
@@ -90,21 +127,16 @@ def write_links(df: DataFrame, workspace: str, project: str) -> None:
     write_csv(df, project_path(links_root(workspace), project))
 
 
-def read_links(spark: SparkSession, workspace: str, project: str) -> DataFrame:
+def read_links(spark: SparkSession, workspace: str, project: str, multiline: bool = False) -> DataFrame:
     """Read one project's linkage result."""
-    return read_records(spark, project_path(links_root(workspace), project), multiline=True)
+    return read_stored(spark, project_path(links_root(workspace), project), "linkage result", multiline)
 
 
-def write_matches(df: DataFrame, workspace: str, project: str) -> None:
-    """Replace one project's matched rows, also by none."""
-    folder = project_path(matches_root(workspace), project)
-    write_csv(df, folder)
-    Files(df.sparkSession).leave_receipt(folder, COMPLETE)
+def write_matches(df: DataFrame, workspace: str, project: str, file_name: str | None = None) -> None:
+    """Replace one project's matched rows, also by none: in parts, or as one file of this name."""
+    write_csv(df, project_path(matches_root(workspace), project), file_name)
 
 
 def read_matches(spark: SparkSession, workspace: str, project: str) -> DataFrame:
-    """Read one project's matched rows. A folder whose writing was cut short counts as absent."""
-    folder = project_path(matches_root(workspace), project)
-    if not Files(spark).has_receipt(folder, COMPLETE):
-        raise FileNotFoundError(f"project {project!r} has no complete matches at {folder}")
-    return read_records(spark, folder, multiline=True)
+    """Read one project's matched rows."""
+    return read_stored(spark, project_path(matches_root(workspace), project), "matches")

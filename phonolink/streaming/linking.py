@@ -17,7 +17,7 @@ from phonolink.functions.names import folder_of
 from phonolink.model import ATTRIBUTES, ID, ROW_NO
 from phonolink.operators.changes import carries_record
 from phonolink.operators.encoding import sign_usable, with_signature
-from phonolink.operators.linking import pair_on, pair_with_new
+from phonolink.operators.linking import pair_few_with_many, pair_with_new
 from phonolink.operators.recovery import project_ids
 from phonolink.operators.skew import look_up
 from phonolink.runtime import local_table, materialize
@@ -61,7 +61,7 @@ class ArrivalLinks:
         partners = materialize(sign_usable(standing, self.attributes))
 
         def append(batch: DataFrame, batch_id: int) -> None:
-            pairs = pair_on(arrived.write(batch, batch_id), partners, ["signature"])
+            pairs = pair_few_with_many(arrived.write(batch, batch_id), partners, ["signature"])
             columns = ["a_change_id AS change_id", f"a_{ID} AS left_id", "b_row_no", f"b_{ID} AS right_id"]
             self._links.write(pairs.selectExpr(*columns), batch_id)
 

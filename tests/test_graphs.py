@@ -3,20 +3,19 @@ from collections import Counter, defaultdict
 from itertools import pairwise
 
 import pytest
-from pyspark.sql import functions as F
 
 import phonolink
 from phonolink.model import ATTRIBUTES
 from phonolink.operators import clustering, graphs
+from phonolink.operators.encoding import sign_usable
 from phonolink.operators.records import stack_owners
 from phonolink.operators.skew import ROWS_PER_TASK
+from phonolink.operators.tolerant import with_blocks
 from phonolink.queries.inputs import both
 from phonolink.runtime import local_table
 from tests.plain import bag, people
 from tests.statements import assert_matches_statement
 
-RECORD = ["owner_code", "row_no"]
-
 
 @pytest.mark.parametrize("kind, rows_per_task", [("long", 0), ("string", 40), ("long", ROWS_PER_TASK)])
 def test_components_of_long_chains_stars_and_loops(spark, kind, rows_per_task):
@@ -62,15 +61,13 @@ def test_a_long_chain_is_one_deep_cluster_but_unlinked_copies_stay_apart(spark):
 
 
 def test_a_linker_finds_the_same_clusters_from_keyed_digests_alone(spark, small_dir):
-    def clustered_ids(left, right):
-        members = clustering.person_clusters(left, right).join(stack_owners({"a": left, "b": right}), RECORD)
-        ids = F.array_join(F.sort_array(F.collect_list(F.concat("owner_code", "ncid"))), "|")
-        return bag(members.groupBy("cluster_owner", "cluster_row_no").agg(ids.alias("ids")).select("ids"))
-
     # The secret is made up for the test.
     clear = both(spark, small_dir)
     published = [phonolink.encode_dataset(records, "ncid", 30, ATTRIBUTES, secret="made-up") for records in clear]
-    assert clustered_ids(*phonolink.published_person_tables(published, "ncid", ATTRIBUTES)) == clustered_ids(*clear)
+    signed = sign_usable(stack_owners(dict(zip("ab", clear))))
+    found = bag(phonolink.cluster_published(*published, "ncid"))
+    assert found == bag(clustering.persons_of_ids(with_blocks(signed, len(ATTRIBUTES))))
+    assert any(person.startswith("a:") for owner_code, _, person in found if owner_code == "b")
 
 
 def test_clusters_are_the_same_when_nothing_fits_a_task(spark, odd_dir):

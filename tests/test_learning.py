@@ -10,9 +10,12 @@ from phonolink.learning import decoy_detector, match_model, release_advice, revi
 from phonolink.model import ATTRIBUTES, DECOY_ID, NAME_ATTRIBUTES
 from phonolink.queries import learning as queries
 from phonolink.queries.inputs import both
+from phonolink.runtime import local_table
 from phonolink.sources.tables import read_table
 from tests import plain
 
+PATTERNS = np.array([(agreement, gaps) for agreement in range(64) for gaps in range(64) if not agreement & gaps])
+
 
 def compared_reviews(data_dir):
     """The reviews whose records exist, in order, each with its ``agreement`` per attribute."""
@@ -128,12 +131,27 @@ def test_learned_linkage_is_as_good_as_the_fixed_rules(spark, medium_dir):
 
 @pytest.mark.parametrize("n_matches, n_others", [(0, 0), (10**9, 0), (10**9, 10**9)])
 def test_fit_copes_with_no_verdicts_and_with_perfectly_separated_ones(n_matches, n_others):
-    full = np.array([agreement == 63 for agreement, _ in match_model.patterns(6)])
-    chances = match_model.MatchModel.fit(match_model.Tally(6, full * float(n_matches), ~full * float(n_others))).chances
+    full = PATTERNS[:, 0] == 63
+    tally = match_model.Tally(6, PATTERNS, full * float(n_matches), ~full * float(n_others))
+    chances = match_model.MatchModel.fit(tally).chances(PATTERNS)
     assert np.isfinite(chances).all()
     assert chances[full] == pytest.approx(1 if n_matches else 0.5, abs=1e-3)
 
 
+def test_a_model_of_many_attributes_scores_unseen_patterns_by_an_expression(spark):
+    # Comparisons and verdicts made up for the test: a pair matches if it agrees on ten of sixteen attributes.
+    masks = np.random.default_rng(3).integers(0, 1 << 16, (2400, 3))
+    patterns = np.column_stack([masks[:, 0] | masks[:, 1] & masks[:, 2], ~masks[:, 0] & ~masks[:, 1] & masks[:, 2]])
+    rows = [(agreement, gaps, agreement.bit_count() >= 10) for agreement, gaps in patterns.tolist()]
+    seen, unseen = (
+        local_table(spark, part, "agreement int, gaps int, is_match boolean") for part in (rows[400:], rows[:400])
+    )
+    model = match_model.MatchModel.fit(match_model.Tally.of(seen, 16))
+    scored = match_model.with_scores(unseen, model.as_table(spark)).collect()
+    assert [row.match_score for row in scored] == pytest.approx(model.chances(patterns[:400]))
+    assert all((row.match_score > 0.5) == row.is_match for row in scored)
+
+
 def test_picked_pairs_are_distinct_unreviewed_candidates(spark, odd_dir):
     picks = queries.pick_pairs_to_review(spark, odd_dir).orderBy("pick_no").collect()
     unreviewed = candidates(odd_dir).keys() - set(map(pair_of, plain.rows_of(odd_dir, "pair_reviews")))
@@ -144,20 +162,20 @@ def test_picked_pairs_are_distinct_unreviewed_candidates(spark, odd_dir):
 
 def test_picked_verdicts_teach_more_than_random_ones():
     # A population and its true match chances, made up for the test: most pairs are obvious matches.
-    rng, all_patterns = np.random.default_rng(8), match_model.patterns(6)
-    agrees = np.array([[agreement >> place & 1 for place in range(6)] for agreement, _ in all_patterns])
+    rng = np.random.default_rng(8)
+    agrees = np.array([[agreement >> place & 1 for place in range(6)] for agreement, _ in PATTERNS])
     truth = 1 / (1 + np.exp(7 - agrees @ [1, 4, 3, 1, 0.5, 2]))
     available = np.select([agrees.sum(axis=1) == 6, agrees.sum(axis=1) >= 4], [20_000, 30])
 
     def fit(asked):
         matches = rng.binomial(asked, truth)
-        return match_model.MatchModel.fit(match_model.Tally(6, matches, asked - matches))
+        return match_model.MatchModel.fit(match_model.Tally(6, PATTERNS, matches, asked - matches))
 
     def error(asked):
-        return np.mean([np.abs(fit(asked).chances - truth)[available > 0].mean() for _ in range(10)])
+        return np.mean([np.abs(fit(asked).chances(PATTERNS) - truth)[available > 0].mean() for _ in range(10)])
 
-    picks = review_queue.plan_picks(fit(0 * available), available, 200)
-    picked = np.bincount([pattern for pattern, _ in picks], minlength=len(all_patterns))
+    picks = review_queue.plan_picks(fit(0 * available), PATTERNS, available, 200)
+    picked = np.bincount([pattern for pattern, _ in picks], minlength=len(PATTERNS))
     assert error(picked) < 0.7 * error(rng.multinomial(200, available / available.sum()))
 
 

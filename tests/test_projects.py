@@ -60,13 +60,36 @@ def test_erasure_leaves_no_trace_and_nothing_for_a_second_run(spark, tmp_path):
     assert bag(projects.erase_deleted_persons(changes, root)) == Counter([("demo", 1, 0, 0), ("calm", 1, 0, 0)])
 
 
+@pytest.mark.parametrize("method, n_rows, n_kept", [("pairs", 5, 2), ("groups", 4, 2)])
+def test_erasure_covers_the_results_of_an_exchange_and_withdraws_their_matches(spark, tmp_path, method, n_rows, n_kept):
+    (tmp_path / "a.csv").write_text("id,name\na-gone,Lee\na2,Lee\na3,Kim\n")
+    (tmp_path / "b.csv").write_text("id,name\nb-gone,Lea\nb2,Lee\nb3,Kim\n")
+    left, right = (phonolink.Owner(f"{tmp_path}/{code}.csv", f"{tmp_path}/{code}") for code in "ab")
+    linker = f"{tmp_path}/linker"
+    phonolink.run_exchange(spark, left, right, linker, "Own", "id", 0, method=method)
+    projects.import_link_results(links(spark, ("imported", "1", "a-gone")), linker)
+    deletes = [(number, code, "delete", f"{code}-gone", *[None] * 6, START, START) for number, code in enumerate("ab")]
+    changes = plain.table(spark, "person_changes", deletes)
+
+    with pytest.raises(ValueError, match="name the owners"):
+        projects.erase_deleted_persons(changes, linker)
+    report = projects.erase_deleted_persons(changes, linker, ["a", "b"], [left.workspace, right.workspace])
+    assert bag(report) == Counter([("own", n_kept, n_rows - n_kept, 2), ("imported", 0, 1, 1)])
+    kept = phonolink.read_links(spark, linker, "own").select("left_id", "right_id")
+    assert bag(kept) == Counter([("a2", "b2"), ("a3", "b3")])
+    results = [*tmp_path.glob("linker/**/*.csv"), *tmp_path.glob("*/matched/**/*.csv")]
+    assert not any("gone" in path.read_text() for path in results)
+    with pytest.raises(FileNotFoundError):
+        phonolink.read_matches(spark, left.workspace, "own")
+
+
 @pytest.fixture
 def serve(spark, tmp_path):
     usable = local_table(spark, [("1", "x"), ("2", "y")], "ncid string, last_name string")
 
-    def run(names, *rows):
+    def run(names, *rows, run_id=None):
         requests = plain.table(spark, "recover_requests", [(n, name, START) for n, name in names.items()])
-        return bag(projects.serve_requests(requests, usable, links(spark, *rows), str(tmp_path)))
+        return bag(projects.serve_requests(requests, usable, links(spark, *rows), str(tmp_path), run_id))
 
     return run
 
@@ -80,9 +103,14 @@ def test_a_new_request_replaces_earlier_matches_also_by_none(spark, tmp_path, se
     assert sorted(path.name for path in tmp_path.glob("matched/project=*")) == ["project=demo", "project=other"]
 
 
+def test_the_same_request_is_answered_from_the_current_links(serve):
+    assert serve({1: "Demo"}, ("demo", "1", "x"), ("demo", "2", "x")) == {(1, "matched", "demo", 2, 2): 1}
+    assert serve({1: "Demo"}) == {(1, "empty", "demo", 0, 0): 1}
+
+
 def test_a_restart_finishes_the_remaining_projects(spark, tmp_path, serve, monkeypatch):
     rows = [("first", "1", "x"), ("second", "2", "x")]
-    serve({1: "first"}, *rows)
+    serve({1: "first"}, *rows, run_id="night")
     finished = set(tmp_path.glob("matched/project=first/part-*"))
     leave_receipt = Files.leave_receipt
 
@@ -93,11 +121,11 @@ def test_a_restart_finishes_the_remaining_projects(spark, tmp_path, serve, monke
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(Files, "leave_receipt", stop_before_completion)
-        serve({1: "first", 2: "second"}, *rows)
+        serve({1: "first", 2: "second"}, *rows, run_id="night")
     with pytest.raises(FileNotFoundError):
         phonolink.read_matches(spark, str(tmp_path), "second")
 
-    answers = serve({1: "first", 2: "second"}, *rows)
+    answers = serve({1: "first", 2: "second"}, *rows, run_id="night")
     assert answers == Counter([(1, "matched", "first", 1, 1), (2, "matched", "second", 1, 1)])
     assert bag(phonolink.read_matches(spark, str(tmp_path), "second")) == {("2", "y"): 1}
     assert finished == set(tmp_path.glob("matched/project=first/part-*"))

@@ -8,7 +8,6 @@ from phonolink.operators import privacy
 from phonolink.operators.decoys import DECOY_DIGITS, DECOY_LETTERS
 from phonolink.plans import publish
 from phonolink.queries.inputs import publisher_workspace
-from phonolink.runtime import SESSION_SETTINGS
 from phonolink.sources.tables import read_table
 from tests import plain
 from tests.plain import bag
@@ -93,6 +92,6 @@ def test_code_books_have_their_known_sizes(spark):
 def test_recommended_settings_keep_the_key_out_of_printed_plans(records, configure):
     # The secret is made up for the test.
     key_block = bytes(byte ^ 0x36 for byte in b"made-up").hex().upper()
-    assert key_block in plain.plan_of(phonolink.encode_records(records, "ncid", ATTRIBUTES, "made-up"))
-    configure({"spark.sql.redaction.string.regex": SESSION_SETTINGS["spark.sql.redaction.string.regex"]})
     assert key_block not in plain.plan_of(phonolink.encode_records(records, "ncid", ATTRIBUTES, "made-up"), "extended")
+    configure({"spark.sql.redaction.string.regex": "nothing to hide"})
+    assert key_block in plain.plan_of(phonolink.encode_records(records, "ncid", ATTRIBUTES, "made-up"))

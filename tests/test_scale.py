@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 import phonolink
 from phonolink.model import ATTRIBUTES
 from phonolink.operators import clustering, link_sizes, ordering, skew, tolerant
+from phonolink.operators.linking import pair_few_with_many, pair_on
 from phonolink.queries import encoding, linking, uploads
 from phonolink.queries.inputs import both
 from tests.plain import bag, plan_of
@@ -35,10 +36,43 @@ def test_a_hot_key_gives_each_pair_once_from_several_tasks(spark, configure, n_l
     assert largest_task_share(pairs) < 0.4
 
 
-def test_hot_keys_beyond_the_first_look_are_tiled_too(spark, monkeypatch):
-    monkeypatch.setattr(skew, "FIRST_LOOK_KEYS", 3)
-    probe = spark.range(1000).selectExpr("IF(id < 500, id % 10, id) AS key")
-    assert len(skew.forecast_join(probe, probe, ["key"]).grids) == 10
+def test_every_hot_key_is_tiled_however_many_there_are(spark, configure):
+    configure({"spark.sql.shuffle.partitions": "100"})
+    probe = spark.range(250_000).selectExpr("id % 25000 AS key")
+    assert skew.forecast_join(probe, probe, ["key"]).grids.where("_rows * _columns > 1").count() == 25_000
+
+
+def shuffled_rows(spark, df):
+    """How many rows all stages that compute ``df`` write to a shuffle."""
+    context = spark.sparkContext
+    context.setJobGroup(group := f"measured-{id(df)}", "")
+    df.write.format("noop").mode("overwrite").save()
+    context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
+    return sum(store.lastStageAttempt(stage).shuffleWriteRecords() for stage in stages)
+
+
+def test_a_small_batch_does_not_shuffle_a_large_table_that_has_a_hot_key(spark):
+    few = spark.range(1, 4).toDF("key")
+    many = spark.range(2_000_000).selectExpr("IF(id % 50 = 0, -1, id) AS key", "id")
+    assert shuffled_rows(spark, pair_on(few, many, ["key"])) <= 40_003
+    assert shuffled_rows(spark, pair_few_with_many(few, many, ["key"])) <= 6
+
+
+def test_two_million_different_digests_link_tolerantly(spark):
+    published = spark.range(1_000_000).selectExpr("id", "sha2(string(id), 256) AS x", "sha2(string(-id - 1), 256) AS y")
+    partner = published.where("id % 1000 = 0").withColumn("y", F.expr("IF(id % 2000 = 0, y, 'other')"))
+    links = phonolink.link_tolerantly(published, partner, "id")
+    assert bag(links.groupBy(F.expr("left_id = right_id"), "odd_attribute").count()) == {
+        (True, None, 500): 1, (True, "y", 500): 1
+    }
+
+
+def test_key_counts_stay_in_the_jvm(spark, small_dir):
+    plan = plan_of(link_sizes.link_size_forecast(*both(spark, small_dir)))
+    assert "Expand" in plan and not any(node in plan for node in ("Pandas", "Python", "Arrow"))
 
 
 def test_tolerant_links_of_a_hot_person_are_each_found_once(spark):

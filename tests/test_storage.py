@@ -1,7 +1,10 @@
 import csv
 import shutil
+import subprocess
+import sys
 from collections import Counter
 from itertools import chain
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -11,7 +14,7 @@ import phonolink
 from phonolink import runtime
 from phonolink.functions.csv_text import as_field
 from phonolink.runtime import local_table
-from phonolink.sources import catalog, csv_files, files, upserts, workspace
+from phonolink.sources import csv_files, files, upserts, workspace
 from phonolink.sources.upserts import UpsertTable
 from tests import plain
 from tests.plain import JOB_FAILURE, bag, failing
@@ -36,15 +39,13 @@ def test_ragged_records_are_padded_and_cut(spark, tmp_path):
     assert bag(records) == Counter([("0", "007", None), ("1", "NA", None), ("2", " ", "Lee")])
 
 
-@pytest.fixture(params=["copying", "copying in tasks", "relinking", "streaming"])
-def store(request, tmp_path, configure, monkeypatch):
+@pytest.fixture(params=["copying", "relinking", "one writer"])
+def store(request, tmp_path, configure):
     """The URI of ``tmp_path`` on a file system that joins files in one of these ways."""
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
-    if request.param == "copying in tasks":
-        monkeypatch.setattr(files, "COPY_IN_TASKS_ABOVE_BYTES", 0)
     if request.param == "relinking":
         configure({"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": "true"})
-    if request.param == "streaming":
+    if request.param == "one writer":
         configure({"fs.viewfs.mounttable.store.link./data": tmp_path.as_uri(), "fs.viewfs.impl.disable.cache": "true"})
         return "viewfs://store/data"
     return str(tmp_path)
@@ -56,7 +57,8 @@ def test_compact_file_has_one_header_and_keeps_the_order(spark, tmp_path, store,
     table = local_table(spark, rows, "k string, `é,b` string")
     (tmp_path / "out.csv").write_text("earlier")
     if keep_parts:
-        csv_files.write_csv_and_compact(table.orderBy("k"), f"{store}/parts 1%", f"{store}/out.csv")
+        csv_files.write_csv(table.orderBy("k"), f"{store}/parts 1%")
+        csv_files.join_parts(spark, f"{store}/parts 1%", table.columns, f"{store}/out.csv")
         assert sum(len(part) - 1 for part in plain.csv_parts(tmp_path / "parts 1%")) == len(rows)
     else:
         phonolink.compact_csv(table, f"{store}/out.csv", order_by=["k"])
@@ -93,9 +95,7 @@ def test_a_failed_merge_leaves_the_earlier_file(spark, tmp_path):
     assert (tmp_path / "out.csv").read_text() == "earlier"
 
 
-@pytest.mark.parametrize("shared_scan_bytes", [20, catalog.SHARED_SCAN_BYTES])
-def test_catalog_lists_files_and_folders_of_parts(spark, tmp_path, configure, monkeypatch, shared_scan_bytes):
-    monkeypatch.setattr(catalog, "SHARED_SCAN_BYTES", shared_scan_bytes)
+def test_catalog_lists_files_and_folders_of_parts(spark, tmp_path, configure):
     configure({"spark.sql.files.maxPartitionBytes": "1000"})
     files = {
         "a.csv": ",id,name\n" + "0,1,Lee\n" * 1000,
@@ -144,9 +144,51 @@ def test_matches_are_replaced_also_by_none_and_never_served_half_written(spark,
     assert plain.part_lines(f"{workspace.matches_root(root)}/project=demo") == [['"id"']]
     assert phonolink.read_matches(spark, root, "007").count() == 3
     with pytest.raises(JOB_FAILURE):
-        phonolink.write_matches(failing(rows, "id"), root, "007")
+        phonolink.write_matches(failing(rows, "id"), root, "new")
     with pytest.raises(FileNotFoundError, match="no complete matches"):
-        phonolink.read_matches(spark, root, "007")
+        phonolink.read_matches(spark, root, "new")
+
+
+def test_a_failed_write_leaves_the_published_table_readable(spark, tmp_path):
+    root = str(tmp_path)
+    phonolink.write_encoded(spark.range(3), root)
+    with pytest.raises(JOB_FAILURE):
+        phonolink.write_encoded(failing(spark.range(5), "id"), root)
+    assert phonolink.read_encoded(spark, root).count() == 3
+    phonolink.write_encoded(phonolink.read_encoded(spark, root).where("id <> '1'"), root)
+    assert bag(phonolink.read_encoded(spark, root)) == Counter([("0",), ("2",)])
+    assert [path.name for path in tmp_path.iterdir()] == ["encoded"]
+
+
+def test_a_stop_while_new_parts_move_in_serves_nothing_and_loses_nothing(spark, tmp_path, monkeypatch):
+    root, move_into = str(tmp_path), files.Files.move_into
+
+    def stop_after_one(self, parts, folder):
+        move_into(self, parts[:1], folder)
+        raise InterruptedError
+
+    phonolink.write_links(spark.range(3), root, "p")
+    monkeypatch.setattr(files.Files, "move_into", stop_after_one)
+    with pytest.raises(InterruptedError):
+        phonolink.write_links(spark.range(8, numPartitions=4), root, "p")
+    with pytest.raises(FileNotFoundError, match="no complete linkage result"):
+        phonolink.read_links(spark, root, "p")
+    assert sum(len(path.read_text().split()) - 1 for path in tmp_path.rglob("part-*")) == 8
+
+
+def test_a_received_file_is_read_in_splits(spark, tmp_path, configure):
+    configure({"spark.sql.files.maxPartitionBytes": "1000"})
+    (tmp_path / "encoded").mkdir()
+    (tmp_path / "encoded/theirs.csv").write_text("id,name\n" + "1,abc\n" * 1000)
+    received = phonolink.read_encoded(spark, str(tmp_path))
+    assert received.count() == 1000 and received.select(F.spark_partition_id()).distinct().count() > 4
+
+
+def test_parts_with_different_headers_are_refused(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("id,name\n1,Kim\n")
+    (tmp_path / "b.csv").write_text("name,id\nLee,2\n")
+    with pytest.raises(JOB_FAILURE):
+        phonolink.encode_dataset(phonolink.read_records(spark, str(tmp_path)), "id", 0)
 
 
 def test_upserts_keep_the_newest_row_across_snapshots_and_stops(spark, tmp_path, monkeypatch):
@@ -175,12 +217,32 @@ def session_like(master, folder):
 
 def test_scratch_space_is_the_folder_that_the_cluster_names():
     session, chosen = session_like("yarn", "hdfs:///shared")
-    assert runtime.scratch_folder(session, "x").startswith("hdfs:///shared/")
+    assert runtime.shared_folder(session) == "hdfs:///shared"
     assert chosen == ["hdfs:///shared"]
 
 
-def test_a_cluster_never_falls_back_on_a_local_folder():
-    session, _ = session_like("yarn", None)
+def test_only_own_tables_are_released(spark, tmp_path):
+    spark.range(3).write.parquet(f"{tmp_path}/given")
+    given, own = spark.read.parquet(f"{tmp_path}/given"), runtime.materialize(spark.range(3))
+    assert runtime.shared_folder(spark) in own.inputFiles()[0]
+    runtime.release(given, own)
+    assert given.count() == 3 and not files.Files(spark).exists(own.inputFiles()[0])
+
+
+def test_staged_clear_copies_go_when_the_application_ends(tmp_path, small_dir):
+    job = f"""
+from phonolink import build_session
+from phonolink.queries.inputs import exported_owner
+spark = build_session(settings={{"spark.master": "local[1]", "spark.checkpoint.dir": "{tmp_path}"}})
+print(exported_owner(spark, "{small_dir}", "a").source)
+"""
+    ended = subprocess.run([sys.executable, "-c", job], cwd=Path(__file__).parents[1], capture_output=True, check=True)
+    assert str(tmp_path) in ended.stdout.decode() and not list(tmp_path.rglob("*.csv"))
+
+
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_never_falls_back_on_a_local_folder(master):
+    session, _ = session_like(master, None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         runtime.shared_folder(session)
     session, chosen = session_like("local[2]", None)

@@ -13,7 +13,6 @@ from phonolink.operators.decoys import DECOY_DIGITS, DECOY_LETTERS
 from phonolink.plans import intake
 from phonolink.queries import uploads
 from phonolink.queries.inputs import upload_folder
-from phonolink.sources import catalog
 from phonolink.sources.tables import read_table
 from phonolink.sources.uploads import UploadFolder
 from phonolink.sources.workspace import input_path
@@ -61,18 +60,11 @@ def test_landed_tables_are_measured(spark, data_dir):
     assert bag(uploads.ingest_uploads(spark, data_dir)) == expected
 
 
-@pytest.fixture(params=[0, catalog.SHARED_SCAN_BYTES], ids=["large", "small"])
-def file_size(request, monkeypatch):
-    monkeypatch.setattr(catalog, "SHARED_SCAN_BYTES", request.param)
-
-
-@pytest.mark.usefixtures("file_size")
 def test_files_in_many_chunks_and_splits_lose_only_their_header(spark, odd_dir, configure):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.files.maxPartitionBytes": "2000"})
     assert_matches_statement(uploads.read_upload_records(spark, odd_dir), "read_upload_records", odd_dir)
 
 
-@pytest.mark.usefixtures("file_size")
 def test_a_file_can_be_put_into_the_folder_as_it_is(spark, tmp_path):
     folder = UploadFolder(spark, str(tmp_path))
     Path(folder.path_of(7)).mkdir(parents=True)
@@ -90,13 +82,13 @@ def test_a_rerun_completes_the_requests_without_doubling_rows(spark, odd_dir, tm
         replace_tables(rows.limit(1), *arguments, **options)
         raise InterruptedError
 
-    intake.run_encode_requests(requests.where("request_id < 24"), folder, str(tmp_path))
+    intake.run_encode_requests(requests.where("request_id < 24"), folder, str(tmp_path), run_id="night")
     finished = set(Path(intake.request_path(tmp_path, 23)).glob("part-*"))
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(intake, "replace_tables", stop_half_way)
-        intake.run_encode_requests(requests, folder, str(tmp_path))
+        intake.run_encode_requests(requests, folder, str(tmp_path), run_id="night")
 
-    report = intake.run_encode_requests(requests, folder, str(tmp_path))
+    report = intake.run_encode_requests(requests, folder, str(tmp_path), run_id="night")
     assert_matches_statement(report, "run_encode_requests", odd_dir)
     assert finished and finished == set(Path(intake.request_path(tmp_path, 23)).glob("part-*"))
     written = sorted(str(path) for path in (tmp_path / "encoded").iterdir() if path.is_dir())
@@ -109,6 +101,17 @@ def test_a_rerun_completes_the_requests_without_doubling_rows(spark, odd_dir, tm
     assert len(records) == report.where("request_id = 24").selectExpr("n_records + n_decoys").first()[0]
 
 
+def test_a_new_run_with_a_secret_leaves_no_plain_digest(spark, odd_dir, tmp_path):
+    def published(**options):
+        intake.run_encode_requests(requests, folder, str(tmp_path), **options)
+        return set(re.findall("[0-9a-f]{64}", "".join(path.read_text() for path in tmp_path.rglob("part-*.csv"))))
+
+    requests, folder = read_table(spark, odd_dir, "encode_requests"), upload_folder(spark, odd_dir)
+    # The secret is made up for the test.
+    plain_digests, keyed_digests = published(), published(secret="made-up")
+    assert plain_digests and keyed_digests and not plain_digests & keyed_digests
+
+
 def test_each_request_gets_its_own_digests_and_decoys(spark, small_dir, tmp_path, monkeypatch):
     monkeypatch.setattr(request_operators, "DECOYS_PER_BLOCK", 3)
     requests = read_table(spark, small_dir, "encode_requests")
