@@ -149,7 +149,8 @@ class SecretScanner:
                         yield one.kind, *run.span()
 
     def _suspects(self, texts: pa.Array) -> list[str | None]:
-        return pc.if_else(pc.match_substring_regex(texts, self._any_candidate), texts, None).to_pylist()
+        is_suspect = pc.match_substring_regex(texts, self._any_candidate).to_pylist()
+        return [texts[row].as_py() if suspect else None for row, suspect in enumerate(is_suspect)]
 
     def find_all(self, texts: pa.Array) -> pa.Array:
         """The secrets of each text."""

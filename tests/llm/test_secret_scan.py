@@ -3,6 +3,7 @@ import random
 import string
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -47,6 +48,11 @@ def test_known_shapes_equal_brute_force_on_awkward_rows(spark):
     assert bag(known) == bag((doc_id, brute_force.known_secrets(text)) for doc_id, text in rows)
 
 
+def test_texts_in_the_middle_of_a_batch_are_scanned_like_the_first():
+    batch = pa.array(["clean " * 50, "clean", HEX_KEY])
+    assert SCANNER.redact_all(batch[1:], "x").to_pylist() == [None, "x"]
+
+
 def test_a_window_finds_a_key_that_padding_would_hide():
     padded = "A" * 80 + RANDOM_KEY + "A" * 80
     assert SCANNER.find(f"é {padded}.") == [("entropy_base64", 2, 2 + len(padded), 2)]
