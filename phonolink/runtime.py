@@ -5,7 +5,7 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from functools import cache
+from contextvars import ContextVar
 from typing import TypeVar
 from weakref import WeakKeyDictionary
 
@@ -46,6 +46,10 @@ _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 # The folder of each table that ``materialize`` has written and that is still in use.
 _OWN_TABLES: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+_TABLES_IN_SCOPE: ContextVar[list[DataFrame]] = ContextVar("tables_in_scope")
+
+_PROCESS_TAG = uuid.uuid4().hex
+_OWN_FOLDERS: set[str] = set()
 
 
 def build_session(app_name: str = "phonolink", settings: dict[str, str] | None = None) -> SparkSession:
@@ -79,17 +83,15 @@ def shared_folder(spark: SparkSession) -> str:
     return folder
 
 
-@cache
-def _application_folder(spark: SparkSession, shared: str) -> str:
-    folder, files = f"{shared.rstrip('/')}/phonolink-{uuid.uuid4().hex}", Files(spark)
-    files.make_folder(folder)
-    files.remove_at_exit(folder)
-    return folder
-
-
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A new, unused path in the shared folder. Whatever is put there goes when the application ends."""
-    return f"{_application_folder(spark, shared_folder(spark))}/{label}-{uuid.uuid4().hex}"
+    own_folder = f"{shared_folder(spark).rstrip('/')}/phonolink-{_PROCESS_TAG}"
+    if own_folder not in _OWN_FOLDERS:
+        files = Files(spark)
+        files.make_folder(own_folder)
+        files.remove_at_exit(own_folder)
+        _OWN_FOLDERS.add(own_folder)
+    return f"{own_folder}/{label}-{uuid.uuid4().hex}"
 
 
 @contextmanager
@@ -116,6 +118,7 @@ def materialize(df: DataFrame, compression: str | None = None) -> DataFrame:
         df.write.parquet(path, compression=compression)
     table = spark.read.schema(df.schema).parquet(literal_path(path))
     _OWN_TABLES[table] = path
+    _TABLES_IN_SCOPE.get([]).append(table)
     return table
 
 
@@ -126,6 +129,27 @@ def release(*tables: DataFrame) -> None:
             Files(table.sparkSession).remove_now(path)
 
 
+@contextmanager
+def scratch_scope() -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Release at the end of the block all tables that this thread stores in it.
+
+    Gives a function that stores a result like ``materialize``, but lets it outlast the block.
+    """
+    outer, tables = _TABLES_IN_SCOPE.get([]), []
+
+    def keep(result: DataFrame) -> DataFrame:
+        materialize(result)
+        outer.append(tables.pop())
+        return outer[-1]
+
+    token = _TABLES_IN_SCOPE.set(tables)
+    try:
+        yield keep
+    finally:
+        _TABLES_IN_SCOPE.reset(token)
+        release(*tables)
+
+
 def pin_partitions(df: DataFrame) -> DataFrame:
     """Checkpoint ``df`` in the shared folder, keeping its partitions and the order of their rows."""
     shared_folder(df.sparkSession)

@@ -20,7 +20,7 @@ from phonolink.operators.encoding import sign_usable, with_signature
 from phonolink.operators.linking import pair_few_with_many, pair_with_new
 from phonolink.operators.recovery import project_ids
 from phonolink.operators.skew import look_up
-from phonolink.runtime import local_table, materialize
+from phonolink.runtime import local_table, materialize, scratch_scope
 from phonolink.sources.csv_files import text_schema
 from phonolink.sources.files import Files, literal_path
 from phonolink.sources.tables import read_if_written
@@ -60,6 +60,7 @@ class ArrivalLinks:
         arrived = BatchTable(self.spark, f"{self.folder}/arrivals", _ARRIVAL)
         partners = materialize(sign_usable(standing, self.attributes))
 
+        @scratch_scope()
         def append(batch: DataFrame, batch_id: int) -> None:
             pairs = pair_few_with_many(arrived.write(batch, batch_id), partners, ["signature"])
             columns = ["a_change_id AS change_id", f"a_{ID} AS left_id", "b_row_no", f"b_{ID} AS right_id"]
@@ -108,6 +109,7 @@ class FeedLinks:
         """Append the links in which a change of the batch meets one of this or an earlier batch."""
         reach = self.within // _MICROSECOND
 
+        @scratch_scope()
         def append(batch: DataFrame, batch_id: int) -> None:
             nearby = self._shelve(batch, batch_id)
             in_reach = new = nearby.where(f"batch_id = {batch_id}")

@@ -229,6 +229,13 @@ def test_only_own_tables_are_released(spark, tmp_path):
     assert given.count() == 3 and not files.Files(spark).exists(own.inputFiles()[0])
 
 
+def test_a_scope_frees_its_tables_but_not_its_result(spark):
+    with runtime.scratch_scope() as keep:
+        step = runtime.materialize(spark.range(3))
+        result = keep(step.where("id > 0"))
+    assert result.count() == 2 and not files.Files(spark).exists(step.inputFiles()[0])
+
+
 def test_staged_clear_copies_go_when_the_application_ends(tmp_path, small_dir):
     job = f"""
 from phonolink import build_session
