@@ -21,7 +21,7 @@ from phonolink.llm.corpus import keyed_texts, row_key
 from phonolink.llm.words import Words, distinct_per_run
 from phonolink.operators.graphs import connected_components
 from phonolink.operators.skew import join_pairs, look_up
-from phonolink.runtime import materialize, release
+from phonolink.runtime import materialize, scratch_scope
 
 # Each shingle flips one bit of its set's parity map, so two maps differ in no more bits than the sets in shingles.
 _MAP_WORDS = range(4)
@@ -65,8 +65,9 @@ def _components(docs: DataFrame, width: int, percent: int) -> DataFrame:
     copies = materialize(
         rows.where("size > 0").groupBy("digest", "size").agg(F.min(rank).alias("first"), F.count("*").alias("n_rows"))
     )
-    sets = _sets_of(texts, materialize(_linkable(rows, copies, percent)), width)
-    linked = _join(sets, percent).join(copies.hint("shuffle_hash"), "digest")
+    with scratch_scope() as keep:
+        sets = _sets_of(texts, materialize(_linkable(rows, copies, percent)), width)
+        linked = keep(_join(sets, percent).join(copies, "digest"))
     totals = linked.groupBy("component").agg(F.min("first").alias("least"), F.sum("n_rows").alias("n_linked"))
     classes = copies.join(
         look_up(linked.select("digest", "component"), totals, ["component"]).hint("shuffle_hash"), "digest", "left"
@@ -150,10 +151,8 @@ def _join(sets: DataFrame, percent: int) -> DataFrame:
     nodes = materialize(_merged(nodes.withColumn("component", F.col("node")), _verified(likely, sets, percent)))
 
     links = _verified(_open_pairs(nodes, postings, percent), sets, percent)
-    components = _merged(nodes, links.selectExpr("a.component AS src", "b.component AS dst").distinct())
-    components = materialize(components.select("digest", "component"))
-    release(sets, prefixes, groups, members, nodes)
-    return components
+    bridges = links.selectExpr("a.component AS src", "b.component AS dst").distinct()
+    return _merged(nodes, bridges).select("digest", "component")
 
 
 def _prefixes(sets: DataFrame, percent: int) -> DataFrame:
@@ -209,7 +208,9 @@ def _open_pairs(nodes: DataFrame, postings: DataFrame, percent: int) -> DataFram
     """Every pair ``src, dst`` that passes the filters and whose components ``a`` and ``b`` still differ.
 
     Groups are filtered in parts, one per component. Such a pair has an end outside the component that most parts
-    with its shingle belong to, so only these outsiders are joined with the rest.
+    with its shingle belong to, so only these outsiders are joined with the rest. Also, the smaller set of a pair has
+    the shingle *early* enough to link with a set of its own size. Two late ones never meet, which keeps apart the
+    many documents that are mostly, but not quite, one boilerplate.
     """
     parts = nodes.groupBy("group", "component").agg(
         F.array(*[F.bit_and(F.col("parity")[word]) for word in _MAP_WORDS]).alias("in_all"),
@@ -225,9 +226,12 @@ def _open_pairs(nodes: DataFrame, postings: DataFrame, percent: int) -> DataFram
     )
     entries = materialize(look_up(entries, contested, ["shingle"]))
     entry = F.struct("group", "component", "size", "position", "in_all", "in_any")
-    outsiders = entries.where("component <> majority").select("shingle", "majority", entry.alias("a"))
+    early = F.expr(f"int({100 + percent} * (size - position) >= {2 * percent} * size)")
+    # Early outsiders meet everyone in lane 0, and late ones meet the early in lane 1.
+    outsiders = entries.where("component <> majority").withColumn("lane", 1 - early)
+    partners = entries.select("shingle", F.explode(F.sequence(F.lit(0), early)).alias("lane"), entry.alias("b"))
     part_pairs = materialize(
-        join_pairs(outsiders, entries.select("shingle", entry.alias("b")), ["shingle"])
+        join_pairs(outsiders.select("shingle", "lane", "majority", entry.alias("a")), partners, ["shingle", "lane"])
         .where(F.expr("a.component < b.component OR b.component = majority") & _positions_allow(percent))
         .where(_maps_allow(percent, "a.in_all[{word}] & ~b.in_any[{word}] | b.in_all[{word}] & ~a.in_any[{word}]"))
         .selectExpr(*(f"struct({side}.group, {side}.component, {side}.size) AS {side}" for side in "ab"))

@@ -46,6 +46,20 @@ def test_a_mass_of_near_copies_takes_a_few_verifications_each(spark, monkeypatch
     assert sum(counts) < 3 * len(rows)
 
 
+def test_documents_that_are_mostly_boilerplate_are_not_paired(spark, monkeypatch):
+    counts, join_pairs = [], jaccard_join.join_pairs
+
+    def counting(*arguments):
+        pairs = join_pairs(*arguments)
+        counts.append(pairs.count())
+        return pairs
+
+    monkeypatch.setattr(jaccard_join, "join_pairs", counting)
+    rows = [(number, f"{prose('boilerplate', 95)} {prose(number, 7)}") for number in range(500)]
+    assert jaccard_components(documents(spark, rows), 3, 90).where("component_size > 1").isEmpty()
+    assert counts and sum(counts) == 0
+
+
 def test_one_row_of_each_component_stays_with_all_its_columns(spark):
     base = prose(1, 200)
     docs = documents(spark, [(3, base), (2, edited(base, {50})), (4, base), (None, base), *odd_rows()])
