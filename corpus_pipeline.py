@@ -13,7 +13,7 @@ from phonolink.llm.decontamination import drop_leaks
 from phonolink.llm.jaccard_join import drop_near_duplicates
 from phonolink.llm.secret_scan import redact_secrets
 from phonolink.llm.toxicity import drop_toxic, is_held_out, train_toxicity
-from phonolink.runtime import materialize, release
+from phonolink.runtime import release, scratch_scope
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -58,6 +58,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's documents. Each result is written as Parquet to the shared folder and reread."""
     docs = read_corpus(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        before, docs = docs, materialize(stage(spark, docs, sf_dir))
+        with scratch_scope() as store:
+            before, docs = docs, store(stage(spark, docs, sf_dir))
         release(before)
     return docs
