@@ -34,13 +34,14 @@ def text_slices(texts: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[tup
 
 
 def text_function(kernel: Callable[[pa.Array], pa.Array], result_type: str) -> Callable[[Column | str], Column]:
-    """A column function that applies ``kernel`` to slices of texts. Other columns never leave the JVM."""
+    """A column function that applies ``kernel`` to slices of valid texts. Other columns never leave the JVM."""
 
     def apply(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([kernel(part) for _, part in text_slices(texts)])
 
     # The mark keeps the optimizer from copying the call into filters, which would run it twice.
-    return F.arrow_udf(apply, result_type).asNondeterministic()
+    function = F.arrow_udf(apply, result_type).asNondeterministic()
+    return lambda text: function(F.make_valid_utf8(text))
 
 
 def map_texts(

@@ -114,7 +114,7 @@ def _weighted_items(benchmark: DataFrame, width: int) -> DataFrame:
             "width": np.minimum(np.diff(words.bounds), width), "shingles": as_lists(shingles.view(np.int64), bounds)
         }
 
-    distinct = benchmark.selectExpr("bigint(item_id) AS item_id", "string(text) AS text").distinct()
+    distinct = benchmark.selectExpr("bigint(item_id) AS item_id", "make_valid_utf8(text) AS text").distinct()
     items = map_texts(
         distinct.withColumn("key", F.xxhash64("item_id", "text")), describe, "width long, shingles array<long>"
     )

@@ -78,7 +78,7 @@ def train_languages(docs: DataFrame) -> LanguageModel:
     If there are none but these, the only language is ``UNDETERMINED``.
     """
     counts = materialize(
-        docs.selectExpr("lower(string(lang)) AS lang", "string(text) AS text")
+        docs.selectExpr("lower(string(lang)) AS lang", "make_valid_utf8(text) AS text")
         .where("lang <> ''")
         .mapInArrow(_count_trigrams, "lang string, bucket int, n long")
         .groupBy("lang", "bucket")

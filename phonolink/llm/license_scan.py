@@ -1,17 +1,18 @@
 """Recognizing license notices with a positional index of their rare words, in built-in expressions only."""
 
+import json
 import math
 import re
 import string
 from collections import Counter
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
 
 from phonolink.llm.corpus import keyed_texts
 from phonolink.llm.license_templates import BASE_PHRASES, TEMPLATES, LicenseTemplate
-from phonolink.runtime import local_table
 
 # Bounds the broadcast index to some megabytes.
 MAX_TEMPLATE_WORDS = 200_000
@@ -49,7 +50,7 @@ def scan_licenses(
     postings, described = _build_index(templates, _inverse_frequencies(worded, templates), min_score)
 
     alignments = _alignments(worded, postings, slack)
-    details = F.broadcast(local_table(docs.sparkSession, described, _TEMPLATES))
+    details = F.broadcast(_literal_table(docs.sparkSession, described, _TEMPLATES))
     matches = _verified(alignments.join(details, "template", "left"), slack)
     best = F.max(F.when(F.col("score") >= min_score, F.struct("score", (-F.col("start")).alias("negated_start"))))
     notice = F.expr("IF(best IS NULL, NULL, struct(label, best.score, greatest(-best.negated_start, 0) AS start))")
@@ -71,6 +72,12 @@ def _word_list(words: Sequence[str]) -> Column:
     return F.split(F.lit(" ".join(words)), " ")
 
 
+def _literal_table(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:
+    fields = StructType.fromDDL(schema)
+    spelled = json.dumps([dict(zip(fields.names, row)) for row in rows])
+    return spark.range(1, numPartitions=1).select(F.inline(F.from_json(F.lit(spelled), ArrayType(fields))))
+
+
 def _inverse_frequencies(worded: DataFrame, templates: Sequence[LicenseTemplate]) -> dict[str, float]:
     """For each word of the templates, which count as documents too."""
     counts = Counter(word for template in templates for word in set(_words_of(template.text)))
@@ -95,7 +102,7 @@ def _build_index(templates: Sequence[LicenseTemplate], idf: dict[str, float], mi
                 postings.append((words[offset], number, offset, idf[words[offset]] / total, len(words)))
                 indexed += idf[words[offset]] / total
         phrases = [f" {' '.join(_words_of(phrase))} " for phrase in template.key_phrases]
-        terms = [(word, idf[word] / total) for word in words]
+        terms = [{"word": word, "share": idf[word] / total} for word in words]
         described.append((number, template.label, indexed - (1 - min_score) - 1e-6, phrases, terms))
     return postings, described
 
@@ -126,7 +133,9 @@ def _alignments(worded: DataFrame, postings: Sequence[tuple], slack: int) -> Dat
 
     One more row per document, without a template, carries its facts and counts its identical rows in ``n_rows``.
     """
-    index, rare_words = local_table(worded.sparkSession, postings, _POSTINGS), sorted({word for word, *_ in postings})
+    index, rare_words = _literal_table(worded.sparkSession, postings, _POSTINGS), sorted(
+        {word for word, *_ in postings}
+    )
     looked_up = F.when(F.arrays_overlap("words", _word_list(rare_words)), F.array_append("words", ""))
     first = f"greatest(start - {slack}, 0)"
     nearby = Window.partitionBy("facts", "template").orderBy("start").rangeBetween(-slack, slack)

@@ -76,7 +76,7 @@ def train_toxicity(
         ids_and_texts(docs)
         .join(F.broadcast(bounded_sample(verdicts, "doc_id", max_rows)), "doc_id")
         .groupBy("doc_id", "label")
-        .agg(F.max("text").alias("text"))
+        .agg(F.make_valid_utf8(F.max("text")).alias("text"))
     )
     terms = _telling_terms(examples, max_terms)
     numbered = map_texts(

@@ -52,6 +52,12 @@ def test_edits_are_tolerated_but_key_phrases_and_order_are_required(spark):
     assert without_key == reversed_ == clean == []
 
 
+def test_a_very_long_text_with_many_notices(spark):
+    (row,) = scan_licenses(documents(spark, [(1, f"{prose(1, 95)} Released under the MIT License. " * 2000)])).collect()
+    assert (row.n_words, row.n_base, row.first_word, row.last_word) == (200_000, 2000, 98, 199_998)
+    assert list(map(tuple, row.notices)) == [("mit", 1.0, 95)]
+
+
 def test_words_that_the_corpus_uses_everywhere_weigh_less(spark):
     template = LicenseTemplate("own", "common alpha beta gamma scarce", ("beta",))
     texts = ["alpha beta gamma scarce", "common alpha beta gamma", *["common"] * 50]

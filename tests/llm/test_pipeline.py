@@ -49,3 +49,10 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, corpus_dir):
 @pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES)
 def test_a_stage_leaves_an_empty_table_empty(spark, corpus_dir, name, stage):
     assert stage(spark, documents(spark, []), corpus_dir).collect() == []
+
+
+@pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES)
+def test_bytes_that_are_no_text_stop_no_stage(spark, corpus_dir, name, stage):
+    # The text is corrupted on purpose for the test.
+    damaged = spark.sql("SELECT 1L AS doc_id, concat('averyveryverylongword ', string(X'FFC3')) AS text")
+    assert [row.doc_id for row in stage(spark, damaged, corpus_dir).collect()] == [1]
