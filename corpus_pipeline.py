@@ -4,6 +4,8 @@ Each stage takes a session, the documents that the stage before has kept, and th
 return the columns that they were given. Null texts count as empty, and an empty table stays empty.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,7 +15,7 @@ from phonolink.llm.decontamination import drop_leaks
 from phonolink.llm.jaccard_join import drop_near_duplicates
 from phonolink.llm.secret_scan import redact_secrets
 from phonolink.llm.toxicity import drop_toxic, is_held_out, train_toxicity
-from phonolink.runtime import release, scratch_scope
+from phonolink.runtime import build_session, release, scratch_scope
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -62,3 +64,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             before, docs = docs, store(stage(spark, docs, sf_dir))
         release(before)
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("corpus_dir", help="the folder of the Parquet tables documents, labels and benchmark")
+    parser.add_argument("output", help="a new folder for the packed pieces")
+    arguments = parser.parse_args()
+    run(build_session("corpus-pipeline"), arguments.corpus_dir).write.parquet(arguments.output)
