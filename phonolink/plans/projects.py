@@ -49,9 +49,20 @@ def import_link_results(link_results: DataFrame, workspace: str) -> DataFrame:
     return local_table(counts.sparkSession, landed, counts.schema.toDDL())
 
 
+def _headers(spark: SparkSession, workspace: str) -> dict[str, tuple[str, ...]]:
+    """The columns of each stored linkage result, by the name of its project's folder."""
+    listed = catalog(spark, links_root(workspace)).collect()
+    return {name.removeprefix("project="): tuple(columns) for name, columns in listed}
+
+
+def _imported_links(spark: SparkSession, workspace: str, headers: dict[str, tuple[str, ...]]) -> DataFrame:
+    folders = [folder for folder, columns in headers.items() if columns == LINK_COLUMNS]
+    return read_written(spark, links_root(workspace), [*LINK_COLUMNS, "project"]).where(F.col("project").isin(folders))
+
+
 def read_link_results(spark: SparkSession, workspace: str) -> DataFrame:
     """All imported links, those set aside too. ``project`` is the name of the folder that holds a link."""
-    return read_written(spark, links_root(workspace), [*LINK_COLUMNS, "project"])
+    return _imported_links(spark, workspace, _headers(spark, workspace))
 
 
 def erase_deleted_persons(
@@ -67,15 +78,14 @@ def erase_deleted_persons(
     withdrawn first, here and in ``owner_workspaces``, until they are recovered again.
     """
     spark, root = changes.sparkSession, links_root(workspace)
-    headers = {name.removeprefix("project="): columns for name, columns in catalog(spark, root).collect()}
-    imported = [folder for folder, columns in headers.items() if tuple(columns) == LINK_COLUMNS]
-    paired = [folder for folder in headers if folder not in imported]
+    headers = _headers(spark, workspace)
+    paired = [folder for folder, columns in headers.items() if columns != LINK_COLUMNS]
     if unclear := [folder for folder in paired if not (owners and set(_ENDS) <= set(headers[folder]))]:
         raise ValueError(f"cannot tell whose records the results of {unclear} link: name the owners of {_ENDS}")
     deleted = materialize(deleted_records(changes))
     served = [matches_root(one) for one in (workspace, *owner_workspaces)]
-    reports = [_erase_from_pairs(deleted, root, folder, owners, served) for folder in paired]
-    return union_all([_erase_from_imported(deleted, workspace, imported, served), *reports])
+    report = _erase_from_imported(deleted, _imported_links(spark, workspace, headers), root, served)
+    return union_all([report, *(_erase_from_pairs(deleted, root, folder, owners, served) for folder in paired)])
 
 
 def _withdraw_matches(spark: SparkSession, served: Sequence[str], folders: Sequence[str]) -> None:
@@ -83,8 +93,7 @@ def _withdraw_matches(spark: SparkSession, served: Sequence[str], folders: Seque
         withdraw_table(spark, path)
 
 
-def _erase_from_imported(deleted: DataFrame, workspace: str, folders: list[str], served: Sequence[str]) -> DataFrame:
-    stored = read_link_results(deleted.sparkSession, workspace).where(F.col("project").isin(folders))
+def _erase_from_imported(deleted: DataFrame, stored: DataFrame, root: str, served: Sequence[str]) -> DataFrame:
     marks = deleted.toDF(*_PARTNER).withColumn("erased", F.lit(True))
     links = look_up(stored, marks, _PARTNER, "left").fillna({"erased": False})
     report = materialize(
@@ -97,7 +106,7 @@ def _erase_from_imported(deleted: DataFrame, workspace: str, folders: list[str],
     if touched := [folder for (folder,) in report.where("n_erased > 0").select("folder").distinct().collect()]:
         _withdraw_matches(deleted.sparkSession, served, touched)
         kept = links.where(F.col("project").isin(touched) & ~F.col("erased")).drop("erased")
-        replace_partitions(kept, links_root(workspace), "project", touched)
+        replace_partitions(kept, root, "project", touched)
     return report.drop("folder")
 
 

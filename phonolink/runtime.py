@@ -20,15 +20,15 @@ from phonolink.sources.files import Files, literal_path
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+
 SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Streams remember every change they have seen, which is more than a heap holds.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
+    STATE_STORE: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Keeps the 64-byte HMAC key blocks out of printed and logged plans.
     "spark.sql.redaction.string.regex": "0x[0-9A-F]{128}",
@@ -97,12 +97,14 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
 @contextmanager
 def session_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
     """Give a setting another value for the jobs that start inside the block."""
-    before = spark.conf.get(key)
+    before = spark.conf.get(key, None)
     spark.conf.set(key, value)
     try:
         yield
     finally:
-        if before != value:
+        if before is None:
+            spark.conf.unset(key)
+        elif before != value:
             spark.conf.set(key, before)
 
 

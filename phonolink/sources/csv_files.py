@@ -24,6 +24,7 @@ _VERBATIM = _DIALECT | {"header": False} | dict.fromkeys(["sep", "quote", "escap
 # A part whose cells may hold line breaks is read by one task, so parts are kept small.
 ROWS_PER_PART = 1_000_000
 
+_MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 _WRITING = {"emptyValue": "", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "maxRecordsPerFile": ROWS_PER_PART}
 
 
@@ -57,14 +58,16 @@ def read_records(spark: SparkSession, path: str, multiline: bool = False) -> Dat
     """Read a CSV file, or a folder of parts with one header each. An unnamed first column is ``_c0``.
 
     Reading fails rather than mix up the columns of parts whose headers differ. ``multiline`` allows line breaks in
-    the records' cells, at the price that a file is not split among tasks.
+    the records' cells, at the price that a file is not split among tasks. The small parts that ``write_csv`` makes
+    are always read that way.
     """
     files = Files(spark)
     files.require(path, "CSV file or folder")
-    if files.is_folder(path) and not files.has_receipt(path, COMPLETE):
+    is_folder = files.is_folder(path)
+    if is_folder and not files.has_receipt(path, COMPLETE):
         return _read_checking_headers(spark, path, multiline)
     records = _reader(spark).load(literal_path(path))
-    return read_written(spark, path, records.columns) if multiline else records
+    return read_written(spark, path, records.columns) if multiline or is_folder else records
 
 
 def read_deliveries(spark: SparkSession, path: str, multiline: bool = False) -> DataFrame:
@@ -98,7 +101,8 @@ def write_csv(df: DataFrame, path: str, file_name: str | None = None) -> None:
 
 def withdraw_table(spark: SparkSession, path: str) -> None:
     """Replace a table by one without rows that is not marked complete, so that no reader takes it."""
-    local_table(spark, [], "line string").write.csv(path, mode="overwrite")
+    writer = local_table(spark, [], "line string").write.option(_MARK_SUCCESS, False)
+    writer.csv(path, mode="overwrite")
 
 
 def _replace_folder(spark: SparkSession, path: str, write: Callable[[str], None]) -> None:

@@ -81,10 +81,8 @@ def read_stored(spark: SparkSession, folder: str, what: str, multiline: bool = F
     ``multiline`` says that they hold some.
     """
     files = Files(spark)
-    if files.has_receipt(folder, COMPLETE):
-        return read_records(spark, folder, multiline=True)
-    names = [entry.name for entry in files.listing(folder)]
-    if not names or any(name.startswith("part-") for name in names):
+    is_complete = files.has_receipt(folder, COMPLETE) or files.exists(f"{folder}/_SUCCESS")
+    if not is_complete and all(entry.name.startswith("part-") for entry in files.listing(folder)):
         raise FileNotFoundError(f"found no complete {what} at {folder}")
     return read_records(spark, folder, multiline)
 

@@ -1,7 +1,7 @@
 """Structured Streaming jobs. Each keeps its checkpoint beside its output and can be restarted at will.
 
 A change counts however late it arrives, so by default the jobs remember the key of every change that
-they have seen. Run them with the RocksDB state store, as ``build_session`` does.
+they have seen, in the RocksDB state store.
 
 If a feed delivers changes roughly in the order of ``received_at``, pass it with a watermark on that
 column. Keys older than the watermark are then forgotten, and their redeliveries are dropped as late.

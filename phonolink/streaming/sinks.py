@@ -7,15 +7,20 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from phonolink.runtime import local_table
+from phonolink.runtime import SESSION_SETTINGS, STATE_STORE, local_table, session_setting
 from phonolink.sources.files import COMPLETE, Files, literal_path
 from phonolink.sources.upserts import UpsertTable
 
 
 def start(writer: DataStreamWriter, checkpoint: str, every: str | None) -> StreamingQuery:
-    """Start a stream that looks for input ``every`` so often or, by default, stops once it has caught up."""
+    """Start a stream that looks for input ``every`` so often or, by default, stops once it has caught up.
+
+    Its state is kept off the heap unless the session has chosen a store of its own.
+    """
     triggered = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    return triggered.option("checkpointLocation", checkpoint).start()
+    spark = writer._spark
+    with session_setting(spark, STATE_STORE, spark.conf.get(STATE_STORE, SESSION_SETTINGS[STATE_STORE])):
+        return triggered.option("checkpointLocation", checkpoint).start()
 
 
 def upserting(updates: DataFrame, table: UpsertTable) -> DataStreamWriter:
