@@ -61,13 +61,15 @@ class LanguageModel:
 
         def read(pages: pa.Array) -> pa.Array:
             buckets, owners = _trigrams(pc.replace_substring_regex(pages, _NOT_TEXT, " "))
-            logs = np.column_stack([np.bincount(owners, row[buckets], len(pages)) for row in shared()]) / _OVERLAP
+            n_trigrams = np.bincount(owners, minlength=len(pages))
+            logs = np.column_stack([np.bincount(owners, row[buckets], len(pages)) for row in shared()])
+            # Trigrams are far from independent. Letting their evidence grow only with the root of their number
+            # leaves a page that mixes languages open to the other evidence.
+            logs = logs / np.maximum(np.sqrt(n_trigrams), _OVERLAP)[:, None]
             likelihoods = np.exp(logs - logs.max(axis=1, keepdims=True))
             likelihoods /= likelihoods.sum(axis=1, keepdims=True)
             by_page = as_lists(likelihoods.ravel(), np.arange(len(pages) + 1) * logs.shape[1])
-            return pa.StructArray.from_arrays(
-                [np.bincount(owners, minlength=len(pages)), by_page], ["n_trigrams", "likelihoods"]
-            )
+            return pa.StructArray.from_arrays([n_trigrams, by_page], ["n_trigrams", "likelihoods"])
 
         return text_function(read, "n_trigrams long, likelihoods array<double>")(html)
 
