@@ -1,9 +1,9 @@
 """Finding benchmark items inside training documents, also where they were reformatted or lightly edited.
 
-Every window of a document that is as long as some item is a possible leak. Windows and items get SimHash
-fingerprints, a multi-index search gives all items within a Hamming radius of a window, and the exact similarity of
-the weighted shingles decides. A window with too little benchmark vocabulary to pass that last test is not
-fingerprinted, which loses nothing and spares nearly all clean text.
+Every window of a document that is as long as some item is a possible leak, and so is the whole of a shorter
+document. Windows and items get SimHash fingerprints, a multi-index search gives all items within a Hamming radius of
+a window, and the exact similarity of the weighted shingles decides. A window with too little benchmark vocabulary to
+pass that last test is not fingerprinted, which loses nothing and spares nearly all clean text.
 """
 
 from collections import Counter
@@ -48,8 +48,8 @@ class LeakRule:
 
     Words are runs of letters and digits, in lower case. Shingles are weighted by how few items have them, and the
     similarity is twice the shared weight over the weight of both. An item with fewer words than a shingle must occur
-    word for word. A verbatim copy is always found; of copies right at ``min_similarity``, a few in a hundred lie beyond
-    the default ``radius``. The number of ``blocks`` changes only the cost.
+    word for word. A verbatim copy is always found. Right at ``min_similarity``, a few in a hundred edited copies lie
+    beyond the default ``radius``, and about a fifth of those cut short. The number of ``blocks`` changes only the cost.
     """
 
     shingle_words: int = 5
@@ -110,9 +110,8 @@ def _weighted_items(benchmark: DataFrame, width: int) -> DataFrame:
     def describe(texts: pa.Array) -> dict:
         words = Words.between_punctuation(texts)
         shingles, bounds = words.shingles(width, short_as_one=True)
-        return {
-            "width": np.minimum(np.diff(words.bounds), width), "shingles": as_lists(shingles.view(np.int64), bounds)
-        }
+        widths = np.minimum(np.diff(words.bounds), width)
+        return {"width": widths, "shingles": as_lists(shingles.view(np.int64), bounds)}
 
     distinct = benchmark.selectExpr("bigint(item_id) AS item_id", "make_valid_utf8(text) AS text").distinct()
     items = map_texts(
@@ -171,20 +170,24 @@ class _ItemIndex:
             known = base + np.flatnonzero(numbers[base : base + _WINDOWS_PER_STEP + max(self._lightest)] >= 0)
             weights = self._weights[numbers[known]]
             running, owners = bounds_of(weights), np.searchsorted(bounds, known, "right")
+            text_starts, text_ends = bounds[owners - 1], bounds[owners]
             for size, lightest in self._lightest.items() if len(known) else ():
                 # The windows inside a text that have a known shingle, each listed under the first that it has.
-                earliest = np.maximum.reduce([known - size + 1, bounds[owners - 1], np.append(base, known[:-1] + 1)])
-                latest = np.minimum(np.minimum(known, bounds[owners] - size), base + _WINDOWS_PER_STEP - 1)
+                earliest = np.maximum.reduce([known - size + 1, text_starts, np.append(base, known[:-1] + 1)])
+                last_starts = np.maximum(text_ends - size, text_starts)
+                latest = np.minimum(np.minimum(known, last_starts), base + _WINDOWS_PER_STEP - 1)
                 counts = np.maximum(latest - earliest + 1, 0)
                 starts, firsts = spans(earliest, counts), np.repeat(np.arange(len(known)), counts)
-                ends = np.searchsorted(known, starts + size)
+                sizes = np.minimum(text_ends[firsts] - starts, size)
+                ends = np.searchsorted(known, starts + sizes)
                 at_most = running[ends] - running[firsts]
-                totals = at_most + _FULL_WEIGHT * (size - (ends - firsts))
+                totals = at_most + _FULL_WEIGHT * (sizes - (ends - firsts))
                 hopeful = np.flatnonzero(2 * at_most / (totals + lightest) >= self._rule.min_similarity)
                 if len(hopeful):
                     fingerprints = simhashes(shingles[known], weights, firsts[hopeful], ends[hopeful])
-                    for window, item, distance in self._near.within_radius(fingerprints, size):
-                        yield int(starts[hopeful[window]]), size, int(totals[hopeful[window]]), item, distance
+                    for number, item, distance in self._near.within_radius(fingerprints, size):
+                        window = hopeful[number]
+                        yield int(starts[window]), int(sizes[window]), int(totals[window]), item, distance
 
 
 def _indexes_by_width(items: pa.Table, rule: dict) -> list[_ItemIndex]:

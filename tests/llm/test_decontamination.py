@@ -51,6 +51,19 @@ def test_verbatim_reformatted_and_edited_items_are_found_and_fragments_are_not(s
     assert fragment == clean == []
 
 
+def test_a_text_shorter_than_the_item_is_compared_as_a_whole(spark):
+    words = ITEMS[8][1].split()
+    no_end, no_start, gap, third = leaks(
+        spark, [" ".join(kept) for kept in (words[:-1], words[3:], words[:30] + words[31:], words[:23])]
+    )
+    assert [(leak.item_id, leak.similarity, leak.first_word, leak.n_words) for leak in no_end + no_start + gap] == [
+        (8, 126 / 127, 0, 67),
+        (8, 122 / 125, 0, 65),
+        (8, 118 / 127, 0, 67),
+    ]
+    assert third == []
+
+
 def test_results_equal_a_comparison_of_all_windows(spark):
     prompt = prose("prompt", 14)
     items = [(number, f"{prompt} {text}") for number, text in ITEMS]
