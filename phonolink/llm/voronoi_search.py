@@ -38,6 +38,12 @@ class _Sphere(NamedTuple):
     dimensions: int
     largest_square: int
 
+    @property
+    def vector_type(self) -> str:
+        """The narrowest SQL type that holds every data vector."""
+        bits = math.isqrt(self.largest_square).bit_length()
+        return f"array<{'short' if bits < 16 else 'int' if bits < 32 else 'long'}>"
+
     def lifted(self, vectors: pa.Array, as_queries: bool) -> np.ndarray:
         points = _matrix(vectors, self.dimensions + 1, np.float64)
         squares = (points**2).sum(axis=1)
@@ -237,7 +243,7 @@ def _groups(
 def _replicated(
     data: DataFrame, sphere: _Sphere, pivots: Callable[[], np.ndarray], reaches: np.ndarray, groups: list[_Group]
 ) -> DataFrame:
-    """Each vector once for every ``group`` that has a cell within whose reach it lies."""
+    """Each vector, in its narrowest type, once for every ``group`` that has a cell within whose reach it lies."""
     cells = np.array([cell for group in groups for cell in group.cells], np.int64)
     firsts = bounds_of([len(group.cells) for group in groups])[:-1]
 
@@ -247,27 +253,42 @@ def _replicated(
             needing = as_lists(np.nonzero(is_needed)[1].astype(np.int32), bounds_of(is_needed.sum(axis=1)))
             yield batch.append_column("groups", needing)
 
-    routed = data.mapInArrow(route, "vec_id long, vector array<long>, groups array<int>")
+    narrow = data.withColumn("vector", F.col("vector").cast(sphere.vector_type))
+    routed = narrow.mapInArrow(route, f"vec_id long, vector {sphere.vector_type}, groups array<int>")
     return routed.select("vec_id", "vector", F.explode("groups").alias("group"))
 
 
+def _exact_type(squares: float) -> tuple[type, float]:
+    """The fastest exact type for vectors whose squared norms multiply to ``squares``, and a value below any score.
+
+    No sum in an inner product exceeds the product of the norms, and floats count exactly up to 2 ** 24 or 2 ** 53.
+    """
+    if squares < 2.0**104:
+        return (np.float32 if squares < 2.0**46 else np.float64), -np.inf
+    return np.int64, np.iinfo(np.int64).min
+
+
 def _solve_tile(queries: pa.Table, data: pa.Table, k: int, sphere: _Sphere) -> pa.Table:
     """The best ``k`` candidates of each query within one tile."""
-    # No sum in an inner product exceeds the product of the norms, and doubles count exactly up to 2 ** 53.
     data = data.sort_by("vec_id")
-    asking, offered = (_matrix(one["vector"].combine_chunks(), sphere.dimensions, np.int64) for one in (queries, data))
-    if (asking.astype(float) ** 2).sum(axis=1).max(initial=0) * sphere.largest_square < 2.0**104:
-        asking, offered = asking.astype(float), offered.astype(float)
+    asking = _matrix(queries["vector"].combine_chunks(), sphere.dimensions, np.int64)
+    dtype, struck_out = _exact_type((asking.astype(float) ** 2).sum(axis=1).max(initial=0) * sphere.largest_square)
+    asking, offered = asking.astype(dtype), _matrix(data["vector"].combine_chunks(), sphere.dimensions, dtype)
     query_ids, keys, vec_ids = queries["vec_id"].to_numpy(), queries["key"].to_numpy(), data["vec_id"].to_numpy()
+    first_own = np.searchsorted(vec_ids, query_ids)
+    n_own = np.searchsorted(vec_ids, query_ids, "right") - first_own
+
     found, k = [np.empty((4, 0), np.int64)], min(k, len(vec_ids))
     for rows in _steps(len(query_ids) if k else 0, len(vec_ids)):
-        scores, is_own = (asking[rows] @ offered.T).astype(np.int64), query_ids[rows, None] == vec_ids
-        scores[is_own] = np.iinfo(np.int64).min
-        kth = np.partition(scores, -k, axis=1)[:, [-k]]
-        is_better, is_tied = scores > kth, scores == kth
-        is_tied &= is_tied.cumsum(axis=1, dtype=np.int32) <= k - is_better.sum(axis=1, keepdims=True)
-        query, candidate = np.nonzero((is_better | is_tied) & ~is_own)
-        found.append(
-            np.stack([query_ids[rows][query], keys[rows][query], vec_ids[candidate], scores[query, candidate]])
-        )
+        scores = asking[rows] @ offered.T
+        query = np.arange(len(scores))
+        scores[np.repeat(query, n_own[rows]), spans(first_own[rows], n_own[rows])] = struck_out
+        for _ in range(k):
+            # The first of equal scores has the smallest ID.
+            candidate = scores.argmax(axis=1)
+            best = scores[query, candidate]
+            scores[query, candidate] = struck_out
+            is_found = best > struck_out
+            columns = query_ids[rows], keys[rows], vec_ids[candidate], best
+            found.append(np.stack([column[is_found].astype(np.int64) for column in columns]))
     return pa.table(list(np.concatenate(found, axis=1)), ["query_id", "query_key", "vec_id", "score"])

@@ -49,6 +49,13 @@ def test_ties_copies_zero_vectors_repeated_ids_and_uneven_lengths(spark):
     assert bag(found.collect()) == bag(best_by_brute_force(queries, data, 4))
 
 
+@pytest.mark.parametrize("largest", [2_896, 2**12 + 1, 2**15, 2**27 + 1])
+def test_scores_that_differ_by_one_stay_apart_where_number_types_change(spark, largest):
+    data = [(number, [largest, number % 7 - 3]) for number in range(20)] + [(20, [-largest, 1])]
+    found = top_k_join(vectors(spark, data[::2]), vectors(spark, data), 5)
+    assert bag(found.collect()) == bag(best_by_brute_force(data[::2], data, 5))
+
+
 def test_few_or_no_candidates(spark):
     pair = vectors(spark, [(1, [1, 2]), (2, [3, 4])])
     assert bag(top_k_join(pair, pair).collect()) == [(1, 1, 2, 11), (2, 1, 1, 11)]
