@@ -121,9 +121,7 @@ def identify_languages(pages: DataFrame, model: LanguageModel, smoothing: float
     crawl = [n or 0.0 for n in evidence.agg(_added_up("own", n_languages)).first()[0]]
     overall = F.lit([(n + 1) / (sum(crawl) + n_languages) for n in crawl])
 
-    rows = evidence
-    for key in ("declared", *_LEVELS):
-        rows = look_up(rows, evidence.groupBy(key).agg(_added_up("own", n_languages).alias(f"by_{key}")), [key])
+    rows = _with_counts(evidence, n_languages)
 
     def smoothed(key: str, expected: Column) -> Column:
         """The languages of the other pages with this key, counted together with ``smoothing`` pages as expected."""
@@ -195,6 +193,21 @@ def _evidence(pages: DataFrame, model: LanguageModel) -> DataFrame:
     )
 
 
+def _with_counts(evidence: DataFrame, n_languages: int) -> DataFrame:
+    """Add the languages of all pages ``by_host``, ``by_domain``, ``by_suffix`` and ``by_declared``.
+
+    Domains and suffixes are summed from the hosts and joined to these, so the pages are shuffled only once.
+    """
+    hosts = materialize(evidence.groupBy(*_LEVELS).agg(_added_up("own", n_languages).alias("by_host")))
+    counts = hosts
+    for level in ("domain", "suffix"):
+        totals = hosts.groupBy(level).agg(_added_up("by_host", n_languages).alias(f"by_{level}"))
+        counts = look_up(counts, totals, [level]).drop(level)
+    # A declaration has three letters at most, so there are fewer than 20,000 different ones.
+    tags = evidence.groupBy("declared").agg(_added_up("own", n_languages).alias("by_declared"))
+    return look_up(evidence, counts, ["host"]).join(F.broadcast(tags), "declared")
+
+
 def _added_up(column: str, size: int) -> Column:
     return F.array(*[F.sum(F.col(column)[place]) for place in range(size)])
 
