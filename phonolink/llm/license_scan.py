@@ -133,9 +133,8 @@ def _alignments(worded: DataFrame, postings: Sequence[tuple], slack: int) -> Dat
 
     One more row per document, without a template, carries its facts and counts its identical rows in ``n_rows``.
     """
-    index, rare_words = _literal_table(worded.sparkSession, postings, _POSTINGS), sorted(
-        {word for word, *_ in postings}
-    )
+    index = _literal_table(worded.sparkSession, postings, _POSTINGS)
+    rare_words = sorted({word for word, *_ in postings})
     looked_up = F.when(F.arrays_overlap("words", _word_list(rare_words)), F.array_append("words", ""))
     first = f"greatest(start - {slack}, 0)"
     nearby = Window.partitionBy("facts", "template").orderBy("start").rangeBetween(-slack, slack)

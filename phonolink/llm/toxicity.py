@@ -35,11 +35,11 @@ class ToxicityModel:
 
     def score(self, spark: SparkSession, text: Column | str) -> Column:
         """The probability that a whole text is toxic. A null or empty text gets that of a text without known terms."""
-        loaded = per_worker(
-            spark, lambda terms, parts: (
-                pd.Index(terms), FactorizationMachine(**parts)
-            ), self.terms, asdict(self.machine)
-        )
+
+        def load(terms: np.ndarray, parts: dict) -> tuple[pd.Index, FactorizationMachine]:
+            return pd.Index(terms), FactorizationMachine(**parts)
+
+        loaded = per_worker(spark, load, self.terms, asdict(self.machine))
 
         def probabilities(texts: pa.Array) -> pa.Array:
             vocabulary, machine = loaded()
