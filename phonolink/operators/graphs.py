@@ -80,9 +80,8 @@ def search_depths(edges: DataFrame, rows_per_task: int = ROWS_PER_TASK) -> DataF
         reached = [materialize(deepest)]
         onward = look_up(oversized, union_all(frontiers).select("dst"), ["dst"], "left_anti")
         marked = look_up(onward, frontiers[-1].selectExpr("dst AS src", "true AS merged"), ["src"], "left")
-        passed, edges = edges, materialize(
-            marked.selectExpr("component", "root", "IF(merged, root, src) AS src", "dst")
-        )
+        rerooted = marked.selectExpr("component", "root", "IF(merged, root, src) AS src", "dst")
+        passed, edges = edges, materialize(rerooted)
         release(passed, *frontiers)
 
 
