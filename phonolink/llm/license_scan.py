@@ -45,7 +45,9 @@ def scan_licenses(
         raise ValueError("min_score must lie in (0, 1], and slack must not be negative")
     if sum(len(_words_of(template.text)) for template in templates) > MAX_TEMPLATE_WORDS:
         raise ValueError(f"the templates have over {MAX_TEMPLATE_WORDS} words; scan for them in several sets")
-    lowered = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
+    # ``lower`` is cheaper than ``translate``, but would also change letters beyond ASCII.
+    translated = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
+    lowered = F.when(F.octet_length("text") == F.length("text"), F.lower("text")).otherwise(translated)
     worded = keyed_texts(docs).select("row_key", F.regexp_extract_all(lowered, F.lit(_WORD), 0).alias("words"))
     postings, described = _build_index(templates, _inverse_frequencies(worded, templates), min_score)
 
