@@ -1,6 +1,10 @@
 """Token IDs of whole documents, from a ``tokenizers`` vocabulary file."""
 
 import os
+import re
+from array import array
+from collections.abc import Callable
+from itertools import product
 from pathlib import Path
 
 import numpy as np
@@ -23,6 +27,11 @@ _SPACES_ONLY = bytes.maketrans(_WHITE_SPACE, b" " * len(_WHITE_SPACE))
 _MEMO_BYTES = 64 << 20
 _BYTES_PER_CALL = 32 << 10
 
+# A plain word is a run of Latin-1 or Cyrillic letters with one of these endings.
+_LETTERS = "".join(filter(str.isalpha, map(chr, [*range(0x100), *range(0x400, 0x460)])))
+_MARKS = ".,;:!?"
+_PLAIN_WORD = re.compile(f"([{_LETTERS}]+)([{_MARKS}]?)")
+
 
 def default_vocabulary() -> str:
     """The usual vocabulary file, in the folder that the environment variable ``TOKENIZER_DIR`` names."""
@@ -61,7 +70,7 @@ class _MemoTokenizer:
         self._tokenizer, self._dtype = Tokenizer.from_str(definition), dtype
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._by_word = self._drops_white_space()
+        self._encode_word = word_encoder(self._tokenizer) if self._drops_white_space() else None
         self._forget()
 
     def _drops_white_space(self) -> bool:
@@ -90,7 +99,7 @@ class _MemoTokenizer:
         return np.concatenate(ids), bounds_of(sizes)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        if not self._by_word:
+        if self._encode_word is None:
             return self._encode_each(texts.to_pylist())
         if 2 * self._hashes.nbytes + self._ids.nbytes > _MEMO_BYTES:
             self._forget()
@@ -106,13 +115,46 @@ class _MemoTokenizer:
         return self._ids[spans(starts, sizes)], bounds_of(sizes)[words.bounds]
 
     def _remember(self, hashes: np.ndarray, words: Words, examples: np.ndarray) -> None:
-        places = zip(words.starts[examples].tolist(), words.sizes[examples].tolist())
-        ids, bounds = self._encode_each([words.data[at : at + size].decode(errors="replace") for at, size in places])
+        ids, bounds = array(self._dtype.char), [0]
+        for at, size in zip(words.starts[examples].tolist(), words.sizes[examples].tolist()):
+            ids.extend(self._encode_word(words.data[at : at + size].decode(errors="replace")))
+            bounds.append(len(ids))
         before = np.searchsorted(self._hashes, hashes)
         self._hashes = np.insert(self._hashes, before, hashes)
-        self._starts = np.insert(self._starts, before, len(self._ids) + bounds[:-1])
+        self._starts = np.insert(self._starts, before, len(self._ids) + np.array(bounds)[:-1])
         self._sizes = np.insert(self._sizes, before, np.diff(bounds))
-        self._ids = np.concatenate([self._ids, ids])
+        self._ids = np.concatenate([self._ids, np.asarray(ids)])
+
+
+def word_encoder(tokenizer: Tokenizer) -> Callable[[str], list[int]]:
+    """A function from one word to its IDs, for a tokenizer that has a pre-tokenizer.
+
+    Normalizing and splitting a word take four times as long as its merges. A plain word is therefore respelled
+    letter by letter and handed straight to the tokenizer's model. That shortcut is taken only if it gives the
+    tokenizer's own IDs for every pair of neighbouring letters and every ending, and no added token looks plain.
+    """
+    tokenize = tokenizer.model.tokenize
+
+    def in_full(word: str) -> list[int]:
+        return tokenizer.encode(word, add_special_tokens=False).ids
+
+    def respelled(letter: str) -> str:
+        normalized = tokenizer.normalizer.normalize_str(letter) if tokenizer.normalizer is not None else letter
+        return "".join(piece for piece, _ in tokenizer.pre_tokenizer.pre_tokenize_str(normalized))
+
+    spellings = {ord(letter): respelled(letter) for letter in _LETTERS}
+    endings = {mark: in_full(mark) for mark in ["", *_MARKS]}
+
+    def by_shortcut(word: str) -> list[int]:
+        plain = _PLAIN_WORD.fullmatch(word)
+        if plain is None:
+            return in_full(word)
+        return [token.id for token in tokenize(plain[1].translate(spellings))] + endings[plain[2]]
+
+    trials = [*(letter.join(_LETTERS) for letter in _LETTERS), *map("".join, product(_LETTERS, endings))]
+    added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
+    stand_out = all(token.strip(_LETTERS + _MARKS) for token in added)
+    return by_shortcut if stand_out and all(by_shortcut(word) == in_full(word) for word in trials) else in_full
 
 
 def cut_at_multiples(positions: np.ndarray, sizes: np.ndarray, step: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
