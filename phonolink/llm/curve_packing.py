@@ -22,6 +22,7 @@ _CURVE_BITS = 36
 _SPREAD_BITS = 17
 
 _TOKENS_PER_BATCH = 1 << 20
+_TOKENS_PER_SHARE = 512
 _PIECES = (
     "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, curve_key long, ids binary"
 )
@@ -95,14 +96,15 @@ def _in_stream_order(encoded: DataFrame) -> DataFrame:
     """Range-sort the documents, and give each the ``position`` of its first ID in the whole stream.
 
     The ranges and their totals are fixed beforehand from two narrow columns, so a task that runs again gets the
-    same rows and the same positions.
+    same rows and the same positions. Long documents crowd together on the curve, so each one has a say in the
+    ranges in proportion to its length.
     """
     spark = encoded.sparkSession
     ranges = sorted(
-        encoded.select("sort_key", "doc_tokens")
+        encoded.selectExpr("sort_key", f"explode(sequence(doc_tokens, 1L, -{_TOKENS_PER_SHARE}L)) AS n_left")
         .repartitionByRange(shuffle_partitions(spark), "sort_key")
         .groupBy(F.spark_partition_id().alias("range"))
-        .agg(F.min("sort_key").alias("lowest"), F.sum("doc_tokens").alias("n_tokens"))
+        .agg(F.min("sort_key").alias("lowest"), F.expr(f"sum(least(n_left, {_TOKENS_PER_SHARE})) AS n_tokens"))
         .drop("range")
         .collect()
     )

@@ -51,6 +51,13 @@ def test_neighbours_on_the_curve_share_their_topic_however_the_input_is_split(sp
     assert pack_along_curve(docs.repartition(5)).collect() == pieces
 
 
+def test_tasks_share_the_tokens_evenly_where_long_documents_crowd_together(spark):
+    rows = [(number, prose(number, 3) if number % 20 else "cat dog " * 10_000) for number in range(1600)]
+    pieces = pack_along_curve(documents(spark, rows)).selectExpr("spark_partition_id() AS task", "length")
+    loads = [n_tokens for _, n_tokens in pieces.groupBy("task").sum("length").collect()]
+    assert max(loads) < sum(loads) / 3
+
+
 @settings(deadline=None)
 @given(st.integers(1, 40).flatmap(lambda capacity: st.tuples(st.just(capacity), st.lists(st.integers(1, capacity)))))
 def test_the_segment_tree_picks_the_tightest_bin(case):
