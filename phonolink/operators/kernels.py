@@ -12,6 +12,13 @@ from pyspark import cloudpickle
 # Sent along with the tasks, so that executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+# A text in one of its buckets. ``low`` and ``high`` are the 128-bit parity map of its ``size`` trigrams.
+MEMBER = np.dtype([("bucket", "<u4"), ("size", "<i4"), ("text_id", "<i8"), ("low", "<u8"), ("high", "<u8")])
+
+# More trigrams than this fill that map, so that it tells no texts apart. Such texts carry a wide map as well.
+LONG_TEXT = 80
+WIDE_MAP_BYTES = 1024
+
 
 def label_components(edges: pd.DataFrame) -> pd.DataFrame:
     """Name each node's component by its smallest node: hook roots onto smaller ones, then flatten."""
@@ -80,27 +87,118 @@ def _trigram_sets(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     return _scrambled(trigrams)[numbers], np.bincount(owner, minlength=len(texts))
 
 
-def sketch_texts(batches: Iterator[pa.RecordBatch], n_bands: int, band_length: int) -> Iterator[pa.RecordBatch]:
-    """Per text of three characters or more: its number of trigrams, their 128-bit parity map and a bucket per band."""
+def _buckets(trigrams: np.ndarray, sizes: np.ndarray, n_bands: int, band_length: int) -> np.ndarray:
+    """Each text's MinHash bucket, band after band."""
     multipliers = _scrambled(np.arange(1, n_bands * band_length + 1, dtype=np.uint64)).astype(np.uint32) | 1
+    keys, starts = (trigrams >> 32).astype(np.uint32), np.cumsum(sizes) - sizes
+    buckets = np.repeat(np.arange(n_bands, dtype=np.uint64)[:, None] << 32, len(sizes), axis=1)
+    for number, multiplier in enumerate(multipliers):
+        band = number // band_length
+        buckets[band] = _scrambled(buckets[band] + np.minimum.reduceat(keys * multiplier, starts))
+    return buckets.ravel()
+
+
+def _parity_maps(trigrams: np.ndarray, sizes: np.ndarray, n_words: int) -> np.ndarray:
+    """A row of 64-bit words per text, in which each of its trigrams has flipped one bit."""
+    maps = np.zeros(len(sizes) * n_words, np.uint64)
+    words = np.repeat(np.arange(len(sizes)) * n_words, sizes) + ((trigrams >> 6) % n_words).astype(np.int64)
+    np.bitwise_xor.at(maps, words, np.uint64(1) << (trigrams & 63))
+    return maps.reshape(-1, n_words)
+
+
+def _tiles(buckets: np.ndarray, text_ids: np.ndarray, n_chunks: pd.Series) -> tuple[np.ndarray, np.ndarray]:
+    """Bucket and text number of each membership, once each two chunks of a crowded bucket are a bucket of their own."""
+    texts = np.arange(len(buckets)) % len(text_ids)
+    counts = n_chunks.reindex(buckets.view(np.int64), fill_value=0).to_numpy()
+    copies = np.repeat(np.arange(len(buckets)), counts)
+    own = _scrambled(text_ids.view(np.uint64))[texts[copies]] % counts[copies].astype(np.uint64)
+    other = (np.arange(len(copies)) - (np.cumsum(counts) - counts)[copies]).astype(np.uint64)
+    tiles = _scrambled(buckets[copies] + (np.minimum(own, other) << 32 | np.maximum(own, other)))
+    whole, meets = counts == 0, own != other
+    return np.concatenate([buckets[whole], tiles[meets]]), np.concatenate([texts[whole], texts[copies][meets]])
+
+
+def list_buckets(batches: Iterator[pa.RecordBatch], n_bands: int, band_length: int) -> Iterator[pa.RecordBatch]:
+    """A row for each band of each text, with its bucket."""
+    for batch in batches:
+        buckets = _buckets(*_trigram_sets(batch["text"].to_pylist()), n_bands, band_length)
+        yield pa.record_batch({"bucket": buckets.view(np.int64)})
+
+
+def sketch_texts(
+    batches: Iterator[pa.RecordBatch], n_bands: int, band_length: int, n_chunks: pd.Series, tasks: int
+) -> Iterator[pa.RecordBatch]:
+    """The bucket ``members`` for texts of three characters or more, as one row per batch and receiving ``task``.
+
+    They are laid out by byte position, so that the unused bytes of sizes and IDs compress away.
+    """
     for batch in batches:
         trigrams, sizes = _trigram_sets(batch["text"].to_pylist())
-        starts = np.cumsum(sizes) - sizes
-        bits = np.uint64(1) << (trigrams & 63)
-        low, high = (np.bitwise_xor.reduceat(bits * (trigrams & 64 == half), starts) for half in (0, 64))
-
-        keys = (trigrams >> 32).astype(np.uint32)
-        buckets = np.repeat(np.arange(n_bands, dtype=np.uint64)[:, None] << 32, len(sizes), axis=1)
-        for number, multiplier in enumerate(multipliers):
-            band = number // band_length
-            buckets[band] = _scrambled(buckets[band] + np.minimum.reduceat(keys * multiplier, starts))
-        offsets = np.arange(len(sizes) + 1, dtype=np.int32) * n_bands
+        sketches, is_long = np.zeros(len(sizes), MEMBER), sizes > LONG_TEXT
+        sketches["size"], sketches["text_id"] = sizes, batch["text_id"].to_numpy()
+        sketches["low"], sketches["high"] = _parity_maps(trigrams, sizes, 2).T
+        wide = _parity_maps(trigrams[np.repeat(is_long, sizes)], sizes[is_long], WIDE_MAP_BYTES // 8)
+        wide_row = np.cumsum(is_long) - 1
+
+        buckets, texts = _tiles(_buckets(trigrams, sizes, n_bands, band_length), sketches["text_id"], n_chunks)
+        order = np.argsort(buckets % tasks)
+        buckets, texts = buckets[order], texts[order]
+        members = sketches[texts]
+        members["bucket"] = buckets >> 32
+        receivers, starts = np.unique(buckets % tasks, return_index=True)
+        packets = np.split(members.view(np.uint8).reshape(-1, MEMBER.itemsize), starts[1:])
         yield pa.record_batch(
             {
-                "text_id": batch["text_id"],
-                "size": sizes.astype(np.int32),
-                "low": low.view(np.int64),
-                "high": high.view(np.int64),
-                "buckets": pa.ListArray.from_arrays(offsets, buckets.T.ravel().view(np.int64)),
+                "task": receivers.astype(np.int32),
+                "members": [packet.T.tobytes() for packet in packets],
+                "wide_maps": [wide[wide_row[sent[is_long[sent]]]].tobytes() for sent in np.split(texts, starts[1:])],
             }
         )
+
+
+def _close_mates(members: np.ndarray, threshold: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The places of each two members of a bucket whose parity maps are close enough for the first one's size.
+
+    With the largest buckets in front, all mates that lie a given distance apart are compared in one step.
+    """
+    order = np.argsort(members["bucket"])
+    sizes = np.unique(members["bucket"], return_counts=True)[1]
+    sizes = np.repeat(sizes, sizes)
+    order = order[np.argsort(-sizes, kind="stable")]
+    bucket, size, low, high = (members[name][order] for name in ("bucket", "size", "low", "high"))
+    limit = np.minimum(size * (1 - threshold) / threshold + 1, 128).astype(np.uint8)
+    n_in_larger = len(sizes) - np.cumsum(np.bincount(sizes))
+    for distance, end in enumerate(n_in_larger[1:-1].tolist(), start=1):
+        one, other = slice(end - distance), slice(distance, end)
+        differing = np.bitwise_count(low[one] ^ low[other]) + np.bitwise_count(high[one] ^ high[other])
+        close = np.flatnonzero(differing <= limit[one])
+        close = close[bucket[close] == bucket[close + distance]]
+        if len(close):
+            yield order[close], order[close + distance]
+
+
+def pair_members(batches: Iterator[pa.RecordBatch], threshold: float) -> Iterator[pa.RecordBatch]:
+    """From a task's rows of ``sketch_texts``, the bucket mates that may reach the threshold.
+
+    Each trigram flips one bit of a parity map, so two maps differ in no more bits than the sets in members.
+    """
+    planes, wide_maps = [], []
+    for batch in batches:
+        planes += [np.frombuffer(one, np.uint8).reshape(MEMBER.itemsize, -1) for one in batch["members"].to_pylist()]
+        wide_maps += batch["wide_maps"].to_pylist()
+    if not planes:
+        return
+    members = np.ascontiguousarray(np.hstack(planes).T).view(MEMBER).ravel()
+    wide = np.frombuffer(b"".join(wide_maps), np.uint64).reshape(-1, WIDE_MAP_BYTES // 8)
+    wide_row = np.cumsum(members["size"] > LONG_TEXT) - 1
+    for one, other in _close_mates(members, threshold):
+        a, b = members[one], members[other]
+        differing = np.bitwise_count(a["low"] ^ b["low"]) + np.bitwise_count(a["high"] ^ b["high"])
+        differing, sizes = np.maximum(differing, np.abs(a["size"] - b["size"])), a["size"] + b["size"]
+        long = np.minimum(a["size"], b["size"]) > LONG_TEXT
+        in_wide_maps = np.bitwise_count(wide[wide_row[one[long]]] ^ wide[wide_row[other[long]]]).sum(axis=1)
+        differing[long] = np.maximum(differing[long], in_wide_maps)
+        kept = differing <= sizes * ((1 - threshold) / (1 + threshold)) + 1e-6
+        if kept.any():
+            ids = np.sort([a["text_id"][kept], b["text_id"][kept]], axis=0)
+            yield pa.record_batch({"a_text_id": ids[0], "b_text_id": ids[1], "sizes": sizes[kept]})

@@ -9,6 +9,7 @@ import math
 from collections.abc import Sequence
 from functools import partial
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,8 +19,9 @@ from phonolink.functions.text import ascii_upper
 from phonolink.model import ATTRIBUTES, ROW_NO
 from phonolink.operators import kernels
 from phonolink.operators.linking import prefixed
-from phonolink.operators.skew import join_pairs, look_up
-from phonolink.runtime import materialize, release, shuffle_partitions
+from phonolink.operators.screening import screen
+from phonolink.operators.skew import PROBE_FRACTION, ROWS_PER_TASK, join_pairs, look_up, probe_sample
+from phonolink.runtime import materialize, release, shuffle_partitions, tasks_within
 
 # The chance to miss a pair that lies exactly on the threshold. It falls fast above it.
 MISS_CHANCE = 0.02
@@ -27,40 +29,47 @@ MISS_CHANCE = 0.02
 # Hashes per band. One more for every fivefold growth beyond a million texts keeps chance meetings per text few.
 BAND_LENGTH = 4
 
-# A bucket's members are paired in chunks of about this many.
-CHUNK_TEXTS = 256
+# A crowded bucket is cut into chunks of about this many texts, and each two chunks meet in some task.
+CHUNK_TEXTS = 10_000
+
+# The sketches that one task pairs.
+BYTES_PER_TASK = 32 << 20
 
 
 def _trigrams(text: str) -> Column:
     return F.array_distinct(F.regexp_extract_all(text, F.lit("(?s)(?=(...))."), 1))
 
 
-def _chunks(sketches: DataFrame) -> DataFrame:
-    """The ``members`` of each bucket that has several, in ``n_chunks`` lists of bounded length."""
-    sketch = F.struct("text_id", "size", "low", "high").alias("sketch")
-    members = sketches.select(sketch, F.explode("buckets").alias("bucket"))
-    crowded = members.groupBy("bucket").count().where("count > 1")
+def _crowded_buckets(texts: DataFrame, bands: dict[str, int]) -> pd.Series:
+    """The number of chunks of each bucket that needs more than two, by a probe."""
+    buckets = probe_sample(texts).mapInArrow(partial(kernels.list_buckets, **bands), "bucket long")
+    chunks = buckets.groupBy("bucket").agg(F.ceil(F.count("*") / (PROBE_FRACTION * CHUNK_TEXTS)).alias("n_chunks"))
+    return pd.Series(dict(chunks.where("n_chunks > 2").collect()), dtype="int64")
+
+
+def candidate_texts(texts: DataFrame, threshold: float, band_length: int = BAND_LENGTH) -> DataFrame:
+    """The pairs of texts that share a bucket and pass the bitmap test, with the sum of their sets' ``sizes``.
+
+    A text's sketch crosses one shuffle per band, and only the pairs that pass leave the task of their bucket.
+    """
+    spark, n_bands = texts.sparkSession, math.ceil(math.log(MISS_CHANCE) / math.log(1 - threshold**band_length))
+    bands = {"n_bands": n_bands, "band_length": band_length}
+    n_texts, n_long = texts.agg(F.count("*"), F.count_if(F.length("text") > kernels.LONG_TEXT)).first()
+    n_bytes = n_bands * (n_texts * kernels.MEMBER.itemsize + n_long * kernels.WIDE_MAP_BYTES)
+    tasks = tasks_within(spark, n_bytes, BYTES_PER_TASK)
+    sketch = partial(kernels.sketch_texts, **bands, n_chunks=_crowded_buckets(texts, bands), tasks=tasks)
     return (
-        look_up(members, crowded.selectExpr("bucket", f"count div {CHUNK_TEXTS} + 1 AS n_chunks"), ["bucket"])
-        .groupBy("bucket", "n_chunks", F.expr("pmod(xxhash64(sketch.text_id), n_chunks) AS chunk"))
-        .agg(F.collect_list("sketch").alias("members"))
+        texts.repartition(tasks_within(spark, n_texts, ROWS_PER_TASK), "text_id")
+        .mapInArrow(sketch, "task int, members binary, wide_maps binary")
+        .repartitionById(tasks, "task")
+        .mapInArrow(partial(kernels.pair_members, threshold=threshold), "a_text_id long, b_text_id long, sizes int")
+        .distinct()
     )
 
 
-def _bucket_mates(chunks: DataFrame) -> DataFrame:
-    """Each two sketches ``a`` and ``b`` of a bucket once: within a chunk, or in the tile where two chunks meet."""
-    within = chunks.select("members", F.posexplode("members").alias("place", "a")).selectExpr(
-        "a", "explode(slice(members, 1, place)) AS b"
-    )
-    tiles = chunks.where("n_chunks > 1").selectExpr("*", "explode(sequence(0, n_chunks - 1)) AS other")
-    across = (
-        tiles.where("chunk <> other")
-        .groupBy("bucket", F.least("chunk", "other"), F.greatest("chunk", "other"))
-        .agg(F.collect_list("members").alias("sides"))
-        .selectExpr("sides[1] AS others", "explode(sides[0]) AS a")
-        .selectExpr("a", "explode(others) AS b")
-    )
-    return within.union(across)
+def _texts_in(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """The texts that stand in some pair, and few others."""
+    return screen(texts, pairs.selectExpr("explode(array(a_text_id, b_text_id)) AS text_id"), ["text_id"]).possible
 
 
 def similar_texts(texts: DataFrame, threshold: float, band_length: int = BAND_LENGTH) -> DataFrame:
@@ -68,34 +77,16 @@ def similar_texts(texts: DataFrame, threshold: float, band_length: int = BAND_LE
 
     There are as many bands as ``MISS_CHANCE`` asks for. Whether a pair is found depends on its two texts alone.
     """
-    n_bands = math.ceil(math.log(MISS_CHANCE) / math.log(1 - threshold**band_length))
-    sketches = materialize(
-        texts.select("text_id", "text").mapInArrow(
-            partial(kernels.sketch_texts, n_bands=n_bands, band_length=band_length),
-            "text_id long, size int, low long, high long, buckets array<long>",
-        )
-    )
-    # Each trigram flips one bit of a text's bitmap, so bitmaps differ in no more bits than sets in members.
-    differing = F.expr("greatest(bit_count(a.low ^ b.low) + bit_count(a.high ^ b.high), abs(a.size - b.size))")
-    allowed = F.expr("a.size + b.size") * ((1 - threshold) / (1 + threshold)) + 1e-6
-    chunks = materialize(_chunks(sketches))
-    candidates = (
-        _bucket_mates(chunks)
-        .where(differing <= allowed)
-        .selectExpr(
-            "least(a.text_id, b.text_id) AS a_text_id",
-            "greatest(a.text_id, b.text_id) AS b_text_id",
-            "a.size + b.size AS sizes",
-        )
-        .distinct()
-    )
+    texts = texts.selectExpr("bigint(text_id) AS text_id", "text")
+    candidates = proposed = materialize(candidate_texts(texts, threshold, band_length))
+    involved = _texts_in(proposed, texts)
     for side in "ab":
-        candidates = look_up(candidates, prefixed(texts.select("text_id", "text"), side), [f"{side}_text_id"])
+        candidates = look_up(candidates, prefixed(involved, side), [f"{side}_text_id"])
     # Measuring costs far more than the pairs' bytes suggest, so they are dealt out to a fixed number of tasks.
     candidates = candidates.repartition(shuffle_partitions(texts.sparkSession), "a_text_id", "b_text_id")
     shared = F.size(F.array_intersect(_trigrams("a_text"), _trigrams("b_text")))
     measured = materialize(candidates.select("a_text_id", "b_text_id", "sizes", shared.alias("shared")))
-    release(sketches, chunks)
+    release(proposed)
     return measured.selectExpr("a_text_id", "b_text_id", "shared / (sizes - shared) AS similarity").where(
         F.col("similarity") >= threshold
     )
@@ -118,10 +109,12 @@ def similar_records(
         signature(attributes).alias("signature"),
     )
     texts = materialize(rows.groupBy("text").agg(F.min(ROW_NO).alias("text_id"), F.count("*").alias("n_rows")))
-    members = materialize(look_up(rows, texts.select("text", "text_id"), ["text"]).drop("text"))
-
     copies = texts.where("n_rows > 1").selectExpr("text_id", "text_id", "1.0D")
     pairs = similar_texts(texts, threshold, band_length).union(copies)
+
+    involved = materialize(_texts_in(pairs, texts.select("text", "text_id")))
+    members = materialize(look_up(screen(rows, involved, ["text"]).possible, involved, ["text"]).drop("text"))
+    release(involved)
     for side in "ab":
         pairs = join_pairs(pairs, prefixed(members, side), [f"{side}_text_id"])
     return pairs.where("a_text_id <> b_text_id OR a_row_no < b_row_no").selectExpr(

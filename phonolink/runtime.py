@@ -67,6 +67,12 @@ def tasks_for(spark: SparkSession, n_rows: int) -> int:
     return max(1, min(spark.sparkContext.defaultParallelism, n_rows // MIN_ROWS_PER_TASK), n_rows // MAX_ROWS_PER_TASK)
 
 
+def tasks_within(spark: SparkSession, total: float, per_task: int) -> int:
+    """The least multiple of the session's shuffle partitions that leaves each task less than ``per_task``."""
+    tasks = shuffle_partitions(spark)
+    return tasks * (int(total // (tasks * per_task)) + 1)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``, which every executor can reach.
 
