@@ -24,6 +24,9 @@ _VERBATIM = _DIALECT | {"header": False} | dict.fromkeys(["sep", "quote", "escap
 # A part whose cells may hold line breaks is read by one task, so parts are kept small.
 ROWS_PER_PART = 1_000_000
 
+# The receipt of a folder in which every record is one line, so that tasks can share a file.
+_SPLITTABLE = "splittable"
+
 _MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 _WRITING = {"emptyValue": "", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "maxRecordsPerFile": ROWS_PER_PART}
 
@@ -59,7 +62,7 @@ def read_records(spark: SparkSession, path: str, multiline: bool = False) -> Dat
 
     Reading fails rather than mix up the columns of parts whose headers differ. ``multiline`` allows line breaks in
     the records' cells, at the price that a file is not split among tasks. The small parts that ``write_csv`` makes
-    are always read that way.
+    are always read that way, and its single files only if they do hold line breaks.
     """
     files = Files(spark)
     files.require(path, "CSV file or folder")
@@ -67,7 +70,8 @@ def read_records(spark: SparkSession, path: str, multiline: bool = False) -> Dat
     if is_folder and not files.has_receipt(path, COMPLETE):
         return _read_checking_headers(spark, path, multiline)
     records = _reader(spark).load(literal_path(path))
-    return read_written(spark, path, records.columns) if multiline or is_folder else records
+    in_whole_files = not files.has_receipt(path, _SPLITTABLE) if is_folder else multiline
+    return read_written(spark, path, records.columns) if in_whole_files else records
 
 
 def read_deliveries(spark: SparkSession, path: str, multiline: bool = False) -> DataFrame:
@@ -96,7 +100,18 @@ def write_csv(df: DataFrame, path: str, file_name: str | None = None) -> None:
     if file_name is None:
         _replace_folder(df.sparkSession, path, lambda folder: _csv_writer(df).mode("append").save(folder))
     else:
-        _replace_folder(df.sparkSession, path, lambda folder: compact_csv(df, f"{folder}/{file_name}"))
+        _replace_by_one_file(df, path, file_name)
+
+
+def _replace_by_one_file(df: DataFrame, path: str, file_name: str) -> None:
+    spark, files = df.sparkSession, Files(df.sparkSession)
+    with files.staging_beside(path) as staging:
+        parts = f"{staging}/parts"
+        _csv_writer(df).save(parts)
+        is_splittable = not has_line_breaks(read_written(spark, parts, df.columns))
+        _replace_folder(spark, path, lambda folder: join_parts(spark, parts, df.columns, f"{folder}/{file_name}"))
+    if is_splittable:
+        files.leave_receipt(path, _SPLITTABLE)
 
 
 def withdraw_table(spark: SparkSession, path: str) -> None:
