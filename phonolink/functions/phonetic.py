@@ -60,9 +60,10 @@ def code_columns(attributes: Sequence[str], signature_col: str = "signature") ->
 
 
 def code_numbers(width: int) -> list[Column]:
-    """A signature without gaps as ``code_0``, ``code_1`` and so on: integers that are equal if the codes are."""
+    """A signature as ``code_0``, ``code_1`` and so on: integers that are equal if the codes are, null for a gap."""
     codes = [_code_at_sql("signature", position) for position in range(width)]
-    return [F.expr(f"ascii({code}) * 1000 + int(substr({code}, 2)) AS code_{n}") for n, code in enumerate(codes)]
+    numbers = [f"ascii({code}) * 1000 + try_cast(substr({code}, 2) AS INT)" for code in codes]
+    return [F.expr(f"{number} AS code_{n}") for n, number in enumerate(numbers)]
 
 
 def code_hashes(width: int) -> list[Column]:

@@ -5,21 +5,26 @@ its pairs. Copies and frequent codes therefore add no edges.
 """
 
 from collections.abc import Sequence
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from phonolink.functions.cells import cell, has_real_id, is_present
-from phonolink.functions.phonetic import agreement_mask
+from phonolink.functions.phonetic import CODE_LENGTH, GAP, agreement_mask, code_numbers
 from phonolink.model import ATTRIBUTES, ID, ROW_NO
+from phonolink.operators import kernels
 from phonolink.operators.encoding import sign_identified
 from phonolink.operators.graphs import connected_components, search_depths
+from phonolink.operators.lanes import KEYS_PER_TASK, deal, plan_lanes, positions_in, survey, with_lanes
 from phonolink.operators.linking import link_attributes, signature_groups, signed_rows
 from phonolink.operators.records import attribute_cells, stack_owners
-from phonolink.operators.skew import ROWS_PER_TASK, look_up
-from phonolink.operators.tolerant import block_members, published_cells, with_cell_blocks
-from phonolink.runtime import materialize, release
+from phonolink.operators.skew import ROWS_PER_TASK, look_up, probe_sample
+from phonolink.operators.tolerant import block_members, published_cells, with_blocks, with_cell_blocks
+from phonolink.runtime import materialize, release, tasks_within
+
+_NODE = f"concat_ws(':', owner_code, {ID}) AS node"
 
 
 class _SignatureGraph(NamedTuple):
@@ -179,17 +184,58 @@ def persons_of_ids(members: DataFrame) -> DataFrame:
     IDs of different owners are linked if they share a block. ``person`` is the smallest ID that chains of links
     lead to, after its one-letter owner code and a colon.
     """
-    members = materialize(members.select(F.concat_ws(":", "owner_code", ID).alias("node"), "block"))
+    members = materialize(members.selectExpr(_NODE, "block"))
+    return _persons(members.select("node"), _spokes(members))
+
+
+def persons_of_signatures(signed: DataFrame, width: int) -> DataFrame:
+    """``persons_of_ids`` for usable rows of ``owner_code, ncid, signature``, whose blocks leave out one attribute.
+
+    The blocks are formed inside the tasks of their lanes, so they are neither stored nor shuffled.
+    """
+    linkable = signed.where(f"length(replace(signature, '{GAP}')) >= {(width - 1) * CODE_LENGTH}")
+    rows, masks = linkable.selectExpr(_NODE, "signature"), [(1 << width) - 1 - (1 << out) for out in range(width)]
+    lanes = plan_lanes(masks, width // 2)
+    crowded, [n_rows] = survey(with_lanes(probe_sample(rows), lanes, width).groupBy("_lane").count(), ["count"])
+    laned = with_lanes(rows, lanes, width)
+    dealt = deal(laned, tasks_within(signed.sparkSession, n_rows * width / len(lanes), KEYS_PER_TASK), crowded)
+    keys = [[[f"code_{n}" for n in positions_in(mask)] for mask in served] for served in lanes.values()]
+    coded = dealt.select("node", F.ascii("node").alias("owner"), "_lane_no", *code_numbers(width))
+    spokes = coded.mapInArrow(partial(kernels.block_spokes, lanes=keys), "node string, anchor string")
+    if crowded is not None:
+        lane_nos = [next(n for n, served in enumerate(lanes.values()) if mask in served) for mask in masks]
+        rest = with_blocks(laned.join(crowded, "_lane", "semi"), width)
+        spokes = spokes.union(_spokes(rest.where(F.get(F.lit(lane_nos), "left_out") == F.col("_lane_no"))))
+    return _persons(rows.select("node"), spokes)
+
+
+def _spokes(members: DataFrame) -> DataFrame:
+    """Each ``node`` with the smaller ``anchor``, the first member, of each of its blocks that hold several owners."""
     blocks = members.groupBy("block").agg(F.min("node").alias("anchor"), F.max(F.left("node", F.lit(1))).alias("last"))
     spokes = look_up(members, blocks.where("left(anchor, 1) <> last"), ["block"]).where("node <> anchor")
-    edges = materialize(spokes.selectExpr("node AS src", "anchor AS dst").distinct())
+    return spokes.select("node", "anchor").distinct()
+
+
+def _persons(nodes: DataFrame, spokes: DataFrame) -> DataFrame:
+    """Name each node's person by the smallest node that its ``spokes`` lead to.
+
+    A node that sorts after all anchors, as the last owner's do, only ties its anchors to its first one, its ``home``.
+    That leaves the usual person, one record at each owner, out of the search for components.
+    """
+    spokes = materialize(spokes)
+    is_inner = F.col("node") <= F.lit(spokes.agg(F.max("anchor")).first()[0])
+    home = F.min("anchor")
+    homes = materialize(spokes.groupBy("node").agg(home.alias("home"), (F.max("anchor") > home).alias("ties")))
+    ties = look_up(spokes, homes.where("ties"), ["node"]).where("anchor <> home").select("anchor", "home")
+    edges = materialize(homes.where(is_inner).select("node", "home").union(ties).toDF("src", "dst").distinct())
     labels = materialize(connected_components(edges))
-    release(edges)
-    named = look_up(labels, labels.groupBy("component").agg(F.min("node").alias("person")), ["component"])
+    release(spokes, edges)
+    persons = labels.groupBy("component").agg(F.min("node").alias("person"))
+    inner = look_up(labels, persons, ["component"]).select("node", "person")
+    outer = look_up(homes.where(~is_inner), inner.toDF("home", "person"), ["home"], "left")
     return (
-        members.select("node")
-        .distinct()
-        .join(named, "node", "left")
+        nodes.distinct()
+        .join(inner.union(outer.selectExpr("node", "coalesce(person, home)")), "node", "left")
         .selectExpr("left(node, 1) AS owner_code", f"substr(node, 3) AS {ID}", "coalesce(person, node) AS person")
     )
 

@@ -34,6 +34,28 @@ def label_components(edges: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame({"node": nodes, "component": nodes[root]})
 
 
+def block_spokes(batches: Iterator[pa.RecordBatch], lanes: list[list[list[str]]]) -> Iterator[pa.RecordBatch]:
+    """Each ``node`` of a task with the smaller ``anchor``, the first member, of its blocks that hold several owners.
+
+    ``lanes`` lists, for each ``_lane_no``, the columns on which the rows of each of its blocks agree.
+    """
+    if not (batches := list(batches)):
+        return
+    table = pa.Table.from_batches(batches).sort_by("node")
+    nodes = table["node"].combine_chunks().dictionary_encode()
+    rows, spokes = table.drop_columns("node").to_pandas().assign(node=nodes.indices.to_numpy()), []
+    for lane_no, keys in enumerate(lanes):
+        lane = rows[rows["_lane_no"] == lane_no]
+        for key in keys:
+            members = lane.dropna(subset=key)
+            blocks = members.groupby(["_lane_no", *key], sort=False)
+            anchor, owners = blocks["node"].transform("min"), blocks["owner"]
+            is_spoke = (owners.transform("min") < owners.transform("max")) & (anchor < members["node"])
+            spokes.append(pd.DataFrame({"node": members["node"], "anchor": anchor}, dtype="int64")[is_spoke])
+    found = pd.concat(spokes).drop_duplicates()
+    yield pa.record_batch({name: nodes.dictionary.take(found[name].to_numpy()) for name in found})
+
+
 def count_hops(edges: pd.DataFrame) -> pd.DataFrame:
     """Breadth-first search along directed edges from each component's ``root``; gives its greatest depth."""
     successors = defaultdict(list)

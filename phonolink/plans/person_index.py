@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from phonolink.model import ATTRIBUTES, ID
-from phonolink.operators.clustering import persons_of_ids
+from phonolink.operators.clustering import persons_of_signatures
+from phonolink.operators.screening import screen
 from phonolink.operators.skew import look_up
-from phonolink.operators.tolerant import with_blocks
-from phonolink.runtime import materialize, release
+from phonolink.runtime import materialize, release, scratch_scope
 from phonolink.sources.files import COMPLETE, Files
 from phonolink.sources.tables import read_if_written, write_tables
 
@@ -53,19 +53,26 @@ class PersonIndex:
         is named after the run and its smallest record, like ``1:a:007``. The same rows again change no ID.
         """
         run, earlier = self.last_run() + 1, self.read()
-        persons = materialize(persons_of_ids(with_blocks(signed, width)))
+        with scratch_scope() as keep:
+            persons = keep(persons_of_signatures(signed, width))
         smallest_survivor = F.when(F.isnotnull("person"), F.struct(*_RECORD))
+        # Person IDs begin alike, so a leading hash spares the sort nearly all comparisons of whole IDs.
         offers = materialize(
             earlier.join(persons, _RECORD, "left")
-            .groupBy("person_id")
+            .groupBy(F.hash("person_id"), "person_id")
             .agg(F.min_by("person", smallest_survivor).alias("person"))
+            .select("person_id", "person")
         )
         seniority = F.struct(F.substring_index("person_id", ":", 1).cast("int"), "person_id")
-        winners = offers.dropna().groupBy("person").agg(F.min_by("person_id", seniority).alias("successor_id"))
+        outcome = F.min_by("person_id", seniority).alias("successor_id"), F.expr("count(*) > 1 AS is_merged")
+        winners = materialize(offers.dropna().groupBy("person").agg(*outcome))
 
         person_id = F.coalesce("successor_id", F.concat_ws(":", F.lit(run), "person")).alias("person_id")
         index = look_up(persons, winners, ["person"], "left").select(*_RECORD, person_id)
-        retired = look_up(offers, winners, ["person"], "left").where("NOT person_id <=> successor_id").drop("person")
+        merged = winners.where("is_merged")
+        rivals = look_up(screen(offers, merged, ["person"]).possible, merged, ["person"])
+        outbid = rivals.where("person_id <> successor_id").select("person_id", "successor_id")
+        retired = outbid.union(offers.where("person IS NULL"))
         write_tables(f"{self.path}/run-{run}", index=index, retired=retired)
         Files(self.spark).leave_receipt(f"{self.path}/run-{run}", COMPLETE)
-        release(persons, offers)
+        release(persons, offers, winners)
