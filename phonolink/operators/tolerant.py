@@ -16,10 +16,18 @@ from phonolink.functions.digests import fingerprint
 from phonolink.functions.phonetic import CODE_LENGTH, GAP, agreement_mask, code_hashes, gap_mask, mask_of
 from phonolink.model import ATTRIBUTES, ID, ROW_NO
 from phonolink.operators.encoding import sign_usable, with_signature
-from phonolink.operators.linking import link_attributes, pair_on, signature_groups, signed_rows
+from phonolink.operators.lanes import deal, hash_sql, plan_lanes, survey, with_lanes
+from phonolink.operators.linking import link_attributes, pair_on, prefixed, signature_groups, signed_rows
 from phonolink.operators.records import as_strings, keep_where, stack_owners
-from phonolink.operators.skew import look_up
-from phonolink.runtime import materialize, run_concurrently
+from phonolink.operators.skew import (
+    MAX_HASH_JOIN_TASKS,
+    MAX_HASHED_ROWS,
+    MIN_PROBE_HITS,
+    join_pairs,
+    look_up,
+    probe_sample,
+)
+from phonolink.runtime import materialize, run_concurrently, tasks_within
 
 _LEFT_OUT = "*" * CODE_LENGTH
 
@@ -53,19 +61,53 @@ def agreeing_pairs(
 
     A pair is kept only in the block of the first key that it agrees on. That makes it unique without a
     shuffle of the pairs, and discards any that met through a mere collision of block hashes.
+
+    A record is shuffled once per lane, not once per key. Only crowded lanes and those with a hot block are joined
+    block by block, in tiles.
     """
-    positions = [[attributes.index(name) for name in key] for key in keys]
-    cases = [f"WHEN agreement & {mask} = {mask} THEN {number}" for number, mask in enumerate(map(mask_of, positions))]
-    blocks = ", ".join(" ^ ".join(f"hash_{position}" for position in key) for key in positions)
+    width, masks = len(attributes), [mask_of({attributes.index(name) for name in key}) for key in keys]
+    lanes = plan_lanes(masks, (min(map(int.bit_count, masks)) + 1) // 2)
+    lane_nos = {mask: number for number, served in enumerate(lanes.values()) for mask in served}
+    blocks = ", ".join(f"IF(_lane_no = {lane_nos[mask]}, {hash_sql(mask)}, NULL)" for mask in masks)
+    columns, on = [ROW_NO, "signature", *keep], ["block", "key_no"]
 
-    def in_blocks(records: DataFrame) -> DataFrame:
+    def in_lanes(records: DataFrame) -> DataFrame:
         signed = records if "signature" in records.columns else with_signature(records, attributes)
-        hashed = signed.select(ROW_NO, "signature", *keep, *code_hashes(len(attributes)))
-        exploded = hashed.selectExpr(ROW_NO, "signature", *keep, f"posexplode(array({blocks})) AS (key_no, block)")
+        return with_lanes(signed.select(columns), lanes, width)
+
+    def in_blocks(laned: DataFrame, *extra: str) -> DataFrame:
+        hashed = laned.select("*", *code_hashes(width))
+        exploded = hashed.selectExpr(*columns, *extra, f"posexplode(array({blocks})) AS (key_no, block)")
         return exploded.where("block IS NOT NULL")
 
-    pairs = with_comparison(pair_on(left, right, ["block", "key_no"], in_blocks, narrow=True), len(attributes))
-    return keep_where(pairs, F.expr(f"key_no = CASE {' '.join(cases)} END")).drop("block", "key_no")
+    sides = {"a": in_lanes(left), "b": in_lanes(right)}
+    probes = {side: in_blocks(in_lanes(probe_sample(rows)), "_lane") for side, rows in zip(sides, (left, right))}
+    crowded, sizes = _survey_blocks(stack_owners(probes))
+    tasks = tasks_within(left.sparkSession, min(sizes) * len(lane_nos) / len(lanes), MAX_HASHED_ROWS)
+    dealt = [
+        prefixed(in_blocks(deal(laned, min(tasks, MAX_HASH_JOIN_TASKS), crowded), "_task"), side, [*on, "_task"])
+        for side, laned in sides.items()
+    ]
+    smaller = int(sizes[1] <= sizes[0])
+    dealt[smaller] = dealt[smaller].hint("shuffle_hash" if tasks <= MAX_HASH_JOIN_TASKS else "merge")
+    pairs = dealt[0].join(dealt[1], [*on, "_task"]).drop("_task")
+    if crowded is not None:
+        rest = [prefixed(in_blocks(laned.join(crowded, "_lane", "semi")), side, on) for side, laned in sides.items()]
+        rest_probes = [probe.join(crowded, "_lane", "semi") for probe in probes.values()]
+        pairs = pairs.unionByName(join_pairs(*rest, on, rest_probes, narrow=True))
+    cases = [f"WHEN agreement & {mask} = {mask} THEN {number}" for number, mask in enumerate(masks)]
+    return keep_where(with_comparison(pairs, width), F.expr(f"key_no = CASE {' '.join(cases)} END")).drop(*on)
+
+
+def _survey_blocks(probe: DataFrame) -> tuple[DataFrame | None, list[float]]:
+    """The lane values that are crowded or hold a hot block, and each owner's rows over all lanes."""
+    counts = ["n_a", "n_b"]
+    blocks = probe.groupBy("_lane", "key_no", "block").agg(
+        *[F.expr(f"count_if(owner_code = '{owner}') AS n_{owner}") for owner in "ab"]
+    )
+    keys = blocks.groupBy("_lane", "key_no").agg(*[F.sum(n).alias(n) for n in counts], F.expr("max(n_a + n_b) AS most"))
+    hits = keys.groupBy("_lane").agg(*[F.max(name).alias(name) for name in (*counts, "most")])
+    return survey(hits, counts, is_hot=f"most >= {MIN_PROBE_HITS}")
 
 
 def odd_attribute(attributes: Sequence[str]) -> Column:
