@@ -1,13 +1,17 @@
-"""What a link would give for every choice of attributes, from one aggregate over grouping sets."""
+"""What a link would give for every choice of attributes, from the frequencies of their keys."""
 
 from collections.abc import Sequence
+from itertools import batched
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from phonolink.functions.cells import literal
-from phonolink.functions.phonetic import code_numbers
-from phonolink.runtime import local_table, shuffle_partitions
+from phonolink.functions.phonetic import code_numbers, mask_of
+from phonolink.operators.lanes import plan_lanes, tally_keys
+from phonolink.operators.records import union_all
+from phonolink.operators.skew import ROWS_PER_TASK, probe_sample
+from phonolink.runtime import local_table, materialize, tasks_within
 
 # Weak keys over large tables make more pairs than a long holds.
 _TALLY = "mask int, n_keys long, n_pairs decimal(38), n_a_linked long, n_b_linked long, n_a_keys long"
@@ -34,16 +38,23 @@ def key_overlaps(groups: DataFrame, width: int, required: int = 0) -> DataFrame:
 
     ``n_keys`` counts the keys that both owners hold, ``n_pairs`` their pairs, ``n_a_linked`` and
     ``n_b_linked`` their rows, and ``n_a_keys`` all keys of the left owner.
+
+    Most keys with two telling attributes occur once, so they are counted in lanes and never shuffled themselves.
+    The other keys repeat, and shrink before their shuffle, since a task holds a range of the least telling codes.
     """
     spark, names = groups.sparkSession, [f"code_{position}" for position in range(width)]
     masks = [mask for mask in all_masks(width) if mask & required == required]
+    stored = materialize(groups.select("n_a", "n_b", *code_numbers(width)))
+    n_rows, *n_codes = stored.agg(F.count("*"), *[F.approx_count_distinct(name, 0.15) for name in names]).first()
+    by_variety = sorted(range(width), key=n_codes.__getitem__)
     # Every row is counted once per mask, which is far more work than its bytes suggest to adaptive execution.
-    codes = groups.select("n_a", "n_b", *code_numbers(width)).repartition(shuffle_partitions(spark), *names)
-    keys = codes.groupingSets([names_in(mask, names) for mask in masks], *reversed(names)).agg(
-        (masks[-1] - F.grouping_id()).cast("int").alias("mask"), F.sum("n_a").alias("n_a"), F.sum("n_b").alias("n_b")
-    )
+    codes = stored.repartitionByRange(tasks_within(spark, n_rows, ROWS_PER_TASK), *[names[n] for n in by_variety])
+    lanes = plan_lanes(masks, 2, among=mask_of(by_variety[2:]))
+    weak = [mask for mask in masks if not any(mask in served for served in lanes.values())]
+    sizes = [_sizes_by_grouping(codes, weak, names)] if weak else []
+    sizes += [_sizes_in_lanes(codes, probe_sample(stored), lanes, names)] if lanes else []
     # Most keys have one of a few pairs of sizes, so the wide arithmetic runs on few rows.
-    tallies = keys.where("n_a > 0").groupBy("mask", "n_a", "n_b").count().selectExpr(
+    tallies = union_all(sizes).where("n_a > 0").selectExpr(
         "mask",
         "IF(n_b > 0, count, 0) AS n_keys",
         "CAST(count * n_a AS DECIMAL(18)) * CAST(n_b AS DECIMAL(18)) AS n_pairs",
@@ -53,3 +64,19 @@ def key_overlaps(groups: DataFrame, width: int, required: int = 0) -> DataFrame:
     )
     zeros = local_table(spark, [(mask, 0, 0, 0, 0, 0) for mask in masks], _TALLY)
     return zeros.union(tallies).groupBy("mask").agg(*[F.sum(name).alias(name) for name in tallies.columns[1:]])
+
+
+def _sizes_by_grouping(codes: DataFrame, masks: Sequence[int], names: Sequence[str]) -> DataFrame:
+    """Per ``mask``, the ``count`` of keys that have ``n_a`` and ``n_b`` rows."""
+    mask = (all_masks(len(names))[-1] - F.grouping_id()).cast("int").alias("mask")
+    keys = codes.groupingSets([names_in(one, names) for one in masks], *reversed(names))
+    return keys.agg(mask, F.sum("n_a").alias("n_a"), F.sum("n_b").alias("n_b")).groupBy("mask", "n_a", "n_b").count()
+
+
+def _sizes_in_lanes(codes: DataFrame, probe: DataFrame, lanes: dict[int, list[int]], names: Sequence[str]) -> DataFrame:
+    """The same for the masks that ``lanes`` serve. Two codes share a long."""
+    values = F.array(*[F.xxhash64(F.lit(lane), *names_in(lane, names)) for lane in lanes])
+    laned = [rows.select("*", F.posexplode(values).alias("_lane_no", "_lane")) for rows in (codes, probe)]
+    chosen = [f"IF(key_no & {1 << n} = 0, 0L, shiftleft(bigint({name}), {n % 2 * 32}))" for n, name in enumerate(names)]
+    key = [F.expr(" | ".join(two)) for two in batched(chosen, 2)]
+    return tally_keys(*laned, list(lanes.values()), key, ["n_a", "n_b"]).withColumnRenamed("key_no", "mask")

@@ -33,3 +33,9 @@ def test_crowded_lanes_give_the_same_candidates(spark, monkeypatch):
     agree = " OR ".join(" AND ".join(f"a.{name} = b.{name}" for name in key) for key in learned_linkage.CANDIDATE_KEYS)
     expected = left.alias("a").crossJoin(right.alias("b")).where(agree).select("a.row_no", "b.row_no")
     assert plain.bag(learned_linkage.candidate_pairs(left, right).select("a_row_no", "b_row_no")) == plain.bag(expected)
+
+
+def test_release_advice_does_not_shuffle_every_key(spark):
+    reviews = plain.table(spark, "pair_reviews", [(1, 0, 0, True)])
+    run = measured(spark, lambda: recommend_settings(crowd(spark, N), crowd(spark, N), reviews))
+    assert len(run.rows) == 63 * 5 and run.shuffled < 35 * N
