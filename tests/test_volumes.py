@@ -39,3 +39,9 @@ def test_release_advice_does_not_shuffle_every_key(spark):
     reviews = plain.table(spark, "pair_reviews", [(1, 0, 0, True)])
     run = measured(spark, lambda: recommend_settings(crowd(spark, N), crowd(spark, N), reviews))
     assert len(run.rows) == 63 * 5 and run.shuffled < 35 * N
+
+
+def test_distinct_candidates_are_not_shuffled_per_key(spark):
+    sides = crowd(spark, N), crowd(spark, N)
+    run = measured(spark, lambda: distinct_candidates(*sides, learned_linkage.CANDIDATE_KEYS))
+    assert len(run.rows) == N and run.shuffled < 4 * 2 * N
