@@ -150,8 +150,10 @@ def _without_hopeless_copies(members: DataFrame) -> DataFrame:
 
 
 def _with_component(members: DataFrame) -> DataFrame:
-    edges = members.selectExpr("signature AS src", "block AS dst").distinct()
-    return look_up(members, connected_components(edges).toDF("signature", "component"), ["signature"])
+    """Hashes stand for the nodes. A collision could only join two tangles, which changes no pair."""
+    nodes = members.selectExpr("*", "xxhash64(signature) AS node")
+    edges = nodes.selectExpr("node AS src", "xxhash64(block) AS dst").distinct()
+    return look_up(nodes, connected_components(edges), ["node"]).drop("node")
 
 
 def _certain_pairs(members: DataFrame) -> DataFrame:

@@ -3,6 +3,8 @@
 import sys
 from collections import defaultdict, deque
 from collections.abc import Iterator
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pandas as pd
@@ -75,20 +77,22 @@ def count_hops(edges: pd.DataFrame) -> pd.DataFrame:
 
 def match_greedily(members: pd.DataFrame) -> pd.DataFrame:
     """Give each row of owner ``a``, smallest first, the smallest free row of ``b`` in any of its blocks."""
-    waiting, blocks_of = defaultdict(deque), defaultdict(list)
     ordered = members.sort_values("row_no")
-    for block, owner, row_no in zip(*(ordered[name].tolist() for name in ("block", "owner_code", "row_no"))):
-        if owner == "a":
-            blocks_of[row_no].append(waiting[block])
-        else:
-            waiting[block].append(row_no)
-    taken_by = {}
-    for row_no, queues in blocks_of.items():
-        for queue in queues:
-            while queue and queue[0] in taken_by:
-                queue.popleft()
-        if any(queues):
-            taken_by[min(queue[0] for queue in queues if queue)] = row_no
+    blocks, names = pd.factorize(ordered["block"])
+    row_nos, is_left = ordered["row_no"].to_numpy(), (ordered["owner_code"] == "a").to_numpy()
+    # All blocks' queues lie in one list, each from its head to its end.
+    waiting = row_nos[~is_left][np.argsort(blocks[~is_left], kind="stable")].tolist()
+    sizes = np.bincount(blocks[~is_left], minlength=len(names))
+    heads, ends, taken_by = (np.cumsum(sizes) - sizes).tolist(), np.cumsum(sizes).tolist(), {}
+    for row_no, seats in groupby(zip(row_nos[is_left].tolist(), blocks[is_left].tolist()), itemgetter(0)):
+        free = []
+        for _, block in seats:
+            while heads[block] < ends[block] and waiting[heads[block]] in taken_by:
+                heads[block] += 1
+            if heads[block] < ends[block]:
+                free.append(waiting[heads[block]])
+        if free:
+            taken_by[min(free)] = row_no
     return pd.DataFrame({"a_row_no": list(taken_by.values()), "b_row_no": list(taken_by)}, dtype="int64")
 
 

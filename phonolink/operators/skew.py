@@ -29,6 +29,9 @@ MAX_HASH_JOIN_TASKS = 20_000
 # The most rows of one group that are handed to a task's Python worker: some tens of megabytes.
 ROWS_PER_TASK = 500_000
 
+# Small groups reach the worker in bundles of about this many rows, however large the table is.
+ROWS_PER_BUNDLE = 25_000
+
 
 class JoinForecast(NamedTuple):
     """Each side's estimated rows and, if there are hot keys, the ``_rows`` and ``_columns`` of each one's grid."""
@@ -180,8 +183,8 @@ def apply_to_small_groups(
     if n_large:
         large = materialize(sizes.where(is_large))
         rows, oversized = look_up(rows, large, [key], "left_anti"), look_up(rows, large, [key], "left_semi")
-    spark = rows.sparkSession
-    n_bundles = max((n_small_rows or 0) // (rows_per_task + 1) + 1, tasks_for(spark, n_small_rows or 0))
+    spark, per_bundle = rows.sparkSession, min(rows_per_task, ROWS_PER_BUNDLE)
+    n_bundles = max((n_small_rows or 0) // (per_bundle + 1) + 1, tasks_for(spark, n_small_rows or 0))
     tasks = min(n_bundles, shuffle_partitions(spark))
     bundled = rows.selectExpr("*", f"int(pmod(xxhash64({quoted(key)}), {n_bundles})) AS _bundle")
     return bundled.repartitionById(tasks, "_bundle").groupBy("_bundle").applyInPandas(kernel, schema), oversized

@@ -45,3 +45,12 @@ def test_distinct_candidates_are_not_shuffled_per_key(spark):
     sides = crowd(spark, N), crowd(spark, N)
     run = measured(spark, lambda: distinct_candidates(*sides, learned_linkage.CANDIDATE_KEYS))
     assert len(run.rows) == N and run.shuffled < 4 * 2 * N
+
+
+def test_bundles_of_small_groups_do_not_grow_with_the_table(spark):
+    rows = spark.range(2_000_000).selectExpr("id div 10 AS key")
+    sizes, oversized = apply_to_small_groups(
+        rows, "key", lambda bundle: bundle.head(1).assign(size=len(bundle))[["size"]], "size long", ROWS_PER_TASK
+    )
+    total, largest = sizes.selectExpr("sum(size)", "max(size)").first()
+    assert oversized is None and total == 2_000_000 and largest < 30_000
