@@ -54,3 +54,15 @@ def test_bundles_of_small_groups_do_not_grow_with_the_table(spark):
     )
     total, largest = sizes.selectExpr("sum(size)", "max(size)").first()
     assert oversized is None and total == 2_000_000 and largest < 30_000
+
+
+def test_a_forecast_does_not_shuffle_every_key(spark):
+    run = measured(spark, lambda: link_size_forecast(crowd(spark, N), crowd(spark, N)))
+    assert Counter(row.n_a_linked for row in run.rows) == {N: 63} and run.shuffled < 35 * N
+
+
+def test_crowded_lanes_give_the_same_forecast(spark, monkeypatch):
+    sides = crowd(spark, 900, [5] * 6), crowd(spark, 700, [5] * 6, seed=1)
+    expected = plain.bag(link_size_forecast(*sides))
+    monkeypatch.setattr(lanes, "MAX_LANE_ROWS", 0)
+    assert plain.bag(link_size_forecast(*sides)) == expected
