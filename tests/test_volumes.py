@@ -66,3 +66,9 @@ def test_crowded_lanes_give_the_same_forecast(spark, monkeypatch):
     expected = plain.bag(link_size_forecast(*sides))
     monkeypatch.setattr(lanes, "MAX_LANE_ROWS", 0)
     assert plain.bag(link_size_forecast(*sides)) == expected
+
+
+def test_rarities_are_not_shuffled_per_key(spark):
+    people = crowd(spark, N, [60] * 6)
+    run = measured(spark, lambda: weigh_links(people, people).where("a_row_no = b_row_no"))
+    assert len(run.rows) == N and run.shuffled < 4 * 2 * N
