@@ -72,3 +72,9 @@ def test_rarities_are_not_shuffled_per_key(spark):
     people = crowd(spark, N, [60] * 6)
     run = measured(spark, lambda: weigh_links(people, people).where("a_row_no = b_row_no"))
     assert len(run.rows) == N and run.shuffled < 4 * 2 * N
+
+
+def test_deciding_links_does_not_shuffle_records_per_key(spark):
+    reviews = plain.table(spark, "pair_reviews", [(1, 0, 0, False)])
+    run = measured(spark, lambda: decide_links(crowd(spark, N), crowd(spark, N), reviews))
+    assert Counter(row.decision for row in run.rows) == {"accepted": N - 1, "rejected": 1} and run.shuffled < 3 * 2 * N
