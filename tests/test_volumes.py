@@ -78,3 +78,8 @@ def test_deciding_links_does_not_shuffle_records_per_key(spark):
     reviews = plain.table(spark, "pair_reviews", [(1, 0, 0, False)])
     run = measured(spark, lambda: decide_links(crowd(spark, N), crowd(spark, N), reviews))
     assert Counter(row.decision for row in run.rows) == {"accepted": N - 1, "rejected": 1} and run.shuffled < 3 * 2 * N
+
+
+def test_tolerant_links_take_two_copies_of_a_record(spark):
+    run = measured(spark, lambda: link_all_but_one(crowd(spark, N), crowd(spark, N + 1)))
+    assert Counter(row.n_agree for row in run.rows) == {6: N} and run.shuffled < 3 * 2 * N
