@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from phonolink.model import ATTRIBUTES, ID
 from phonolink.operators.changes import CHANGE_ORDER, latest_changes
 from phonolink.operators.encoding import encode_records, signature_digests
+from phonolink.operators.screening import screen
 from phonolink.operators.skew import look_up
 from phonolink.sources.csv_files import text_schema
 from phonolink.sources.files import COMPLETE, Files, literal_path
@@ -61,7 +62,9 @@ class EncodedTable:
             raise FileNotFoundError(f"there is no complete encoded table at {self.path}")
         changes = self._changes.read()
         export = self.spark.read.schema(self._record_schema).parquet(literal_path(self._export))
-        untouched = look_up(export, changes.select(ID), [ID], "left_anti")
+        # Rows of digests are wide and few of them have changed, so only those that may have are shuffled.
+        screened = screen(export, changes.select(ID), [ID])
+        untouched = screened.absent.union(look_up(screened.possible, changes.select(ID), [ID], "left_anti"))
         return untouched.unionByName(changes.drop("changed_at").dropna(), allowMissingColumns=True)
 
 

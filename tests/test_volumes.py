@@ -83,3 +83,12 @@ def test_deciding_links_does_not_shuffle_records_per_key(spark):
 def test_tolerant_links_take_two_copies_of_a_record(spark):
     run = measured(spark, lambda: link_all_but_one(crowd(spark, N), crowd(spark, N + 1)))
     assert Counter(row.n_agree for row in run.rows) == {6: N} and run.shuffled < 3 * 2 * N
+
+
+def test_unchanged_encoded_rows_are_read_without_a_shuffle(spark, configure, odd_dir, tmp_path):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    table = EncodedTable(spark, str(tmp_path), "a")
+    table.create(crowd(spark, 4 * N))
+    table.merge(spark.read.parquet(f"{odd_dir}/person_changes.parquet"))
+    run = measured(spark, table.read)
+    assert len(run.rows) > 3 * N and run.shuffled < N
