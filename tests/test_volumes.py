@@ -85,6 +85,12 @@ def test_tolerant_links_take_two_copies_of_a_record(spark):
     assert Counter(row.n_agree for row in run.rows) == {6: N} and run.shuffled < 3 * 2 * N
 
 
+def test_sampling_links_does_not_shuffle_records_per_key(spark):
+    reviews = plain.table(spark, "pair_reviews", [(1, 0, 1, False)])
+    run = measured(spark, lambda: sample_links(crowd(spark, N), crowd(spark, N + 1), reviews, per_stratum=50))
+    assert Counter(row.sample_weight for row in run.rows) == {N / 50: 50} and run.shuffled < 5 * 2 * N
+
+
 def test_unchanged_encoded_rows_are_read_without_a_shuffle(spark, configure, odd_dir, tmp_path):
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     table = EncodedTable(spark, str(tmp_path), "a")
