@@ -91,6 +91,11 @@ def test_sampling_links_does_not_shuffle_records_per_key(spark):
     assert Counter(row.sample_weight for row in run.rows) == {N / 50: 50} and run.shuffled < 5 * 2 * N
 
 
+def test_unlabelled_weights_do_not_shuffle_every_key(spark):
+    run = measured(spark, lambda: estimate_weights(crowd(spark, N), crowd(spark, N), "first_name", iterations=2))
+    assert len(run.rows) == 5 and run.shuffled < 20 * N
+
+
 def test_unchanged_encoded_rows_are_read_without_a_shuffle(spark, configure, odd_dir, tmp_path):
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     table = EncodedTable(spark, str(tmp_path), "a")
