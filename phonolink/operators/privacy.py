@@ -16,9 +16,10 @@ from phonolink.functions.phonetic import CODE_LENGTH, phonetic_code
 from phonolink.model import ATTRIBUTES, ID, ROW_NO
 from phonolink.operators.decoys import DECOY_DIGITS, DECOY_LETTERS
 from phonolink.operators.encoding import sign_usable, signature_digests
+from phonolink.operators.lanes import tally_keys
 from phonolink.operators.ordering import with_rank
 from phonolink.operators.records import attribute_cells
-from phonolink.operators.skew import look_up
+from phonolink.operators.skew import look_up, probe_sample
 from phonolink.runtime import local_table
 
 # The codes that an outsider would try: one of these characters and three of these digits.
@@ -131,26 +132,26 @@ def frequency_exposure_audit(
 
 def decoy_link_cost(records: DataFrame, published: DataFrame, attributes: Sequence[str] = ATTRIBUTES) -> DataFrame:
     """The false links that a published file's decoys cause in links on its first ``n_attributes``."""
-    lengths = range(1, len(attributes) + 1)
-    own = signature_digests(sign_usable(records, attributes).groupBy("signature").count(), attributes)
+    lengths, counts = range(1, len(attributes) + 1), ["n_own", "n_real", "n_decoys"]
+    leading_keys = F.array(*[fingerprint(attributes[:n]) for n in lengths]).alias("keys")
     decoy = is_decoy().cast("long")
-    rows = own.select(*map(cell, attributes), F.col("count").alias("n_own"), *_zeros("n_real", "n_decoys")).union(
-        published.where(is_present(ID, *attributes)).select(*map(cell, attributes), F.lit(0), 1 - decoy, decoy)
-    )
-    counts = ["n_own", "n_real", "n_decoys"]
-    leading_keys = F.array(*[fingerprint(attributes[:n]) for n in lengths])
-    keys = (
-        rows.select(*counts, F.posexplode(leading_keys).alias("place", "key"))
-        .groupBy((F.col("place") + 1).alias("n_attributes"), "key")
-        .agg(*[F.sum(name).alias(name) for name in counts])
-        .drop("key")
-    )
+
+    def in_lane(clear: DataFrame, encoded: DataFrame) -> DataFrame:
+        """All keys but the shortest include the first two attributes, which are their one lane."""
+        own = signature_digests(sign_usable(clear, attributes).groupBy("signature").count(), attributes)
+        rows = own.select(leading_keys, F.col("count").alias("n_own"), *_zeros("n_real", "n_decoys")).union(
+            encoded.where(is_present(ID, *attributes)).select(leading_keys, F.lit(0), 1 - decoy, decoy)
+        )
+        return rows.selectExpr("*", "0 AS _lane_no", "xxhash64(slice(keys, 1, 2)) AS _lane")
+
+    probe, key = in_lane(probe_sample(records), probe_sample(published)), F.expr("keys[key_no - 1]")
+    sizes = tally_keys(in_lane(records, published), probe, [lengths], [key], counts, loose=[1])
     every_length = local_table(records.sparkSession, [(n,) for n in lengths], "n_attributes int")
-    return keys.union(every_length.select("*", *_zeros(*counts))).groupBy("n_attributes").agg(
-        F.expr("sum(n_own * (n_real + n_decoys)) AS n_pairs"),
-        F.expr("sum(n_own * n_decoys) AS n_decoy_pairs"),
-        F.expr("sum(IF(n_real + n_decoys > 0, n_own, 0)) AS n_linked"),
-        F.expr("sum(IF(n_real = 0 AND n_decoys > 0, n_own, 0)) AS n_only_decoys"),
+    return every_length.select("*", *_zeros(*counts, "count")).union(sizes).groupBy("n_attributes").agg(
+        F.expr("sum(count * n_own * (n_real + n_decoys)) AS n_pairs"),
+        F.expr("sum(count * n_own * n_decoys) AS n_decoy_pairs"),
+        F.expr("sum(IF(n_real + n_decoys > 0, count * n_own, 0)) AS n_linked"),
+        F.expr("sum(IF(n_real = 0 AND n_decoys > 0, count * n_own, 0)) AS n_only_decoys"),
     )
 
 

@@ -103,3 +103,9 @@ def test_unchanged_encoded_rows_are_read_without_a_shuffle(spark, configure, odd
     table.merge(spark.read.parquet(f"{odd_dir}/person_changes.parquet"))
     run = measured(spark, table.read)
     assert len(run.rows) > 3 * N and run.shuffled < N
+
+
+def test_decoy_costs_do_not_shuffle_every_key(spark):
+    people = crowd(spark, N, (20, 5000, 5000, 5000, 3, 3))
+    run = measured(spark, lambda: decoy_link_cost(people, encode_records(people, "ncid", ATTRIBUTES)))
+    assert Counter(row.n_linked for row in run.rows) == {N: 6} and run.shuffled < 5 * N
