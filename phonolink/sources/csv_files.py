@@ -21,14 +21,14 @@ _DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ig
 # Finished lines pass through the CSV writer as they are if its special characters are one that no line holds.
 _VERBATIM = _DIALECT | {"header": False} | dict.fromkeys(["sep", "quote", "escape", "comment"], "\r")
 
-# A part whose cells may hold line breaks is read by one task, so parts are kept small.
-ROWS_PER_PART = 1_000_000
+# A part whose cells may hold line breaks is read by one task, so parts are kept small: 40 MB of digests.
+CELLS_PER_PART = 700_000
 
 # The receipt of a folder in which every record is one line, so that tasks can share a file.
 _SPLITTABLE = "splittable"
 
 _MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
-_WRITING = {"emptyValue": "", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "maxRecordsPerFile": ROWS_PER_PART}
+_WRITING = {"emptyValue": "", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 
 
 def text_schema(columns: Sequence[str]) -> StructType:
@@ -48,7 +48,8 @@ def written_names(columns: Sequence[str]) -> list[str]:
 def _csv_writer(df: DataFrame) -> DataFrameWriter:
     """A lone column is quoted, or an empty cell would be a blank line."""
     names = written_names(df.columns)
-    return df.toDF(*names).write.format("csv").options(**_DIALECT, **_WRITING, quoteAll=len(names) == 1)
+    writer = df.toDF(*names).write.format("csv").option("maxRecordsPerFile", max(CELLS_PER_PART // len(names), 1))
+    return writer.options(**_DIALECT, **_WRITING, quoteAll=len(names) == 1)
 
 
 def has_line_breaks(df: DataFrame) -> bool:

@@ -16,3 +16,10 @@ def test_one_file_of_matches_is_shared_among_tasks_unless_it_holds_line_breaks(s
         found = workspace.read_matches(spark, str(tmp_path), "demo")
         assert bag(found) == bag(rows)
         assert (len(bag(found.select(F.spark_partition_id()))) > 1) == is_shared
+
+
+def test_a_published_table_has_small_parts_however_few_tasks_write_it(spark, tmp_path):
+    rows = spark.range(250_000, numPartitions=1).selectExpr(*[f"string(id) AS c{n}" for n in range(7)])
+    workspace.write_encoded(rows, str(tmp_path))
+    parts = workspace.read_encoded(spark, str(tmp_path)).groupBy(F.input_file_name()).count()
+    assert sorted(size for _, size in parts.collect()) == [50_000, 100_000, 100_000]
