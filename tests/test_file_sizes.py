@@ -23,3 +23,11 @@ def test_a_published_table_has_small_parts_however_few_tasks_write_it(spark, tmp
     workspace.write_encoded(rows, str(tmp_path))
     parts = workspace.read_encoded(spark, str(tmp_path)).groupBy(F.input_file_name()).count()
     assert sorted(size for _, size in parts.collect()) == [50_000, 100_000, 100_000]
+
+
+def test_the_exchange_file_keeps_the_order_of_one_tasks_parts(spark, tmp_path):
+    rows = spark.range(250_000, numPartitions=1).selectExpr("id", *[f"'x' AS c{n}" for n in range(6)])
+    workspace.write_encoded(rows, str(tmp_path), exchange_file=True)
+    lines = (tmp_path / "exchange.csv").read_text().splitlines()
+    assert len(list((tmp_path / "encoded").glob("part-*"))) == 3
+    assert [line.partition(",")[0] for line in lines] == ["id", *map(str, range(250_000))]
