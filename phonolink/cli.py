@@ -153,6 +153,7 @@ def build_parser() -> argparse.ArgumentParser:
         exchange.add_argument(side, nargs=2, required=True, metavar=("SOURCE", "WORKSPACE"))
     _add_encoding_options(exchange)
     _add_method_option(exchange, default="groups")
+    exchange.add_argument("--compress", action="store_true", help="write all CSV parts with gzip")
     exchange.add_argument("--run-id", help="give the same ID again to go on from the last finished stage")
 
     command("queries", _show_queries)

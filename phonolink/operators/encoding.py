@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 
 from phonolink.functions.cells import cell, has_real_id, is_present, is_usable
 from phonolink.functions.digests import digest, is_digest
-from phonolink.functions.phonetic import code_columns, phonetic_code, signature
+from phonolink.functions.phonetic import code_columns, codes_at, phonetic_code, signature
 from phonolink.functions.text import standardized
 from phonolink.model import ATTRIBUTES
 from phonolink.operators.decoys import add_decoys, check_noise, make_decoys, make_lifelike_decoys, seed_or_random
-from phonolink.operators.ordering import sort_evenly
+from phonolink.operators.ordering import even_ranges, sort_evenly
 from phonolink.operators.records import attributes_of, keep_where, require_columns, usable_records
 from phonolink.runtime import materialize, tasks_for
 
@@ -86,8 +86,8 @@ def encode_dataset(
     digests, and ``lifelike`` decoys follow the real code frequencies. To ``standardize`` is to drop the
     attributes' accents, spaces and punctuation first; both owners must choose alike.
 
-    The source is read once; counting and sorting work on a stored table of its codes. Only the sort
-    attribute is hashed before the sort, and the others cross the shuffle as four characters each.
+    The source is read once; counting and sorting work on a stored table of its codes. Attributes cross the
+    shuffle as four characters each.
     """
     check_noise(noise)
     seed = seed_or_random(seed)
@@ -97,15 +97,20 @@ def encode_dataset(
     if standardize:
         cleaned = _replace(records, attributes, lambda name: standardized(cell(name)))
         records = keep_where(cleaned, is_present(*attributes))
-    codes = materialize(phonetic_codes(records, attributes))
+    codes = materialize(phonetic_codes(records, attributes), "zstd")
     n_records = codes.count()
 
     draw_decoys = make_lifelike_decoys if lifelike else make_decoys
     mixed = add_decoys(codes, draw_decoys(codes, id_col, noise, seed, n_records))
-    shuffled = mixed.withColumn("_lot", F.xxhash64(F.lit(seed), *map(cell, mixed.columns)))
-    tasks = tasks_for(df.sparkSession, n_records * (100 + noise) // 100)
-    ordered = sort_evenly(digest_columns(shuffled, [lead], secret), [cell(lead), "_lot"], tasks).drop("_lot")
-    return digest_columns(ordered, [name for name in attributes if name != lead], secret)
+    packed = mixed.select(cell(id_col).alias("_id"), F.concat(*map(cell, attributes)).alias("signature"))
+    cells = {id_col: F.col("_id")} | {name: codes_at([position]) for position, name in enumerate(attributes)}
+    order = {"_lead": digest(cells[lead], secret), "_lot": F.xxhash64(F.lit(seed), *map(cells.get, mixed.columns))}
+    n_rows = n_records * (100 + noise) // 100
+    tasks = tasks_for(df.sparkSession, n_rows)
+    ordered = even_ranges(packed, list(order.values()), tasks).withColumns(order).sortWithinPartitions(*order)
+    cells[lead] = F.col("_lead")
+    unpacked = ordered.select(*[cells[name].alias(name) for name in mixed.columns])
+    return digest_columns(unpacked, [name for name in attributes if name != lead], secret)
 
 
 def with_signature(df: DataFrame, attributes: Sequence[str] = ATTRIBUTES) -> DataFrame:

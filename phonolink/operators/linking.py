@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from phonolink.functions.cells import cell, has_real_id, is_present, is_usable
@@ -11,9 +11,10 @@ from phonolink.functions.phonetic import codes_at, signature
 from phonolink.functions.text import standardized
 from phonolink.model import ATTRIBUTES, ID, NAME_ATTRIBUTES, ROW_NO
 from phonolink.operators.encoding import sign_usable, signature_digests, with_signature
+from phonolink.operators.ordering import MAX_GROUP_ROWS
 from phonolink.operators.records import as_strings, attributes_of, keep_where, require_columns, stack_owners, union_all
-from phonolink.operators.skew import join_pairs, look_up, probe_sample
-from phonolink.runtime import materialize, run_concurrently
+from phonolink.operators.skew import PROBE_FRACTION, ROWS_PER_TASK, join_pairs, look_up, probe_sample
+from phonolink.runtime import materialize, run_concurrently, tasks_for
 
 
 def prefixed(df: DataFrame, prefix: str, keys: Sequence[str] = ()) -> DataFrame:
@@ -100,11 +101,29 @@ def link_in_groups(left: DataFrame, right: DataFrame, id_col: str, on: Sequence[
 
 
 def grouped_links(left: DataFrame, right: DataFrame) -> DataFrame:
-    """The rows of ``link_in_groups`` from two tables of ``id`` and binary ``key``."""
-    ids = materialize(stack_owners({"a": left, "b": right}).distinct())
-    firsts = [F.expr(f"min(IF(owner_code = '{owner}', id, NULL)) AS first_{owner}") for owner in "ab"]
+    """The rows of ``link_in_groups`` from two tables of ``id`` and binary ``key``.
+
+    An ID is shuffled once, by its key. Only the keys that a probe finds too frequent for one task take a join.
+    """
+    ids = materialize(stack_owners({"a": left, "b": right}), "zstd")
+    n_ids = ids.count()
+    tasks = max(tasks_for(ids.sparkSession, n_ids), n_ids // ROWS_PER_TASK + 1)
+    hits = probe_sample(ids).groupBy("key").count()
+    hot_keys = materialize(hits.where(F.col("count") > MAX_GROUP_ROWS * PROBE_FRACTION).select("key"))
+    firsts = {f"first_{owner}": F.min(F.when(F.col("owner_code") == owner, F.col("id"))) for owner in "ab"}
+
+    def within_tasks(rows: DataFrame) -> DataFrame:
+        members = rows.repartition(tasks, "key").distinct()
+        return members.withColumns({name: first.over(Window.partitionBy("key")) for name, first in firsts.items()})
+
+    if hot_keys.isEmpty():
+        grouped = within_tasks(ids)
+    else:
+        hot = look_up(ids, hot_keys, ["key"]).distinct()
+        hot_firsts = hot.groupBy("key").agg(*[first.alias(name) for name, first in firsts.items()])
+        grouped = within_tasks(look_up(ids, hot_keys, ["key"], "anti")).unionByName(look_up(hot, hot_firsts, ["key"]))
     return (
-        look_up(ids, ids.groupBy("key").agg(*firsts).dropna(), ["key"])
+        grouped.dropna(subset=list(firsts))
         .where("owner_code = 'a' OR id <> first_b")
         .selectExpr(
             "IF(owner_code = 'a', id, first_a) AS left_id",

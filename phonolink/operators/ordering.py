@@ -12,7 +12,7 @@ from phonolink.runtime import local_table, materialize, pin_partitions, shuffle_
 MAX_GROUP_ROWS = 20_000
 
 
-def _even_ranges(df: DataFrame, order: Sequence[Column | str], tasks: int | None = None) -> DataFrame:
+def even_ranges(df: DataFrame, order: Sequence[Column | str], tasks: int | None = None) -> DataFrame:
     """Consecutive ranges of equal size. Rows that tie may straddle them, so a mass of copies is shared out.
 
     Their number is fixed because copies compress so well that adaptive execution would merge them again.
@@ -23,7 +23,7 @@ def _even_ranges(df: DataFrame, order: Sequence[Column | str], tasks: int | None
 
 def sort_evenly(df: DataFrame, order: Sequence[Column | str], tasks: int | None = None) -> DataFrame:
     """Sort the whole table with ``tasks`` equally loaded tasks, however many rows tie."""
-    return _even_ranges(df, order, tasks).sortWithinPartitions(*order)
+    return even_ranges(df, order, tasks).sortWithinPartitions(*order)
 
 
 def ordered_slices(df: DataFrame, order: Sequence[Column | str]) -> DataFrame:
@@ -33,7 +33,7 @@ def ordered_slices(df: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     partitions, so a table with a row or two per slice is safe to broadcast. The cuts come from a sample, so
     store the result before using it twice.
     """
-    return _even_ranges(df, order).withColumn("_slice", F.spark_partition_id())
+    return even_ranges(df, order).withColumn("_slice", F.spark_partition_id())
 
 
 def with_position(df: DataFrame, name: str) -> DataFrame:

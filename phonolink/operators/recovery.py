@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from phonolink.functions.cells import cell, has_real_id
 from phonolink.functions.names import check_project, project_of
 from phonolink.model import ID, ROW_INDEX
+from phonolink.operators.abbreviations import abbreviate, glossary_of, spell_out
 from phonolink.operators.records import (
     align_id,
     as_strings,
@@ -31,9 +32,18 @@ def _linked_ids(links: DataFrame, id_col: str, link_id_col: str | None) -> DataF
 
 
 def keep_linked(encoded: DataFrame, links: DataFrame, id_col: str, link_id_col: str | None = None) -> DataFrame:
-    """Each row that has at least one link, once. ``link_id_col`` names the ID in ``links`` if it differs."""
+    """Each row that has at least one link, once. ``link_id_col`` names the ID in ``links`` if it differs.
+
+    Digests make up nearly all of a row, so they cross the join abbreviated.
+    """
     ids = _linked_ids(links, id_col, link_id_col).distinct()
-    return look_up(encoded.withColumn(id_col, cell(id_col).cast("string")), ids, [id_col], "left_semi")
+    rows = encoded.withColumn(id_col, cell(id_col).cast("string"))
+    texts = [name for name, kind in rows.dtypes if kind == "string" and name != id_col]
+    if rows.isStreaming or not texts:
+        return look_up(rows, ids, [id_col], "left_semi")
+    glossary = glossary_of(rows, texts)
+    # The optimizer would move a semi-join to before the abbreviation. With distinct IDs, an inner join is the same.
+    return spell_out(look_up(abbreviate(rows, texts, glossary), ids, [id_col]), texts, glossary)
 
 
 def join_links(encoded: DataFrame, links: DataFrame, id_col: str, link_id_col: str | None = None) -> DataFrame:

@@ -51,6 +51,7 @@ def link_project(
     on: Sequence[str] | None = None,
     method: str = "pairs",
     multiline: bool = False,
+    compress: bool = False,
 ) -> None:
     """Link two owners' published tables, and nothing else of theirs, into a project's linkage result.
 
@@ -61,7 +62,7 @@ def link_project(
     if method not in LINK_METHODS:
         raise ValueError(f"the method must be one of {list(LINK_METHODS)}, not {method!r}")
     tables = [read_published(spark, location, multiline) for location in (left, right)]
-    write_links(LINK_METHODS[method](*tables, id_col, on), linker_workspace, project)
+    write_links(LINK_METHODS[method](*tables, id_col, on), linker_workspace, project, compress)
 
 
 def recover_project(
@@ -72,6 +73,7 @@ def recover_project(
     link_id_col: str | None = None,
     keep_id: bool = True,
     linker_workspace: str | None = None,
+    compress: bool = False,
 ) -> None:
     """Replace a project's matches by the owner's published rows that its linkage result names.
 
@@ -79,7 +81,7 @@ def recover_project(
     """
     links = read_links(spark, linker_workspace or workspace, project)
     matches = recover_matches(read_encoded(spark, workspace), links, id_col, link_id_col, keep_id=keep_id)
-    write_matches(matches, workspace, project)
+    write_matches(matches, workspace, project, compress=compress)
 
 
 def recover_from_files(
@@ -117,11 +119,13 @@ def run_exchange(
     secret: str | None = None,
     run_id: str | None = None,
     method: str = "groups",
+    compress: bool = False,
 ) -> None:
     """Encode both owners' files, link them, and leave each owner's matches in its workspace.
 
     By default the links are written in groups, so the work stays linear whatever the owners have in common.
     Called again with the same ``run_id`` and arguments, it goes on from the last finished stage.
+    With ``compress``, all stages write their CSV parts with gzip.
     """
     check_project(project)
     check_noise(noise)
@@ -142,20 +146,21 @@ def run_exchange(
 
     def encode(owner: Owner) -> bool:
         arguments = (owner.source, owner.workspace, id_col, noise, columns, owner.seed, secret, owner.multiline)
-        return stage(encoded_path(owner.workspace), lambda: encode_file(spark, *arguments))
+        return stage(encoded_path(owner.workspace), lambda: encode_file(spark, *arguments, compress=compress))
 
     encoded_anew = any(run_concurrently(spark, encode, [left, right]))
+    workspaces = (left.workspace, right.workspace, linker_workspace)
     linked_anew = stage(
         project_path(links_root(linker_workspace), project),
-        lambda: link_project(spark, left.workspace, right.workspace, linker_workspace, project, id_col, method=method),
+        lambda: link_project(spark, *workspaces, project, id_col, method=method, compress=compress),
         encoded_anew,
     )
 
     def recover(owner: Owner) -> bool:
-        side = "left_id" if owner is left else "right_id"
+        arguments = (owner.workspace, project, id_col, "left_id" if owner is left else "right_id")
         return stage(
             project_path(matches_root(owner.workspace), project),
-            lambda: recover_project(spark, owner.workspace, project, id_col, side, linker_workspace=linker_workspace),
+            lambda: recover_project(spark, *arguments, linker_workspace=linker_workspace, compress=compress),
             linked_anew,
         )
 

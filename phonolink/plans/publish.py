@@ -33,18 +33,19 @@ def encode_file(
     exchange_file: bool = False,
     lifelike: bool = False,
     standardize: bool = False,
+    compress: bool = False,
 ) -> None:
     """Encode a CSV of people into the workspace's published table, replacing the earlier one.
 
     With ``exchange_file``, or if there is such a file already, the same rows are also written, in the same
-    order, as a single file. For the other options, see ``encode_dataset``. Bad arguments, a missing source and a
-    folder whose files differ in their header raise before anything is written.
+    order, as a single file. For ``compress``, see ``write_encoded``, and for the other options ``encode_dataset``.
+    Bad arguments, a missing source and a folder whose files differ in their header raise before anything is written.
     """
     check_noise(noise)
     read = read_deliveries if Files(spark).is_folder(source) else read_records
     records = read(spark, source, multiline)
     encoded = encode_dataset(records, id_col, noise, columns, seed, secret, lifelike, standardize)
-    write_encoded(encoded, workspace, exchange_file)
+    write_encoded(encoded, workspace, exchange_file, compress)
 
 
 def publish_exchange_file(

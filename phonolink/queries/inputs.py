@@ -38,10 +38,10 @@ def as_export(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return read_table(spark, data_dir, table).withColumnRenamed(ROW_NO, ROW_INDEX)
 
 
-def exported_owner(spark: SparkSession, data_dir: str, code: str) -> Owner:
+def exported_owner(spark: SparkSession, data_dir: str, code: str, compress: bool = False) -> Owner:
     """An owner with a new workspace that holds its records as CSV."""
     workspace = scratch_folder(spark, f"owner-{code}")
-    write_input(as_export(spark, data_dir, f"persons_{code}"), workspace, "persons")
+    write_input(as_export(spark, data_dir, f"persons_{code}"), workspace, "persons", compress)
     return Owner(input_path(workspace, "persons"), workspace, seed=f"{SEED}-{code}", multiline=True)
 
 

@@ -24,8 +24,8 @@ PASSES = (
 
 def encode_link_recover(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole exchange from CSV to CSV: the encoded records of each owner that the other also holds."""
-    left, right = run_concurrently(spark, lambda code: exported_owner(spark, data_dir, code), "ab")
-    exchange.run_exchange(spark, left, right, scratch_folder(spark, "linker"), PROJECT, ID, NOISE)
+    left, right = run_concurrently(spark, lambda code: exported_owner(spark, data_dir, code, compress=True), "ab")
+    exchange.run_exchange(spark, left, right, scratch_folder(spark, "linker"), PROJECT, ID, NOISE, compress=True)
     workspaces = {"a": left.workspace, "b": right.workspace}
     return stack_owners({code: read_matches(spark, workspace, PROJECT) for code, workspace in workspaces.items()})
 

@@ -1,6 +1,7 @@
 """CSV with a header and nothing but text columns, read and written without changing a cell."""
 
 from collections.abc import Callable, Sequence
+from fnmatch import fnmatchcase
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -27,6 +28,10 @@ CELLS_PER_PART = 700_000
 # The receipt of a folder in which every record is one line, so that tasks can share a file.
 _SPLITTABLE = "splittable"
 
+# Higher levels take much longer and gain little on digests.
+_GZIP = {"compression": "gzip", "zlib.compress.level": "FOUR"}
+_GZIP_PARTS = "part-*.csv.gz"
+
 _MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 _WRITING = {"emptyValue": "", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 
@@ -76,10 +81,11 @@ def read_records(spark: SparkSession, path: str, multiline: bool = False) -> Dat
 
 
 def read_deliveries(spark: SparkSession, path: str, multiline: bool = False) -> DataFrame:
-    """Like ``read_records``, but passes over the files whose names do not end in ``.csv``."""
-    if not any(is_csv_name(entry.name) and entry.size for entry in Files(spark).listing(path)):
+    """Like ``read_records``, but passes over the files that neither end in ``.csv`` nor are compressed CSV parts."""
+    names = (entry.name for entry in Files(spark).listing(path) if entry.size)
+    if not any(is_csv_name(name) or fnmatchcase(name, _GZIP_PARTS) for name in names):
         raise FileNotFoundError(f"there is no .csv file with content at {path}")
-    return _read_checking_headers(spark, path, multiline, pathGlobFilter=CSV_GLOB)
+    return _read_checking_headers(spark, path, multiline, pathGlobFilter=f"{{{CSV_GLOB},{_GZIP_PARTS}}}")
 
 
 def _read_checking_headers(spark: SparkSession, path: str, multiline: bool, **options: object) -> DataFrame:
@@ -93,13 +99,17 @@ def read_written(spark: SparkSession, path: str, columns: Sequence[str]) -> Data
     return _reader(spark, multiLine=True).schema(text_schema(columns)).load(literal_path(path))
 
 
-def write_csv(df: DataFrame, path: str, file_name: str | None = None) -> None:
+def write_csv(df: DataFrame, path: str, file_name: str | None = None, compress: bool = False) -> None:
     """Replace a folder by parts with one header each, or by one file of this name, and mark it complete.
 
-    No rows leave a header. ``df`` may be read from the folder that it replaces.
+    No rows leave a header. ``df`` may be read from the folder that it replaces. With ``compress`` the parts are
+    ``.csv.gz`` files of the same lines.
     """
     if file_name is None:
-        _replace_folder(df.sparkSession, path, lambda folder: _csv_writer(df).mode("append").save(folder))
+        writer = _csv_writer(df).options(**(_GZIP if compress else {}))
+        _replace_folder(df.sparkSession, path, writer.mode("append").save)
+    elif compress:
+        raise ValueError("only parts can be compressed: tasks could not share a single compressed file")
     else:
         _replace_by_one_file(df, path, file_name)
 
@@ -204,6 +214,7 @@ def join_parts(spark: SparkSession, folder: str, columns: Sequence[str], path: s
 
     Only tasks touch the records. On a mounted file system they copy the parts to their places, and on one that
     can relink files they write the parts again without headers. An object store takes a file from one writer only.
+    The parts must not be compressed.
     """
     files = Files(spark)
     parts = files.entries(folder)

@@ -10,7 +10,8 @@
     matched/project=<name>/   each project's matched rows
 
 A table is replaced only once its successor is written in full, and is read only if it is marked complete. A file
-from a partner may also be put into ``encoded`` or a folder of ``links`` by hand.
+from a partner may also be put into ``encoded`` or a folder of ``links`` by hand. Writers ``compress`` their parts
+with gzip on request, and readers take either form.
 """
 
 import re
@@ -87,9 +88,9 @@ def read_stored(spark: SparkSession, folder: str, what: str, multiline: bool = F
     return read_records(spark, folder, multiline)
 
 
-def write_input(df: DataFrame, workspace: str, name: str) -> None:
+def write_input(df: DataFrame, workspace: str, name: str, compress: bool = False) -> None:
     """Replace a named input table."""
-    write_csv(df, input_path(workspace, name))
+    write_csv(df, input_path(workspace, name), compress=compress)
 
 
 def read_input(spark: SparkSession, workspace: str, name: str) -> DataFrame:
@@ -97,14 +98,16 @@ def read_input(spark: SparkSession, workspace: str, name: str) -> DataFrame:
     return read_stored(spark, input_path(workspace, name), "input table")
 
 
-def write_encoded(df: DataFrame, workspace: str, exchange_file: bool = False) -> None:
+def write_encoded(df: DataFrame, workspace: str, exchange_file: bool = False, compress: bool = False) -> None:
     """Replace the published table, and with ``exchange_file`` also write its rows, in order, as a single file.
 
     An exchange file that is there already is always renewed, so that no older release stays beside the new one.
+    It is copied together from the parts, which then stay plain whatever ``compress`` says.
     """
     spark = df.sparkSession
-    write_csv(df, encoded_path(workspace))
-    if exchange_file or Files(spark).exists(exchange_path(workspace)):
+    exchange_file = exchange_file or Files(spark).exists(exchange_path(workspace))
+    write_csv(df, encoded_path(workspace), compress=compress and not exchange_file)
+    if exchange_file:
         join_parts(spark, encoded_path(workspace), df.columns, exchange_path(workspace))
 
 
@@ -120,9 +123,9 @@ def read_published(spark: SparkSession, location: str, multiline: bool = False)
     return read_records(spark, location, multiline)
 
 
-def write_links(df: DataFrame, workspace: str, project: str) -> None:
+def write_links(df: DataFrame, workspace: str, project: str, compress: bool = False) -> None:
     """Replace one project's linkage result."""
-    write_csv(df, project_path(links_root(workspace), project))
+    write_csv(df, project_path(links_root(workspace), project), compress=compress)
 
 
 def read_links(spark: SparkSession, workspace: str, project: str, multiline: bool = False) -> DataFrame:
@@ -130,9 +133,11 @@ def read_links(spark: SparkSession, workspace: str, project: str, multiline: boo
     return read_stored(spark, project_path(links_root(workspace), project), "linkage result", multiline)
 
 
-def write_matches(df: DataFrame, workspace: str, project: str, file_name: str | None = None) -> None:
+def write_matches(
+    df: DataFrame, workspace: str, project: str, file_name: str | None = None, compress: bool = False
+) -> None:
     """Replace one project's matched rows, also by none: in parts, or as one file of this name."""
-    write_csv(df, project_path(matches_root(workspace), project), file_name)
+    write_csv(df, project_path(matches_root(workspace), project), file_name, compress)
 
 
 def read_matches(spark: SparkSession, workspace: str, project: str) -> DataFrame:

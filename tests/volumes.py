@@ -14,7 +14,7 @@ def crowd(spark, n, variety=(5000, 5000, 5000, 5000, 3, 3), seed=0):
 
 
 def measured(spark, work):
-    """The ``rows`` of the table that ``work`` makes, and the rows that all its jobs have ``shuffled``."""
+    """The ``rows`` of the table that ``work`` makes, and the rows its jobs have ``shuffled``, in ``n_bytes``."""
     context = spark.sparkContext
     context.setJobGroup(group := uuid.uuid4().hex, "")
     rows = work().collect()
@@ -22,6 +22,7 @@ def measured(spark, work):
     context._jsc.sc().listenerBus().waitUntilEmpty()
     tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
     stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
-    written = [store.lastStageAttempt(stage).shuffleWriteRecords() for stage in stages if tracker.getStageInfo(stage)]
+    attempts = [store.lastStageAttempt(stage) for stage in stages if tracker.getStageInfo(stage)]
+    written = [attempt.shuffleWriteRecords() for attempt in attempts]
     assert any(written)
-    return SimpleNamespace(rows=rows, shuffled=sum(written))
+    return SimpleNamespace(rows=rows, shuffled=sum(written), n_bytes=sum(one.shuffleWriteBytes() for one in attempts))
