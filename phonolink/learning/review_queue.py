@@ -14,6 +14,11 @@ from phonolink.operators.encoding import sign_identified
 from phonolink.operators.tolerant import agreeing_pairs, all_but_one, odd_attribute
 from phonolink.runtime import local_table, materialize, run_concurrently
 
+_TICKET = f"sha2(concat_ws(':', {', '.join(PAIR)}), 256)"
+
+# A pilot draw takes one record in so many of each owner.
+_PILOT_STEP = 8
+
 
 def _first_tickets(pairs: DataFrame, stratum: Sequence[str], n: int) -> DataFrame:
     """Each stratum's ``n`` pairs with the smallest tickets, numbered in ``place``.
@@ -21,11 +26,26 @@ def _first_tickets(pairs: DataFrame, stratum: Sequence[str], n: int) -> DataFram
     A ticket is the hash of the two row numbers, so either owner draws the same pairs. Spark applies the
     limit of a ranking window before the shuffle, so no stratum is gathered in one task.
     """
-    ticket = F.sha2(F.concat_ws(":", *PAIR), 256)
-    place = F.row_number().over(Window.partitionBy(*stratum).orderBy(ticket))
+    place = F.row_number().over(Window.partitionBy(*stratum).orderBy(F.expr(_TICKET)))
     return pairs.withColumn("place", place).where(F.col("place") <= n)
 
 
+def _ticket_bounds(pairs: DataFrame, reviewed: DataFrame, stratum: Sequence[str], n: int) -> DataFrame:
+    """Per stratum, a ``bound`` that the first ``n`` tickets of the pairs outside ``reviewed`` do not exceed.
+
+    The ``n``-th ticket of any subset is such a bound. A stratum that the pilot draw cannot fill gets none.
+    """
+    pilot = pairs.where(" AND ".join(f"pmod(xxhash64({name}), {_PILOT_STEP}) = 0" for name in PAIR))
+    drawn = _first_tickets(pilot.join(reviewed, PAIR, "left_anti"), stratum, n)
+    return materialize(drawn.where(F.col("place") == n).selectExpr(*stratum, f"{_TICKET} AS bound"))
+
+
+def _mark_contenders(pairs: DataFrame, bounds: DataFrame, stratum: Sequence[str]) -> DataFrame:
+    """Add ``contends``, which is false for the pairs that their stratum's bound rules out: nearly all."""
+    bounded = pairs.join(F.broadcast(bounds), list(stratum), "left")
+    return bounded.withColumn("contends", F.expr(f"bound IS NULL OR {_TICKET} <= bound")).drop("bound")
+
+
 def sample_links(
     left: DataFrame, right: DataFrame, reviews: DataFrame, per_stratum: int, attributes: Sequence[str] = ATTRIBUTES
 ) -> DataFrame:
@@ -82,9 +102,14 @@ def pick_pairs(
     """The unreviewed candidates whose verdicts would teach the model most, in batches for the clerks.
 
     ``gain_bits`` is what a verdict is expected to tell about the model's weights, given those before it.
+
+    Chance candidates grow with the product of the tables. Those whose tickets are too high to be picked are left in
+    the task that forms them, so that they are neither shuffled nor sorted.
     """
     n_picks = n_batches * batch_size
-    unreviewed = candidates.select(*PAIR, *PATTERN).join(reviews.select(PAIR).distinct(), PAIR, "left_anti")
+    pairs, reviewed = candidates.select(*PAIR, *PATTERN), reviews.select(PAIR).distinct()
+    marked = _mark_contenders(pairs, _ticket_bounds(pairs, reviewed, PATTERN, n_picks), PATTERN)
+    unreviewed = materialize(marked.where("contends").drop("contends")).join(reviewed, PAIR, "left_anti")
     pool = materialize(_first_tickets(unreviewed, PATTERN, n_picks))
     counts = np.array(sorted(pool.groupBy(PATTERN).count().collect()), np.int64).reshape(-1, 3)
     patterns = counts[:, :2]
