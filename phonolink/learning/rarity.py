@@ -10,7 +10,7 @@ from phonolink.functions.phonetic import codes_at
 from phonolink.model import ATTRIBUTES, ROW_NO
 from phonolink.operators.encoding import phonetic_codes, with_signature
 from phonolink.operators.records import attribute_cells
-from phonolink.operators.skew import look_up
+from phonolink.operators.skew import MAX_HASHED_ROWS, look_up
 from phonolink.operators.tolerant import agreeing_pairs, all_but_one
 from phonolink.runtime import materialize
 
@@ -29,16 +29,21 @@ def weigh_links(left: DataFrame, right: DataFrame, attributes: Sequence[str] = A
 
     Two John Smiths in the largest city may agree on as many attributes as two Zofia Tymczaks in a
     village, but that says far less about their being one person.
+
+    Rarities are looked up in the tasks that form the pairs, so that they cross no shuffle.
     """
     left, right = left.where(has_real_id()), right.where(has_real_id())
     rarities = materialize(code_rarities(left.unionByName(right), attributes))
     bits = [f"bits_{position}" for position in range(len(attributes))]
-    weighed = with_signature(left, attributes).select("signature", ROW_NO)
+    signed = with_signature(left, attributes).select("signature", ROW_NO)
+    # Shared codes are the same on both sides, so the left records alone carry theirs through the join.
+    sides = signed.withColumn("codes", F.col("signature")), right.withColumn("codes", F.lit(""))
+    pairs = agreeing_pairs(*sides, all_but_one(attributes), attributes, keep=["codes"])
+    n_codes = dict(rarities.groupBy("attribute").count().collect())
     for position, name in enumerate(attributes):
         own = rarities.where(F.col("attribute") == name).drop("attribute").toDF("code", bits[position])
-        weighed = look_up(weighed.withColumn("code", codes_at([position])), own, ["code"], "left").drop("code")
-    # Shared codes are equally rare on both sides, so the left records alone carry their weights into the join.
-    sides = materialize(weighed), right.withColumns(dict.fromkeys(bits, F.lit(0.0)))
-    evidence = " + ".join(f"IF(bit_get(agreement, {position}) = 1, a_{name}, 0)" for position, name in enumerate(bits))
-    pairs = agreeing_pairs(*sides, all_but_one(attributes), attributes, keep=bits)
+        if n_codes.get(name, 0) <= MAX_HASHED_ROWS:
+            own = F.broadcast(own)
+        pairs = look_up(pairs.withColumn("code", codes_at([position], "a_codes")), own, ["code"], "left").drop("code")
+    evidence = " + ".join(f"IF(bit_get(agreement, {position}) = 1, {name}, 0)" for position, name in enumerate(bits))
     return pairs.selectExpr("a_row_no", "b_row_no", "bit_count(agreement) AS n_agree", f"{evidence} AS evidence_bits")

@@ -109,3 +109,10 @@ def test_decoy_costs_do_not_shuffle_every_key(spark):
     people = crowd(spark, N, (20, 5000, 5000, 5000, 3, 3))
     run = measured(spark, lambda: decoy_link_cost(people, encode_records(people, "ncid", ATTRIBUTES)))
     assert Counter(row.n_linked for row in run.rows) == {N: 6} and run.shuffled < 5 * N
+
+
+def test_rarities_are_looked_up_without_a_shuffle(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    people = crowd(spark, N, [60] * 6)
+    run = measured(spark, lambda: weigh_links(people, people))
+    assert sum(row.a_row_no == row.b_row_no for row in run.rows) == N and run.shuffled < 3 * 2 * N
