@@ -11,7 +11,7 @@ from phonolink.functions.phonetic import mask_of
 from phonolink.model import ATTRIBUTES, ID, ROW_NO
 from phonolink.operators.encoding import with_signature
 from phonolink.operators.linking import prefixed
-from phonolink.operators.skew import look_up
+from phonolink.operators.skew import as_hash_table, look_up
 from phonolink.operators.tolerant import agreeing_pairs, all_but_one, with_comparison
 from phonolink.runtime import local_table, materialize
 
@@ -58,7 +58,8 @@ def decide_links(
     """
     width, sides = len(attributes), [records.where(has_real_id()) for records in (left, right)]
     verdicts = materialize(last_verdicts(reviews))
-    by_rule = agreeing_pairs(*sides, all_but_one(attributes), attributes, keep=[ID]).join(verdicts, PAIR, "left")
+    links = agreeing_pairs(*sides, all_but_one(attributes), attributes, keep=[ID])
+    by_rule = links.join(as_hash_table(verdicts, PAIR), PAIR, "left")
     by_clerk = compared_reviews(verdicts.where("is_match"), *sides, attributes, keep=[ID])
     return by_rule.unionByName(by_clerk.where(F.bit_count("agreement") < width - 1)).selectExpr(
         *PAIR,

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from phonolink.functions.cells import quoted
-from phonolink.runtime import materialize, shuffle_partitions, tasks_for
+from phonolink.runtime import materialize, shuffle_partitions, tasks_for, tasks_within
 
 PROBE_FRACTION = 0.01
 MIN_PROBE_HITS = 8
@@ -72,6 +72,17 @@ def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "
     return _columns_of(joined, rows, table)
 
 
+def as_hash_table(table: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Prepare a stored table with one narrow row per key as the right side of a join on ``keys``.
+
+    Each task holds a bounded part of it. The left rows stream past, and are not sorted however many they are.
+    """
+    n_rows = table.count()
+    if n_rows <= MAX_HASHED_ROWS:
+        return F.broadcast(table)
+    return table.repartition(tasks_within(table.sparkSession, n_rows, MAX_HASHED_ROWS), *keys).hint("shuffle_hash")
+
+
 def join_pairs(
     left: DataFrame,
     right: DataFrame,

@@ -116,3 +116,11 @@ def test_rarities_are_looked_up_without_a_shuffle(spark, configure):
     people = crowd(spark, N, [60] * 6)
     run = measured(spark, lambda: weigh_links(people, people))
     assert sum(row.a_row_no == row.b_row_no for row in run.rows) == N and run.shuffled < 3 * 2 * N
+
+
+def test_links_meet_their_verdicts_without_being_sorted(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    pairs = decide_links(crowd(spark, N), crowd(spark, N), plain.table(spark, "pair_reviews", [(1, 0, 0, False)]))
+    outer_joins = [line for line in plain.plan_of(pairs).splitlines() if "LeftOuter" in line]
+    assert outer_joins and all("HashJoin" in line for line in outer_joins)
+    assert Counter(row.decision for row in pairs.collect()) == {"accepted": N - 1, "rejected": 1}
