@@ -43,7 +43,7 @@ def link_owners(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def publish(code: str) -> str:
         workspace, records = scratch_folder(spark, f"owner-{code}"), read_table(spark, data_dir, f"persons_{code}")
-        write_encoded(encode_dataset(records, ID, NOISE, ATTRIBUTES, seed=f"{SEED}-{code}"), workspace)
+        write_encoded(encode_dataset(records, ID, NOISE, ATTRIBUTES, seed=f"{SEED}-{code}"), workspace, compress=True)
         return workspace
 
     linker = scratch_folder(spark, "linker")

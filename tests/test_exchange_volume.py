@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 import phonolink
 from phonolink.model import ATTRIBUTES
 from phonolink.operators import encoding
+from phonolink.operators.linking import link_records
+from phonolink.queries import linking
 from phonolink.sources.workspace import input_path, write_input
 from tests.plain import bag
 from tests.volumes import crowd, measured
@@ -49,3 +51,11 @@ def test_grouped_links_shuffle_an_id_once(spark, configure):
     published = spark.range(N).selectExpr("id", "string(id div 2) AS name")
     run = measured(spark, lambda: phonolink.link_in_groups(published, published.union(published), "id"))
     assert len(run.rows) == 3 * N // 2 and run.shuffled < 1.1 * 3 * N
+
+
+def test_owners_are_linked_from_compressed_folders(spark, odd_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(linking, "scratch_folder", lambda _, label: f"{tmp_path}/{label}")
+    expected = link_records(*linking.both(spark, odd_dir)).select("left_id", "right_id")
+    assert bag(linking.link_owners(spark, odd_dir)) == bag(expected)
+    assert {part.suffix for part in tmp_path.glob("owner-*/encoded/part-*")} == {".gz"}
+    assert {part.suffix for part in tmp_path.glob("linker/links/*/part-*")} == {".csv"}
