@@ -11,6 +11,7 @@ from phonolink.learning.match_model import PATTERN, MatchModel
 from phonolink.learning.verdicts import PAIR, decided
 from phonolink.model import ATTRIBUTES, ROW_NO
 from phonolink.operators.encoding import sign_identified
+from phonolink.operators.skew import as_hash_table
 from phonolink.operators.tolerant import agreeing_pairs, all_but_one, odd_attribute
 from phonolink.runtime import local_table, materialize, run_concurrently
 
@@ -52,16 +53,21 @@ def sample_links(
     """A sample of the tolerant links without a verdict, stratified by the attribute that disagrees.
 
     ``sample_weight`` is the number of links that each sampled one stands for. The links are counted and drawn as they
-    are formed, and are not stored.
+    are formed. Only those that may still be drawn are stored and sorted.
     """
     usable = [records.where(is_usable(attributes)) for records in (left, right)]
     links = agreeing_pairs(*usable, all_but_one(attributes), attributes)
     stratified = links.select(*PAIR, F.coalesce(odd_attribute(attributes), F.lit("none")).alias("stratum"))
-    open_links = stratified.join(decided(reviews).select(PAIR).distinct(), PAIR, "left_anti")
-    weights = open_links.groupBy("stratum").agg(
-        (F.count("*") / F.least(F.count("*"), F.lit(per_stratum))).alias("sample_weight")
+    reviewed = as_hash_table(materialize(decided(reviews).select(PAIR).distinct()), PAIR)
+    bounds = _ticket_bounds(stratified, reviewed, ["stratum"], per_stratum)
+    open_links = _mark_contenders(stratified.join(reviewed, PAIR, "left_anti"), bounds, ["stratum"])
+    contender = [F.when(F.col("contends"), F.col(name)).alias(name) for name in PAIR]
+    tallies = materialize(open_links.groupBy("stratum", "contends", *contender).count())
+    weights = tallies.groupBy("stratum").agg(
+        (F.sum("count") / F.least(F.sum("count"), F.lit(per_stratum))).alias("sample_weight")
     )
-    drawn = _first_tickets(open_links, ["stratum"], per_stratum)
+    contenders = tallies.where("contends").selectExpr("*", f"explode(sequence(1, least(count, {per_stratum})))")
+    drawn = _first_tickets(contenders, ["stratum"], per_stratum)
     return drawn.join(weights, "stratum").select(*PAIR, "stratum", "sample_weight")
 
 

@@ -1,10 +1,14 @@
 """That drawing a few pairs for the clerks neither shuffles nor sorts all the others."""
 
 import hashlib
+from collections import Counter
+
+import pytest
 
 from phonolink.learning import review_queue
 from phonolink.learning.match_model import MatchModel, Tally
 from phonolink.learning.verdicts import compared_reviews
+from phonolink.operators import skew
 from tests import plain
 from tests.volumes import crowd, measured
 
@@ -23,3 +27,21 @@ def test_picks_have_the_first_unreviewed_tickets_and_few_candidates_are_shuffled
     run = measured(spark, lambda: review_queue.pick_pairs(candidates, reviews, model, n_batches=2, batch_size=5))
     assert [(pick.a_row_no, pick.b_row_no) for pick in sorted(run.rows)] == pairs[2000:2010]
     assert run.shuffled < n / 10
+
+
+@pytest.mark.parametrize("hashed_rows", [50, 5000])
+def test_a_sample_counts_all_links_but_sorts_few(spark, monkeypatch, hashed_rows):
+    n, sorted_rows, first_tickets = 5000, [], review_queue._first_tickets
+
+    def counting(pairs, *arguments):
+        sorted_rows.append(pairs.count())
+        return first_tickets(pairs, *arguments)
+
+    monkeypatch.setattr(review_queue, "_first_tickets", counting)
+    monkeypatch.setattr(skew, "MAX_HASHED_ROWS", hashed_rows)
+    people, links = crowd(spark, n), by_ticket((number, number) for number in range(n))
+    reviews = plain.table(spark, "pair_reviews", [(no, *link, True) for no, link in enumerate(links[:501])])
+    with_a_copy = people.union(people.where(f"row_no = {links[501][0]}"))
+    sample = review_queue.sample_links(people, with_a_copy, reviews, per_stratum=5)
+    assert plain.bag(sample) == Counter((*link, "none", 900.0) for link in [links[501], *links[501:505]])
+    assert max(sorted_rows) < n / 4
