@@ -14,6 +14,7 @@ from phonolink.model import ATTRIBUTES
 from phonolink.operators.decoys import add_decoys, check_noise, make_decoys, make_lifelike_decoys, seed_or_random
 from phonolink.operators.ordering import even_ranges, sort_evenly
 from phonolink.operators.records import attributes_of, keep_where, require_columns, usable_records
+from phonolink.operators.skew import ROWS_PER_TASK
 from phonolink.runtime import materialize, tasks_for
 
 
@@ -87,7 +88,7 @@ def encode_dataset(
     attributes' accents, spaces and punctuation first; both owners must choose alike.
 
     The source is read once; counting and sorting work on a stored table of its codes. Attributes cross the
-    shuffle as four characters each.
+    shuffle as four characters each, and a task sorts a bounded number of rows.
     """
     check_noise(noise)
     seed = seed_or_random(seed)
@@ -106,7 +107,7 @@ def encode_dataset(
     cells = {id_col: F.col("_id")} | {name: codes_at([position]) for position, name in enumerate(attributes)}
     order = {"_lead": digest(cells[lead], secret), "_lot": F.xxhash64(F.lit(seed), *map(cells.get, mixed.columns))}
     n_rows = n_records * (100 + noise) // 100
-    tasks = tasks_for(df.sparkSession, n_rows)
+    tasks = max(tasks_for(df.sparkSession, n_rows), n_rows // ROWS_PER_TASK + 1)
     ordered = even_ranges(packed, list(order.values()), tasks).withColumns(order).sortWithinPartitions(*order)
     cells[lead] = F.col("_lead")
     unpacked = ordered.select(*[cells[name].alias(name) for name in mixed.columns])

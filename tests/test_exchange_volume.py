@@ -59,3 +59,12 @@ def test_owners_are_linked_from_compressed_folders(spark, odd_dir, tmp_path, mon
     assert bag(linking.link_owners(spark, odd_dir)) == bag(expected)
     assert {part.suffix for part in tmp_path.glob("owner-*/encoded/part-*")} == {".gz"}
     assert {part.suffix for part in tmp_path.glob("linker/links/*/part-*")} == {".csv"}
+
+
+def test_a_task_sorts_a_bounded_number_of_published_rows(spark, monkeypatch):
+    people = crowd(spark, N, [50] * 6).drop("row_no")
+    expected = phonolink.encode_dataset(people, "ncid", 10, seed="s").collect()
+    monkeypatch.setattr(encoding, "ROWS_PER_TASK", 1000, raising=False)
+    published = phonolink.encode_dataset(people, "ncid", 10, seed="s")
+    assert published.collect() == expected
+    assert max(bag(published.select(F.spark_partition_id())).values()) < 1500
