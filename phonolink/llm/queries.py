@@ -69,13 +69,20 @@ def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document: how much goes when all repeated 400-byte strings are removed, and a digest of what stays."""
-    return remove_repeats(read_corpus(spark, data_dir, "documents"), min_bytes=400).selectExpr(
+    """Per document: how much goes when all repeated 400-byte strings are removed, and a digest of what stays.
+
+    The last three columns tell of repeated passages of over 50 words, which may be shorter than 400 bytes: whether
+    there is one, how many bytes they cover, and a digest of what stays when they go as well.
+    """
+    return remove_repeats(read_corpus(spark, data_dir, "documents"), min_bytes=400, min_words=51).selectExpr(
         "doc_id",
         "n_bytes",
         "n_bytes - length(kept) AS n_removed",
         "bigint(size(spans)) AS n_spans",
         "sha2(kept, 256) AS kept_sha256",
+        "size(passages) > 0 AS has_repeated_passage",
+        "aggregate(passages, 0L, (total, one) -> total + one.end - one.start) AS n_passage_bytes",
+        "sha2(cleaned, 256) AS cleaned_sha256",
     )
 
 

@@ -7,9 +7,11 @@ one in 140, and only within the *bucket* of those that start alike. Sorting them
 backwards, tells how far any two anchors agree on either side, and so which of their windows are equal.
 
 Hashes only decide which suffixes meet. Whether windows are equal is decided on their bytes.
+
+Passages of so many words are found by the same search, in texts whose words are replaced by their 64-bit hashes.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -28,7 +30,7 @@ from phonolink.llm.batches import (
 )
 from phonolink.llm.corpus import keyed_texts
 from phonolink.llm.deep_shallow import deep_shallow_sort
-from phonolink.llm.words import ODD_FACTOR, eight_bytes_at
+from phonolink.llm.words import ODD_FACTOR, Words, eight_bytes_at
 from phonolink.operators.records import union_all
 from phonolink.operators.skew import apply_to_small_groups, look_up
 from phonolink.runtime import materialize, release
@@ -39,34 +41,63 @@ PIECES_PER_TASK = 20_000
 _WINDOWS_PER_STEP = 1 << 15
 _PIECE_BYTES_PER_BATCH = 4 << 20
 _SPLIT_WAYS = 8
+_WORD_HASH_BYTES = 8
 _ANCHORS = "anchors array<struct<bucket: long, start: int, lead: int, length: int, echo_end: int>>"
 _RESULT = "doc_id long, n_bytes long, spans array<struct<start: int, end: int>>, kept binary"
+_RESULT_WITH_WORDS = f"{_RESULT}, passages array<struct<start: int, end: int>>, cleaned binary"
+
+_Encoder = Callable[[pa.Array], pa.Array]
 
 
-def remove_repeats(docs: DataFrame, min_bytes: int = 400, pieces_per_task: int = PIECES_PER_TASK) -> DataFrame:
+def remove_repeats(
+    docs: DataFrame, min_bytes: int = 400, pieces_per_task: int = PIECES_PER_TASK, min_words: int | None = None
+) -> DataFrame:
     """``doc_id, n_bytes, spans, kept`` for every row, where texts are taken as UTF-8 bytes.
 
     A byte is removed if a string of ``min_bytes`` covers it that also starts anywhere else, in the same document
     or another. All occurrences go, overlapping ones too, and no string crosses documents. ``spans`` lists the
     maximal removed runs as ``start, end``, and ``kept`` is the other bytes, which may end inside a character.
 
+    With ``min_words``, a string of that many words is a repeat by the same rules, however few bytes it has. Words
+    end at ASCII white space, whose kind and amount do not matter, and A-Z equal a-z. Two more columns follow:
+    ``passages`` lists the maximal runs of such words as ``start, end`` in bytes, and ``cleaned`` is the bytes outside
+    both ``spans`` and ``passages``. The other columns stay as they are.
+
     A null text is empty. Rows that repeat each other are occurrences of each other. IDs may be null or repeated.
     """
     if min_bytes < 8 or pieces_per_task < 2:
         raise ValueError("min_bytes must be at least 8, and pieces_per_task at least 2")
-    texts = keyed_texts(docs)
-    anchored = map_texts(texts, lambda part: {"anchors": _anchors(part, min_bytes)}, _ANCHORS)
+    if min_words is not None and min_words < 2:
+        raise ValueError("min_words must be at least 2")
+    marked = texts = keyed_texts(docs)
+    found = {"byte_marks": _marks(texts, lambda part: part, 1, min_bytes, pieces_per_task)}
+    if min_words:
+        found["word_marks"] = _marks(texts, _word_hashes, _WORD_HASH_BYTES, min_words, pieces_per_task)
+    for name, by_row in found.items():
+        marked = marked.join(by_row.withColumnRenamed("marks", name).hint("shuffle_hash"), "row_key", "left")
+    in_order = [f"sort_array(coalesce({name}, array())) AS {name}" for name in found]
+    return marked.selectExpr("row_key.doc_id", "text", *in_order).mapInArrow(
+        _cut_out, _RESULT_WITH_WORDS if min_words else _RESULT
+    )
+
+
+def _word_hashes(texts: pa.Array) -> pa.Array:
+    words = Words.between_white_space(texts)
+    return as_binaries(words.hashes(), words.bounds)
+
+
+def _marks(texts: DataFrame, encode: _Encoder, unit_bytes: int, min_units: int, pieces_per_task: int) -> DataFrame:
+    """``row_key, marks``: ranges of units that cover the repeats. ``encode`` gives ``unit_bytes`` for each unit."""
+    window = unit_bytes * min_units
+    anchored = map_texts(texts, lambda part: {"anchors": _anchors(encode(part), window)}, _ANCHORS)
     anchors = materialize(anchored.select("row_key", F.inline("anchors")))
-    marks = _repeats_among(_pieces(texts, anchors), min_bytes, pieces_per_task)
+    marks = _repeats_among(_pieces(texts, anchors, encode), window, pieces_per_task)
     echoes = anchors.where("echo_end > 0").selectExpr("row_key", "start", "echo_end AS end")
-    by_row = materialize(
-        union_all([echoes, *marks]).groupBy("row_key").agg(F.collect_set(F.struct("start", "end")).alias("marks"))
-    )
+    # Different units may begin or end with the same bytes, so only those that lie wholly in a repeat count.
+    units = f"struct(int((start + {unit_bytes - 1}) div {unit_bytes}) AS start, int(end div {unit_bytes}) AS end)"
+    by_row = materialize(union_all([echoes, *marks]).groupBy("row_key").agg(F.expr(f"collect_set({units}) AS marks")))
     release(anchors, *marks)
-    marked = texts.join(by_row.hint("shuffle_hash"), "row_key", "left").selectExpr(
-        "row_key.doc_id", "text", "sort_array(coalesce(marks, array())) AS marks"
-    )
-    return marked.mapInArrow(_cut_out, _RESULT)
+    return by_row
 
 
 def _gram_bytes(window: int) -> int:
@@ -127,12 +158,17 @@ def _anchors(texts: pa.Array, window: int) -> pa.Array:
     return as_lists(pieces, np.searchsorted(starts[kept], bounds))
 
 
-def _pieces(texts: DataFrame, anchors: DataFrame) -> DataFrame:
+def _sliced(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, pa.Array]]:
+    """Runs of rows with a bounded amount of text, and their texts."""
+    return ((batch[rows], texts) for batch in batches for rows, texts in text_slices(batch["text"]))
+
+
+def _pieces(texts: DataFrame, anchors: DataFrame, encode: _Encoder) -> DataFrame:
     """``row_key, start, length, bucket, lead, bytes`` for the pieces that are not alone in their bucket."""
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            data, bounds = from_binaries(batch["text"])
+        for batch, some_texts in _sliced(batches):
+            data, bounds = from_binaries(encode(some_texts))
             wanted, owners = batch["wanted"].flatten(), batch["wanted"].value_parent_indices().to_numpy()
             lengths = wanted.field("length").to_numpy()
             for part in bounded_ranges(lengths, _PIECE_BYTES_PER_BATCH):
@@ -244,26 +280,52 @@ def _repeated_windows(pieces: pd.DataFrame, window: int) -> pd.DataFrame:
     return pd.DataFrame({"id": pieces["id"], "first": first, "last": last})[first >= 0]
 
 
+def _runs(marks: pa.Array, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The starts, ends and texts of the maximal runs that sorted marks cover, counted from the first text's start."""
+    ranges, owners = marks.flatten(), marks.value_parent_indices().to_numpy()
+    starts = ranges.field("start").to_numpy() + bounds[owners]
+    reach = np.maximum.accumulate(ranges.field("end").to_numpy() + bounds[owners])
+    opens = np.ones(len(starts) + 1, bool)
+    opens[1:-1] = (starts[1:] > reach[:-1]) | (owners[1:] != owners[:-1])
+    return starts[opens[:-1]], reach[opens[1:]], owners[opens[:-1]]
+
+
+def _word_runs(marks: pa.Array, texts: pa.Array, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Like ``_runs`` for marks that count words. The runs count bytes."""
+    words = Words.between_white_space(texts)
+    firsts, stops, owners = _runs(marks, words.bounds)
+    # ``Words`` puts a space before and after each text.
+    shifts = words.byte_bounds[owners] + 1 - bounds[owners]
+    return words.starts[firsts] - shifts, words.starts[stops - 1] + words.sizes[stops - 1] - shifts, owners
+
+
+def _as_spans(starts: np.ndarray, ends: np.ndarray, owners: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    relative = [(places - bounds[owners]).astype(np.int32) for places in (starts, ends)]
+    span_bounds = np.searchsorted(owners, np.arange(len(bounds)))
+    return as_lists(pa.StructArray.from_arrays(relative, ["start", "end"]), span_bounds)
+
+
+def _without(data: np.ndarray, bounds: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
+    """Each text's bytes outside the given ranges, which may overlap."""
+    gap_starts = np.append(0, np.sort(ends))
+    gap_ends = np.maximum(np.append(np.sort(starts), len(data)), gap_starts)
+    kept = np.concatenate([data[start:end] for start, end in zip(gap_starts.tolist(), gap_ends.tolist())])
+    gaps = np.searchsorted(gap_starts, bounds, "right") - 1
+    return as_binaries(kept, bounds_of(gap_ends - gap_starts)[gaps] + bounds - gap_starts[gaps])
+
+
 def _cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for rows, texts in text_slices(batch["text"]):
-            data, bounds = from_binaries(texts)
-            marks, owners = batch["marks"][rows].flatten(), batch["marks"][rows].value_parent_indices().to_numpy()
-            starts = marks.field("start").to_numpy() + bounds[owners]
-            reach = np.maximum.accumulate(marks.field("end").to_numpy() + bounds[owners])
-            opens = np.ones(len(starts) + 1, bool)
-            opens[1:-1] = (starts[1:] > reach[:-1]) | (owners[1:] != owners[:-1])
-            starts, ends, owners = starts[opens[:-1]], reach[opens[1:]], owners[opens[:-1]]
-
-            edges = np.concatenate([[0], np.column_stack([starts, ends]).ravel(), [len(data)]])
-            kept = np.concatenate([data[start:end] for start, end in edges.reshape(-1, 2).tolist()])
-            span_bounds = np.searchsorted(owners, np.arange(len(bounds)))
-            relative = [(places - bounds[owners]).astype(np.int32) for places in (starts, ends)]
-            yield pa.record_batch(
-                {
-                    "doc_id": batch["doc_id"][rows],
-                    "n_bytes": np.diff(bounds),
-                    "spans": as_lists(pa.StructArray.from_arrays(relative, ["start", "end"]), span_bounds),
-                    "kept": as_binaries(kept, bounds - bounds_of(ends - starts)[span_bounds]),
-                }
-            )
+    for batch, texts in _sliced(batches):
+        data, bounds = from_binaries(texts)
+        starts, ends, owners = _runs(batch["byte_marks"], bounds)
+        columns = {
+            "doc_id": batch["doc_id"],
+            "n_bytes": np.diff(bounds),
+            "spans": _as_spans(starts, ends, owners, bounds),
+            "kept": _without(data, bounds, starts, ends),
+        }
+        if "word_marks" in batch.schema.names:
+            word_starts, word_ends, owners = _word_runs(batch["word_marks"], texts, bounds)
+            columns["passages"] = _as_spans(word_starts, word_ends, owners, bounds)
+            columns["cleaned"] = _without(data, bounds, np.append(starts, word_starts), np.append(ends, word_ends))
+        yield pa.record_batch(columns)

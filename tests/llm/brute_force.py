@@ -46,6 +46,21 @@ def without_repeats(rows, window):
         yield doc_id, len(text), [(run[0], run[-1] + 1) for run in runs], kept
 
 
+def without_passages(rows, window, width):
+    """``doc_id, n_bytes, spans, kept, passages, cleaned`` of each row."""
+    texts = [(text or "").encode() for _, text in rows]
+    word_lists = [tuple(text.lower().split()) for text in texts]
+    shingle_lists = [[words[at : at + width] for at in range(len(words) - width + 1)] for words in word_lists]
+    counts = Counter(shingle for shingles in shingle_lists for shingle in shingles)
+    for (doc_id, n_bytes, spans, kept), text, shingles in zip(without_repeats(rows, window), texts, shingle_lists):
+        places = [match.span() for match in re.finditer(rb"\S+", text)]
+        covered = {word for at, shingle in enumerate(shingles) if counts[shingle] > 1 for word in range(at, at + width)}
+        runs = [list(words) for goes, words in groupby(range(len(places)), covered.__contains__) if goes]
+        passages = [(places[run[0]][0], places[run[-1]][1]) for run in runs]
+        removed = {at for start, end in spans + passages for at in range(start, end)}
+        yield doc_id, n_bytes, spans, kept, passages, bytes(byte for at, byte in enumerate(text) if at not in removed)
+
+
 def components(rows, width, percent):
     """``doc_id, n_shingles, component_id, component_size`` of each row."""
     word_lists = [re.findall(r"[^\x20\x09-\x0D]+", ascii_lower(text)) for _, text in rows]

@@ -10,7 +10,7 @@ import pytest
 
 from phonolink.llm import queries
 from tests.llm import brute_force
-from tests.llm.helpers import bag
+from tests.llm.helpers import bag, documents
 
 
 def rows_of(data_dir, table, *columns):
@@ -52,11 +52,23 @@ def test_license_labels(spark, medium_dir, docs):
 def test_repeated_passages(spark, medium_dir, docs):
     expected = [
         (doc_id, n_bytes, n_bytes - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
-        for doc_id, n_bytes, spans, kept in brute_force.without_repeats(docs, 400)
+        + (bool(passages), sum(end - start for start, end in passages), hashlib.sha256(cleaned).hexdigest())
+        for doc_id, n_bytes, spans, kept, passages, cleaned in brute_force.without_passages(docs, 400, 51)
     ]
     assert bag(queries.repeated_passages(spark, medium_dir).collect()) == bag(expected)
 
 
+def test_repeated_passages_of_over_fifty_words_are_caught_below_400_bytes(spark, tmp_path):
+    long, short = (" ".join(f"{letter}{at}" for at in range(size)) for letter, size in (("a", 51), ("b", 50)))
+    texts = [f"one {long} two", f"three {long} four", f"one {short} two", f"three {short} four"]
+    documents(spark, list(enumerate(texts))).write.parquet(str(tmp_path / "documents.parquet"))
+    found = sorted(queries.repeated_passages(spark, str(tmp_path)).collect())
+    digests = [hashlib.sha256(text.encode()).hexdigest() for text in (*texts, "one  two", "three  four")]
+    assert [row[:5] for row in found] == [(at, len(text), 0, 0, digests[at]) for at, text in enumerate(texts)]
+    assert [row[5:] for row in found[:2]] == [(True, len(long), digest) for digest in digests[4:]]
+    assert [row[5:] for row in found[2:]] == [(False, 0, digest) for digest in digests[2:4]]
+
+
 @pytest.mark.parametrize("query, dtype", [(queries.curve_packed_pieces, "<u4"), (queries.token_file_segments, "<u2")])
 def test_packed_pieces_cover_all_ids_with_little_padding(spark, medium_dir, docs, query, dtype):
     ids = dict(brute_force.token_ids(docs))

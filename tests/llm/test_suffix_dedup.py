@@ -61,3 +61,33 @@ def test_buckets_too_large_for_a_task_are_split_without_loss(spark):
 
 def test_an_empty_table_gives_no_rows(spark):
     assert remove_repeats(documents(spark, [])).collect() == []
+
+
+def assert_exact_with_words(spark, rows, window, width, **options):
+    found = [
+        (doc_id, n_bytes, list(map(tuple, spans)), bytes(kept), list(map(tuple, passages)), bytes(cleaned))
+        for doc_id, n_bytes, spans, kept, passages, cleaned in remove_repeats(
+            documents(spark, rows), window, min_words=width, **options
+        ).collect()
+    ]
+    assert bag(found) == bag(brute_force.without_passages(rows, window, width))
+
+
+def test_passages_of_words_ignore_case_and_layout_and_stay_inside_documents(spark):
+    base, passage, other, split = prose(1, 500), prose(2, 51), prose(3, 51), prose(4, 80).split()
+    texts = [base, edited(base, {100, 151, 203}), passage.replace("a", "A"), passage.replace(" ", " \r\n\t")]
+    texts += [f"{other} {other}", " ".join(split[:40]), " ".join(split[40:]), "\n".join(split), "a " * 51, "b " * 52]
+    assert_exact_with_words(spark, [*enumerate(texts), *odd_rows()], 400, 51)
+
+
+@pytest.mark.parametrize("width, n_different", [(2, 90), (12, 2)])
+def test_random_texts_over_few_words_equal_brute_force(spark, width, n_different):
+    draw, words = random.Random(width), prose(width, n_different).split()
+    rows = [(number, " ".join(draw.choices(words, k=draw.randint(0, 90)))) for number in range(60)]
+    assert_exact_with_words(spark, rows, 100, width)
+
+
+def test_a_frequent_passage_one_word_too_short_goes_only_with_a_repeated_neighbour(spark):
+    common = prose(1, 50)
+    texts = [f"before{number % 290} {common} after{number}" for number in range(300)]
+    assert_exact_with_words(spark, list(enumerate(texts)), 800, 51, pieces_per_task=100)
